@@ -33,19 +33,20 @@ def split_fields(content: str) -> Column:
 
 def header_names(content: str) -> Column:
     """The trimmed, lower-cased names in a header line; none if it is empty or badly quoted."""
-    names = F.transform(split_fields(content), lambda name: F.lower(F.trim(_unescaped(name))))
-    return F.coalesce(F.when(F.col(content) != "", names), F.array())
 
+    def tidy(name: Column) -> Column:
+        return F.lower(F.trim(F.replace(name, F.lit('""'), F.lit('"'))))
 
-def field_at(fields: Column | str, index: Column | str) -> Column:
-    """The text of the field at an index from 0; null if the line has no such field."""
-    return _unescaped(F.get(fields, index))
+    return F.coalesce(F.when(F.col(content) != "", F.transform(split_fields(content), tidy)), F.array())
 
 
-def null_words_to_null(text: str) -> Column:
-    words = ", ".join(f"'{word}'" for word in NULL_WORDS)
-    return F.expr(f"CASE WHEN {text} NOT IN ({words}) THEN {text} END")
+def field_text(fields: str, index: str, trim: bool = False) -> Column:
+    """The text of the field at an index from 0; null if there is no such field or it is a null word."""
+    return F.expr(field_text_sql(fields, index, trim))
 
 
-def _unescaped(field: Column) -> Column:
-    return F.replace(field, F.lit('""'), F.lit('"'))
+def field_text_sql(fields: str, index: str, trim: bool = False) -> str:
+    text = f"""replace(get({fields}, {index}), '""', '"')"""
+    if trim:
+        text = f"trim({text})"
+    return f"CASE WHEN {text} NOT IN {NULL_WORDS} THEN {text} END"

@@ -64,22 +64,24 @@ def with_previous(
     return look_back(rows, keys, order, previous, among=value.isNotNull())
 
 
-def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, amount: Column
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column
 ) -> DataFrame:
-    """Add the sum of the integer ``amount`` over the key's rows up to and including this one."""
+    """Add the sum of each integer amount over the key's rows up to and including this one."""
 
-    def total(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))}
+    def totals(window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.sum(name).over(so_far) for name in amounts}
 
-    rows = rows.withColumn(name, amount.cast("bigint"))
+    rows = rows.withColumns({name: amount.cast("bigint") for name, amount in amounts.items()})
     slices = _slice_if_crowded(rows, keys, order)
     if slices is None:
-        return rows.withColumns(total(Window.partitionBy(*keys).orderBy(*order)))
+        return rows.withColumns(totals(Window.partitionBy(*keys).orderBy(*order)))
 
-    subtotals = slices.unfinished.groupBy(*keys, "_slice", "_last_slice").agg(F.sum(name).alias(name))
-    so_far = subtotals.withColumns(total(Window.partitionBy(*keys).orderBy("_slice")))
-    return slices.apply(total, so_far, ["_slice"], depth=1)
+    subtotals = slices.unfinished.groupBy(*keys, "_slice", "_last_slice")
+    subtotals = subtotals.agg(*(F.sum(name).alias(name) for name in amounts))
+    carried = subtotals.withColumns(totals(Window.partitionBy(*keys).orderBy("_slice")))
+    return slices.apply(totals, carried, ["_slice"], depth=1)
 
 
 def as_of_join(

@@ -10,7 +10,7 @@ from pitchframe.functions.football import age
 from pitchframe.functions.rules import any_of
 from pitchframe.functions.text import by_base_letters
 from pitchframe.operators.joins import flag_found, keep_ids, union_all
-from pitchframe.operators.ordered import with_running_total
+from pitchframe.operators.ordered import with_running_totals
 from pitchframe.schema import PLAYERS, STORED, Tables
 
 # For each pick list: the column that it is sorted by, and the one shown beside it.
@@ -84,5 +84,5 @@ def list_names(tables: Tables, player_limit: int) -> DataFrame:
         )
 
     lists = union_all(entries(name) for name in PICK_LISTS)
-    numbered = with_running_total(lists, ["list_name"], ["letters", "id"], "list_position", F.lit(1))
+    numbered = with_running_totals(lists, ["list_name"], ["letters", "id"], list_position=F.lit(1))
     return numbered.select("list_name", "list_position", "sort_name", "detail")

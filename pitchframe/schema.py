@@ -318,6 +318,8 @@ FEEDS = {
 }
 """The feeds of a CSV delivery, with columns in the order in which their faults are reported."""
 
+FEED_OF_TABLE = {PLAYERS.name: "player"} | {layout.name: feed for feed, layout in FEEDS.items()}
+
 CSV_LINES = Layout(
     "csv_lines",
     (_id("line_id"), _text("feed", None), _text("file_name", None), _text("line_text", None)),
