@@ -7,7 +7,7 @@ and adaptive execution splits the partitions of a hot key.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_PUSHED_IDS = 1_000
@@ -32,11 +32,35 @@ def look_up(rows: DataFrame, key: Key, other: DataFrame, other_key: Key, **value
     return rows.join(found, same_key, "left").drop(*names)
 
 
+def look_up_grouped(rows: DataFrame, other: DataFrame, key: Key, **aggregates: Column) -> DataFrame:
+    """Add aggregates over the rows of ``other`` with the same key, or nulls if there are none.
+
+    Unlike a window this combines a hot key's rows in every task before they are shuffled.
+    """
+    names = [f"_group_{index}" for index in range(len(key))]
+    groups = other.groupBy(*(_column(part).alias(name) for part, name in zip(key, names)))
+    groups = groups.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return look_up(rows, key, groups, names, **{name: name for name in aggregates})
+
+
 def flag_found(rows: DataFrame, key: Key, other: DataFrame, other_key: Key, flag: str) -> DataFrame:
     """Add a boolean that says whether ``other``, which holds each key at most once, has the row's key."""
     return look_up(rows, key, other, other_key, **{flag: F.lit(True)}).withColumn(flag, F.isnotnull(flag))
 
 
+def without(rows: DataFrame, key: Key, other: DataFrame, other_key: Key) -> DataFrame:
+    """The rows whose key doesn't occur in ``other``."""
+    names = [f"_key_{index}" for index in range(len(key))]
+    same_key = [_column(part) == F.col(name) for part, name in zip(key, names)]
+    return rows.join(other.select(*other_key).toDF(*names), same_key, "left_anti")
+
+
+def latest_per_key(rows: DataFrame, key: Key, order: Column | str) -> DataFrame:
+    """Each key's row with the greatest ``order``. A task passes on only its own latest row of a key."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(_column(order).desc()))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def keep_ids(rows: DataFrame, selected: DataFrame, id_column: str) -> DataFrame:
     """The rows whose integer id occurs in ``selected``.
 

@@ -53,7 +53,12 @@ def look_back(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    value: Column,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add the latest non-null ``value`` among the earlier rows of the same key."""
 
@@ -61,7 +66,7 @@ def with_previous(
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: F.last(value, ignorenulls=True).over(earlier)}
 
-    return look_back(rows, keys, order, previous, among=value.isNotNull())
+    return look_back(rows, keys, order, previous, among=value.isNotNull(), sized_by=sized_by)
 
 
 def with_running_totals(

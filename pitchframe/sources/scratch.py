@@ -40,13 +40,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folders[run]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from the written table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and continue from the written table, in session ``spark`` if given.
 
     This cuts the lineage and survives the loss of executors. Later steps read only the columns they
     need, and Spark knows the table's real size when it decides whether to broadcast it.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
