@@ -20,7 +20,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
-def look_up(rows: DataFrame, key: Key, other: DataFrame, other_key: Key, **values: Column | str) -> DataFrame:
+def look_up(
+    rows: DataFrame, key: Key, other: DataFrame, other_key: Key, /, **values: Column | str
+) -> DataFrame:
     """Add ``values`` from the row of ``other`` with the same key, or nulls if there is none.
 
     ``other`` must hold each key at most once. Its other columns may share names with those of ``rows``.
@@ -32,7 +34,7 @@ def look_up(rows: DataFrame, key: Key, other: DataFrame, other_key: Key, **value
     return rows.join(found, same_key, "left").drop(*names)
 
 
-def look_up_grouped(rows: DataFrame, other: DataFrame, key: Key, **aggregates: Column) -> DataFrame:
+def look_up_grouped(rows: DataFrame, other: DataFrame, key: Key, /, **aggregates: Column) -> DataFrame:
     """Add aggregates over the rows of ``other`` with the same key, or nulls if there are none.
 
     Unlike a window this combines a hot key's rows in every task before they are shuffled.

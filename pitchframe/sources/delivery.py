@@ -40,7 +40,7 @@ class Delivery:
         if lines_table := find_lines_table(spark, folder):
             return cls.of_lines(spark.read.schema(CSV_LINES.ddl).parquet(lines_table), feeds)
         text = spark.read.options(**TEXT_FILE_OPTIONS).text(folder)
-        return cls.of_lines(number_lines(with_file_details(text, feeds)), feeds)
+        return cls.of_lines(number_lines(with_file_details(text, feeds), spark), feeds)
 
     @classmethod
     def of_lines(cls, lines: DataFrame, feeds: Sequence[str] = tuple(FEEDS)) -> "Delivery":
@@ -93,12 +93,12 @@ def with_file_details(text: DataFrame, feeds: Sequence[str]) -> DataFrame:
     ).where(F.col("feed").isin(*feeds))
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, spark: SparkSession) -> DataFrame:
     """Give freshly scanned lines a gapless ``line_id`` in file order, without sorting them.
 
     A task reads a split from top to bottom, so only the splits have to be put in order.
     """
-    scanned = materialize(lines.withColumn("read_order", F.monotonically_increasing_id()))
+    scanned = materialize(lines.withColumn("read_order", F.monotonically_increasing_id()), spark)
     split = ["file_name", "split_start"]
     splits = scanned.groupBy(*split).agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
     splits = with_running_totals(splits, [], split, lines_so_far=F.col("lines"))
