@@ -53,6 +53,6 @@ def _flag_taken_keys(rows: DataFrame, stored: DataFrame, layout: Layout) -> Data
 
     key = comparable_key(layout, keys[0])
     rows = materialize(look_up_grouped(rows, stored, key, held_until=F.max(present_until(stored))))
-    valid = rows.where("fault IS NULL AND NOT orphan")
+    valid = rows.where("fault IS NULL AND NOT orphan").where(~is_present("held_until"))
     rows = look_up_grouped(rows, valid, key, first_request=F.min("request_id"))
     return rows.withColumn("taken", is_present("held_until") | (F.col("first_request") < F.col("request_id")))

@@ -11,14 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.operators.joins import union_all
-from pitchframe.plans.changes import deletes, inserts, merges, rekeys, transfers, updates
-from pitchframe.plans.changes.change import Change, commit, kind_of, of_kind, pending_requests
+from pitchframe.plans.changes import deletes, inserts, merges, rekeys, replay, transfers, updates
+from pitchframe.plans.changes.change import OUTCOMES_TABLE, Change, commit, kind_of, of_kind, pending_requests
 from pitchframe.schema import MATCHES, REQUESTS, STORED
 from pitchframe.session import map_concurrently
 from pitchframe.sources.database import Database
 from pitchframe.sources.scratch import materialize
 
 
+def apply_admin_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_per_step: int = 1_000_000_000
+) -> DataFrame:
+    """Replay all kinds of change in the order they were requested, and tell how each request ended.
+
+    A long log is committed in steps of about ``requests_per_step``, from the last of which a rerun goes on.
+    """
+    source = Database.open(spark, data_dir)
+    database = source.continued_in(out_dir)
+    log = materialize(pending_requests(database, source[REQUESTS.name], replay.KINDS).sortWithinPartitions("kind"))
+    return replay.replay_in_steps(database, log, requests_per_step)[OUTCOMES_TABLE]
+
+
 def record_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log each requested move from the player's club at that moment, and move the player."""
 

@@ -1,0 +1,71 @@
+"""Which club an id means at each point of a log that changes club ids.
+
+During a replay a club goes by the id it had at the start. Changing an id swaps the meanings of the old and
+the new one: the new id now means the club, and the old id means whatever unknown club the new one did.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pitchframe.operators.iteration import until_unchanged
+from pitchframe.operators.joins import look_up
+from pitchframe.operators.ordered import as_of_join, with_previous
+from pitchframe.plans.changes.checks import present_until
+from pitchframe.sources.scratch import materialize
+
+CLUB_COLUMNS = ("club_id", "home_team_id", "away_team_id", "new_club_id")
+
+
+def trace_rekeys(clubs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Two rows per complete request, for its old and its new ``id``: its ``status``, and what the id ``gets``."""
+    sides = "stack(2, false, club_id, true, new_club_id) AS (is_new, id)"
+    ids = requests.dropna(subset=["club_id", "new_club_id"]).selectExpr("request_id", sides)
+    ids = look_up(ids, ["id"], clubs, ["club_id"], until=present_until(clubs))
+    ids = ids.selectExpr("request_id", "is_new", "id", "struct(id AS club, until) AS at_start")
+    return until_unchanged(ids.withColumn("gets", F.expr("if(false, at_start, NULL)")), _judge_rekeys)
+
+
+def rekey_outcomes(requests: DataFrame, trace: DataFrame) -> DataFrame:
+    judged = look_up(requests, ["request_id"], trace.where("is_new"), ["request_id"], status="status")
+    return judged.selectExpr("request_id", "kind", "coalesce(status, 'missing_value') AS status")
+
+
+def with_starting_ids(requests: DataFrame, trace: DataFrame) -> DataFrame:
+    """The requests with each club named by the id that it had at the start."""
+    meanings = trace.where("gets IS NOT NULL").selectExpr("id", "request_id AS since", "gets.club")
+    mentions = requests.select("request_id", F.posexplode(F.array(*CLUB_COLUMNS)).alias("place", "id"))
+    mentions = mentions.join(meanings.select("id").distinct(), "id")
+    meant = as_of_join(mentions, meanings, ["id"], at="request_id", since="since", row_id="place")
+    meant = meant.groupBy("request_id").agg(
+        *(F.expr(f"max(if(place = {n}, club, NULL)) AS meant_{name}") for n, name in enumerate(CLUB_COLUMNS))
+    )
+    renamed = requests.join(meant, "request_id", "left")
+    renamed = renamed.withColumns({name: F.coalesce(f"meant_{name}", name) for name in CLUB_COLUMNS})
+    return materialize(renamed.select(*requests.columns))
+
+
+def final_ids(trace: DataFrame) -> DataFrame:
+    """For each club whose id was changed, the ``old_key`` at the start and the ``new_key`` at the end."""
+    changes = trace.where("is_new AND gets IS NOT NULL").groupBy(F.col("gets.club").alias("old_key"))
+    return changes.agg(F.max_by("id", "request_id").alias("new_key"))
+
+
+def _judge_rekeys(guess: DataFrame) -> DataFrame:
+    ids = with_previous(guess, ["id"], ["request_id", "is_new"], "got", F.col("gets"))
+    means, both_ids = F.coalesce("got", "at_start"), Window.partitionBy("request_id")
+    status = F.expr("""
+        CASE WHEN old.until IS NULL OR old.until < request_id THEN 'not_found'
+             WHEN new.until >= request_id THEN 'duplicate_key'
+             ELSE 'rekeyed' END""")
+    gets = F.expr("CASE WHEN status = 'rekeyed' THEN if(is_new, old, new) END")
+    return (
+        ids.withColumns(
+            {
+                "old": F.max(F.when(~F.col("is_new"), means)).over(both_ids),
+                "new": F.max(F.when(F.col("is_new"), means)).over(both_ids),
+            }
+        )
+        .withColumn("status", status)
+        .withColumns({"changed": ~gets.eqNullSafe(F.col("gets")), "gets": gets})
+        .drop("got", "old", "new")
+    )

@@ -1,0 +1,57 @@
+"""Deletes that depend on how many rows point at their target at that point of a log.
+
+A *usage* is a DataFrame of ``id``, ``request_id`` and ``step``: at that request, the number of rows that
+point at the id changes by that step. The stored rows have a null ``request_id``, which sorts first.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pitchframe.functions.rules import any_of
+from pitchframe.operators.joins import look_up, look_up_grouped, union_all
+from pitchframe.operators.ordered import with_running_totals
+from pitchframe.plans.changes.change import of_kind
+from pitchframe.plans.changes.deletes import find_targets, judge_deletes
+from pitchframe.schema import STORED, Tables
+from pitchframe.sources.scratch import materialize
+
+
+def usage(rows: DataFrame, ids: Column | str, step: int = 1, at: str = "CAST(NULL AS bigint)") -> DataFrame:
+    """Each row as one ``step`` in the usage of its ids, ``at`` a request or else from the start."""
+    return rows.select(ids, F.expr(at), F.lit(step)).toDF("id", "request_id", "step")
+
+
+def judge_in_order(tables: Tables, name: str, log: DataFrame, usages: Mapping[str, list[DataFrame]]) -> DataFrame:
+    """The outcomes of the deletes from one table. ``usages`` are those of each table that can block them."""
+    layout = STORED[name]
+    (key,) = layout.key
+    requests = of_kind(log, name, "delete").select("request_id", key, F.lit(True).alias("is_delete"))
+    blocking = [f"{child}_blocking" for child in usages]
+
+    steps = union_all(
+        part.toDF(key, "request_id", column) for column, parts in zip(blocking, usages.values()) for part in parts
+    )
+    steps = steps.groupBy(key, "request_id").agg(*(F.sum(column).alias(column) for column in blocking))
+    timeline = materialize(union_all([steps.join(requests.select(key).distinct(), key), requests]))
+    counts = {column: F.coalesce(column, F.lit(0)) for column in blocking}
+    rows = with_running_totals(timeline, [key], ["request_id"], **counts).where("is_delete")
+
+    unblocked = rows.where(~any_of(F.col(column) > 0 for column in blocking))
+    rows = look_up_grouped(rows, unblocked, [key], first_unblocked=F.min("request_id"))
+    rows = judge_deletes(find_targets(rows, tables, layout), layout, blocking, F.col("first_unblocked"))
+    return materialize(rows.select("request_id", "kind", "status", "message", key))
+
+
+def deleted(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("status = 'deleted'")
+
+
+def with_deletions(tables: Tables, outcomes: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables, of which those with delete outcomes get the column ``deleted_at``."""
+    marked = dict(tables)
+    for name, rows in outcomes.items():
+        key = STORED[name].key
+        marked[name] = look_up(tables[name], key, deleted(rows), key, deleted_at="request_id")
+    return marked

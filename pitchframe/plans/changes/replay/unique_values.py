@@ -1,0 +1,85 @@
+"""Who holds a value that only one row may hold, like a club's coaching post, at each point of a log."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pitchframe.functions.rules import any_null
+from pitchframe.operators.iteration import until_unchanged
+from pitchframe.operators.joins import flag_found, look_up, union_all
+from pitchframe.operators.ordered import with_previous, with_running_totals
+from pitchframe.plans.changes.change import kind_of, of_kind
+from pitchframe.plans.changes.checks import checked_requests, new_id
+from pitchframe.plans.changes.inserts import collision_status
+from pitchframe.plans.changes.updates import checked_updates
+from pitchframe.schema import Layout, Tables
+from pitchframe.sources.scratch import materialize
+
+
+def judge_writes(tables: Tables, layout: Layout, log: DataFrame, first_id: int) -> tuple[DataFrame, DataFrame]:
+    """Judge a table's inserts and updates together, so that a value which one gives up is free for the next.
+
+    Returns the outcomes and the handovers: for each applied write or delete, the value that its row
+    ``held`` before and the ``value`` that it holds afterwards.
+    """
+    name, row_id = layout.name, layout.generated_id
+    insert_requests = of_kind(log, name, "insert")
+    inserts = checked_requests(tables, layout, insert_requests, [f for f in layout.fields if f.name != row_id])
+    inserts = inserts.withColumns(
+        {
+            row_id: new_id(insert_requests, first_id),
+            "fault": F.expr("coalesce(fault, if(orphan, 'unknown_parent', NULL))"),
+        }
+    )
+    writes = materialize(union_all([inserts, checked_updates(tables, layout, of_kind(log, name, "update"))]))
+
+    events = until_unchanged(materialize(_events(tables[name], layout, writes)), _judge_events)
+    writes = look_up(writes, ["request_id"], events.where("is_wish"), ["request_id"], taken="taken")
+    inserts = F.col("kind") == kind_of("insert", name)
+    status = (
+        F.when(F.col("taken") & (F.isnull("fault") | F.lit(bool(layout.exclusive))), collision_status(layout))
+        .when(F.isnotnull("fault"), F.col("fault"))
+        .when(inserts, "inserted")
+        .otherwise("updated")
+    )
+    handovers = events.where("happens AND request_id IS NOT NULL").select("request_id", "held", "value")
+    return writes.select("request_id", "kind", status.alias("status"), *layout.columns), handovers
+
+
+def _events(stored: DataFrame, layout: Layout, writes: DataFrame) -> DataFrame:
+    """The wishes for values, plus the stored state and deletion of each row that bears on one.
+
+    The stored state has a null ``request_id``, which sorts first.
+    """
+    columns = layout.unique or layout.exclusive
+    holding = [F.col(layout.generated_id).alias("row"), F.when(~any_null(columns), F.struct(*columns)).alias("value")]
+    wishes = writes.where("fault IS NULL OR (fault = 'unknown_parent' AND NOT parent_deleted)")
+    wishes = wishes.select("request_id", *holding, F.isnull("fault").alias("sound"), F.lit(True).alias("is_wish"))
+
+    deleted_at = F.col("deleted_at") if "deleted_at" in stored.columns else F.lit(None).cast("bigint")
+    rows = stored.select(*holding, deleted_at.alias("deleted_at"))
+    rows = flag_found(rows, ["row"], wishes.select("row").distinct(), ["row"], "wishes")
+    rows = flag_found(rows, ["value"], wishes.select("value").distinct(), ["value"], "is_wished_for")
+    lifetime = "stack(2, true, CAST(NULL AS bigint), value, deleted_at IS NOT NULL, deleted_at, NULL)"
+    rows = rows.where("wishes OR is_wished_for OR deleted_at IS NOT NULL")
+    rows = rows.selectExpr("row", "false AS is_wish", f"{lifetime} AS (sound, request_id, value)").where("sound")
+    return union_all([wishes, rows]).withColumn("happens", F.col("sound"))
+
+
+def _judge_events(guess: DataFrame) -> DataFrame:
+    """Count the other holders that each wish finds, if just the events that the guess lets happen do."""
+    events = with_previous(guess, ["row"], ["request_id"], "before", F.when(F.col("happens"), F.struct("value")))
+    events = events.withColumn("held", F.col("before.value"))
+    moves = "int(happens AND NOT value <=> held)"
+    entries = events.selectExpr(
+        *("request_id", "row", "value", "held", "sound", "is_wish", "happens"),
+        f"stack(2, true, value, {moves}, false, held, -{moves}) AS (is_own, counted, step)",
+    ).where("is_own OR (step <> 0 AND counted IS NOT NULL)")
+    entries = with_running_totals(entries, ["counted"], ["request_id", "row"], holders=F.col("step"))
+
+    taken = F.expr("is_wish AND value IS NOT NULL AND holders - step - int(value <=> held) > 0")
+    happens = F.col("sound") & ~taken
+    return (
+        entries.where("is_own")
+        .withColumns({"taken": taken, "changed": happens != F.col("happens"), "happens": happens})
+        .drop("is_own", "counted", "step", "holders")
+    )

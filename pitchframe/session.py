@@ -51,3 +51,8 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(submit), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Like ``map_concurrently``, for steps that have nothing in common."""
+    return map_concurrently(spark, lambda step: step(), steps)
