@@ -141,15 +141,16 @@ def _slice_if_crowded(
 
     total = sampled / fraction
     slice_rows = max(limit, total / MAX_SLICES)
-    place = F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("order"))
+    key = F.struct(*keys) if keys else F.lit(0)
+    place = F.struct(key.alias("key"), F.struct(*order).alias("order"))
     cuts = _cut_points(rows.select(place.alias("place")), slice_rows)
-    sliced = materialize(_number_slices(rows, place, cuts))
+    sliced = materialize(_number_slices(rows, place, cuts).withColumn("_key", key))
 
     # There are fewer than MAX_SLICES cuts, and only the keys at a cut go on into a later slice.
     spans = cuts.select(F.posexplode("places")).groupBy(F.col("col.key").alias("_key"))
     spans = spans.agg((F.max("pos") + 1).alias("_last_slice"))
-    goes_on = (F.struct(*keys) == F.col("_key")) & (F.col("_slice") < F.col("_last_slice"))
-    return _Slices(sliced, sliced.join(F.broadcast(spans), goes_on).drop("_key"), keys, order)
+    unfinished = sliced.join(F.broadcast(spans), "_key").where("_slice < _last_slice")
+    return _Slices(sliced.drop("_key"), unfinished.drop("_key"), keys, order)
 
 
 def _cut_points(places: DataFrame, slice_rows: float) -> DataFrame:

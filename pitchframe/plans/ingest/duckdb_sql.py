@@ -65,7 +65,7 @@ _AUDITED = f"""{_CELLS}, failures AS (
             WHEN kind = 'bool' AND lower(trimmed) NOT IN ('0', '1', 'true', 'false') THEN 'bool'
             WHEN kind = 'choice' AND raw NOT IN choices THEN 'enum'
             WHEN length(raw) > max_length THEN 'max_length' END AS check_name
-        FROM cells WHERE check_name IS NOT NULL
+        FROM cells WHERE present AND check_name IS NOT NULL
     ), raw_keys AS (
         SELECT feed, check_name, key_columns, line_id, list(raw ORDER BY place) AS key
         FROM cells JOIN declared_keys USING (feed)
