@@ -40,13 +40,8 @@ def header_names(content: str) -> Column:
     return F.coalesce(F.when(F.col(content) != "", F.transform(split_fields(content), tidy)), F.array())
 
 
-def field_text(fields: str, index: str, trim: bool = False) -> Column:
-    """The text of the field at an index from 0; null if there is no such field or it is a null word."""
-    return F.expr(field_text_sql(fields, index, trim))
-
-
-def field_text_sql(fields: str, index: str, trim: bool = False) -> str:
-    text = f"""replace(get({fields}, {index}), '""', '"')"""
-    if trim:
-        text = f"trim({text})"
-    return f"CASE WHEN {text} NOT IN {NULL_WORDS} THEN {text} END"
+def field_texts(fields: str, indexes: str, trim: bool = False) -> Column:
+    """The texts of the fields at some indexes from 0; null where there is no such field or a null word."""
+    text = f"""replace(get({fields}, index), '""', '"')"""
+    texts = f"transform({indexes}, index -> {f'trim({text})' if trim else text})"
+    return F.expr(f"transform({texts}, text -> CASE WHEN text NOT IN {NULL_WORDS} THEN text END)")

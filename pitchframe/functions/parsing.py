@@ -33,10 +33,13 @@ def is_whole_number(text: str) -> Column:
 
 def to_integer(text: str, sql_type: str) -> Column:
     """A whole number within the range of ``sql_type``."""
+    # The rare spellings are read in a lambda, for which Spark generates no code. Inlined for every
+    # column, they make a method so long that the JVM never compiles it, which halves a load's speed.
+    exact = f"CASE WHEN {_has_no_fraction('number')} THEN {_as_decimal('number', 'decimal(20,0)')} END"
     return F.expr(f"""
         CASE WHEN {text} RLIKE r'{_DIGITS}' THEN try_cast({text} AS {sql_type})
-             WHEN {text} RLIKE r'{_NUMBER}' AND {_has_no_fraction(text)}
-             THEN try_cast({_as_decimal(text, "decimal(20,0)")} AS {sql_type}) END""")
+             WHEN {text} RLIKE r'{_NUMBER}'
+             THEN try_cast(transform(array({text}), number -> {exact})[0] AS {sql_type}) END""")
 
 
 def to_decimal(text: str, sql_type: str) -> Column:

@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins.
 
-Each step continues from a written table, so plans stay short and a lost executor costs one step.
+Every few steps continue from a written table, so plans stay short and a lost executor costs little.
 Callers pass edges that are already summed per pair of nodes, and every step combines the messages for a
 node before the shuffle, so a hub with very many edges never gathers in one task.
 """
@@ -10,32 +10,41 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.operators.joins import look_up, look_up_grouped
+from pitchframe.operators.iteration import repeat
+from pitchframe.operators.joins import look_up, look_up_grouped, union_all, without
 from pitchframe.sources.scratch import materialize
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each ``node``, given directed edges of ``source``, ``target`` and ``weight``.
 
-    A score is what the node has ``received`` over edges plus an equal share of all the rest, which
-    covers both the damping and the nodes without outgoing edges. Only the first part is kept per step.
+    A score is what the node has received over edges, plus a base that is the same for all and covers the
+    damping and the nodes without outgoing edges. The base is handled as one more node, the null one. An
+    iteration is then a single join and sum, with no total that all tasks would have to wait for.
     """
     node_count = max(nodes.count(), 1)
-    edges = look_up_grouped(edges, edges, ["source"], outgoing=F.sum("weight"))
-    shares = materialize(edges.select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share")))
-
-    def with_score(rows: DataFrame, node: str, state: DataFrame | None) -> DataFrame:
-        if state is None:
-            return rows.withColumn("score", F.lit(1 / node_count))
-        rest = state.select((1 - F.coalesce(F.sum("received"), F.lit(0.0))) / node_count).scalar()
-        rows = look_up(rows, [node], state, ["target"], received="received")
-        return rows.withColumn("score", F.coalesce("received", F.lit(0.0)) + rest)
-
-    state = None
-    for _ in range(iterations):
-        received = damping * F.sum(F.col("score") * F.col("share"))
-        state = materialize(with_score(shares, "source", state).groupBy("target").agg(received.alias("received")))
-    return with_score(nodes, "node", state).select("node", "score")
+    edges = materialize(edges)
+    share = damping * F.col("weight") / F.col("outgoing")
+    links = look_up_grouped(edges, edges, ["source"], outgoing=F.sum("weight")).withColumn("share", share)
+    dead_ends = without(nodes, ["node"], edges.select("source").distinct(), ["source"])
+    into_base = dead_ends.select(F.col("node").alias("source"), F.lit(damping / node_count).alias("share"))
+    flows = union_all([links.select("source", "target", "share"), into_base])
+
+    # Every node passes on its part of the base too. The empty flow keeps the base's row in every step.
+    base = nodes.sparkSession.sql("SELECT CAST(NULL AS bigint) AS target, 0D AS share")
+    from_base = union_all([flows, base]).groupBy("target").agg(F.sum("share").alias("share"))
+    flows = materialize(union_all([flows, from_base]))
+
+    def step(amounts: DataFrame) -> DataFrame:
+        restart = F.when(F.isnull("target"), (1 - damping) / node_count).otherwise(0.0)
+        sent = flows.join(amounts, F.expr("source <=> node")).groupBy("target")
+        return sent.agg(F.expr("sum(share * amount)") + restart).toDF("node", "amount")
+
+    start = base.select("target", F.lit(1 / node_count)).toDF("node", "amount")
+    amounts = repeat(start, step, iterations, write_every=5)
+    final_base = amounts.where("node IS NULL").agg(F.sum("amount")).scalar()
+    score = F.coalesce("amount", F.lit(0.0)) + final_base
+    return nodes.join(amounts, "node", "left").select("node", score.alias("score"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -13,3 +13,12 @@ def until_unchanged(state: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
         state = materialize(step(state))
         if state.where("changed").isEmpty():
             return state.drop("changed")
+
+
+def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, write_every: int) -> DataFrame:
+    """Apply ``step`` a fixed number of times, continuing from a written table after every few."""
+    for done in range(1, times + 1):
+        state = step(state)
+        if done % write_every == 0:
+            state = materialize(state)
+    return state

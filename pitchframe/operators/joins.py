@@ -4,10 +4,11 @@ None of them forces a broadcast. Every table can grow, so Spark chooses from the
 and adaptive execution splits the partitions of a hot key.
 """
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MAX_PUSHED_IDS = 1_000
@@ -20,6 +21,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def constant_rows(spark: SparkSession, rows: Sequence[Sequence[str]], *columns: str) -> DataFrame:
+    """A few rows of text as part of the plan, for a report that also lists what has no data."""
+    listed = F.lit(json.dumps([dict(zip(columns, row)) for row in rows]))
+    schema = f"array<struct<{', '.join(f'{name}: string' for name in columns)}>>"
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(listed, schema)))
+
+
 def look_up(
     rows: DataFrame, key: Key, other: DataFrame, other_key: Key, /, **values: Column | str
 ) -> DataFrame:

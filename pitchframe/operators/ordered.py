@@ -5,11 +5,13 @@ large for that. If none is, they are one plain window. Otherwise they cut the ro
 slices of about equal size, and start each slice with a few *carried* rows that stand in for everything
 before it. Samples decide only where to cut; the results are exact either way.
 
-``order`` always names columns that sort ascending and tell the rows of a key apart.
+``order`` always names columns that sort ascending and tell the rows of a key apart. ``sized_by`` is a
+frame that is cheaper to scan than the rows themselves and has about as many for each key, or more.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,8 +40,7 @@ def look_back(
     """Add window ``columns`` that depend on the current row and the ``depth`` rows before it.
 
     With ``among``, they depend on the latest ``depth`` earlier rows that meet that condition, however
-    far back those lie. ``sized_by`` is a frame that is cheaper to scan than ``rows`` and has at least as
-    many rows for each key.
+    far back those lie.
     """
     slices = _slice_if_crowded(rows, keys, order, sized_by)
     if slices is None:
@@ -70,7 +71,11 @@ def with_previous(
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sized_by: DataFrame | None = None,
+    **amounts: Column,
 ) -> DataFrame:
     """Add the sum of each integer amount over the key's rows up to and including this one."""
 
@@ -79,7 +84,7 @@ def with_running_totals(
         return {name: F.sum(name).over(so_far) for name in amounts}
 
     rows = rows.withColumns({name: amount.cast("bigint") for name, amount in amounts.items()})
-    slices = _slice_if_crowded(rows, keys, order)
+    slices = _slice_if_crowded(rows, keys, order, sized_by)
     if slices is None:
         return rows.withColumns(totals(Window.partitionBy(*keys).orderBy(*order)))
 
@@ -133,13 +138,10 @@ def _slice_if_crowded(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
 ) -> _Slices | None:
     limit = max_group_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLES_PER_SLICE / limit)
-    sample = (rows if sized_by is None else sized_by).select(*keys).sample(fraction, _SEED)
-    largest, sampled = sample.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    if (largest or 0) <= limit * fraction:
+    largest, total = _estimate_sizes(rows if sized_by is None else sized_by, tuple(keys), limit)
+    if largest <= limit:
         return None
 
-    total = sampled / fraction
     slice_rows = max(limit, total / MAX_SLICES)
     key = F.struct(*keys) if keys else F.lit(0)
     place = F.struct(key.alias("key"), F.struct(*order).alias("order"))
@@ -153,6 +155,15 @@ def _slice_if_crowded(
     return _Slices(sliced.drop("_key"), unfinished.drop("_key"), keys, order)
 
 
+@lru_cache(maxsize=16)
+def _estimate_sizes(rows: DataFrame, keys: tuple[str, ...], limit: int) -> tuple[float, float]:
+    """The rows of the largest key and of all keys. A loop that passes the same frame samples it once."""
+    fraction = min(1.0, _SAMPLES_PER_SLICE / limit)
+    sizes = rows.select(*keys).sample(fraction, _SEED).groupBy(*keys).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return (largest or 0) / fraction, (total or 0) / fraction
+
+
 def _cut_points(places: DataFrame, slice_rows: float) -> DataFrame:
     """One row holding the sorted places at which a new slice starts."""
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)

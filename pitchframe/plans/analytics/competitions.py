@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.football import match_sides, points, was_played
 from pitchframe.functions.text import by_base_letters
+from pitchframe.operators.iteration import repeat
 from pitchframe.operators.joins import look_up
 from pitchframe.operators.ordered import with_running_totals
 from pitchframe.plans.analytics.transfer_market import between_stored_clubs
@@ -56,17 +57,18 @@ def club_strength_ratings(tables: Tables, iterations: int) -> DataFrame:
         pairings.agg(F.count("*").alias("played"), F.expr("sum(signum(scored - conceded) + 1) / 2 AS wins"))
     )
 
-    def updated(rated: DataFrame) -> DataFrame:
-        return rated.groupBy("club_id").agg(
-            F.sum("played").alias("played"),
-            F.expr("(sum(wins) + 1) / (2 / (max(own) + 1) + sum(played / (own + other))) AS strength"),
-        )
-
-    ratings = pairings.groupBy("club_id").agg(F.sum("played").alias("played"), F.lit(1.0).alias("strength"))
-    for _ in range(iterations):
+    def step(ratings: DataFrame) -> DataFrame:
         rated = look_up(pairings, ["opponent_id"], ratings, ["club_id"], other="strength")
-        ratings = materialize(updated(look_up(rated, ["club_id"], ratings, ["club_id"], own="strength")))
-    return tables["clubs"].select("club_id").join(ratings, "club_id", "left").fillna({"played": 0, "strength": 1.0})
+        rated = look_up(rated, ["club_id"], ratings, ["club_id"], own="strength")
+        strength = F.expr("(sum(wins) + 1) / (2 / (max(own) + 1) + sum(played / (own + other))) AS strength")
+        return rated.groupBy("club_id").agg(played, strength)
+
+    played = F.sum("played").alias("played")
+    start = pairings.groupBy("club_id").agg(played, F.lit(1.0).alias("strength"))
+    # A step reads the ratings twice, so the plan doubles with each one until it is written.
+    ratings = repeat(start, step, iterations, write_every=2)
+    clubs = tables["clubs"].select("club_id").join(ratings, "club_id", "left")
+    return clubs.fillna({"played": 0, "strength": 1.0})
 
 
 def competition_players(tables: Tables) -> DataFrame:

@@ -19,10 +19,11 @@ CLUB_COLUMNS = ("club_id", "home_team_id", "away_team_id", "new_club_id")
 def trace_rekeys(clubs: DataFrame, requests: DataFrame) -> DataFrame:
     """Two rows per complete request, for its old and its new ``id``: its ``status``, and what the id ``gets``."""
     sides = "stack(2, false, club_id, true, new_club_id) AS (is_new, id)"
-    ids = requests.dropna(subset=["club_id", "new_club_id"]).selectExpr("request_id", sides)
-    ids = look_up(ids, ["id"], clubs, ["club_id"], until=present_until(clubs))
+    named = requests.dropna(subset=["club_id", "new_club_id"]).selectExpr("request_id", sides)
+    ids = look_up(named, ["id"], clubs, ["club_id"], until=present_until(clubs))
     ids = ids.selectExpr("request_id", "is_new", "id", "struct(id AS club, until) AS at_start")
-    return until_unchanged(ids.withColumn("gets", F.expr("if(false, at_start, NULL)")), _judge_rekeys)
+    nothing_changes = ids.withColumn("gets", F.expr("if(false, at_start, NULL)"))
+    return until_unchanged(nothing_changes, lambda guess: _judge_rekeys(guess, sized_by=named))
 
 
 def rekey_outcomes(requests: DataFrame, trace: DataFrame) -> DataFrame:
@@ -50,8 +51,8 @@ def final_ids(trace: DataFrame) -> DataFrame:
     return changes.agg(F.max_by("id", "request_id").alias("new_key"))
 
 
-def _judge_rekeys(guess: DataFrame) -> DataFrame:
-    ids = with_previous(guess, ["id"], ["request_id", "is_new"], "got", F.col("gets"))
+def _judge_rekeys(guess: DataFrame, sized_by: DataFrame) -> DataFrame:
+    ids = with_previous(guess, ["id"], ["request_id", "is_new"], "got", F.col("gets"), sized_by)
     means, both_ids = F.coalesce("got", "at_start"), Window.partitionBy("request_id")
     status = F.expr("""
         CASE WHEN old.until IS NULL OR old.until < request_id THEN 'not_found'

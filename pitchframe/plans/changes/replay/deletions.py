@@ -1,46 +1,63 @@
 """Deletes that depend on how many rows point at their target at that point of a log.
 
-A *usage* is a DataFrame of ``id``, ``request_id`` and ``step``: at that request, the number of rows that
-point at the id changes by that step. The stored rows have a null ``request_id``, which sorts first.
+A *usage* is a DataFrame of ``child``, ``id``, ``request_id`` and ``step``: at that request, the number of
+rows of the child table that point at the id changes by that step. The stored rows have a null
+``request_id``, which sorts first.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.rules import any_of
 from pitchframe.operators.joins import look_up, look_up_grouped, union_all
 from pitchframe.operators.ordered import with_running_totals
 from pitchframe.plans.changes.change import of_kind
-from pitchframe.plans.changes.deletes import find_targets, judge_deletes
-from pitchframe.schema import STORED, Tables
+from pitchframe.plans.changes.deletes import effect_column, find_targets, judge_deletes
+from pitchframe.plans.changes.referential import links_to
+from pitchframe.schema import STORED, OnDelete, Tables
 from pitchframe.sources.scratch import materialize
 
+_FROM_THE_START = "CAST(NULL AS bigint)"
 
-def usage(rows: DataFrame, ids: Column | str, step: int = 1, at: str = "CAST(NULL AS bigint)") -> DataFrame:
-    """Each row as one ``step`` in the usage of its ids, ``at`` a request or else from the start."""
-    return rows.select(ids, F.expr(at), F.lit(step)).toDF("id", "request_id", "step")
 
+def usage(child: str, rows: DataFrame, *ids: str, step: str = "1") -> DataFrame:
+    """Each row as a ``step`` in the usage of its ids.
 
-def judge_in_order(tables: Tables, name: str, log: DataFrame, usages: Mapping[str, list[DataFrame]]) -> DataFrame:
-    """The outcomes of the deletes from one table. ``usages`` are those of each table that can block them."""
+    The step comes at the row's ``request_id`` and is taken back at its ``deleted_at``, if it has those.
+    """
+    since = "request_id" if "request_id" in rows.columns else _FROM_THE_START
+    entries = [f"true, {column}, {since}, {step}" for column in ids]
+    if "deleted_at" in rows.columns:
+        entries += [f"deleted_at IS NOT NULL, {column}, deleted_at, -{step}" for column in ids]
+    steps = rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (applies, id, request_id, step)")
+    return steps.where("applies").selectExpr(f"'{child}' AS child", "id", "request_id", "bigint(step) AS step")
+
+
+def of_targets(usages: Iterable[DataFrame], name: str, log: DataFrame) -> DataFrame:
+    """The usages summed up, for just the rows of a table that the log wants to delete."""
+    targets = of_kind(log, name, "delete").select(*STORED[name].key).toDF("id").distinct()
+    steps = union_all(usages).groupBy("child", "id", "request_id").agg(F.sum("step").alias("step"))
+    return steps.join(targets, "id", "left_semi")
+
+
+def judge_in_order(tables: Tables, name: str, log: DataFrame, usages: Iterable[DataFrame]) -> DataFrame:
+    """The outcomes of the deletes from one table, given its usage by all tables that can block them."""
     layout = STORED[name]
     (key,) = layout.key
     requests = of_kind(log, name, "delete").select("request_id", key, F.lit(True).alias("is_delete"))
-    blocking = [f"{child}_blocking" for child in usages]
-
-    steps = union_all(
-        part.toDF(key, "request_id", column) for column, parts in zip(blocking, usages.values()) for part in parts
-    )
-    steps = steps.groupBy(key, "request_id").agg(*(F.sum(column).alias(column) for column in blocking))
-    timeline = materialize(union_all([steps.join(requests.select(key).distinct(), key), requests]))
-    counts = {column: F.coalesce(column, F.lit(0)) for column in blocking}
-    rows = with_running_totals(timeline, [key], ["request_id"], **counts).where("is_delete")
+    timeline = materialize(union_all([of_targets(usages, name, log).withColumnRenamed("id", key), requests]))
 
-    unblocked = rows.where(~any_of(F.col(column) > 0 for column in blocking))
+    counts = {
+        effect_column(link): F.expr(f"if(child = '{link.child.name}', step, 0)")
+        for link in links_to(tables, layout)
+        if link.field.on_delete is OnDelete.RESTRICT
+    }
+    rows = with_running_totals(timeline, [key], ["request_id", "child"], **counts).where("is_delete")
+    unblocked = rows.where(~any_of(F.col(column) > 0 for column in counts))
     rows = look_up_grouped(rows, unblocked, [key], first_unblocked=F.min("request_id"))
-    rows = judge_deletes(find_targets(rows, tables, layout), layout, blocking, F.col("first_unblocked"))
+    rows = judge_deletes(find_targets(rows, tables, layout), layout, list(counts), F.col("first_unblocked"))
     return materialize(rows.select("request_id", "kind", "status", "message", key))
 
 
@@ -48,10 +65,18 @@ def deleted(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("status = 'deleted'")
 
 
+def same_deletions(outcomes: DataFrame, earlier: DataFrame | None) -> bool:
+    """Whether two judgements of the same deletes let the same requests succeed."""
+    both = deleted(outcomes if earlier is None else outcomes.union(earlier))
+    return both.groupBy("request_id").count().where("count = 1").isEmpty()
+
+
+def with_deleted_at(rows: DataFrame, name: str, outcomes: DataFrame) -> DataFrame:
+    """Add ``deleted_at``, the request that deletes the row of table ``name`` whose key the row holds."""
+    key = STORED[name].key
+    return look_up(rows, key, deleted(outcomes), key, deleted_at="request_id")
+
+
 def with_deletions(tables: Tables, outcomes: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The tables, of which those with delete outcomes get the column ``deleted_at``."""
-    marked = dict(tables)
-    for name, rows in outcomes.items():
-        key = STORED[name].key
-        marked[name] = look_up(tables[name], key, deleted(rows), key, deleted_at="request_id")
-    return marked
+    return {**tables, **{name: with_deleted_at(tables[name], name, rows) for name, rows in outcomes.items()}}

@@ -32,7 +32,8 @@ def judge_writes(tables: Tables, layout: Layout, log: DataFrame, first_id: int)
     )
     writes = materialize(union_all([inserts, checked_updates(tables, layout, of_kind(log, name, "update"))]))
 
-    events = until_unchanged(materialize(_events(tables[name], layout, writes)), _judge_events)
+    first_guess = materialize(_events(tables[name], layout, writes))
+    events = until_unchanged(first_guess, lambda guess: _judge_events(guess, sized_by=first_guess))
     writes = look_up(writes, ["request_id"], events.where("is_wish"), ["request_id"], taken="taken")
     inserts = F.col("kind") == kind_of("insert", name)
     status = (
@@ -62,24 +63,32 @@ def _events(stored: DataFrame, layout: Layout, writes: DataFrame) -> DataFrame:
     lifetime = "stack(2, true, CAST(NULL AS bigint), value, deleted_at IS NOT NULL, deleted_at, NULL)"
     rows = rows.where("wishes OR is_wished_for OR deleted_at IS NOT NULL")
     rows = rows.selectExpr("row", "false AS is_wish", f"{lifetime} AS (sound, request_id, value)").where("sound")
-    return union_all([wishes, rows]).withColumn("happens", F.col("sound"))
+    return union_all([wishes, rows]).withColumns({"happens": F.col("sound"), "counted": F.expr(_counted("value"))})
 
 
-def _judge_events(guess: DataFrame) -> DataFrame:
+def _judge_events(guess: DataFrame, sized_by: DataFrame) -> DataFrame:
     """Count the other holders that each wish finds, if just the events that the guess lets happen do."""
-    events = with_previous(guess, ["row"], ["request_id"], "before", F.when(F.col("happens"), F.struct("value")))
-    events = events.withColumn("held", F.col("before.value"))
+    holds = F.when(F.col("happens"), F.struct("value"))
+    events = with_previous(guess, ["row"], ["request_id"], "before", holds, sized_by)
     moves = "int(happens AND NOT value <=> held)"
-    entries = events.selectExpr(
-        *("request_id", "row", "value", "held", "sound", "is_wish", "happens"),
-        f"stack(2, true, value, {moves}, false, held, -{moves}) AS (is_own, counted, step)",
-    ).where("is_own OR (step <> 0 AND counted IS NOT NULL)")
-    entries = with_running_totals(entries, ["counted"], ["request_id", "row"], holders=F.col("step"))
+    takes_and_gives_up = f"""
+        stack(2, true, counted, {moves}, false, {_counted("held")}, -{moves}) AS (is_own, counted, step)"""
+    entries = (
+        events.withColumn("held", F.col("before.value"))
+        .selectExpr("request_id", "row", "value", "held", "sound", "is_wish", "happens", takes_and_gives_up)
+        .where("is_own OR step <> 0")
+    )
+    entries = with_running_totals(entries, ["counted"], ["request_id", "row"], sized_by, holders=F.col("step"))
 
     taken = F.expr("is_wish AND value IS NOT NULL AND holders - step - int(value <=> held) > 0")
     happens = F.col("sound") & ~taken
     return (
         entries.where("is_own")
         .withColumns({"taken": taken, "changed": happens != F.col("happens"), "happens": happens})
-        .drop("is_own", "counted", "step", "holders")
+        .drop("is_own", "step", "holders")
     )
+
+
+def _counted(value: str) -> str:
+    """What holders are counted by. Rows that hold nothing stay apart instead of forming one huge group."""
+    return f"struct({value} AS value, if({value} IS NULL, row, NULL) AS row)"

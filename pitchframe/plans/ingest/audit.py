@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions import parsing
-from pitchframe.functions.csv import field_text_sql
-from pitchframe.operators.joins import union_all
+from pitchframe.functions.csv import field_texts
+from pitchframe.operators.joins import look_up_grouped, union_all
 from pitchframe.schema import FEEDS, Kind, Layout
+from pitchframe.session import map_concurrently, run_concurrently
 from pitchframe.sources.delivery import Delivery
 from pitchframe.sources.scratch import materialize
 
@@ -63,23 +64,35 @@ def duplicate_keys(delivery: Delivery) -> DataFrame:
 def issues(delivery: Delivery) -> DataFrame:
     """One row per failed check, with ``bad_count`` and ``samples`` of the first lines and values."""
     samples = F.sort_array(F.collect_list(F.struct("line_id", "bad_value"))).alias("samples")
-    sampled = union_all([bad_values(delivery), _repeated_key_samples(delivery)])
+    checks = (bad_values, _repeated_key_samples)
+    sampled = union_all(map_concurrently(delivery.spark, lambda check: check(delivery), checks))
     return union_all([_header_issues(delivery), sampled.groupBy(*_ISSUE, "bad_count").agg(samples)])
 
 
-def summary(delivery: Delivery, found_issues: DataFrame) -> DataFrame:
-    """Each feed's verdict: MISSING FILE, READ ERROR if a record is broken, FAIL on any issue, or PASS."""
+def audit(delivery: Delivery) -> tuple[DataFrame, DataFrame]:
+    """Each feed's verdict, and the issues behind the verdicts.
+
+    A feed is MISSING FILE, or READ ERROR if a record is broken, or FAIL if it has an issue, or else PASS.
+    """
+    found, counts = run_concurrently(
+        delivery.spark, lambda: materialize(issues(delivery)), lambda: materialize(_sizes(delivery))
+    )
+    return _verdicts(look_up_grouped(counts, found, ["feed"], issue_count=F.count("*"))), found
+
+
+def _sizes(delivery: Delivery) -> DataFrame:
     facts = union_all(
         [
             delivery.feed_names(),
             delivery.headers.selectExpr("feed", "'file' AS fact"),
             delivery.records().selectExpr("feed", "if(fields IS NULL, 'broken', 'record') AS fact"),
-            found_issues.selectExpr("feed", "'issue' AS fact"),
         ]
     )
-    counts = facts.groupBy("feed").agg(
-        *(F.count_if(F.col("fact") == f).alias(f"{f}_count") for f in ("file", "broken", "record", "issue"))
-    )
+    counts = (F.expr(f"count_if(fact = '{fact}') AS {fact}_count") for fact in ("file", "broken", "record"))
+    return facts.groupBy("feed").agg(*counts)
+
+
+def _verdicts(counts: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("file_count") == 0, "MISSING FILE")
         .when(F.col("broken_count") > 0, "READ ERROR")
@@ -87,7 +100,7 @@ def summary(delivery: Delivery, found_issues: DataFrame) -> DataFrame:
         .otherwise("PASS")
     )
     was_read = F.col("status").isin("FAIL", "PASS")
-    verdicts = counts.withColumn("status", status).select(
+    verdicts = counts.fillna(0).withColumn("status", status).select(
         "feed",
         "status",
         "file_count",
@@ -132,11 +145,12 @@ def _failing_cells(delivery: Delivery) -> DataFrame:
         lambda layout: [{**vars(field), "check": _VALUE_CHECKS[field.kind]} for field in layout.fields],
     )
     indexes = F.transform(declared, lambda rule: _index_of(rule["name"]))
+    texts = F.when(F.isnotnull("fields"), field_texts("fields", "indexes"))
     cells = (
         delivery.records(indexes=indexes)
-        .selectExpr("feed", "line_id", "fields", "posexplode(if(fields IS NULL, NULL, indexes)) AS (n, index)")
-        .where("index >= 0")
-        .select("feed", "line_id", F.get(declared, "n").alias("rule"), _once(field_text_sql("fields", "index")))
+        .select("feed", "line_id", "indexes", F.posexplode(texts).alias("place", "value"))
+        .where("indexes[place] >= 0")
+        .withColumn("rule", F.get(declared, "place"))
         .select("feed", "line_id", "rule.*", "value", F.trim("value").alias("trimmed"))
     )
     check = F.col("check")
@@ -174,11 +188,10 @@ def _key_values(delivery: Delivery) -> DataFrame:
 
     declared = _declared(delivery, "struct<check_name: string, columns: array<string>>", keys_of)
     present = F.filter(F.transform(declared, located), lambda key: F.array_min(key["indexes"]) >= 0)
-    key = f"to_json(transform(indexes, index -> {field_text_sql('fields', 'index')})) AS key"
     return (
         delivery.records(keys=present)
         .selectExpr("feed", "line_id", "fields", "inline(if(fields IS NULL, NULL, keys))")
-        .selectExpr(*_ISSUE, "line_id", key)
+        .select(*_ISSUE, "line_id", F.to_json(field_texts("fields", "indexes")).alias("key"))
     )
 
 
@@ -216,8 +229,3 @@ def _declared(delivery: Delivery, item_type: str, describe: Callable[[Layout], I
 
 def _index_of(name: Column) -> Column:
     return F.array_position("names", name).cast("int") - 1
-
-
-def _once(value: str) -> Column:
-    """The expression as column ``value``, which later filters read rather than compute again."""
-    return F.expr(f"explode(array({value})) AS value")

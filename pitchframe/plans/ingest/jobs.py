@@ -10,7 +10,6 @@ from pitchframe.plans.ingest import audit, load, records
 from pitchframe.schema import FEEDS
 from pitchframe.sources.database import Database
 from pitchframe.sources.delivery import Delivery
-from pitchframe.sources.scratch import materialize
 
 
 def reload_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,9 +98,8 @@ def csv_scan_raw(spark: SparkSession, data_dir: str, feed: str = "stadium") -> D
 
 def audit_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each feed a verdict. Writes ``audit_summary`` and the ``audit_issues`` behind it."""
-    delivery = Delivery.open(spark, data_dir)
-    issues = materialize(audit.issues(delivery))
-    reports = {"audit_issues": issues, "audit_summary": audit.summary(delivery, issues)}
+    verdicts, issues = audit.audit(Delivery.open(spark, data_dir))
+    reports = {"audit_summary": verdicts, "audit_issues": issues}
     return Database.open_or_create(spark, out_dir).publish(reports)["audit_summary"]
 
 

@@ -6,7 +6,7 @@ each other, and feeds arrive in any order. Orphans are counted afterwards.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pitchframe.functions.football import match_results
 from pitchframe.functions.rules import business_fault
 from pitchframe.functions.text import comparable_key
 from pitchframe.operators.first_come import skipped_rows
-from pitchframe.operators.joins import union_all
+from pitchframe.operators.joins import constant_rows, union_all
 from pitchframe.plans.ingest.records import REJECT_COLUMNS, typed_records
 from pitchframe.plans.quality.integrity import key_usage
 from pitchframe.schema import (
@@ -26,7 +26,6 @@ from pitchframe.schema import (
     PLAYERS,
     POSITIONS,
     STORED,
-    Field,
     ForeignKey,
     Tables,
 )
@@ -66,7 +65,7 @@ def load_feed(delivery: Delivery, feed: str) -> LoadedFeed:
 
 def load_feeds(delivery: Delivery) -> dict[str, LoadedFeed]:
     """Load all feeds of the delivery side by side."""
-    loaded = map_concurrently(delivery.lines.sparkSession, lambda f: load_feed(delivery, f), delivery.feeds)
+    loaded = map_concurrently(delivery.spark, lambda feed: load_feed(delivery, feed), delivery.feeds)
     return dict(zip(delivery.feeds, loaded))
 
 
@@ -115,22 +114,26 @@ def account_for_records(delivery: Delivery, written: Tables) -> DataFrame:
 
 def count_orphans(loaded: Mapping[str, LoadedFeed]) -> DataFrame:
     """For each foreign key between loaded feeds: how many rows use it, and how many find no parent."""
-    return union_all(
-        _count_orphans_of(loaded, feed, field, FEED_OF_TABLE[field.parent])
-        for feed in loaded
-        for field in FEEDS[feed].fields
+    tables = {feed: result.rows for feed, result in loaded.items()}
+    layouts = {feed: replace(FEEDS[feed], name=feed) for feed in loaded}
+    links = [
+        ForeignKey(child, field, layouts[FEED_OF_TABLE[field.parent]])
+        for child in layouts.values()
+        for field in child.fields
         if FEED_OF_TABLE.get(field.parent) in loaded
-    )
-
-
-def _count_orphans_of(loaded: Mapping[str, LoadedFeed], feed: str, field: Field, parent: str) -> DataFrame:
-    link = ForeignKey(FEEDS[feed], field, FEEDS[parent])
-    usage = key_usage(link, loaded[feed].rows, loaded[parent].rows)
-    return usage.selectExpr(
-        f"'{feed}' AS feed",
-        f"'{field.name}' AS column_name",
-        f"'{parent}' AS parent_feed",
-        "coalesce(sum(row_count), 0) AS checked_count",
-        "coalesce(sum(row_count) FILTER (WHERE NOT has_parent), 0) AS orphan_count",
-        "count_if(NOT has_parent) AS missing_keys",
+    ]
+    usages = [
+        key_usage(tables, [link for link in links if link.field.kind is kind]).drop("value")
+        for kind in dict.fromkeys(link.field.kind for link in links)
+    ]
+    names = [(link.child.name, link.field.name, link.parent.name) for link in links]
+    unused = constant_rows(usages[0].sparkSession, names, "table_name", "column_name", "parent")
+    return (
+        union_all([*usages, unused])
+        .groupBy(F.col("table_name").alias("feed"), "column_name", F.col("parent").alias("parent_feed"))
+        .agg(
+            F.expr("sum(coalesce(row_count, 0)) AS checked_count"),
+            F.expr("sum(if(NOT has_parent, row_count, 0)) AS orphan_count"),
+            F.expr("count_if(NOT has_parent) AS missing_keys"),
+        )
     )

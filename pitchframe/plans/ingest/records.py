@@ -1,9 +1,11 @@
 """From the records of a feed to text columns, and from those to typed rows."""
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.functions.csv import field_text
+from pitchframe.functions.csv import field_texts
 from pitchframe.functions.parsing import to_declared_type
 from pitchframe.operators.joins import union_all
 from pitchframe.schema import FEEDS, Field, Kind, Layout
@@ -24,8 +26,8 @@ _UNFIT_REASONS = {
 
 def scan_raw(delivery: Delivery, feed: str) -> DataFrame:
     """The unbroken records as untrimmed text under the declared column names, null words being null."""
-    records = _as_text(delivery, feed, trim=False).where("NOT broken")
-    return records.select("line_id", *FEEDS[feed].columns)
+    columns = (f"texts[{place}] AS {name}" for place, name in enumerate(FEEDS[feed].columns))
+    return _with_texts(delivery, feed, trim=False).where("fields IS NOT NULL").selectExpr("line_id", *columns)
 
 
 def typed_records(delivery: Delivery, feed: str) -> DataFrame:
@@ -33,23 +35,19 @@ def typed_records(delivery: Delivery, feed: str) -> DataFrame:
 
     A column that a file's header lacks takes its default; an empty field stays null.
     """
-    layout = FEEDS[feed]
-    records = _as_text(delivery, feed, trim=True).withColumns(
-        {
-            field.name: F.expr(f"if({field.name}_index < 0, '{field.default}', {field.name})")
-            for field in layout.fields
-            if field.default is not None
-        }
-    )
-    return (
-        coerce_types(records, layout)
-        .withColumns(
-            {
-                "reason": F.expr("if(broken, 'broken', reason)"),
-                "column_name": F.expr("if(broken, NULL, column_name)"),
-            }
-        )
-        .select(*REJECT_COLUMNS, *layout.columns)
+
+    def text(place: int, field: Field) -> str:
+        default = "NULL" if field.default is None else f"'{field.default}'"
+        return f"if(indexes[{place}] < 0, {default}, texts[{place}]) AS {field.name}"
+
+    layout, line = FEEDS[feed], ("line_id", "feed", "file_name", "line_text")
+    records = _with_texts(delivery, feed, trim=True)
+    records = records.selectExpr(*line, "fields IS NULL AS broken", *starmap(text, enumerate(layout.fields)))
+    return coerce_types(records, layout).selectExpr(
+        *line,
+        "if(broken, NULL, column_name) AS column_name",
+        "if(broken, 'broken', reason) AS reason",
+        *layout.columns,
     )
 
 
@@ -72,11 +70,11 @@ def untypable_records(delivery: Delivery) -> DataFrame:
     )
 
 
-def _as_text(delivery: Delivery, feed: str, trim: bool) -> DataFrame:
-    columns = FEEDS[feed].columns
-    indexes = {f"{name}_index": F.expr(f"int(array_position(names, '{name}')) - 1") for name in columns}
-    values = {name: field_text("fields", f"{name}_index", trim) for name in columns}
-    return delivery.of_feed(feed).records(**indexes).withColumns({"broken": F.isnull("fields"), **values})
+def _with_texts(delivery: Delivery, feed: str, trim: bool) -> DataFrame:
+    """The records with, for each declared column, its index in the file and its text."""
+    indexes = F.expr(f"transform(array{tuple(FEEDS[feed].columns)}, n -> int(array_position(names, n)) - 1)")
+    records = delivery.of_feed(feed).records(indexes=indexes)
+    return records.withColumn("texts", field_texts("fields", "indexes", trim))
 
 
 def _fault(field: Field) -> Column:

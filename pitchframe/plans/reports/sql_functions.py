@@ -115,7 +115,8 @@ def call_report(spark: SparkSession, name: str, *arguments: object) -> DataFrame
     """Call a registered report from SQL. The arguments are bound as values, never pasted into the text."""
     if name not in REPORTS:
         raise ValueError(f"Unknown report {name!r}; choose from {', '.join(REPORTS)}")
-    return spark.sql(f"SELECT * FROM {name}({', '.join('?' * len(arguments))})", args=list(arguments))
+    values = {f"argument_{place}": value for place, value in enumerate(arguments)}
+    return spark.sql(f"SELECT * FROM {name}({', '.join(f':{marker}' for marker in values)})", args=values)
 
 
 def report_sizes(spark: SparkSession, calls: Mapping[str, Sequence[object]]) -> DataFrame:

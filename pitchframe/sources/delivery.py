@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions.csv import header_names, line_content, split_fields
+from pitchframe.operators.joins import constant_rows
 from pitchframe.operators.ordered import with_running_totals
 from pitchframe.schema import CSV_LINES, FEEDS
 from pitchframe.sources.files import Files
@@ -54,14 +55,17 @@ class Delivery:
         headers = headers.select(*_FILE, "header_id", header_names("content").alias("names"))
         return cls(tuple(feeds), lines, materialize(headers))
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.lines.sparkSession
+
     def of_feed(self, feed: str) -> "Delivery":
         is_feed = F.col("feed") == feed
         return Delivery((feed,), self.lines.where(is_feed), self.headers.where(is_feed))
 
     def feed_names(self) -> DataFrame:
         """One row per expected feed, delivered or not."""
-        names = F.explode(F.lit(list(self.feeds))).alias("feed")
-        return self.lines.sparkSession.range(0, 1, numPartitions=1).select(names)
+        return constant_rows(self.spark, [[feed] for feed in self.feeds], "feed")
 
     def records(self, **from_header: Column) -> DataFrame:
         """One row per non-empty line after a header, with its ``fields``, which are null if it is broken.

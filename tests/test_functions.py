@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pitchframe.functions import parsing
-from pitchframe.functions.csv import field_text, header_names, split_fields
+from pitchframe.functions.csv import field_texts, header_names, split_fields
 from pitchframe.functions.football import age, match_results, value_label
 from pitchframe.functions.text import blank_to_null, contains_sql, declared_spelling, is_named
 from tests.support import rows_of
@@ -96,10 +96,8 @@ def test_splitting_lines(spark):
 def test_headers_and_fields(spark):
     assert_gives(spark, header_names("v"), {' ID," Na""me ",': ["id", 'na"me', ""], "": [], '"id': [], " ": [""]})
     fields = spark.createDataFrame([([" NA", "NA", "Null", 'a""b'],)], "fields array<string>")
-    texts = [field_text("fields", str(index)) for index in (-1, 0, 1, 2, 3, 4)]
-    assert rows_of(fields.select(*texts, field_text("fields", "0", trim=True))) == [
-        (None, " NA", None, "Null", 'a"b', None, None)
-    ]
+    texts = field_texts("fields", "sequence(-1, 4)"), field_texts("fields", "array(2, 0)", trim=True)
+    assert rows_of(fields.select(*texts)) == [([None, " NA", None, "Null", 'a"b', None], ["Null", None])]
 
 
 def test_names_ignore_case_and_accents_but_not_spaces(spark):
