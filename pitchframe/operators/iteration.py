@@ -15,7 +15,7 @@ def until_unchanged(state: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
             return state.drop("changed")
 
 
-def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, write_every: int) -> DataFrame:
+def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, write_every: int = 1) -> DataFrame:
     """Apply ``step`` a fixed number of times, continuing from a written table after every few."""
     for done in range(1, times + 1):
         state = step(state)

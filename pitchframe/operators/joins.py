@@ -42,15 +42,26 @@ def look_up(
     return rows.join(found, same_key, "left").drop(*names)
 
 
+def per_key(rows: DataFrame, key: Sequence[str], /, **aggregates: Column) -> DataFrame:
+    """One row per key with any aggregates, to be joined with rows among which a key may be hot.
+
+    Spark splits a hot key only in a join whose two sides come straight from a shuffle, and a plain
+    aggregate would be joined where it lies. The redundant grouping column gets it that shuffle.
+    """
+    grouping = [*key, F.isnull(key[0]).alias("_redundant")]
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    groups = rows.groupBy(*grouping).agg(*named) if named else rows.select(*grouping).distinct()
+    return groups.drop("_redundant")
+
+
 def look_up_grouped(rows: DataFrame, other: DataFrame, key: Key, /, **aggregates: Column) -> DataFrame:
     """Add aggregates over the rows of ``other`` with the same key, or nulls if there are none.
 
-    Unlike a window this combines a hot key's rows in every task before they are shuffled.
+    Unlike a window this never gathers a key's rows in one task.
     """
-    names = [f"_group_{index}" for index in range(len(key))]
-    groups = other.groupBy(*(_column(part).alias(name) for part, name in zip(key, names)))
-    groups = groups.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return look_up(rows, key, groups, names, **{name: name for name in aggregates})
+    parts = {f"_group_{index}": _column(part) for index, part in enumerate(key)}
+    groups = per_key(other.withColumns(parts), list(parts), **aggregates)
+    return look_up(rows, key, groups, list(parts), **{name: name for name in aggregates})
 
 
 def flag_found(rows: DataFrame, key: Key, other: DataFrame, other_key: Key, flag: str) -> DataFrame:
@@ -65,9 +76,9 @@ def without(rows: DataFrame, key: Key, other: DataFrame, other_key: Key) -> Data
     return rows.join(other.select(*other_key).toDF(*names), same_key, "left_anti")
 
 
-def latest_per_key(rows: DataFrame, key: Key, order: Column | str) -> DataFrame:
-    """Each key's row with the greatest ``order``. A task passes on only its own latest row of a key."""
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(_column(order).desc()))
+def first_per_key(rows: DataFrame, key: Key, *order: Column | str) -> DataFrame:
+    """Each key's first row in the given order. A task passes on only its own first row of a key."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
@@ -80,7 +91,7 @@ def keep_ids(rows: DataFrame, selected: DataFrame, id_column: str) -> DataFrame:
     ids = selected.select(id_column).dropna()
     first_ids = ids.take(MAX_PUSHED_IDS + 1)
     if len(first_ids) > MAX_PUSHED_IDS:
-        return rows.join(ids, id_column, "left_semi").select(*rows.columns)
+        return rows.join(per_key(ids, [id_column]), id_column, "left_semi").select(*rows.columns)
     if not first_ids:
         return rows.where(F.lit(False))
     return rows.where(f"{id_column} IN ({', '.join(f'{row[0]:d}' for row in first_ids)})")

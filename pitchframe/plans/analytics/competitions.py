@@ -65,8 +65,7 @@ def club_strength_ratings(tables: Tables, iterations: int) -> DataFrame:
 
     played = F.sum("played").alias("played")
     start = pairings.groupBy("club_id").agg(played, F.lit(1.0).alias("strength"))
-    # A step reads the ratings twice, so the plan doubles with each one until it is written.
-    ratings = repeat(start, step, iterations, write_every=2)
+    ratings = repeat(materialize(start), step, iterations)
     clubs = tables["clubs"].select("club_id").join(ratings, "club_id", "left")
     return clubs.fillna({"played": 0, "strength": 1.0})
 

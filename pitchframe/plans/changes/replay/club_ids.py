@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.operators.iteration import until_unchanged
-from pitchframe.operators.joins import look_up
+from pitchframe.operators.joins import look_up, per_key
 from pitchframe.operators.ordered import as_of_join, with_previous
 from pitchframe.plans.changes.checks import present_until
 from pitchframe.sources.scratch import materialize
@@ -35,7 +35,7 @@ def with_starting_ids(requests: DataFrame, trace: DataFrame) -> DataFrame:
     """The requests with each club named by the id that it had at the start."""
     meanings = trace.where("gets IS NOT NULL").selectExpr("id", "request_id AS since", "gets.club")
     mentions = requests.select("request_id", F.posexplode(F.array(*CLUB_COLUMNS)).alias("place", "id"))
-    mentions = mentions.join(meanings.select("id").distinct(), "id")
+    mentions = mentions.join(per_key(meanings, ["id"]), "id")
     meant = as_of_join(mentions, meanings, ["id"], at="request_id", since="since", row_id="place")
     meant = meant.groupBy("request_id").agg(
         *(F.expr(f"max(if(place = {n}, club, NULL)) AS meant_{name}") for n, name in enumerate(CLUB_COLUMNS))

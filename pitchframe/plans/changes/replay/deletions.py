@@ -10,11 +10,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.functions.rules import any_of
-from pitchframe.operators.joins import look_up, look_up_grouped, union_all
+from pitchframe.operators.joins import look_up, per_key, union_all
 from pitchframe.operators.ordered import with_running_totals
 from pitchframe.plans.changes.change import of_kind
-from pitchframe.plans.changes.deletes import effect_column, find_targets, judge_deletes
+from pitchframe.plans.changes.deletes import effect_column, is_unblocked, judge_deletes
 from pitchframe.plans.changes.referential import links_to
 from pitchframe.schema import STORED, OnDelete, Tables
 from pitchframe.sources.scratch import materialize
@@ -37,7 +36,7 @@ def usage(child: str, rows: DataFrame, *ids: str, step: str = "1") -> DataFrame:
 
 def of_targets(usages: Iterable[DataFrame], name: str, log: DataFrame) -> DataFrame:
     """The usages summed up, for just the rows of a table that the log wants to delete."""
-    targets = of_kind(log, name, "delete").select(*STORED[name].key).toDF("id").distinct()
+    targets = per_key(of_kind(log, name, "delete").select(*STORED[name].key).toDF("id"), ["id"])
     steps = union_all(usages).groupBy("child", "id", "request_id").agg(F.sum("step").alias("step"))
     return steps.join(targets, "id", "left_semi")
 
@@ -55,9 +54,9 @@ def judge_in_order(tables: Tables, name: str, log: DataFrame, usages: Iterable[D
         if link.field.on_delete is OnDelete.RESTRICT
     }
     rows = with_running_totals(timeline, [key], ["request_id", "child"], **counts).where("is_delete")
-    unblocked = rows.where(~any_of(F.col(column) > 0 for column in counts))
-    rows = look_up_grouped(rows, unblocked, [key], first_unblocked=F.min("request_id"))
-    rows = judge_deletes(find_targets(rows, tables, layout), layout, list(counts), F.col("first_unblocked"))
+    unblocked = F.when(is_unblocked(counts), F.col("request_id"))
+    targets = rows.groupBy(key).agg(F.min(unblocked).alias("deleted_at"))
+    rows = judge_deletes(rows, targets, tables[name], layout, list(counts))
     return materialize(rows.select("request_id", "kind", "status", "message", key))
 
 

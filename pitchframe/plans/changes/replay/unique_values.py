@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.rules import any_null
 from pitchframe.operators.iteration import until_unchanged
-from pitchframe.operators.joins import flag_found, look_up, union_all
+from pitchframe.operators.joins import flag_found, look_up, per_key, union_all
 from pitchframe.operators.ordered import with_previous, with_running_totals
 from pitchframe.plans.changes.change import kind_of, of_kind
 from pitchframe.plans.changes.checks import checked_requests, new_id
@@ -59,7 +59,7 @@ def _events(stored: DataFrame, layout: Layout, writes: DataFrame) -> DataFrame:
     deleted_at = F.col("deleted_at") if "deleted_at" in stored.columns else F.lit(None).cast("bigint")
     rows = stored.select(*holding, deleted_at.alias("deleted_at"))
     rows = flag_found(rows, ["row"], wishes.select("row").distinct(), ["row"], "wishes")
-    rows = flag_found(rows, ["value"], wishes.select("value").distinct(), ["value"], "is_wished_for")
+    rows = flag_found(rows, ["value"], per_key(wishes, ["value"]), ["value"], "is_wished_for")
     lifetime = "stack(2, true, CAST(NULL AS bigint), value, deleted_at IS NOT NULL, deleted_at, NULL)"
     rows = rows.where("wishes OR is_wished_for OR deleted_at IS NOT NULL")
     rows = rows.selectExpr("row", "false AS is_wish", f"{lifetime} AS (sound, request_id, value)").where("sound")

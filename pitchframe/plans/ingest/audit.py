@@ -2,20 +2,16 @@
 
 The audit tells the sender what is wrong with the files as they are, so it repairs nothing: fields stay
 untrimmed text, choices must be spelled exactly and keys compare as written. Broken records are left out.
-
-Every header is turned into a list of things to check in its file. One scan then serves all feeds.
 """
 
-import json
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions import parsing
 from pitchframe.functions.csv import field_texts
-from pitchframe.operators.joins import look_up_grouped, union_all
-from pitchframe.schema import FEEDS, Kind, Layout
+from pitchframe.operators.joins import look_up_grouped, per_key, union_all
+from pitchframe.plans.ingest.cells import cells, declared, index_in_header
+from pitchframe.schema import Kind, Layout
 from pitchframe.session import map_concurrently, run_concurrently
 from pitchframe.sources.delivery import Delivery
 from pitchframe.sources.scratch import materialize
@@ -25,17 +21,6 @@ LONG_TEXT_SAMPLES = 3
 
 _ISSUE = ["feed", "check_name", "column_name"]
 
-# The check that a non-null value of each kind undergoes.
-_VALUE_CHECKS = {
-    Kind.INTEGER: "int",
-    Kind.DECIMAL: "decimal",
-    Kind.DATE: "date",
-    Kind.WORDED_DATE: "date",
-    Kind.BOOL: "bool",
-    Kind.CHOICE: "enum",
-    Kind.TEXT: "max_length",
-}
-
 
 def bad_values(delivery: Delivery) -> DataFrame:
     """The first offending records of each failed null, type, choice or length check, with its total.
@@ -116,12 +101,12 @@ def _verdicts(counts: DataFrame) -> DataFrame:
 
 def _header_issues(delivery: Delivery) -> DataFrame:
     """Declared columns that some header lacks, and undeclared ones that some header has."""
-    declared = _declared(delivery, "string", lambda layout: layout.columns)
+    expected = declared(delivery, "string", lambda layout: layout.columns)
     differences = F.create_map(
         F.lit("missing_columns"),
-        F.array_except(declared, "names"),
+        F.array_except(expected, "names"),
         F.lit("extra_columns"),
-        F.array_except("names", declared),
+        F.array_except("names", expected),
     )
     return (
         delivery.headers.select("feed", F.explode(differences).alias("check_name", "names"))
@@ -139,37 +124,20 @@ def _header_issues(delivery: Delivery) -> DataFrame:
 
 def _failing_cells(delivery: Delivery) -> DataFrame:
     """One row per record and declared column of its file whose value fails a check."""
-    declared = _declared(
-        delivery,
-        "struct<name: string, check: string, required: boolean, max_length: int, choices: array<string>>",
-        lambda layout: [{**vars(field), "check": _VALUE_CHECKS[field.kind]} for field in layout.fields],
-    )
-    indexes = F.transform(declared, lambda rule: _index_of(rule["name"]))
-    texts = F.when(F.isnotnull("fields"), field_texts("fields", "indexes"))
-    cells = (
-        delivery.records(indexes=indexes)
-        .select("feed", "line_id", "indexes", F.posexplode(texts).alias("place", "value"))
-        .where("indexes[place] >= 0")
-        .withColumn("rule", F.get(declared, "place"))
-        .select("feed", "line_id", "rule.*", "value", F.trim("value").alias("trimmed"))
-    )
-    check = F.col("check")
-    passes = (
-        F.when(F.isnull("value"), ~F.col("required"))
-        .when(check == "int", parsing.is_whole_number("trimmed"))
-        .when(check == "decimal", parsing.is_number("trimmed"))
-        .when(check == "date", parsing.to_any_date("trimmed").isNotNull())
-        .when(check == "bool", parsing.to_bool("trimmed").isNotNull())
-        .when(check == "enum", F.array_contains("choices", F.col("value")))
-        .otherwise(F.length("value") <= F.col("max_length"))
-    )
-    return cells.where(~passes).select(
-        "feed",
-        F.when(F.isnull("value"), "not_null").otherwise(check).alias("check_name"),
-        F.col("name").alias("column_name"),
-        "line_id",
-        F.col("value").alias("bad_value"),
-    )
+    checks = {
+        "int": ([Kind.INTEGER], parsing.is_whole_number("trimmed")),
+        "decimal": ([Kind.DECIMAL], parsing.is_number("trimmed")),
+        "date": ([Kind.DATE, Kind.WORDED_DATE], parsing.to_any_date("trimmed").isNotNull()),
+        "bool": ([Kind.BOOL], parsing.to_bool("trimmed").isNotNull()),
+        "enum": ([Kind.CHOICE], F.expr("array_contains(choices, value)")),
+        "max_length": ([Kind.TEXT], F.expr("length(value) <= max_length")),
+    }
+    check_name, passes = F.when(F.isnull("value"), "not_null"), F.when(F.isnull("value"), ~F.col("required"))
+    for name, (kinds, test) in checks.items():
+        applies = F.col("kind").isin([kind.value for kind in kinds])
+        check_name, passes = check_name.when(applies, name), passes.when(applies, test)
+    failing = cells(delivery, trim=False).where("delivered").withColumn("trimmed", F.trim("value")).where(~passes)
+    return failing.select("feed", check_name, "name", "line_id", "value").toDF(*_ISSUE, "line_id", "bad_value")
 
 
 def _key_values(delivery: Delivery) -> DataFrame:
@@ -183,11 +151,11 @@ def _key_values(delivery: Delivery) -> DataFrame:
         return F.struct(
             key["check_name"].alias("check_name"),
             F.array_join(key["columns"], ",").alias("column_name"),
-            F.transform(key["columns"], _index_of).alias("indexes"),
+            F.transform(key["columns"], index_in_header).alias("indexes"),
         )
 
-    declared = _declared(delivery, "struct<check_name: string, columns: array<string>>", keys_of)
-    present = F.filter(F.transform(declared, located), lambda key: F.array_min(key["indexes"]) >= 0)
+    keys = declared(delivery, "struct<check_name: string, columns: array<string>>", keys_of)
+    present = F.filter(F.transform(keys, located), lambda key: F.array_min(key["indexes"]) >= 0)
     return (
         delivery.records(keys=present)
         .selectExpr("feed", "line_id", "fields", "inline(if(fields IS NULL, NULL, keys))")
@@ -196,9 +164,7 @@ def _key_values(delivery: Delivery) -> DataFrame:
 
 
 def _repeated(keys: DataFrame) -> DataFrame:
-    groups = keys.groupBy(*_ISSUE, "key").agg(
-        F.min("line_id").alias("first_line_id"), F.count("*").alias("group_size")
-    )
+    groups = per_key(keys, [*_ISSUE, "key"], first_line_id=F.min("line_id"), group_size=F.count("*"))
     return groups.where("group_size > 1")
 
 
@@ -219,13 +185,3 @@ def _first_few(failures: DataFrame) -> DataFrame:
         .where((F.col("check_name") != "max_length") | (F.col("place") <= LONG_TEXT_SAMPLES))
         .drop("place")
     )
-
-
-def _declared(delivery: Delivery, item_type: str, describe: Callable[[Layout], Iterable]) -> Column:
-    """The list that ``describe`` gives for the layout of the row's feed, as a constant of the plan."""
-    by_feed = json.dumps({feed: describe(FEEDS[feed]) for feed in delivery.feeds})
-    return F.from_json(F.lit(by_feed), f"map<string, array<{item_type}>>")[F.col("feed")]
-
-
-def _index_of(name: Column) -> Column:
-    return F.array_position("names", name).cast("int") - 1

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.csv import field_texts
 from pitchframe.functions.parsing import to_declared_type
-from pitchframe.operators.joins import union_all
+from pitchframe.operators.joins import first_per_key
+from pitchframe.plans.ingest.cells import cells
 from pitchframe.schema import FEEDS, Field, Kind, Layout
 from pitchframe.sources.delivery import Delivery
 
@@ -64,10 +65,18 @@ def coerce_types(rows: DataFrame, layout: Layout) -> DataFrame:
 
 def untypable_records(delivery: Delivery) -> DataFrame:
     """The records of all feeds that can't become typed rows, as delivered, with what is wrong."""
-    return union_all(
-        typed_records(delivery, feed).select(_only_if("reason IS NOT NULL", REJECT_COLUMNS))
-        for feed in delivery.feeds
+    forms = {(field.kind, field.sql_type): field for feed in delivery.feeds for field in FEEDS[feed].fields}
+    reason = (
+        F.when(F.isnull("place"), "broken")
+        .when(F.isnull("value"), F.when(F.col("required"), "missing_value"))
+        .when(F.expr("length(value) > max_length"), _UNFIT_REASONS[Kind.TEXT])
     )
+    for (kind, sql_type), field in forms.items():
+        if kind not in (Kind.TEXT, Kind.CHOICE):
+            unfit = F.when(to_declared_type("value", field).isNull(), _UNFIT_REASONS[kind])
+            reason = reason.when(F.expr(f"kind = '{kind}' AND sql_type = '{sql_type}'"), unfit)
+    faults = cells(delivery, trim=True).withColumn("reason", reason).where("reason IS NOT NULL")
+    return first_per_key(faults.withColumnRenamed("name", "column_name"), ["line_id"], "place").select(*REJECT_COLUMNS)
 
 
 def _with_texts(delivery: Delivery, feed: str, trim: bool) -> DataFrame:
@@ -84,8 +93,3 @@ def _fault(field: Field) -> Column:
     return F.expr(f"""
         CASE WHEN {field.name}_text IS NULL THEN {fault("missing_value") if field.required else "NULL"}
              WHEN {field.name} IS NULL THEN {fault(_UNFIT_REASONS[field.kind])} END""")
-
-
-def _only_if(condition: str, columns: tuple[str, ...]) -> Column:
-    """A filter that stays where it is. ``where`` would be pushed down, repeating all the parsing."""
-    return F.expr(f"inline(CASE WHEN {condition} THEN array(struct({', '.join(columns)})) END)")

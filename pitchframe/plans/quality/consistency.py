@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.text import by_base_letters
-from pitchframe.operators.joins import union_all
+from pitchframe.operators.joins import per_key, union_all
 from pitchframe.operators.ordered import with_previous
 from pitchframe.schema import Tables
 
@@ -42,9 +42,7 @@ def duplicate_players(tables: Tables) -> DataFrame:
     person = ["dob", "first_name", "last_name"]
     players = tables["players"].where(F.isnotnull("dob"))
     players = players.withColumns({name: by_base_letters(F.trim(name)) for name in person[1:]})
-    groups = players.groupBy(*person).agg(
-        F.min("player_id").alias("first_player_id"), F.count("*").alias("group_size")
-    )
+    groups = per_key(players, person, first_player_id=F.min("player_id"), group_size=F.count("*"))
     repeated = players.join(groups.where("group_size > 1"), person)
     return repeated.select("player_id", "first_player_id", "group_size")
 

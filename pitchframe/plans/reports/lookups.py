@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.football import age
 from pitchframe.functions.rules import any_of
 from pitchframe.functions.text import by_base_letters
-from pitchframe.operators.joins import flag_found, keep_ids, union_all
+from pitchframe.operators.joins import flag_found, keep_ids, per_key, union_all
 from pitchframe.operators.ordered import with_running_totals
 from pitchframe.schema import PLAYERS, STORED, Tables
 
@@ -46,7 +46,7 @@ def select_rows(rows: DataFrame, lookups: DataFrame, ids: Sequence[str]) -> Data
     flagged, flags = rows, []
     for shape in shapes:
         given, flag = shape.split(","), f"_selected_{len(flags)}"
-        wanted = lookups.where(F.col("given") == shape).select(*given).distinct()
+        wanted = per_key(lookups.where(F.col("given") == shape), given)
         flagged = flag_found(flagged, given, wanted, given, flag)
         flags.append(F.col(flag))
     return flagged.where(any_of(flags)).select(*rows.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.football import age
 from pitchframe.functions.text import blank_to_null, by_base_letters, contains_sql, is_named
-from pitchframe.operators.joins import keep_ids, union_all
+from pitchframe.operators.joins import keep_ids, per_key, union_all
 from pitchframe.plans.reports.league_reports import with_club_name
 from pitchframe.schema import Tables
 from pitchframe.sources.scratch import materialize
@@ -35,8 +35,7 @@ def player_bio(tables: Tables, first_name: str, last_name: str) -> DataFrame:
 def player_stats(tables: Tables, first_name: str, last_name: str) -> DataFrame:
     """A player's counters in each league season, by season name descending as text."""
     seasons = _with_leagues(_history(tables, "season_performances", first_name, last_name), tables)
-    latest_first = [by_base_letters("season_name").desc(), "player_id", "league_id"]
-    return seasons.orderBy(*latest_first).select(*NAME, *STATS)
+    return seasons.orderBy(F.desc("season_name"), "player_id", "league_id").select(*NAME, *STATS)
 
 
 def player_market_value(tables: Tables, first_name: str, last_name: str) -> DataFrame:
@@ -119,12 +118,10 @@ def _history_or_bio(
     players = tables["players"].select(
         "player_id", *NAME, *BIOGRAPHY, *(by_base_letters(part).alias(f"{part}_key") for part in NAME)
     )
-    found = materialize(players.join(asked.distinct(), name_key, "left_semi"))
+    found = materialize(players.join(per_key(asked, name_key), name_key, "left_semi"))
 
-    history = materialize(
-        with_details(tables[table].join(found, "player_id"), tables).select(
-            "player_id", *NAME, *columns, *name_key
-        )
-    )
-    without_history = found.join(history.select(*name_key).distinct(), name_key, "left_anti")
-    return union_all([history, without_history.withColumn("note", F.lit(note))]).drop(*name_key)
+    history = with_details(tables[table].join(found, "player_id"), tables)
+    history = materialize(history.select("player_id", *NAME, *columns))
+    with_history = found.join(history.select("player_id").distinct(), "player_id", "left_semi")
+    biographies = found.join(per_key(with_history, name_key), name_key, "left_anti").drop(*name_key)
+    return union_all([history, biographies.withColumn("note", F.lit(note))])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchframe.functions.football import points
-from pitchframe.operators.joins import union_all
+from pitchframe.operators.joins import first_per_key, per_key, union_all
 from pitchframe.operators.ordered import with_previous
 from pitchframe.plans.analytics.competitions import league_sides
 from pitchframe.plans.changes import transfers
@@ -95,7 +95,7 @@ def follow_current_clubs(
 
         history = valid
         if VALID_REQUESTS in database:
-            earlier = materialize(database[VALID_REQUESTS].join(valid, "player_id", "left_semi"))
+            earlier = materialize(database[VALID_REQUESTS].join(per_key(valid, ["player_id"]), "player_id", "left_semi"))
             repeated = database[INVALID_REQUESTS].join(invalid, "request_id", "left_semi")
             valid = valid.join(earlier, "request_id", "left_anti")
             invalid = invalid.join(repeated, "request_id", "left_anti")
@@ -122,8 +122,7 @@ def follow_match_performances(lines: DataFrame, folder: str, every: str | None =
 
         valid = records.where("reason IS NULL")
         candidates = union_all([valid, LOADED_PERFORMANCES.rows_for(database, valid)])
-        earliest = Window.partitionBy(*LOADED_PERFORMANCES.key).orderBy("file_order", "line_id")
-        winners = candidates.withColumn("place", F.row_number().over(earliest)).where("place = 1")
+        winners = first_per_key(candidates, LOADED_PERFORMANCES.key, "file_order", "line_id")
         rejects = records.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
         return LOADED_PERFORMANCES.upsert(database, winners), {REJECTED_PERFORMANCES: rejects}
 

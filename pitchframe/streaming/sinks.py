@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pitchframe.operators.joins import without
+from pitchframe.operators.joins import per_key, without
 from pitchframe.schema import Tables
 from pitchframe.sources.database import Database
 
@@ -39,7 +39,7 @@ class UpsertTable:
 
     def rows_for(self, database: Database, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys."""
-        return self.read(database).join(keys, list(self.key), "left_semi")
+        return self.read(database).join(per_key(keys, self.key), list(self.key), "left_semi")
 
     def upsert(self, database: Database, rows: DataFrame) -> Tables:
         """The tables to replace so that ``rows`` take the place of those with their keys."""
