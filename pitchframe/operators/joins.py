@@ -82,19 +82,24 @@ def first_per_key(rows: DataFrame, key: Key, *order: Column | str) -> DataFrame:
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def keep_ids(rows: DataFrame, selected: DataFrame, id_column: str) -> DataFrame:
-    """The rows whose integer id occurs in ``selected``.
+def id_filter(selected: DataFrame, id_column: str) -> Column | None:
+    """The integer ids in ``selected`` as a condition, unless there are too many of them.
 
-    A short list of ids becomes a filter that reaches the Parquet scan, so that looking up one league or
-    player neither shuffles a fact table nor reads its other row groups. A long one is joined.
+    A condition reaches the Parquet scan, so looking up one league or player neither shuffles a fact table
+    nor reads its other row groups.
     """
-    ids = selected.select(id_column).dropna()
-    first_ids = ids.take(MAX_PUSHED_IDS + 1)
-    if len(first_ids) > MAX_PUSHED_IDS:
-        return rows.join(per_key(ids, [id_column]), id_column, "left_semi").select(*rows.columns)
-    if not first_ids:
-        return rows.where(F.lit(False))
-    return rows.where(f"{id_column} IN ({', '.join(f'{row[0]:d}' for row in first_ids)})")
+    ids = selected.select(id_column).dropna().take(MAX_PUSHED_IDS + 1)
+    if len(ids) > MAX_PUSHED_IDS:
+        return None
+    return F.expr(f"{id_column} IN ({', '.join(f'{row[0]:d}' for row in ids)})") if ids else F.lit(False)
+
+
+def keep_ids(rows: DataFrame, selected: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose integer id occurs in ``selected``: by a filter for a few ids, or else by a join."""
+    condition = id_filter(selected, id_column)
+    if condition is None:
+        return rows.join(per_key(selected, [id_column]), id_column, "left_semi").select(*rows.columns)
+    return rows.where(condition)
 
 
 def _column(value: Column | str) -> Column:

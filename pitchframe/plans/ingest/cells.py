@@ -10,7 +10,7 @@ from pitchframe.functions.csv import field_texts
 from pitchframe.schema import FEEDS, Layout
 from pitchframe.sources.delivery import Delivery
 
-_RULE = """struct<name: string, kind: string, sql_type: string, required: boolean,
+_RULE = """struct<place: int, name: string, kind: string, sql_type: string, required: boolean,
                   max_length: int, choices: array<string>>"""
 
 
@@ -20,15 +20,14 @@ def cells(delivery: Delivery, trim: bool) -> DataFrame:
     A row has the column's ``place`` in its layout, its declaration, whether the file's header has it
     (``delivered``) and the ``value``, in which null words are null.
     """
-    rules = declared(delivery, _RULE, lambda layout: [vars(field) for field in layout.fields])
+    rules = declared(delivery, _RULE, lambda layout: [vars(f) | {"place": n} for n, f in enumerate(layout.fields)])
     records = delivery.records(indexes=F.transform(rules, lambda rule: index_in_header(rule["name"])))
-    texts = F.when(F.isnotnull("fields"), field_texts("fields", "indexes", trim))
-    line = ("line_id", "feed", "file_name", "line_text")
-    return (
-        records.select(*line, "indexes", F.posexplode_outer(texts).alias("place", "value"))
-        .withColumn("rule", F.get(rules, "place"))
-        .selectExpr(*line, "place", "rule.*", "indexes[place] >= 0 AS delivered", "value")
+    entries = F.arrays_zip(
+        rules.alias("rule"), F.col("indexes").alias("index"), field_texts("fields", "indexes", trim).alias("value")
     )
+    line = ("line_id", "feed", "file_name", "line_text")
+    exploded = records.select(*line, F.inline_outer(F.when(F.isnotnull("fields"), entries)))
+    return exploded.selectExpr(*line, "rule.*", "index >= 0 AS delivered", "value")
 
 
 def declared(delivery: Delivery, item_type: str, describe: Callable[[Layout], list]) -> Column:

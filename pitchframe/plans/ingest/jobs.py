@@ -24,9 +24,15 @@ def reload_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return load.account_for_records(delivery, written)
 
 
-def load_table(spark: SparkSession, data_dir: str, feed: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the table of one feed and return it. Records that don't load go to ``load_rejects``."""
-    loaded = load.load_feeds(Delivery.open(spark, data_dir, [feed]))
+def load_table(
+    spark: SparkSession, data_dir: str, feed: str, out_dir: str | None = None, columns: str | None = None
+) -> DataFrame:
+    """Replace the table of one feed and return it. Records that don't load go to ``load_rejects``.
+
+    For files with misleading headers, ``columns`` names the fields by position, separated by commas.
+    """
+    delivery = Delivery.open(spark, data_dir, [feed])
+    loaded = load.load_feeds(delivery.with_columns(columns.split(",")) if columns else delivery)
     return load.publish_load(Database.open_or_create(spark, out_dir), loaded)[FEEDS[feed].name]
 
 

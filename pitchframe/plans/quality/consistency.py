@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.text import by_base_letters
 from pitchframe.operators.joins import per_key, union_all
 from pitchframe.operators.ordered import with_previous
-from pitchframe.schema import Tables
+from pitchframe.schema import TRANSFERS, Tables
 
 
 def broken_transfer_chains(tables: Tables) -> DataFrame:
@@ -47,6 +47,29 @@ def duplicate_players(tables: Tables) -> DataFrame:
     return repeated.select("player_id", "first_player_id", "group_size")
 
 
+def duplicate_transfers(tables: Tables) -> DataFrame:
+    """Moves that were entered more than once: transfers that differ in nothing but their id."""
+    details = F.struct(*(name for name in TRANSFERS.columns if name != "transfer_id"))
+    transfers = tables["transfers"].select("transfer_id", details.alias("move"))
+    groups = per_key(transfers, ["move"], first_transfer_id=F.min("transfer_id"), group_size=F.count("*"))
+    return transfers.join(groups.where("group_size > 1"), "move").drop("move")
+
+
+def one_sided_coach_assignments(tables: Tables) -> DataFrame:
+    """Pairs of a stored club and a stored coach of which only one names the other.
+
+    ``named_by`` says which one does. Updates change one table at a time, so the two can drift apart.
+    """
+    clubs, coaches = (tables[name].select("club_id", "coach_id") for name in ("clubs", "coaches"))
+
+    def unanswered(side: str, rows: DataFrame, other_side: str, others: DataFrame) -> DataFrame:
+        own_id, other_id = f"{side}_id", f"{other_side}_id"
+        pairs = rows.join(others.withColumnRenamed(own_id, "answer"), other_id)
+        return pairs.where(f"NOT answer <=> {own_id}").select("club_id", "coach_id", F.lit(side).alias("named_by"))
+
+    return unanswered("club", clubs, "coach", coaches).union(unanswered("coach", coaches, "club", clubs))
+
+
 def reconcile_season_totals(tables: Tables) -> DataFrame:
     """Each player's matches and minutes in a league, against the totals reported for the season.
 

@@ -65,6 +65,17 @@ DUPLICATE_PLAYERS = """
         PARTITION BY dob, lower(strip_accents(trim(first_name, ' '))), lower(strip_accents(trim(last_name, ' '))))
     QUALIFY group_size > 1"""
 
+DUPLICATE_TRANSFERS = """
+    SELECT transfer_id, min(transfer_id) OVER move AS first_transfer_id, count(*) OVER move AS group_size
+    FROM transfers
+    WINDOW move AS (PARTITION BY player_id, old_club_id, new_club_id, transfer_date, transfer_fee)
+    QUALIFY group_size > 1"""
+
+CHECK_COACH_ASSIGNMENTS = """
+    SELECT cl.club_id, co.coach_id, if(cl.coach_id = co.coach_id, 'club', 'coach') AS named_by
+    FROM clubs cl JOIN coaches co
+    ON coalesce(cl.coach_id = co.coach_id, false) <> coalesce(cl.club_id = co.club_id, false)"""
+
 RECONCILE_SEASON_TOTALS = """
     SELECT player_id, league_id, match_count, match_minutes, appearance_count, play_time, CASE
         WHEN s.player_id IS NULL THEN 'no_season_row'

@@ -31,6 +31,16 @@ def duplicate_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.duplicate_players(Database.open(spark, data_dir))
 
 
+def duplicate_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List moves that are stored under more than one transfer id."""
+    return consistency.duplicate_transfers(Database.open(spark, data_dir))
+
+
+def check_coach_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List clubs and coaches that disagree about working together."""
+    return consistency.one_sided_coach_assignments(Database.open(spark, data_dir))
+
+
 def reconcile_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each player's match records with their reported season totals."""
     return consistency.reconcile_season_totals(Database.open(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.football import age
 from pitchframe.functions.text import blank_to_null, by_base_letters, contains_sql, is_named
-from pitchframe.operators.joins import keep_ids, per_key, union_all
+from pitchframe.operators.joins import id_filter, per_key, union_all
 from pitchframe.plans.reports.league_reports import with_club_name
 from pitchframe.schema import Tables
 from pitchframe.sources.scratch import materialize
@@ -93,7 +93,9 @@ def _with_tenants(stadiums: DataFrame, tenants: DataFrame) -> DataFrame:
 
 def _history(tables: Tables, table: str, first_name: str, last_name: str) -> DataFrame:
     players = player_bio(tables, first_name, last_name)
-    return keep_ids(tables[table], players, "player_id").join(players, "player_id")
+    theirs = id_filter(players, "player_id")
+    rows = tables[table] if theirs is None else tables[table].where(theirs)
+    return rows.join(players, "player_id")
 
 
 def _with_leagues(seasons: DataFrame, tables: Tables) -> DataFrame:

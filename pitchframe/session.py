@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -45,11 +46,11 @@ def map_concurrently(
 ) -> list[Result]:
     """Submit the Spark jobs of independent items side by side, so small ones don't idle the cluster.
 
-    The threads inherit the caller's job group and scheduler pool. The first failure is raised once
-    all items have ended.
+    The threads inherit the caller's context, job group and scheduler pool. The first failure is raised
+    once all items have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(submit), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(submit), item) for item in items]
     return [future.result() for future in futures]
 
 

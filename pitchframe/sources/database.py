@@ -112,6 +112,16 @@ class Database(Mapping[str, DataFrame]):
             raise KeyError(f"No table {name} in {self.folder}")
         return [path if ":" in path else f"{self.folder}/{path}" for path in self.version.paths[name]]
 
+    def unused_folders(self) -> list[str]:
+        """The table folders under ``data`` that this version doesn't read: older or unfinished ones.
+
+        Nothing removes them by itself, because readers of older versions may still be at work.
+        """
+        files = Files(self.spark, self.folder)
+        used = {path for name in self for path in self.paths(name)}
+        writes = (f"{self.folder}/data/{write}" for write in files.names(f"{self.folder}/data"))
+        return sorted({f"{write}/{table}" for write in writes for table in files.names(write)} - used)
+
     def next_id(self, name: str) -> int:
         """The lowest id above all that the table has ever held; 1 if it never held a row."""
         highest = self[name].agg(F.max(STORED[name].generated_id)).first()[0]

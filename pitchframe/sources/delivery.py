@@ -6,7 +6,8 @@ lines. Files are still split across tasks, however large they are.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,21 +16,27 @@ from pitchframe.functions.csv import header_names, line_content, split_fields
 from pitchframe.operators.joins import constant_rows
 from pitchframe.operators.ordered import with_running_totals
 from pitchframe.schema import CSV_LINES, FEEDS
+from pitchframe.session import run_concurrently
 from pitchframe.sources.files import Files
 from pitchframe.sources.scratch import materialize
 
 TEXT_FILE_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.{csv,csv.gz}", "recursiveFileLookup": "true"}
 
 _FILE = ["feed", "file_name"]
+_LINES_WORTH_SPREADING = 20_000
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The lines of some feeds, and one row per file with its ``header_id`` and column ``names``."""
+    """The lines of some feeds, and one row per file with its ``header_id`` and column ``names``.
+
+    The ``bunched`` feeds have many lines in few tasks; null stands for all feeds together.
+    """
 
     feeds: tuple[str, ...]
     lines: DataFrame
     headers: DataFrame
+    bunched: frozenset[str | None]
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, feeds: Sequence[str] = tuple(FEEDS)) -> "Delivery":
@@ -48,12 +55,9 @@ class Delivery:
         """Take the named feeds from a table of lines. A file's lowest ``line_id`` is its header."""
         if unknown := set(feeds) - set(FEEDS):
             raise ValueError(f"Unknown feeds {sorted(unknown)}; choose from {', '.join(FEEDS)}")
-        lines = lines.where(F.col("feed").isin(*feeds)).withColumn("content", line_content("line_text"))
-        headers = lines.groupBy(*_FILE).agg(
-            F.min("line_id").alias("header_id"), F.min_by("content", "line_id").alias("content")
-        )
-        headers = headers.select(*_FILE, "header_id", header_names("content").alias("names"))
-        return cls(tuple(feeds), lines, materialize(headers))
+        lines = lines.where(F.col("feed").isin(*feeds))
+        steps = (partial(_read_headers, lines), partial(_find_bunched_feeds, lines))
+        return cls(tuple(feeds), lines, *run_concurrently(lines.sparkSession, *steps))
 
     @property
     def spark(self) -> SparkSession:
@@ -61,7 +65,11 @@ class Delivery:
 
     def of_feed(self, feed: str) -> "Delivery":
         is_feed = F.col("feed") == feed
-        return Delivery((feed,), self.lines.where(is_feed), self.headers.where(is_feed))
+        return Delivery((feed,), self.lines.where(is_feed), self.headers.where(is_feed), self.bunched)
+
+    def with_columns(self, names: Sequence[str]) -> "Delivery":
+        """Read every file as if its header had these names. A field under an undeclared name is dropped."""
+        return replace(self, headers=self.headers.withColumn("names", F.lit(list(names))))
 
     def feed_names(self) -> DataFrame:
         """One row per expected feed, delivered or not."""
@@ -74,7 +82,11 @@ class Delivery:
         are further columns, computed once per file from its ``feed`` and ``names``.
         """
         files = self.headers.withColumns({"width": F.size("names"), **from_header}).drop("names")
-        records = self.lines.where("content <> ''").join(files, _FILE).where("line_id <> header_id")
+        lines = self.lines.withColumn("content", line_content("line_text")).where("content <> ''")
+        if (self.feeds[0] if len(self.feeds) == 1 else None) in self.bunched:
+            # Parsing a line costs far more than moving it.
+            lines = lines.repartition(self.spark.sparkContext.defaultParallelism, "line_id")
+        records = lines.join(files, _FILE).where("line_id <> header_id")
         return (
             records.withColumn("fields", split_fields("content"))
             .withColumn("fields", F.expr("CASE WHEN size(fields) <= width THEN fields END"))
@@ -109,3 +121,17 @@ def number_lines(lines: DataFrame, spark: SparkSession) -> DataFrame:
     offsets = materialize(splits.select(*split, F.expr("lines_so_far - last_read AS shift")))
     numbered = scanned.join(offsets, split).withColumn("line_id", F.expr("read_order + shift"))
     return numbered.select(*CSV_LINES.columns)
+
+
+def _read_headers(lines: DataFrame) -> DataFrame:
+    first = lines.groupBy(*_FILE).agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("text"))
+    first = first.withColumn("content", line_content("text"))
+    return materialize(first.select(*_FILE, "header_id", header_names("content").alias("names")))
+
+
+def _find_bunched_feeds(lines: DataFrame) -> frozenset[str | None]:
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    per_task = lines.groupBy("feed", F.spark_partition_id().alias("task")).count()
+    sizes = per_task.rollup("feed").agg(F.count_distinct("task").alias("tasks"), F.sum("count").alias("lines"))
+    bunched = sizes.where(f"2 * tasks <= {cores} AND lines > tasks * {_LINES_WORTH_SPREADING}")
+    return frozenset(row.feed for row in bunched.take(len(FEEDS) + 1))

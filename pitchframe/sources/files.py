@@ -5,6 +5,8 @@ They go through the session's Hadoop configuration, so a path means the same her
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,9 +53,22 @@ class Files:
             self._fs.delete(draft, False)
             raise FileExistsError(path)
 
-    def create_temporary_folder(self, parent: str, prefix: str) -> str:
+    def folder_until_exit(self, parent: str, prefix: str) -> str:
         """Create a folder under a new name, to be removed when the application exits."""
+        created = self._create_new_folder(parent, prefix)
+        self._fs.deleteOnExit(created)
+        return created.toString()
+
+    @contextmanager
+    def folder_for_block(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a folder under a new name, to be removed when the block ends."""
+        created = self._create_new_folder(parent, prefix)
+        try:
+            yield created.toString()
+        finally:
+            self._fs.delete(created, True)
+
+    def _create_new_folder(self, parent: str, prefix: str):
         folder = self._path(parent, f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
-        return folder.toString()
+        return folder

@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,7 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,12 +36,19 @@ def is_local(spark: SparkSession) -> bool:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's own part of the shared folder, which is removed on exit."""
-    parent = shared_folder(spark)
-    run = (spark.sparkContext.applicationId, parent)
-    with _run_folders_lock:
-        if run not in _run_folders:
-            _run_folders[run] = Files(spark, parent).create_temporary_folder(parent, "pitchframe")
-    return f"{_run_folders[run]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends, so that a long run doesn't pile them up."""
+    run_folder = _run_folder(spark)
+    with Files(spark, run_folder).folder_for_block(run_folder, "scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -50,3 +61,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, parent)
+    with _run_folders_lock:
+        if run not in _run_folders:
+            _run_folders[run] = Files(spark, parent).folder_until_exit(parent, "pitchframe")
+        return _run_folders[run]

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from pitchframe.operators.joins import per_key, without
 from pitchframe.schema import Tables
 from pitchframe.sources.database import Database
+from pitchframe.sources.scratch import scratch_scope
 
 BATCHES_PER_REWRITE = 32
 
@@ -78,11 +79,13 @@ def start_publishing(
             # A stateful query saves its state only if the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        replace, append = map(dict, handle(database, batch))
-        for name in [name for name in append if name in database]:
-            if len(database.paths(name)) >= BATCHES_PER_REWRITE:
-                replace[name] = database[name].unionByName(append.pop(name))
-        database.publish(replace, append, progress={stream_name: batch_id})
+        with scratch_scope(spark):
+            replace, append = map(dict, handle(database, batch))
+            # A table that every batch appends to is gathered into one folder now and then.
+            for name in [name for name in append if name in database]:
+                if len(database.paths(name)) >= BATCHES_PER_REWRITE:
+                    replace[name] = database[name].unionByName(append.pop(name))
+            database.publish(replace, append, progress={stream_name: batch_id})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**trigger)

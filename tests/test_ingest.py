@@ -59,6 +59,12 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_columns_can_be_named_by_position(spark, tmp_path):
+    folder = deliver(tmp_path, position=["label,remark,number", "Keeper,dropped,4"])
+    result = jobs.load_table(spark, folder, "position", columns="position_name,,position_id")
+    assert rows_of(result) == [(4, "Keeper", None)]
+
+
 def test_an_omitted_counter_is_zero_but_a_blank_one_null(spark, tmp_path):
     lines = ["player_id,league_id,goal_count,play_time", "1,1,-1,90", "1,1,,90", "2,1,3"]
     result = jobs.load_season_performances(spark, deliver(tmp_path, seasonperformance=lines))
