@@ -24,9 +24,10 @@ def line_content(line: str) -> Column:
 
 
 def split_fields(content: str) -> Column:
-    """The fields of a line, inner quotes still doubled; null if the quoting is broken."""
+    """The fields of a line, inner quotes still doubled; null if its quoting or its UTF-8 is broken."""
     return F.expr(f"""
-        CASE WHEN NOT contains({content}, '"') THEN split({content}, ',')
+        CASE WHEN NOT is_valid_utf8({content}) THEN NULL
+             WHEN NOT contains({content}, '"') THEN split({content}, ',')
              WHEN {content} RLIKE r'{_LINE}'
              THEN regexp_extract_all(concat({content}, ','), r'{_FIELD_CONTENT}') END""")
 

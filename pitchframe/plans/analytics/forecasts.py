@@ -82,13 +82,14 @@ def forecast_match_outcomes(tables: Tables, cutoff: date) -> DataFrame:
     played = matches.where((F.col("match_date") < cutoff) & F.isnotnull("label"))
 
     margin = _clamp(F.col("scored") - F.col("conceded"), -LARGEST_MARGIN, LARGEST_MARGIN)
-    records = played.select(match_sides()).groupBy("club_id")
-    records = materialize(records.agg(F.struct(F.sum(margin).alias("margin"), F.count("*").alias("played")).alias("record")))
+    record = F.struct(F.sum(margin).alias("margin"), F.count("*").alias("played")).alias("record")
+    records = materialize(played.select(match_sides()).groupBy("club_id").agg(record))
 
     def with_edge(rows: DataFrame, own_margin: Column | int, own_matches: int) -> DataFrame:
         for side, sign in (("home", 1), ("away", -1)):
             rows = look_up(rows, [f"{side}_team_id"], records, ["club_id"], record="record")
-            rating = (F.col("record.margin") - sign * own_margin) / (F.col("record.played") - own_matches + PRIOR_MATCHES)
+            margins = F.col("record.margin") - sign * own_margin
+            rating = margins / (F.col("record.played") - own_matches + PRIOR_MATCHES)
             rows = rows.withColumn(side, F.coalesce(rating, F.lit(0.0))).drop("record")
         return rows.withColumn("edge", F.col("home") - F.col("away"))
 
@@ -122,7 +123,8 @@ def _valuation_examples(tables: Tables, cutoff: date) -> DataFrame:
     last_three = F.sort_array(F.collect_list("log_value").over(by_player.orderBy(day).rowsBetween(-2, 0)))
     standing = F.struct(day.alias("day"), F.expr("get(last_three, int((size(last_three) - 1) / 2)) AS level"))
     earlier_years = by_player.orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
-    valuations = valuations.withColumn("last_three", last_three).withColumn("known", F.max(standing).over(earlier_years))
+    valuations = valuations.withColumn("last_three", last_three)
+    valuations = valuations.withColumn("known", F.max(standing).over(earlier_years))
 
     level, log_value = F.col("known.level"), F.col("log_value")
     age = _clamp(F.datediff(day, "dob") / 365.25, YOUNGEST, OLDEST) - PEAK_AGE

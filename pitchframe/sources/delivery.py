@@ -20,7 +20,7 @@ from pitchframe.session import run_concurrently
 from pitchframe.sources.files import Files
 from pitchframe.sources.scratch import materialize
 
-TEXT_FILE_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.{csv,csv.gz}", "recursiveFileLookup": "true"}
+TEXT_FILE_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.{csv,CSV}", "recursiveFileLookup": "true"}
 
 _FILE = ["feed", "file_name"]
 _LINES_WORTH_SPREADING = 20_000
@@ -42,7 +42,7 @@ class Delivery:
     def open(cls, spark: SparkSession, folder: str, feeds: Sequence[str] = tuple(FEEDS)) -> "Delivery":
         """Read the CSV files in a folder, or its ``csv_lines`` table if it has one.
 
-        A file belongs to the feed that its name starts with: ``player.csv`` and ``player_0007.csv.gz``
+        A file belongs to the feed that its name starts with: ``player.csv`` and ``player_0007.csv``
         both hold players. Files count as delivered in the order of their paths.
         """
         if lines_table := find_lines_table(spark, folder):
@@ -78,8 +78,8 @@ class Delivery:
     def records(self, **from_header: Column) -> DataFrame:
         """One row per non-empty line after a header, with its ``fields``, which are null if it is broken.
 
-        A record is broken if its quoting is, or if it has more fields than its header. ``from_header``
-        are further columns, computed once per file from its ``feed`` and ``names``.
+        A record is broken if its quoting or its UTF-8 is, or if it has more fields than its header.
+        ``from_header`` are further columns, computed once per file from its ``feed`` and ``names``.
         """
         files = self.headers.withColumns({"width": F.size("names"), **from_header}).drop("names")
         lines = self.lines.withColumn("content", line_content("line_text")).where("content <> ''")
@@ -90,6 +90,7 @@ class Delivery:
         return (
             records.withColumn("fields", split_fields("content"))
             .withColumn("fields", F.expr("CASE WHEN size(fields) <= width THEN fields END"))
+            .withColumn("line_text", F.make_valid_utf8("line_text"))
             .drop("content", "width")
         )
 
@@ -124,8 +125,8 @@ def number_lines(lines: DataFrame, spark: SparkSession) -> DataFrame:
 
 
 def _read_headers(lines: DataFrame) -> DataFrame:
-    first = lines.groupBy(*_FILE).agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("text"))
-    first = first.withColumn("content", line_content("text"))
+    first_line = (F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("text"))
+    first = lines.groupBy(*_FILE).agg(*first_line).withColumn("content", line_content("text"))
     return materialize(first.select(*_FILE, "header_id", header_names("content").alias("names")))
 
 

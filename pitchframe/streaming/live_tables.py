@@ -95,7 +95,8 @@ def follow_current_clubs(
 
         history = valid
         if VALID_REQUESTS in database:
-            earlier = materialize(database[VALID_REQUESTS].join(per_key(valid, ["player_id"]), "player_id", "left_semi"))
+            touched = per_key(valid, ["player_id"])
+            earlier = materialize(database[VALID_REQUESTS].join(touched, "player_id", "left_semi"))
             repeated = database[INVALID_REQUESTS].join(invalid, "request_id", "left_semi")
             valid = valid.join(earlier, "request_id", "left_anti")
             invalid = invalid.join(repeated, "request_id", "left_anti")

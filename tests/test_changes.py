@@ -163,7 +163,8 @@ def test_a_country_code_can_change_too(spark, with_countries):
 
 
 def test_no_transfer_is_recorded_twice_however_often_the_job_runs(spark, tmp_path, monkeypatch):
-    log = numbered(*({"new_club_id": club} for club in (1, 0, 3)), kind="record_transfer", player_id=0, transfer_date=DAY)
+    moves = ({"new_club_id": club} for club in (1, 0, 3))
+    log = numbered(*moves, kind="record_transfer", player_id=0, transfer_date=DAY)
     folder = write_tables(tmp_path, **ROWS, admin_requests=log[:2] * 2)
 
     def stop(*_):

@@ -54,7 +54,8 @@ def test_quantiles_are_values_near_their_rank(spark, data_root):
 
 
 def test_only_established_players_are_compared(spark):
-    seasons = [(0, 0, 5, 5, None, 450), (0, 1, 5, 5, 0, 450), (1, 0, 10, 0, 0, 900), (2, 0, 9, 9, 0, 899), (3, 0, 0, 1, 1, 900)]
+    seasons = [(0, 0, 5, 5, None, 450), (0, 1, 5, 5, 0, 450), (1, 0, 10, 0, 0, 900)]
+    seasons += [(2, 0, 9, 9, 0, 899), (3, 0, 0, 1, 1, 900)]
     result = careers.similar_players(make_tables(spark, season_performances=seasons), 5)
     assert sorted(rows_of(result)) == [(0, 1, 1, 1.0), (1, 1, 0, 1.0)]
 

@@ -1,6 +1,5 @@
 """Auditing and loading real CSV files. The corrupted lines and the passwords are made up for the tests."""
 
-import gzip
 import random
 from collections import defaultdict
 from datetime import date
@@ -31,7 +30,7 @@ def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path, configu
     configure("spark.sql.files.maxPartitionBytes", 200)
     first, second = [f"{number},a\rb" for number in range(500)], ["header\r", "", "last"]
     deliver(tmp_path, club_1=first, notes=["not a feed"])
-    (tmp_path / "club_2.csv.gz").write_bytes(gzip.compress("\n".join(second).encode()))
+    (tmp_path / "club_2.CSV").write_bytes("\n".join(second).encode())
     lines = Delivery.open(spark, str(tmp_path)).lines
     assert sorted(rows_of(lines, "line_id", "line_text")) == list(enumerate(first + second, start=1))
 
@@ -39,7 +38,7 @@ def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path, configu
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     folder = deliver(
         tmp_path / "in",
-        club_1=["﻿club_id,club_name,country_abbr,stadium_id", '0,"Oak, ""Old""",AAA,3.0', "1,Elm,AAA"],
+        club_1=["\ufeffclub_id,club_name,country_abbr,stadium_id", '0,"Oak, ""Old""",AAA,3.0', "1,Elm,AAA"],
         club_2=[" COUNTRY_ABBR,Note,CLUB_NAME,club_id,club_name\r", "BBB,x, Yew ,2.0,ignored\r", "BBB,,Fir,0.0\r"],
         club_3=["club_id,club_name,country_abbr", "3.5,Ash,AAAA", "4,NA,AAAA", "5,Ash,AAAA", "6,Ash,AAA,extra"],
         club_4=["", "7,Ash,AAA"],
@@ -72,7 +71,7 @@ def test_an_omitted_counter_is_zero_but_a_blank_one_null(spark, tmp_path):
 
 
 def test_a_skipped_coach_keeps_no_one_out(spark, tmp_path):
-    lines = ["coach_id,first_name,last_name,club_id", "1,A,A,10", "2,B,B,10", "2,C,C,", "3,D,D,", "3,E,E,11", "4,F,F,11"]
+    lines = ["coach_id,first_name,last_name,club_id", *"1,A,A,10 2,B,B,10 2,C,C, 3,D,D, 3,E,E,11 4,F,F,11".split()]
     assert sorted(values_of(jobs.load_coaches(spark, deliver(tmp_path, coach=lines)), "first_name")) == list("ACDF")
 
 
@@ -109,14 +108,15 @@ def test_audit_verdicts_and_the_issues_behind_them(spark, tmp_path):
         user=["is_admin,username,desk", "yes,ann", "1,ann", "0,"],
         league=["league_id,season_name,league_name", '1,"25/26,Cup'],
     )
+    (tmp_path / "in" / "stadium.csv").write_bytes("stadium_id,stadium_name\n1,Élm Park".encode("latin-1"))
     summary = {feed: tuple(rest) for feed, *rest in rows_of(jobs.audit_summary(spark, folder, str(tmp_path / "out")))}
     assert summary["country"] == ("PASS", 1, 2, 0, 2)
     assert summary["position"] == ("PASS", 1, 0, 0, 2)
     assert summary["user"] == ("FAIL", 1, 3, 5, 2)
-    assert summary["league"] == ("READ ERROR", 1, None, 1, 2)
+    assert summary["league"] == summary["stadium"] == ("READ ERROR", 1, None, 1, 2)
     assert summary["player"] == ("MISSING FILE", 0, None, 1, 2)
 
-    issues = Database.open(spark, str(tmp_path / "out"))["audit_issues"]
+    issues = Database.open(spark, str(tmp_path / "out"))["audit_issues"].where("feed = 'user'")
     assert sorted(rows_of(issues, "check_name", "column_name", "bad_count", "samples.bad_value")) == [
         ("bool", "is_admin", 1, ["yes"]),
         ("extra_columns", "desk", 1, None),

@@ -88,7 +88,8 @@ def test_random_logs_full_of_interactions(spark, tmp_path):
 
     seen = assert_replays_one_by_one(spark, tmp_path, tables, log)
 
-    assert {(f"delete_{row}", status) for row in ("player", "club", "league") for status in ("deleted", "blocked")} < seen
+    for kind in ("delete_player", "delete_club", "delete_league"):
+        assert {(kind, "deleted"), (kind, "blocked")} < seen
     assert {("rekey_club", "rekeyed"), ("update_match", "duplicate_key"), ("update_coach", "club_has_coach")} < seen
 
 

@@ -64,7 +64,8 @@ def test_late_files_and_stops_change_nothing(spark, data_root, tmp_path, monkeyp
     database = Database.open(spark, str(tmp_path / "out"))
     assert database.version.number == 4
     if table == "admin_requests":
-        kept = [values_of(database[t], "request_id") for t in (live_tables.VALID_REQUESTS, live_tables.INVALID_REQUESTS)]
+        ledgers = (live_tables.VALID_REQUESTS, live_tables.INVALID_REQUESTS)
+        kept = [values_of(database[ledger], "request_id") for ledger in ledgers]
         _, asked = run_sql(source, "SELECT DISTINCT request_id FROM admin_requests WHERE kind = 'record_transfer'")
         assert all(kept) and sorted(kept[0] + kept[1]) == sorted(row[0] for row in asked)
 
