@@ -40,7 +40,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         sent = flows.join(amounts, F.expr("source <=> node")).groupBy("target")
         return sent.agg(F.expr("sum(share * amount)") + restart).toDF("node", "amount")
 
-    start = base.select("target", F.lit(1 / node_count)).toDF("node", "amount")
+    start = materialize(base.select("target", F.lit(1 / node_count)).toDF("node", "amount"))
     amounts = repeat(start, step, iterations, write_every=5)
     final_base = amounts.where("node IS NULL").agg(F.sum("amount")).scalar()
     score = F.coalesce("amount", F.lit(0.0)) + final_base

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -9,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchframe.cli import JOBS
 from pitchframe.schema import COUNTRIES, CSV_LINES, POSITIONS, REQUESTS, STORED, USERS
 
 LAYOUTS = {**STORED, REQUESTS.name: REQUESTS, CSV_LINES.name: CSV_LINES}
@@ -101,3 +104,26 @@ def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str) -> None:
     columns, rows = run_sql(folder, sql)
     assert result.columns == columns
     assert_same_rows(rows_of(result), rows)
+
+
+def sql_of(name: str) -> str | None:
+    """The SQL that states a job's result, if there is any."""
+    package = JOBS[name].__module__.rpartition(".")[0]
+    return getattr(import_module(f"{package}.duckdb_sql"), name.upper(), None)
+
+
+EXACT_JOBS = [name for name in JOBS if sql_of(name)]
+DELIVERY_JOBS = [name for name in EXACT_JOBS if CSV_LINES.name in sql_of(name)]
+
+
+def check_jobs_against_sql(subtests, spark: SparkSession, folder: Path | str, names: Iterable[str]) -> None:
+    """One subtest per job. Tiny jobs mostly wait, so several run side by side."""
+
+    def check(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, str(folder)), folder, sql_of(name))
+
+    with ThreadPoolExecutor(6) as pool:
+        checks = {name: pool.submit(check, name) for name in names}
+    for name, finished in checks.items():
+        with subtests.test(name):
+            finished.result()

@@ -12,7 +12,15 @@ from pitchframe.plans.ingest import duckdb_sql, jobs
 from pitchframe.plans.reports import jobs as reports
 from pitchframe.schema import FEEDS, Kind
 from pitchframe.sources.delivery import Delivery
-from tests.support import assert_matches_sql, read_table, rows_of, values_of, write_tables
+from tests.support import (
+    DELIVERY_JOBS,
+    assert_matches_sql,
+    check_jobs_against_sql,
+    read_table,
+    rows_of,
+    values_of,
+    write_tables,
+)
 
 
 def deliver(folder, **files: list[str]) -> str:
@@ -169,6 +177,5 @@ def messy_delivery(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), csv_lines=rng.sample(lines, len(lines)))
 
 
-@pytest.mark.parametrize("name", [name for name in vars(jobs) if hasattr(duckdb_sql, name.upper()) and name.islower()])
-def test_messy_delivery(spark, messy_delivery, name):
-    assert_matches_sql(getattr(jobs, name)(spark, messy_delivery), messy_delivery, getattr(duckdb_sql, name.upper()))
+def test_messy_delivery(spark, messy_delivery, subtests):
+    check_jobs_against_sql(subtests, spark, messy_delivery, DELIVERY_JOBS)

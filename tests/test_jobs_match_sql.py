@@ -1,19 +1,7 @@
 """Every job whose result SQL can state gives the rows of that SQL on the sample database."""
 
-from importlib import import_module
-
-import pytest
-
-from pitchframe.cli import JOBS
-from tests.support import assert_matches_sql
-
-
-def sql_of(name: str) -> str | None:
-    package = JOBS[name].__module__.rpartition(".")[0]
-    return getattr(import_module(f"{package}.duckdb_sql"), name.upper(), None)
-
-
-EXACT_JOBS = [name for name in JOBS if sql_of(name)]
+from pitchframe.session import MAX_GROUP_ROWS
+from tests.support import EXACT_JOBS, check_jobs_against_sql
 
 # The jobs that work through a key's rows in order, and so split a key that is too large for one task.
 ORDERED_JOBS = [
@@ -28,19 +16,19 @@ ORDERED_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job(spark, data_root, name, capsys):
-    folder = str(data_root / "sf0.001")
-    result = JOBS[name](spark, folder)
-    assert_matches_sql(result, folder, sql_of(name))
+def test_all_jobs(spark, data_root, subtests):
+    history = spark._jsparkSession.sharedState().statusStore()
+    earlier = history.executionsCount()
+    check_jobs_against_sql(subtests, spark, data_root / "sf0.001", EXACT_JOBS)
 
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    # Every plan that ran, including those of the intermediate tables.
+    executions = history.executionsList()
+    plans = [executions.apply(index).physicalPlanDescription() for index in range(earlier, executions.size())]
+    assert len(plans) > len(EXACT_JOBS)
+    for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+        assert not [plan for plan in plans if step in plan]
 
 
-@pytest.mark.parametrize("name", ORDERED_JOBS)
-def test_job_with_split_keys(spark, data_root, name, configure):
-    configure("spark.pitchframe.maxGroupRows", 2)
-    folder = str(data_root / "sf0.001")
-    assert_matches_sql(JOBS[name](spark, folder), folder, sql_of(name))
+def test_jobs_with_split_keys(spark, data_root, subtests, configure):
+    configure(MAX_GROUP_ROWS, 2)
+    check_jobs_against_sql(subtests, spark, data_root / "sf0.001", ORDERED_JOBS)

@@ -6,11 +6,9 @@ from decimal import Decimal
 
 import pytest
 
-from pitchframe.cli import JOBS
 from pitchframe.plans.changes.replay import KINDS
 from pitchframe.schema import REQUESTS, STORED, Field, Kind
-from tests.support import FOOTBALL_TABLES, assert_matches_sql, write_tables
-from tests.test_jobs_match_sql import EXACT_JOBS, sql_of
+from tests.support import DELIVERY_JOBS, EXACT_JOBS, FOOTBALL_TABLES, check_jobs_against_sql, write_tables
 
 LOOKUPS = [f"read_{row}" for row in "club league coach match match_performance market_value transfer".split()]
 TEXTS = {
@@ -57,17 +55,10 @@ def odd_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **tables, admin_requests=log + rng.sample(log, 200))
 
 
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", [name for name in EXACT_JOBS if "csv_lines" not in sql_of(name)])
-def test_odd_tables_without_any_broadcast(spark, odd_folder, configure, name):
+def test_odd_tables_without_any_broadcast(spark, odd_folder, configure, subtests):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_matches_sql(JOBS[name](spark, odd_folder), odd_folder, sql_of(name))
+    check_jobs_against_sql(subtests, spark, odd_folder, [name for name in EXACT_JOBS if name not in DELIVERY_JOBS])
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(JOBS[name](spark, empty_folder), empty_folder, sql_of(name))
+def test_empty_tables(spark, tmp_path, subtests):
+    check_jobs_against_sql(subtests, spark, write_tables(tmp_path), EXACT_JOBS)
