@@ -122,7 +122,7 @@ class _Slices:
     keys: Sequence[str]
     order: Sequence[str]
 
-    def apply(self, columns: WindowColumns, carried: DataFrame, carried_order: Sequence[str], depth: int):
+    def apply(self, columns: WindowColumns, carried: DataFrame, carried_order: Sequence[str], depth: int) -> DataFrame:
         """Compute the columns per slice. A carried row serves until ``depth`` newer ones replace it."""
         by_key = Window.partitionBy(*self.keys).orderBy(*carried_order)
         last_served = F.coalesce(F.lead("_slice", depth).over(by_key), "_last_slice")

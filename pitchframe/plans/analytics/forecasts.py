@@ -11,11 +11,12 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchframe.functions.football import match_sides
 from pitchframe.operators.joins import look_up, look_up_grouped
+from pitchframe.operators.ordered import look_back, with_previous
 from pitchframe.schema import Tables
 from pitchframe.sources.scratch import materialize
 
@@ -107,7 +108,7 @@ def _valuation_examples(tables: Tables, cutoff: date) -> DataFrame:
     """Each valuation with what was known of its player when its year began; ``label`` is null from the cutoff on.
 
     ``level`` is the median of the last three log values, since a value is now and then keyed in the wrong
-    unit. A player has at most one valuation per day, which bounds the windows.
+    unit.
     """
     day = F.col("market_value_date")
     players = tables["players"].select("player_id", "dob", "position_category")
@@ -119,12 +120,16 @@ def _valuation_examples(tables: Tables, cutoff: date) -> DataFrame:
         }
     )
 
-    by_player = Window.partitionBy("player_id")
-    last_three = F.sort_array(F.collect_list("log_value").over(by_player.orderBy(day).rowsBetween(-2, 0)))
-    standing = F.struct(day.alias("day"), F.expr("get(last_three, int((size(last_three) - 1) / 2)) AS level"))
-    earlier_years = by_player.orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
-    valuations = valuations.withColumn("last_three", last_three)
-    valuations = valuations.withColumn("known", F.max(standing).over(earlier_years))
+    def at_start_of_year(window: WindowSpec) -> dict[str, Column]:
+        last_three = F.sort_array(F.array_compact(F.array(*(F.lag("log_value", n).over(window) for n in (1, 2, 3)))))
+        median = F.get(last_three, ((F.size(last_three) - 1) / 2).cast("int"))
+        standing = F.struct(F.lag(day).over(window).alias("day"), median.alias("level"))
+        return {"standing": F.when(F.lag("year").over(window) < F.col("year"), standing)}
+
+    in_order, sized_by = (["player_id"], ["market_value_date"]), tables["market_values"]
+    valuations = look_back(valuations, *in_order, at_start_of_year, depth=3, sized_by=sized_by)
+    valuations = with_previous(valuations, *in_order, "known", F.col("standing"), sized_by)
+    valuations = valuations.withColumn("known", F.coalesce("standing", "known"))
 
     level, log_value = F.col("known.level"), F.col("log_value")
     age = _clamp(F.datediff(day, "dob") / 365.25, YOUNGEST, OLDEST) - PEAK_AGE

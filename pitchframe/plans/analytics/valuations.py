@@ -1,15 +1,13 @@
-"""Market values: chart data for every player, squad values and fees against values.
-
-A player has at most one valuation per day, so the calendar bounds any window over one player's.
-"""
+"""Market values: chart data for every player, squad values and fees against values."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.football import value_label
-from pitchframe.operators.ordered import as_of_join
+from pitchframe.operators.joins import look_up_grouped
+from pitchframe.operators.ordered import as_of_join, with_running_totals
 from pitchframe.schema import Tables
 
 DATE_LABELS = 8
@@ -23,16 +21,15 @@ def market_value_series(tables: Tables, player_id: int | None = None) -> DataFra
 
     Points are evenly spaced, oldest first. About eight per player are ``labelled`` with their date.
     """
-    oldest_first = Window.partitionBy("player_id").orderBy("market_value_date")
-    whole = oldest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    series = _valuations(tables, player_id).withColumns(
-        {
-            "point_index": F.row_number().over(oldest_first) - 1,
-            "points": F.count("*").over(whole),
-            "low": F.min("market_value").over(whole),
-            "high": F.max("market_value").over(whole),
-        }
-    )
+    valuations = _valuations(tables, player_id)
+    series = look_up_grouped(
+        with_running_totals(valuations, ["player_id"], ["market_value_date"], number=F.lit(1)),
+        valuations,
+        ["player_id"],
+        points=F.count("*"),
+        low=F.min("market_value"),
+        high=F.max("market_value"),
+    ).withColumn("point_index", F.expr("int(number - 1)"))
     return series.where("points >= 2").selectExpr(
         "player_id",
         "market_value_date",

@@ -22,7 +22,7 @@ def trace_rekeys(clubs: DataFrame, requests: DataFrame) -> DataFrame:
     named = requests.dropna(subset=["club_id", "new_club_id"]).selectExpr("request_id", sides)
     ids = look_up(named, ["id"], clubs, ["club_id"], until=present_until(clubs))
     ids = ids.selectExpr("request_id", "is_new", "id", "struct(id AS club, until) AS at_start")
-    nothing_changes = ids.withColumn("gets", F.expr("if(false, at_start, NULL)"))
+    nothing_changes = ids.selectExpr("*", "if(false, at_start, NULL) AS gets", "boolean(NULL) AS leaves_in_use")
     return until_unchanged(nothing_changes, lambda guess: _judge_rekeys(guess, sized_by=named))
 
 
@@ -52,21 +52,30 @@ def final_ids(trace: DataFrame) -> DataFrame:
 
 
 def _judge_rekeys(guess: DataFrame, sized_by: DataFrame) -> DataFrame:
-    ids = with_previous(guess, ["id"], ["request_id", "is_new"], "got", F.col("gets"), sized_by)
-    means, both_ids = F.coalesce("got", "at_start"), Window.partitionBy("request_id")
-    status = F.expr("""
-        CASE WHEN old.until IS NULL OR old.until < request_id THEN 'not_found'
-             WHEN new.until >= request_id THEN 'duplicate_key'
-             ELSE 'rekeyed' END""")
-    gets = F.expr("CASE WHEN status = 'rekeyed' THEN if(is_new, old, new) END")
-    return (
-        ids.withColumns(
-            {
-                "old": F.max(F.when(~F.col("is_new"), means)).over(both_ids),
-                "new": F.max(F.when(F.col("is_new"), means)).over(both_ids),
-            }
-        )
-        .withColumn("status", status)
-        .withColumns({"changed": ~gets.eqNullSafe(F.col("gets")), "gets": gets})
-        .drop("got", "old", "new")
+    """Judge each request by what the guess says of the earlier ones.
+
+    If only one of its ids can stop a request, it ``leaves_in_use`` the new id or frees the old one whether
+    or not it succeeds. Going by that, an id that is handed back and forth needs no pass per handover.
+    """
+    order = (["id"], ["request_id", "is_new"])
+    setting = F.when(F.isnotnull("leaves_in_use"), F.struct("leaves_in_use", "request_id"))
+    ids = with_previous(guess, *order, "got", F.col("gets"), sized_by)
+    ids = with_previous(ids, *order, "last", setting, sized_by).withColumn("means", F.coalesce("got", "at_start"))
+    found = F.expr("""
+        struct(id, means, CASE WHEN last IS NULL THEN coalesce(means.until >= request_id, false)
+                               WHEN means.until > last.request_id AND means.until < request_id THEN false
+                               ELSE last.leaves_in_use END AS in_use)""")
+    both_ids = Window.partitionBy("request_id")
+    sides = {"old": ~F.col("is_new"), "new": F.col("is_new")}
+    ids = ids.withColumns({side: F.max(F.when(is_side, found)).over(both_ids) for side, is_side in sides.items()})
+
+    status = "CASE WHEN NOT old.in_use THEN 'not_found' WHEN new.in_use THEN 'duplicate_key' ELSE 'rekeyed' END"
+    gets = "CASE WHEN old.in_use AND NOT new.in_use THEN if(is_new, old.means, new.means) END"
+    leaves_in_use = "CASE WHEN old.id <> new.id AND if(is_new, old.in_use, NOT new.in_use) THEN is_new END"
+    return ids.selectExpr(
+        *("request_id", "is_new", "id", "at_start"),
+        f"{status} AS status",
+        f"{gets} AS gets",
+        f"{leaves_in_use} AS leaves_in_use",
+        f"NOT ({gets} <=> gets AND {leaves_in_use} <=> leaves_in_use) AS changed",
     )

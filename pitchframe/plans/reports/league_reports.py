@@ -14,7 +14,7 @@ from pitchframe.operators.joins import keep_ids, look_up
 from pitchframe.schema import Tables
 
 
-def with_club_name(rows: DataFrame, tables: Tables, club_id: str = "club_id", name: str = "club_name"):
+def with_club_name(rows: DataFrame, tables: Tables, club_id: str = "club_id", name: str = "club_name") -> DataFrame:
     """Add the name of the club in column ``club_id``; null if there is none or it isn't stored."""
     return look_up(rows, [club_id], tables["clubs"], ["club_id"], **{name: "club_name"})
 

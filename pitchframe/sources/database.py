@@ -49,6 +49,7 @@ class Database(Mapping[str, DataFrame]):
         self.spark = spark
         self.folder = folder
         self.version = version
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Database":
@@ -94,8 +95,11 @@ class Database(Mapping[str, DataFrame]):
         return Database(self.spark, target.folder, version)
 
     def __getitem__(self, name: str) -> DataFrame:
-        paths = self.paths(name)
-        return self.spark.read.schema(self.version.schemas[name]).parquet(*paths)
+        """A table's files are listed once, so all steps of a job see the same ones."""
+        if name not in self._opened:
+            paths = self.paths(name)
+            self._opened.setdefault(name, self.spark.read.schema(self.version.schemas[name]).parquet(*paths))
+        return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
         return name in self.version.paths

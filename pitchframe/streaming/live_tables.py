@@ -147,13 +147,14 @@ def _current_clubs(requests: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def _newest_two(valuations: DataFrame) -> DataFrame:
-    """A player has at most one valuation per day, which bounds the window."""
+    """A task passes on only its own two newest valuations of a player, and their count."""
     newest_first = Window.partitionBy("player_id").orderBy(F.desc("market_value_date"))
-    ranked = valuations.withColumn("place", F.row_number().over(newest_first))
+    newest = valuations.withColumn("place", F.row_number().over(newest_first)).where("place <= 2")
     picked = (
         F.expr(f"max(if(place = {place}, {column}, NULL)) AS {which}_{part}")
         for place, which in enumerate(["latest", "previous"], start=1)
         for part, column in [("date", "market_value_date"), ("value", "market_value")]
     )
-    summary = ranked.groupBy("player_id").agg(F.sum("valuation_count").alias("valuation_count"), *picked)
+    counts = valuations.groupBy("player_id").agg(F.sum("valuation_count").alias("valuation_count"))
+    summary = newest.groupBy("player_id").agg(*picked).join(counts, "player_id")
     return summary.withColumn("value_change", F.col("latest_value") - F.col("previous_value"))

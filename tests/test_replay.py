@@ -3,18 +3,22 @@
 import random
 from datetime import date
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
 from pitchframe import Database
+from pitchframe.operators import iteration
 from pitchframe.plans.changes import jobs
 from pitchframe.plans.changes.replay import KINDS, replay
 from pitchframe.plans.changes.replay import log as replay_log
+from pitchframe.plans.changes.replay.club_ids import trace_rekeys
 from pitchframe.schema import STORED
 from tests.one_by_one import OneByOne
 from tests.support import (
     FOOTBALL_TABLES,
     assert_same_rows,
+    frame,
     numbered,
     read_table,
     rows_of,
@@ -93,6 +97,21 @@ def test_random_logs_full_of_interactions(spark, tmp_path):
     assert {("rekey_club", "rekeyed"), ("update_match", "duplicate_key"), ("update_coach", "club_has_coach")} < seen
 
 
+def test_an_id_that_is_handed_back_and_forth_settles_quickly(spark, monkeypatch):
+    rng = random.Random(2)
+    clubs = [{"club_id": club} for club in range(600)]
+    pairs = [rng.choice([(0, 1_000 + club), (club, 0)]) for club in range(1, 600)]
+    log = numbered(*({"club_id": old, "new_club_id": new} for old, new in pairs), kind="rekey_club")
+    writes = Mock(wraps=iteration.materialize)
+    monkeypatch.setattr(iteration, "materialize", writes)
+
+    trace = trace_rekeys(frame(spark, "clubs", clubs), frame(spark, "admin_requests", log))
+
+    model = OneByOne({"clubs": clubs})
+    assert statuses(trace.where("is_new")) == [model.apply(request, None) for request in log]
+    assert writes.call_count <= 5
+
+
 def test_sample_log(spark, data_root, tmp_path):
     source = data_root / "sf0.01"
     log = {row["request_id"]: row for row in read_table(source, "admin_requests") if row["kind"] in KINDS}
