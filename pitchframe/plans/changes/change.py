@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.operators.joins import union_all
-from pitchframe.schema import STORED, Tables
+from pitchframe.schema import Tables
 from pitchframe.sources.database import Database
 
 APPLIED = ("inserted", "updated", "deleted", "recorded", "rekeyed")
@@ -99,11 +99,19 @@ def pending_requests(database: Database, requests: DataFrame, kinds: Iterable[st
 def commit(database: Database, requests: DataFrame, change: Change) -> Database:
     """Publish the changed tables and, in the same step, the record of how each request ended.
 
-    ``request_outcomes`` and ``refused_requests`` grow with every batch; ``affected_counts`` describes
-    the latest one.
+    ``request_outcomes`` grows with every batch, and so does ``refused_requests``, which has each refused
+    request as JSON. ``affected_counts`` describes the latest batch. If nothing was applied, no table is
+    rewritten.
     """
     verdicts = change.verdicts()
-    reasons = verdicts.where(was_refused()).selectExpr("request_id", "status AS reason", "message")
+    if verdicts.where(was_applied()).isEmpty():
+        change = Change(change.outcomes)
+    refused = (
+        verdicts.where(was_refused())
+        .withColumnRenamed("status", "reason")
+        .join(requests.select("request_id", F.struct("*").alias("request")), "request_id")
+        .withColumn("request", F.to_json("request"))
+    )
     counts = verdicts.groupBy("kind").agg(
         F.count("*").alias("request_count"),
         F.count_if(was_applied()).alias("rows_affected"),
@@ -111,6 +119,6 @@ def commit(database: Database, requests: DataFrame, change: Change) -> Database:
     )
     return database.publish(
         replace={**change.replace, COUNTS_TABLE: counts},
-        append={**change.append, OUTCOMES_TABLE: verdicts, REFUSED_TABLE: reasons.join(requests, "request_id")},
-        next_ids={name: database.next_id(name) for name in change.frees_ids_of if STORED[name].generated_id},
+        append={**change.append, OUTCOMES_TABLE: verdicts, REFUSED_TABLE: refused},
+        next_ids=database.next_ids(change.frees_ids_of),
     )

@@ -20,7 +20,7 @@ from pitchframe.sources.scratch import materialize
 
 
 def apply_admin_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_per_step: int = 1_000_000_000
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_per_step: int = 100_000_000
 ) -> DataFrame:
     """Replay all kinds of change in the order they were requested, and tell how each request ended.
 

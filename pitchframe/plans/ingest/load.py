@@ -70,8 +70,11 @@ def load_feeds(delivery: Delivery) -> dict[str, LoadedFeed]:
 
 
 def publish_load(database: Database, loaded: Mapping[str, LoadedFeed], **reports: DataFrame) -> Database:
-    """Replace the loaded feeds' tables in one step, together with ``load_rejects`` and any reports."""
-    tables = {FEEDS[feed].name: result.rows for feed, result in loaded.items()}
+    """Replace the loaded feeds' tables in one step, together with this load's ``load_rejects`` and reports.
+
+    Each file is sorted by key, so that a lookup by id can skip most of it.
+    """
+    tables = {FEEDS[feed].name: loaded[feed].rows.sortWithinPartitions(*FEEDS[feed].key) for feed in loaded}
     if DELIVERED_PLAYERS.name in tables:
         positions = tables.get(POSITIONS.name, database.get(POSITIONS.name))
         tables[PLAYERS.name] = spell_out_positions(tables[DELIVERED_PLAYERS.name], positions)
@@ -109,7 +112,8 @@ def account_for_records(delivery: Delivery, written: Tables) -> DataFrame:
         ]
     )
     counted = ("record", "rejected", "skipped", "loaded")
-    return fates.groupBy("feed").agg(*(F.count_if(F.col("fate") == f).alias(f"{f}_count") for f in counted))
+    counts = (F.count_if(F.col("fate") == fate).alias(f"{fate}_count") for fate in counted)
+    return fates.groupBy("feed").agg(*counts).orderBy("feed")
 
 
 def count_orphans(loaded: Mapping[str, LoadedFeed]) -> DataFrame:

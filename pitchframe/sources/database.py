@@ -13,7 +13,7 @@ early leaves only unlisted files behind. There is one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,6 +132,11 @@ class Database(Mapping[str, DataFrame]):
         after_stored = 1 if highest is None else highest + 1
         return max(after_stored, self.version.next_ids.get(name, after_stored))
 
+    def next_ids(self, names: Iterable[str]) -> dict[str, int]:
+        """The ``next_id`` of each of the named tables that generates ids."""
+        counted = [name for name in names if name in STORED and STORED[name].generated_id]
+        return dict(zip(counted, map_concurrently(self.spark, self.next_id, counted)))
+
     def publish(
         self,
         replace: Mapping[str, DataFrame] | None = None,
@@ -147,6 +152,9 @@ class Database(Mapping[str, DataFrame]):
         replace, append = replace or {}, append or {}
         if replace.keys() & append.keys():
             raise ValueError(f"Both replaced and appended to: {sorted(replace.keys() & append.keys())}")
+        for name, rows in append.items():
+            if name in self and sorted(rows.dtypes) != sorted(self[name].dtypes):
+                raise ValueError(f"Can't append {rows.dtypes} to {name}, which has {self[name].dtypes}")
         tables = {**replace, **append}
         data = f"data/{self.version.number + 1:09d}-{uuid.uuid4().hex[:12]}"
         map_concurrently(

@@ -1,3 +1,4 @@
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -176,7 +177,10 @@ def test_no_transfer_is_recorded_twice_however_often_the_job_runs(spark, tmp_pat
     assert Database.open(spark, folder)["transfers"].count() == 1
 
     assert statuses(jobs.record_transfers(spark, folder, folder)) == ["recorded"] * 2
+    players = Database.open(spark, folder).paths("players")
     assert jobs.record_transfers(spark, folder, folder).isEmpty()
+    assert statuses(jobs.apply_admin_requests(spark, folder, folder)) == ["recorded"] * 2
+    assert Database.open(spark, folder).paths("players") == players
     write_tables(tmp_path, **ROWS, admin_requests=log)
     assert values_of(jobs.record_transfers(spark, folder, folder), "request_id") == [3]
     transfers = Database.open(spark, folder)["transfers"].orderBy("transfer_id")
@@ -194,8 +198,8 @@ def test_a_deleted_id_is_not_given_out_again_and_refusals_are_kept(spark, tmp_pa
 
     database = Database.open(spark, out_dir)
     assert sorted(values_of(database["players"], "player_id")) == [0, 1, 3]
-    [(player_id, reason, message)] = rows_of(database["refused_requests"], "player_id", "reason", "message")
-    assert (player_id, reason) == (0, "blocked")
+    [(request, reason, message)] = rows_of(database["refused_requests"], "request", "reason", "message")
+    assert (json.loads(request), reason) == ({"request_id": 1, "kind": "delete_player", "player_id": 0}, "blocked")
     assert "0 (Ana Oak)" in message and "2 season performance(s), 1 match performance(s), 0 market" in message
 
 
