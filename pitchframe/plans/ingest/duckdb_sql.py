@@ -145,7 +145,7 @@ LOAD_REJECTS = f"""{_TYPED}
     SELECT line_id, feed, file_name, column_name, coalesce(reason, 'broken') AS reason, line_text
     FROM records LEFT JOIN faults USING (line_id) WHERE broken OR faults.reason IS NOT NULL"""
 
-# ``walk`` takes the records that share a key with another one by one, remembering the keys in use.
+# For feeds with two keys, ``walk`` takes the records that share one in order, remembering the keys in use.
 _LOADED = f"""{_TYPED}, valid AS (
         SELECT feed, line_id, map(list(column_name), list(value)) AS v
         FROM typed ANTI JOIN faults USING (line_id) GROUP BY ALL
@@ -156,9 +156,11 @@ _LOADED = f"""{_TYPED}, valid AS (
                check_name || to_json(list(lower(strip_accents(value)) ORDER BY place))::VARCHAR AS key
         FROM typed SEMI JOIN valid USING (line_id) JOIN declared_keys USING (feed)
         WHERE column_name IN key_columns GROUP BY feed, line_id, check_name HAVING count(value) = count(*)
+    ), two_keyed AS (SELECT feed FROM declared_keys GROUP BY feed HAVING count(*) > 1
     ), contested AS (
         SELECT feed, line_id, list(key) AS keys, row_number() OVER (PARTITION BY feed ORDER BY line_id) AS turn
-        FROM (FROM typed_keys QUALIFY count(*) OVER (PARTITION BY feed, key) > 1) GROUP BY feed, line_id
+        FROM (FROM typed_keys QUALIFY count(*) OVER (PARTITION BY feed, key) > 1)
+        SEMI JOIN two_keyed USING (feed) GROUP BY feed, line_id
     ), walk AS (
         SELECT feed, turn, line_id, false AS skipped, keys AS in_use FROM contested WHERE turn = 1
         UNION ALL
@@ -166,7 +168,11 @@ _LOADED = f"""{_TYPED}, valid AS (
                if(list_has_any(in_use, keys), in_use, in_use || keys)
         FROM walk w JOIN contested c ON c.feed = w.feed AND c.turn = w.turn + 1
     ), loaded AS (
-        SELECT * FROM valid WHERE line_id NOT IN (SELECT line_id FROM walk WHERE skipped)
+        SELECT * FROM valid WHERE line_id NOT IN (
+            SELECT line_id FROM walk WHERE skipped
+            UNION ALL
+            SELECT line_id FROM typed_keys ANTI JOIN two_keyed USING (feed)
+            QUALIFY line_id > min(line_id) OVER (PARTITION BY feed, key))
     )"""
 
 

@@ -42,7 +42,7 @@ def top_scorers_all_leagues(tables: Tables, limit: int) -> DataFrame:
     """The top scorers of every stored league season, ranked from 1.
 
     The filter on the rank lets each task keep only its own best rows per league before the shuffle, so
-    a very large league never gathers in one place.
+    a very large league never gathers in one place. Spark does that for limits of up to 1,000.
     """
     most_goals = Window.partitionBy("league_id").orderBy(F.desc("goal_count"), "player_id")
     best = (

@@ -3,8 +3,8 @@
     register_sql_functions(spark, Database.open(spark, folder))
     spark.sql("SELECT * FROM top_scorers(:league, '25/26', 10)", {"league": "King's Cup"})
 
-Spark expands the functions into the calling query and optimises the whole. SQL promises no order for
-rows that come out of a function, so the calling query adds its own ORDER BY.
+Spark expands the functions into the calling query and optimises the whole. A plain ``SELECT`` keeps
+a report's order; a query that joins or groups it needs its own ``ORDER BY``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -35,12 +35,14 @@ REPORTS = {
         f"{_LEAGUE}, {_AS_OF}",
         f"""SELECT player_id, first_name, last_name, age_in_years(dob, as_of) AS age,
                    position_name, position_category, preferred_foot, club_name
-            FROM {_LEAGUE_PLAYERS} LEFT JOIN clubs c ON c.club_id = p.club_id""",
+            FROM {_LEAGUE_PLAYERS} LEFT JOIN clubs c ON c.club_id = p.club_id
+            ORDER BY club_name COLLATE {NAME_COLLATION}, last_name COLLATE {NAME_COLLATION}, player_id""",
     ),
     "teams_in_league": (
         _LEAGUE,
         f"""SELECT club_id, club_name, country_abbr
-            FROM clubs SEMI JOIN (SELECT DISTINCT club_id FROM {_LEAGUE_PLAYERS}) USING (club_id)""",
+            FROM clubs SEMI JOIN (SELECT DISTINCT club_id FROM {_LEAGUE_PLAYERS}) USING (club_id)
+            ORDER BY club_name COLLATE {NAME_COLLATION}, club_id""",
     ),
     "top_scorers": (
         f"{_LEAGUE}, row_limit INT",
@@ -51,7 +53,7 @@ REPORTS = {
                 FROM season_performances JOIN leagues l USING (league_id) JOIN players USING (player_id)
                 WHERE {_IS_LEAGUE}
             ) LEFT JOIN clubs USING (club_id)
-            WHERE place <= row_limit""",
+            WHERE place <= row_limit ORDER BY place""",
     ),
     "match_results": (
         _LEAGUE,
@@ -60,20 +62,20 @@ REPORTS = {
             FROM club_matches JOIN leagues l USING (league_id)
             JOIN clubs home ON home.club_id = home_team_id
             JOIN clubs away ON away.club_id = away_team_id
-            WHERE {_IS_LEAGUE}""",
+            WHERE {_IS_LEAGUE} ORDER BY match_date, match_id""",
     ),
     "player_stats": (
         _PERSON,
         f"""SELECT first_name, last_name, league_name, season_name,
                    appearance_count, goal_count, assist_count, play_time
             FROM players p JOIN season_performances USING (player_id) JOIN leagues USING (league_id)
-            WHERE {_IS_PERSON}""",
+            WHERE {_IS_PERSON} ORDER BY season_name DESC, player_id, league_id""",
     ),
     "player_market_value": (
         _PERSON,
         f"""SELECT first_name, last_name, market_value_date, market_value
             FROM players p JOIN market_values USING (player_id)
-            WHERE {_IS_PERSON}""",
+            WHERE {_IS_PERSON} ORDER BY market_value_date DESC, player_id""",
     ),
     "player_transfers": (
         _PERSON,
@@ -82,7 +84,7 @@ REPORTS = {
             FROM players p JOIN transfers USING (player_id)
             JOIN clubs buyer ON buyer.club_id = new_club_id
             LEFT JOIN clubs seller ON seller.club_id = old_club_id
-            WHERE {_IS_PERSON}""",
+            WHERE {_IS_PERSON} ORDER BY transfer_date DESC, transfer_id""",
     ),
     "coach_stats": (
         f"{_PERSON}, {_AS_OF}",
