@@ -9,6 +9,7 @@ import json
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,20 +22,28 @@ from pitchframe.plans.reports import jobs as reports
 from pitchframe.session import build_session
 from pitchframe.streaming import jobs as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (ingest, reports, changes, quality, analytics, backup, streaming)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
 
-_CONVERTERS = {str: str, int: int, date: date.fromisoformat, dict: json.loads}
+_CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat, dict: json.loads}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pitchframe", description="Run a football data job on Spark.")
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(ingest, reports, changes, quality, analytics, backup, streaming)
+
+
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="pitchframe", description="Run a data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -49,9 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, save, show = JOBS[arguments.pop("job")], arguments.pop("save"), arguments.pop("show")
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, save, show = jobs[arguments.pop("job")], arguments.pop("save"), arguments.pop("show")
     result = job(build_session(), **arguments)
     if save:
         result.write.parquet(save)

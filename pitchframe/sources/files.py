@@ -41,12 +41,15 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         target = self._path(path)
         draft = self._path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
