@@ -39,6 +39,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def run_path(spark: SparkSession, purpose: str) -> str:
+    """Like ``scratch_path``, for something that must outlast the current ``scratch_scope``."""
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables of a block when it ends, so that a long run doesn't pile them up."""
