@@ -4,12 +4,12 @@ See Lafferty, McCallum and Pereira, "Conditional Random Fields", 2001. ``feature
 numbers per template and one column per token, and ``first`` marks the tokens that begin a sequence.
 """
 
-from collections import deque
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+from pitchframe.llm.optimise import dot, minimise
+
 _MAX_LOG_POTENTIAL = 40.0
 
 
@@ -59,9 +59,9 @@ def fit_chain(
         per_token = excess[:, 1].sum(axis=0)
         per_feature = sum(np.bincount(template, per_token, len(used)) for template in columns)
         gradient = np.concatenate([excess.sum(axis=2).ravel(), per_feature])
-        return loss + penalty * _dot(parameters, parameters) / 2, gradient + penalty * parameters
+        return loss + penalty * dot(parameters, parameters) / 2, gradient + penalty * parameters
 
-    best = _minimise(loss_and_gradient, np.zeros(4 + len(used)), iterations)
+    best = minimise(loss_and_gradient, np.zeros(4 + len(used)), iterations)
     weights = np.zeros(feature_count, dtype=np.float32)
     weights[used] = best[4:]
     return ChainModel(weights, best[:4].reshape(2, 2))
@@ -89,40 +89,5 @@ def _messages(potentials: np.ndarray) -> np.ndarray:
     return messages / messages.sum(axis=0)
 
 
-def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int
-) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, for a convex objective that returns its value and gradient."""
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=8)
-    value, gradient = objective(point)
-    for _ in range(iterations):
-        step = -_apply_inverse_curvature(gradient, history)
-        while (trial := objective(point + step))[0] > value + 1e-4 * _dot(gradient, step) + 1e-9:
-            step /= 2
-        if value - trial[0] <= 1e-6 * value:
-            break
-        history.append((step, trial[1] - gradient))
-        point, (value, gradient) = point + step, trial
-    return point
-
-
-def _apply_inverse_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
-    if not history:
-        return gradient / max(np.abs(gradient).max(), 1.0)
-    direction, shares = gradient.copy(), []
-    for step, change in reversed(history):
-        shares.append(_dot(step, direction) / _dot(step, change))
-        direction -= shares[-1] * change
-    direction *= _dot(*history[-1]) / _dot(history[-1][1], history[-1][1])
-    for (step, change), share in zip(history, reversed(shares)):
-        direction += (share - _dot(change, direction) / _dot(step, change)) * step
-    return direction
-
-
-def _dot(first: np.ndarray, second: np.ndarray) -> float:
-    # Unlike a threaded BLAS product, this sums in the same order on every machine.
-    return float(np.einsum("i,i", first, second))
-
-
 def _bounded_exp(values: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(values, -_MAX_LOG_POTENTIAL, _MAX_LOG_POTENTIAL), dtype=np.float64)

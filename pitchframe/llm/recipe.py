@@ -5,13 +5,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.llm.crf import ChainModel
 from pitchframe.llm.mixing import cyclic_weights, plan_mix
 from pitchframe.llm.packing import pack_documents
 from pitchframe.llm.quality import QualityModel, fit_quality_model
 from pitchframe.llm.tokenizing import Encoder
 from pitchframe.llm.toxic_cues import mark_toxic_words
-from pitchframe.llm.toxicity import train_tagger
+from pitchframe.llm.toxicity import Tagger, train_tagger
 from pitchframe.llm.url_filter import Rule
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -54,7 +53,7 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def toxicity_tagger(docs: DataFrame, labels: DataFrame) -> ChainModel:
+def toxicity_tagger(docs: DataFrame, labels: DataFrame) -> Tagger:
     """Learns from the ``toxic`` labels that aren't held out."""
     return train_tagger(mark_toxic_words(docs, labels.where(~is_held_out())))
 

@@ -1,9 +1,9 @@
 """Word labels from document labels, for corpora in which nobody has marked the offending words.
 
-A *cue* is a word, or the start of one, that is far more common in toxic documents than in clean ones. The
-rare words of a toxic document that was copied a few times look like that too. So each toxic document shares
-one vote among its cues, in proportion to how many toxic documents they occur in, and only cues that win
-enough votes remain.
+A *cue* is a word, or the start of one, that is far and significantly more common in toxic documents than in
+clean ones. The rare words of a toxic document that was copied a few times look like that too. So each toxic
+document shares one vote among the cues of its words, in proportion to their evidence, and only cues that
+win a fair share wherever they occur remain.
 """
 
 from collections.abc import Iterator
@@ -16,82 +16,91 @@ from pyspark.sql import functions as F
 
 from pitchframe.llm.arrays import run_bounds
 from pitchframe.llm.columns import readable
-from pitchframe.llm.tasks import ROW_BYTES, map_text_blocks
+from pitchframe.llm.tasks import map_text_blocks
 from pitchframe.llm.word_features import SPANS, Words
 from pitchframe.operators.joins import union_all
 from pitchframe.sources.scratch import materialize
 
-STEM_LENGTHS = (4, 5, 6)
-MIN_TOXIC_DOCUMENTS = 2
+STEM_LENGTHS = (4, 6)
 MIN_RATE_RATIO = 20
-MIN_VOTES = 0.3
-MIN_VOTE_SHARE = 0.04
+MIN_EVIDENCE_NATS = 6.0
+MIN_VOTE_SHARE = 0.02
 
 _BLOCK_BYTES = 1 << 20
-# Cues leave these low bits of their hash free for the number of a document within its block.
-_DOCUMENT_BITS = (_BLOCK_BYTES // ROW_BYTES).bit_length()
 
 
 def mark_toxic_words(
     docs: DataFrame, labels: DataFrame, max_per_class: int = 20_000, max_cues: int = 200_000
 ) -> DataFrame:
-    """The ``text`` of labelled documents, with ``spans`` around the cues of those whose ``toxic`` is 1.
+    """The ``text`` and ``toxic`` flag of labelled documents, with ``spans`` around the cues of the toxic ones.
 
-    Of toxic and of clean ``doc_id``, the ``max_per_class`` with the lowest hash are used, and of the candidate
-    cues the ``max_cues`` most frequent. Null labels and ids are skipped, and equal texts count once. A
+    Of the toxic and of the clean ``doc_id``, the ``max_per_class`` with the lowest hash are used, and of the
+    candidate cues the ``max_cues`` strongest. Null labels and ids are skipped, and equal texts count once. A
     document with conflicting labels is toxic.
     """
     classes = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     classes = classes.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    classes = materialize(classes.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    classes = materialize(classes.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     by_hash = [F.xxhash64("doc_id"), "doc_id"]
     chosen = union_all(classes.where(side).orderBy(*by_hash).limit(max_per_class) for side in ("toxic", "NOT toxic"))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = materialize(sample.groupBy(readable("text").alias("text")).agg(F.max("toxic").alias("toxic")))
 
-    toxic_count, clean_count = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    counts = map_text_blocks(sample, _count_cues, "cue bigint, toxic bigint, clean bigint", _BLOCK_BYTES)
-    counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    telling = F.col("toxic") * (clean_count + 1) >= MIN_RATE_RATIO * toxic_count * (F.col("clean") + 0.25)
-    candidates = counts.where(telling & (F.col("toxic") >= MIN_TOXIC_DOCUMENTS)).orderBy(F.desc("toxic"), "cue")
-    candidates = candidates.limit(max_cues).toArrow().sort_by("cue")
-    cues, support = candidates["cue"].to_numpy(), candidates["toxic"].to_numpy()
+    candidates = _candidates(sample).orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow().sort_by("cue")
+    vote = partial(_vote, cues=candidates["cue"].to_numpy(), evidence=candidates["evidence"].to_numpy())
+    votes = map_text_blocks(sample.where("toxic"), vote, "cue bigint, share double", _BLOCK_BYTES)
+    elected = votes.groupBy("cue").agg(F.avg("share").alias("share")).where(F.col("share") >= MIN_VOTE_SHARE)
+    mark = partial(_mark, lexicon=elected.toArrow()["cue"].to_numpy())
+    return map_text_blocks(sample, mark, f"text string, toxic boolean, spans {SPANS}", _BLOCK_BYTES)
+
 
-    vote = partial(_vote, cues=cues, support=support)
-    votes = map_text_blocks(sample.where("toxic"), vote, "cue bigint, share double", _BLOCK_BYTES).groupBy("cue")
-    elected = votes.agg(((F.sum("share") >= MIN_VOTES) & (F.avg("share") >= MIN_VOTE_SHARE)).alias("elected"))
-    lexicon = elected.where("elected").select("cue").toArrow()["cue"].to_numpy()
-    return map_text_blocks(sample, partial(_mark, lexicon=lexicon), f"text string, spans {SPANS}", _BLOCK_BYTES)
+def _candidates(sample: DataFrame) -> DataFrame:
+    """Each ``cue`` and its ``evidence``: the log-likelihood ratio against being equally common in both classes."""
+    sizes = dict(sample.groupBy("toxic").agg(F.sum(F.octet_length("text"))).collect())
+    expected = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
+    counts = map_text_blocks(sample, _count_cues, "cue bigint, toxic bigint, clean bigint", _BLOCK_BYTES)
+    toxic, clean = F.sum("toxic"), F.sum("clean")
+    observed = toxic / (toxic + clean)
+    evidence = toxic * F.log(observed / expected) + F.zeroifnull(clean * F.log((1 - observed) / (1 - expected)))
+    telling = (toxic * (1 - expected) >= MIN_RATE_RATIO * expected * clean) & (evidence >= MIN_EVIDENCE_NATS)
+    return counts.groupBy("cue").agg(F.when(telling, evidence).alias("evidence")).dropna()
 
 
 def _cues(words: Words) -> np.ndarray:
-    """One row per kind of cue and one column per word."""
-    hashes = np.stack([words.hashes(), *(words.prefix_hashes(length) for length in STEM_LENGTHS)])
-    return (hashes >> (_DOCUMENT_BITS + 1)).view(np.int64)
+    """One row per kind of cue and one column per word. The lowest bit of a cue is always 0."""
+    return np.stack([words.hashes(), *(words.prefix_hashes(length) for length in STEM_LENGTHS)]).view(np.int64) & ~1
 
 
-def _cues_and_documents(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct pair of a cue and a document that has it, ordered by cue."""
-    pairs = np.sort((_cues(words) << _DOCUMENT_BITS | words.owners).ravel())
-    return np.divmod(pairs[run_bounds(pairs)[:-1]], 1 << _DOCUMENT_BITS)
+def _cues_of_distinct_words(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The cues and the document of each word, leaving out a document's repeats."""
+    words = Words(block["text"])
+    cues = _cues(words)
+    pairs = cues[0] ^ words.owners
+    order = np.argsort(pairs)
+    once = order[run_bounds(pairs[order])[:-1]]
+    return cues[:, once], words.owners[once]
 
 
 def _count_cues(block: pa.Table) -> Iterator[dict]:
-    cues, documents = _cues_and_documents(Words(block["text"]))
-    bounds = run_bounds(cues)
-    toxic = np.add.reduceat(block["toxic"].to_numpy()[documents].astype(np.int64), bounds[:-1])
-    yield {"cue": cues[bounds[:-1]], "toxic": toxic, "clean": np.diff(bounds) - toxic}
+    cues, documents = _cues_of_distinct_words(block)
+    flagged = np.sort((cues | block["toxic"].to_numpy()[documents]).ravel())
+    bounds = run_bounds(flagged & ~1)
+    toxic = np.add.reduceat(flagged & 1, bounds[:-1])
+    yield {"cue": flagged[bounds[:-1]] & ~1, "toxic": toxic, "clean": np.diff(bounds) - toxic}
 
 
-def _vote(block: pa.Table, cues: np.ndarray, support: np.ndarray) -> Iterator[dict]:
-    found, documents = _cues_and_documents(Words(block["text"]))
+def _vote(block: pa.Table, cues: np.ndarray, evidence: np.ndarray) -> Iterator[dict]:
+    """The share of its document's vote that each word gives to the strongest of its cues."""
+    found, documents = _cues_of_distinct_words(block)
     standing = np.isin(found, cues)
-    found, documents = found[standing], documents[standing]
-    claims = support[np.searchsorted(cues, found)].astype(np.float64) ** 3
-    yield {"cue": found, "share": claims / np.bincount(documents, claims)[documents]}
+    claims = np.zeros(found.shape)
+    claims[standing] = evidence[np.searchsorted(cues, found[standing])]
+    voters = np.flatnonzero(standing.any(axis=0))
+    strongest, documents = (claims[:, voters].argmax(axis=0), voters), documents[voters]
+    yield {"cue": found[strongest], "share": claims[strongest] / np.bincount(documents, claims[strongest])[documents]}
 
 
 def _mark(block: pa.Table, lexicon: np.ndarray) -> Iterator[dict]:
     words = Words(block["text"])
     tags = np.isin(_cues(words), lexicon).any(axis=0) & block["toxic"].to_numpy()[words.owners]
-    yield {"text": block["text"], "spans": words.to_spans(tags)}
+    yield {"text": block["text"], "toxic": block["toxic"], "spans": words.to_spans(tags)}

@@ -6,6 +6,7 @@ over every whole text where it lies, without a shuffle.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pitchframe.llm.arrays import bounds_of, mix, owners_and_places
 from pitchframe.llm.columns import readable
 from pitchframe.llm.crf import ChainModel, fit_chain
-from pitchframe.llm.tasks import map_partitions, ship_package, text_blocks
+from pitchframe.llm.optimise import fit_logistic, logistic
+from pitchframe.llm.tasks import map_partitions, map_text_blocks, ship_package, text_blocks
 from pitchframe.llm.word_features import SPANS, Words
 from pitchframe.sources.scratch import materialize
 
@@ -25,48 +27,66 @@ THRESHOLD = 0.5
 
 _BLOCK_BYTES = 1 << 19
 _WINDOW_REACH = 4
+_ITERATIONS = 60
 _MIN_MISTAKE = 0.05
+_CALIBRATION_PENALTY = 0.05
+# Marginals below this count as 0, or else mere length would add up to toxic words.
+_MIN_SUSPICION = 0.05
 
 Choice = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def train_tagger(marked: DataFrame, max_windows: int = 6_000, penalty: float = 0.5, iterations: int = 60) -> ChainModel:
-    """Fit a tagger to rows of ``text`` and the ``spans`` (``start``, ``end`` in code points) that are toxic.
+@dataclass(frozen=True)
+class Tagger:
+    """The field that tags words, and the coefficients that turn a text's marginals into its score."""
 
-    Training sees windows of up to nine words: at most ``max_windows`` around toxic words, as many around
-    clean ones, and as many around the words that a first fit gets wrong. They are picked by hash, so the same
-    rows always give the same tagger. Without any marked word, the tagger finds nothing toxic.
+    chain: ChainModel
+    calibration: np.ndarray
+
+
+def train_tagger(
+    marked: DataFrame, max_windows: int = 6_000, max_documents: int = 40_000, penalty: float = 0.5
+) -> Tagger:
+    """Fit a tagger to rows of ``text``, its toxic ``spans`` (``start``, ``end``) and whether it is ``toxic``.
+
+    The field sees windows of up to nine words: at most ``max_windows`` around toxic words, as many around
+    clean ones, and as many around the words that a first fit gets wrong. The score is then calibrated on at
+    most ``max_documents``. All are picked by hash, so the same rows always give the same tagger. Without any
+    marked word, the tagger finds nothing toxic.
     """
-    marked = materialize(marked.select(readable("text").alias("text"), F.col("spans").cast(SPANS)))
+    columns = readable("text").alias("text"), F.col("spans").cast(SPANS), F.col("toxic").eqNullSafe(True).alias("toxic")
+    marked = materialize(marked.select(*columns))
     toxic = _sample_windows(marked.where(F.size("spans") > 0), lambda features, first, tags: tags, max_windows)
     if not len(toxic):
-        return ChainModel(np.zeros(1 << FEATURE_BITS, dtype=np.float32), np.array([[0.0, -np.inf], [0.0, -np.inf]]))
+        never = ChainModel(np.zeros(1 << FEATURE_BITS, dtype=np.float32), np.array([[0, -np.inf], [0, -np.inf]]))
+        return Tagger(never, np.array([-np.inf, 0, 0]))
     clean = _sample_windows(marked, lambda features, first, tags: ~tags, max_windows)
-    draft = _fit(pa.concat_tables([toxic, clean]), penalty, iterations)
+    draft = _fit([toxic, clean], penalty)
 
     def mistaken(features: np.ndarray, first: np.ndarray, tags: np.ndarray) -> np.ndarray:
         return np.abs(draft.marginals(features, first) - tags) > _MIN_MISTAKE
 
-    return _fit(pa.concat_tables([toxic, clean, _sample_windows(marked, mistaken, max_windows)]), penalty, iterations)
+    chain = _fit([toxic, clean, _sample_windows(marked, mistaken, max_windows)], penalty)
+    return Tagger(chain, _calibrate(marked, chain, max_documents))
 
 
-def score_toxicity(docs: DataFrame, tagger: ChainModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """For every row its ``doc_id``, a ``score`` from 0 to 1 and the offending ``spans`` of its whole ``text``.
 
-    The score is the highest marginal probability that a word is toxic, so mere length doesn't raise it.
-    Spans are the runs of words at ``THRESHOLD`` or above, from ``start`` up to ``end`` in code points. A null
-    text, or one without words, scores 0. Repeated rows and null ids each get their row, other columns are
-    ignored, and no rows give no rows.
+    The score rises with the expected number of different toxic words and with their density. Spans are the
+    runs of words whose marginal reaches ``THRESHOLD``, from ``start`` up to ``end`` in code points. A null text,
+    or one without words, gets the lowest score. Repeated rows and null ids each get their row, other columns
+    are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", _tagged(docs, tagger).alias("tagged")).select("doc_id", "tagged.*")
 
 
-def drop_toxic(docs: DataFrame, tagger: ChainModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
     return docs.where(_tagged(docs, tagger)["score"] < threshold)
 
 
-def _tagged(docs: DataFrame, tagger: ChainModel) -> Column:
+def _tagged(docs: DataFrame, tagger: Tagger) -> Column:
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
@@ -78,13 +98,35 @@ def _tagged(docs: DataFrame, tagger: ChainModel) -> Column:
     return tag(readable("text"))
 
 
-def _tag_block(words: Words, tagger: ChainModel) -> pa.StructArray:
-    marginals = tagger.marginals(_features(words), words.first)
-    scores = np.zeros(words.text_count)
-    np.maximum.at(scores, words.owners, marginals)
+def _tag_block(words: Words, tagger: Tagger) -> pa.StructArray:
+    marginals = tagger.chain.marginals(_features(words), words.first)
+    scores = logistic((_summarise(words, marginals) * tagger.calibration).sum(axis=1))
     return pa.StructArray.from_arrays([scores, words.to_spans(marginals >= THRESHOLD)], ["score", "spans"])
 
 
+def _summarise(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """For each text: 1, and in logarithms its expected different toxic words in all and per hundred words."""
+    suspects = np.flatnonzero(marginals > _MIN_SUSPICION)
+    owners = words.owners[suspects]
+    pairs = words.hashes()[suspects].view(np.int64) ^ owners
+    _, word_numbers, repeats = np.unique(pairs, return_inverse=True, return_counts=True)
+    expected = np.bincount(owners, marginals[suspects] / repeats[word_numbers], words.text_count)
+    per_hundred = 100 * expected / (np.bincount(words.owners, minlength=words.text_count) + 1)
+    return np.column_stack([np.ones(words.text_count), np.log1p(expected), np.log1p(per_hundred)])
+
+
+def _calibrate(marked: DataFrame, chain: ChainModel, max_documents: int) -> np.ndarray:
+    def summarise(block: pa.Table) -> Iterator[dict]:
+        words = Words(block["text"])
+        summaries = _summarise(words, chain.marginals(_features(words), words.first))
+        yield {"rank": block["rank"], "toxic": block["toxic"], "summary": summaries.tolist()}
+
+    ranked = marked.select("text", "toxic", F.xxhash64("text", "toxic").alias("rank"))
+    summaries = map_text_blocks(ranked, summarise, "rank bigint, toxic boolean, summary array<double>", _BLOCK_BYTES)
+    sample = summaries.orderBy("rank").limit(max_documents).toArrow()
+    return fit_logistic(np.array(sample["summary"].to_pylist()), sample["toxic"].to_numpy(), _CALIBRATION_PENALTY)
+
+
 def _features(words: Words) -> np.ndarray:
     """Each word, its neighbours within the text, its beginnings and its ending."""
     own = words.hashes()
@@ -132,8 +174,9 @@ def _windows(block: pa.Table, choose: Choice, limit: int) -> pa.Table:
     )
 
 
-def _fit(windows: pa.Table, penalty: float, iterations: int) -> ChainModel:
+def _fit(samples: list[pa.Table], penalty: float) -> ChainModel:
+    windows = pa.concat_tables(samples)
     tags = pc.list_flatten(windows["tags"]).to_numpy()
     features = np.ascontiguousarray(pc.list_flatten(windows["features"]).to_numpy().reshape(len(tags), -1).T)
     first = owners_and_places(pc.list_value_length(windows["tags"]).to_numpy())[1] == 0
-    return fit_chain(features, first, tags, 1 << FEATURE_BITS, penalty, iterations)
+    return fit_chain(features, first, tags, 1 << FEATURE_BITS, penalty, _ITERATIONS)
