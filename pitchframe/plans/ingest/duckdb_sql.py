@@ -223,3 +223,17 @@ _RAW_STADIUM_COLUMNS = ", ".join(
     f"max(raw) FILTER (column_name = '{name}') AS {name}" for name in FEEDS["stadium"].columns
 )
 CSV_SCAN_RAW = f"{_CELLS} SELECT line_id, {_RAW_STADIUM_COLUMNS} FROM cells WHERE feed = 'stadium' GROUP BY 1"
+
+LINK_PLAYER_POSITIONS = f"""
+    SELECT player_id, first_name, last_name, position_id, position_name, position_category
+    FROM ({LOAD_PLAYERS}) p LEFT JOIN ({_loaded_table("position")}) q USING (position_id)"""
+
+CHECK_COUNTRY_KEYS = f"""
+    SELECT table_name, column_name, code AS country_abbr, count(*) AS row_count, country_name,
+           country_name IS NULL AS dangling
+    FROM (
+        SELECT 'clubs' AS table_name, 'country_abbr' AS column_name, country_abbr AS code FROM clubs
+        UNION ALL SELECT 'coaches', 'nationality', nationality FROM coaches
+        UNION ALL SELECT 'players', 'country_abbr', country_abbr FROM players
+    ) codes LEFT JOIN ({_loaded_table("country")}) c ON lower(strip_accents(code)) = lower(strip_accents(c.country_abbr))
+    WHERE code IS NOT NULL GROUP BY table_name, column_name, code, country_name"""

@@ -4,10 +4,14 @@ That is a folder of CSV files, or one that holds their lines as the table ``csv_
 published to the database in ``out_dir``; without one the job is a trial run in a temporary database.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchframe.plans.ingest import audit, load, records
-from pitchframe.schema import FEEDS
+from pitchframe.plans.quality.integrity import country_codes
+from pitchframe.schema import COUNTRIES, DELIVERED_PLAYERS, FEEDS, POSITIONS
+from pitchframe.session import map_concurrently
 from pitchframe.sources.database import Database
 from pitchframe.sources.delivery import Delivery
 
@@ -15,9 +19,11 @@ from pitchframe.sources.delivery import Delivery
 def reload_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace all tables from a delivery in one step, and say what became of each feed's records.
 
-    Also writes ``load_rejects`` and ``load_orphans``. A feed that wasn't delivered gives an empty table.
+    Also writes ``load_rejects`` and ``load_orphans``. A feed that wasn't delivered gives an empty table,
+    unless the folder also holds files of no feed: then nothing is loaded.
     """
     delivery = Delivery.open(spark, data_dir)
+    load.refuse_misnamed_feeds(delivery, delivery.feeds)
     loaded = load.load_feeds(delivery)
     database = Database.open_or_create(spark, out_dir)
     written = load.publish_load(database, loaded, load_orphans=load.count_orphans(loaded))
@@ -30,10 +36,11 @@ def load_table(
     """Replace the table of one feed and return it. Records that don't load go to ``load_rejects``.
 
     For files with misleading headers, ``columns`` names the fields by position, separated by commas.
+    Players bring the delivered positions along into a database that has none yet.
     """
-    delivery = Delivery.open(spark, data_dir, [feed])
-    loaded = load.load_feeds(delivery.with_columns(columns.split(",")) if columns else delivery)
-    return load.publish_load(Database.open_or_create(spark, out_dir), loaded)[FEEDS[feed].name]
+    database = Database.open_or_create(spark, out_dir)
+    extras = ["position"] if feed == "player" and POSITIONS.name not in database else []
+    return _load_into(database, data_dir, feed, columns, extras)[FEEDS[feed].name]
 
 
 def load_players(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,6 +93,24 @@ def load_match_performances(spark: SparkSession, data_dir: str, out_dir: str | N
     return load_table(spark, data_dir, "matchperformance", out_dir)
 
 
+def link_player_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the players, then the positions, and show each player with the position that their id names."""
+    database = Database.open_or_create(spark, out_dir)
+    for feed in ("player", "position"):
+        database = _load_into(database, data_dir, feed)
+    players = database[DELIVERED_PLAYERS.name].join(database[POSITIONS.name], "position_id", "left")
+    return players.select("player_id", "first_name", "last_name", *POSITIONS.columns)
+
+
+def check_country_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Look up every country code of the stored clubs, coaches and players, after adding any delivered countries."""
+    database = Database.open(spark, data_dir).continued_in(out_dir)
+    delivery = Delivery.open(spark, data_dir, ["country"])
+    if COUNTRIES.name not in database or not delivery.headers.isEmpty():
+        database = load.publish_load(database, load.load_feeds(delivery))
+    return country_codes(database)
+
+
 def load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the records that can't be typed to ``quarantine``, naming the column at fault and why."""
     rejects = records.untypable_records(Delivery.open(spark, data_dir))
@@ -104,14 +129,14 @@ def csv_scan_raw(spark: SparkSession, data_dir: str, feed: str = "stadium") -> D
 
 def audit_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each feed a verdict. Writes ``audit_summary`` and the ``audit_issues`` behind it."""
-    verdicts, issues = audit.audit(Delivery.open(spark, data_dir))
+    verdicts, issues = audit.audit(Delivery.open(spark, data_dir).parsed())
     reports = {"audit_summary": verdicts, "audit_issues": issues}
     return Database.open_or_create(spark, out_dir).publish(reports)["audit_summary"]
 
 
 def audit_issues(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the failures of every check. The written ``audit_issues`` also has samples of each."""
-    issues = audit.issues(Delivery.open(spark, data_dir))
+    issues = audit.issues(Delivery.open(spark, data_dir).parsed())
     written = Database.open_or_create(spark, out_dir).publish({"audit_issues": issues})
     return written["audit_issues"].drop("samples")
 
@@ -124,3 +149,14 @@ def audit_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every record whose primary or unique key occurs more than once."""
     return audit.duplicate_keys(Delivery.open(spark, data_dir))
+
+
+def _load_into(
+    database: Database, data_dir: str, feed: str, columns: str | None = None, if_delivered: Sequence[str] = ()
+) -> Database:
+    delivery = Delivery.open(database.spark, data_dir, [feed, *if_delivered])
+    load.refuse_misnamed_feeds(delivery, [feed])
+    sources = {extra: delivery for extra in if_delivered if not delivery.of_feed(extra).headers.isEmpty()}
+    sources[feed] = delivery.with_columns(columns.split(",")) if columns else delivery
+    loaded = map_concurrently(database.spark, lambda name: load.load_feed(sources[name], name), sources)
+    return load.publish_load(database, dict(zip(sources, loaded)))

@@ -5,7 +5,8 @@ loaded before it has one of its keys. Foreign keys don't hold a load back: clubs
 each other, and feeds arrive in any order. Orphans are counted afterwards.
 """
 
-from collections.abc import Mapping
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pitchframe.functions.football import match_results
 from pitchframe.functions.rules import business_fault
 from pitchframe.functions.text import comparable_key
 from pitchframe.operators.first_come import skipped_rows
-from pitchframe.operators.joins import constant_rows, union_all
+from pitchframe.operators.joins import constant_rows, look_up, union_all
 from pitchframe.plans.ingest.records import REJECT_COLUMNS, typed_records
 from pitchframe.plans.quality.integrity import key_usage
 from pitchframe.schema import (
@@ -31,10 +32,14 @@ from pitchframe.schema import (
 )
 from pitchframe.session import map_concurrently
 from pitchframe.sources.database import Database
-from pitchframe.sources.delivery import Delivery
+from pitchframe.sources.delivery import Delivery, listing
 from pitchframe.sources.scratch import materialize
 
 SKIPPED = "duplicate_key"
+REJECTS_TABLE = "load_rejects"
+
+_FEEDS_READ_DIRECTLY = 2
+_POSITION = ("position_name", "position_category")
 
 
 @dataclass(frozen=True)
@@ -65,30 +70,54 @@ def load_feed(delivery: Delivery, feed: str) -> LoadedFeed:
 
 def load_feeds(delivery: Delivery) -> dict[str, LoadedFeed]:
     """Load all feeds of the delivery side by side."""
+    delivery = delivery.parsed(by_feed=True) if len(delivery.feeds) > _FEEDS_READ_DIRECTLY else delivery
     loaded = map_concurrently(delivery.spark, lambda feed: load_feed(delivery, feed), delivery.feeds)
     return dict(zip(delivery.feeds, loaded))
 
 
+def refuse_misnamed_feeds(delivery: Delivery, feeds: Sequence[str]) -> None:
+    """Raise ``ValueError`` rather than empty the table of a feed whose file may just have the wrong name."""
+    if delivery.strays:
+        absent = set(feeds) - {row.feed for row in delivery.headers.select("feed").distinct().take(len(FEEDS))}
+        if absent:
+            raise ValueError(f"No file for {', '.join(sorted(absent))}, but files of no feed: {listing(delivery.strays)}")
+
+
 def publish_load(database: Database, loaded: Mapping[str, LoadedFeed], **reports: DataFrame) -> Database:
-    """Replace the loaded feeds' tables in one step, together with this load's ``load_rejects`` and reports.
+    """Replace the loaded feeds' tables and their part of ``load_rejects`` in one step, along with any reports.
 
     Each file is sorted by key, so that a lookup by id can skip most of it.
     """
     tables = {FEEDS[feed].name: loaded[feed].rows.sortWithinPartitions(*FEEDS[feed].key) for feed in loaded}
     if DELIVERED_PLAYERS.name in tables:
-        positions = tables.get(POSITIONS.name, database.get(POSITIONS.name))
-        tables[PLAYERS.name] = spell_out_positions(tables[DELIVERED_PLAYERS.name], positions)
-    rejects = union_all(result.set_aside for result in loaded.values())
-    return database.publish(replace={**tables, "load_rejects": rejects, **reports})
+        tables[PLAYERS.name] = _stored_form(ChainMap(tables, database))
+    elif POSITIONS.name in tables and DELIVERED_PLAYERS.name in database:
+        tables[PLAYERS.name] = _with_new_positions(database, tables[POSITIONS.name])
+    rejects = [result.set_aside for result in loaded.values()]
+    if REJECTS_TABLE in database:
+        rejects.append(database[REJECTS_TABLE].where(~F.col("feed").isin(*loaded)))
+    return database.publish(replace={**tables, REJECTS_TABLE: union_all(rejects), **reports})
+
+
+def _stored_form(tables: Tables) -> DataFrame:
+    """The delivered players with their positions spelled out. Without any positions, each keeps the stored one."""
+    players = tables[DELIVERED_PLAYERS.name]
+    source, key = (POSITIONS.name, "position_id") if POSITIONS.name in tables else (PLAYERS.name, "player_id")
+    if source in tables:
+        players = look_up(players, [key], tables[source], [key], **{name: name for name in _POSITION})
+    else:
+        players = players.withColumns(dict.fromkeys(_POSITION, F.lit(None).cast("string")))
+    return players.select(*PLAYERS.columns)
 
 
-def spell_out_positions(delivered_players: DataFrame, positions: DataFrame | None) -> DataFrame:
-    """Players as they are stored. The position stays null if it hasn't been delivered."""
-    if positions is None:
-        unknown = F.lit(None).cast("string")
-        players = delivered_players.withColumns({"position_name": unknown, "position_category": unknown})
-    else:
-        players = delivered_players.join(positions, "position_id", "left")
+def _with_new_positions(database: Database, positions: DataFrame) -> DataFrame:
+    """Spell out the delivered ``position_id`` anew, for every player whose position nobody has corrected since."""
+    spelled, key = F.struct(*_POSITION), ["position_id"]
+    players = database[PLAYERS.name].join(database[DELIVERED_PLAYERS.name].select("player_id", *key), "player_id", "left")
+    players = look_up(players, key, database.get(POSITIONS.name, positions.limit(0)), key, old=spelled)
+    players = look_up(players, key, positions, key, new=spelled)
+    as_delivered = " AND ".join(f"{name} <=> old.{name}" for name in _POSITION)
+    players = players.withColumns({name: F.expr(f"if({as_delivered}, new.{name}, {name})") for name in _POSITION})
     return players.select(*PLAYERS.columns)
 
 
@@ -101,8 +130,8 @@ def account_for_records(delivery: Delivery, written: Tables) -> DataFrame:
     fates = union_all(
         [
             delivery.feed_names(),
-            delivery.records().select("feed", F.lit("record").alias("fate")),
-            written["load_rejects"].select(
+            delivery.headers.select("feed", "record_count"),
+            written[REJECTS_TABLE].select(
                 "feed", F.when(F.col("reason") == SKIPPED, "skipped").otherwise("rejected").alias("fate")
             ),
             *(
@@ -111,9 +140,8 @@ def account_for_records(delivery: Delivery, written: Tables) -> DataFrame:
             ),
         ]
     )
-    counted = ("record", "rejected", "skipped", "loaded")
-    counts = (F.count_if(F.col("fate") == fate).alias(f"{fate}_count") for fate in counted)
-    return fates.groupBy("feed").agg(*counts).orderBy("feed")
+    counts = (F.count_if(F.col("fate") == fate).alias(f"{fate}_count") for fate in ("rejected", "skipped", "loaded"))
+    return fates.groupBy("feed").agg(F.expr("nvl(sum(record_count), 0) AS record_count"), *counts).orderBy("feed")
 
 
 def count_orphans(loaded: Mapping[str, LoadedFeed]) -> DataFrame:

@@ -2,9 +2,12 @@
 
 A delivery is handled as a table of lines (``line_id``, ``feed``, ``file_name``, ``line_text``) rather
 than through ``spark.read.csv``, which applies one column order to all files and forgets the order of
-lines. Files are still split across tasks, however large they are.
+lines. Plain and bzip2 files are still split across tasks, however large they are. A file in another
+compression is unpacked by one task, and its lines are spread out afterwards.
 """
 
+import re
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -20,35 +23,53 @@ from pitchframe.session import run_concurrently
 from pitchframe.sources.files import Files
 from pitchframe.sources.scratch import materialize
 
-TEXT_FILE_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.{csv,CSV}", "recursiveFileLookup": "true"}
+_COMPRESSIONS = ("gz", "bz2", "deflate")
+TEXT_FILE_OPTIONS = {
+    "lineSep": "\n",
+    "pathGlobFilter": f"*.[cC][sS]{{[vV],[vV].{{{','.join(_COMPRESSIONS)}}}}}",
+    "recursiveFileLookup": "true",
+}
+
+_READABLE = re.compile(rf"\.(?i:csv)(\.({'|'.join(_COMPRESSIONS)}))?$")
+_OF_A_DATABASE = re.compile(r"\.parquet$|(^|/)(versions|checkpoints)/")
+# What is left of a file name without these, in lower case, is its feed.
+_NOT_THE_FEED = r"([_-]part|[^a-z_-]).*|[_-]"
 
 _FILE = ["feed", "file_name"]
 _LINES_WORTH_SPREADING = 20_000
 
 
+class StrayFilesWarning(UserWarning):
+    """A delivery holds files that belong to no feed."""
+
+
 @dataclass(frozen=True)
 class Delivery:
-    """The lines of some feeds, and one row per file with its ``header_id`` and column ``names``.
+    """The lines of some feeds, and one row per file with its ``header_id``, ``names`` and ``record_count``.
 
-    The ``bunched`` feeds have many lines in few tasks; null stands for all feeds together.
+    The ``bunched`` feeds have many lines in few tasks; null stands for all feeds together. ``strays`` are
+    the files in the folder that belong to no feed.
     """
 
     feeds: tuple[str, ...]
     lines: DataFrame
     headers: DataFrame
     bunched: frozenset[str | None]
+    strays: tuple[str, ...] = ()
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, feeds: Sequence[str] = tuple(FEEDS)) -> "Delivery":
         """Read the CSV files in a folder, or its ``csv_lines`` table if it has one.
 
-        A file belongs to the feed that its name starts with: ``player.csv`` and ``player_0007.csv``
-        both hold players. Files count as delivered in the order of their paths.
+        A file is named after its feed, in any case, with any ``_`` or ``-`` and an optional part number:
+        ``marketvalue.csv`` and ``Market_Value_0007.csv.gz`` both hold valuations. Files count as delivered in
+        the order of their paths. See ``stray_files`` for all others.
         """
         if lines_table := find_lines_table(spark, folder):
             return cls.of_lines(spark.read.schema(CSV_LINES.ddl).parquet(lines_table), feeds)
+        strays = stray_files(spark, folder, feeds)
         text = spark.read.options(**TEXT_FILE_OPTIONS).text(folder)
-        return cls.of_lines(number_lines(with_file_details(text, feeds), spark), feeds)
+        return replace(cls.of_lines(number_lines(with_file_details(text, feeds), spark), feeds), strays=strays)
 
     @classmethod
     def of_lines(cls, lines: DataFrame, feeds: Sequence[str] = tuple(FEEDS)) -> "Delivery":
@@ -56,7 +77,10 @@ class Delivery:
         if unknown := set(feeds) - set(FEEDS):
             raise ValueError(f"Unknown feeds {sorted(unknown)}; choose from {', '.join(FEEDS)}")
         lines = lines.where(F.col("feed").isin(*feeds))
-        steps = (partial(_read_headers, lines), partial(_find_bunched_feeds, lines))
+        parts = lines.groupBy(*_FILE, F.spark_partition_id().alias("task"))
+        filled = F.count_if(~F.col("line_text").isin("", "\r"))
+        parts = materialize(parts.agg(F.min("line_id").alias("first_id"), filled.alias("lines")))
+        steps = (partial(_read_headers, lines, parts), partial(_find_bunched_feeds, parts))
         return cls(tuple(feeds), lines, *run_concurrently(lines.sparkSession, *steps))
 
     @property
@@ -65,7 +89,11 @@ class Delivery:
 
     def of_feed(self, feed: str) -> "Delivery":
         is_feed = F.col("feed") == feed
-        return Delivery((feed,), self.lines.where(is_feed), self.headers.where(is_feed), self.bunched)
+        return replace(self, feeds=(feed,), lines=self.lines.where(is_feed), headers=self.headers.where(is_feed))
+
+    def parsed(self, by_feed: bool = False) -> "Delivery":
+        """The same delivery with its lines split into fields once, for several passes over all or ``by_feed``."""
+        return replace(self, lines=materialize(self._split_lines(), partition_by=["feed"] if by_feed else []))
 
     def with_columns(self, names: Sequence[str]) -> "Delivery":
         """Read every file as if its header had these names. A field under an undeclared name is dropped."""
@@ -81,18 +109,40 @@ class Delivery:
         A record is broken if its quoting or its UTF-8 is, or if it has more fields than its header.
         ``from_header`` are further columns, computed once per file from its ``feed`` and ``names``.
         """
-        files = self.headers.withColumns({"width": F.size("names"), **from_header}).drop("names")
+        files = self.headers.withColumns({"width": F.size("names"), **from_header}).drop("names", "record_count")
+        records = self._split_lines().join(files, _FILE).where("line_id <> header_id")
+        return records.withColumn("fields", F.expr("CASE WHEN size(fields) <= width THEN fields END")).drop("width")
+
+    def _split_lines(self) -> DataFrame:
+        if "fields" in self.lines.columns:
+            return self.lines
         lines = self.lines.withColumn("content", line_content("line_text")).where("content <> ''")
         if (self.feeds[0] if len(self.feeds) == 1 else None) in self.bunched:
             # Parsing a line costs far more than moving it.
             lines = lines.repartition(self.spark.sparkContext.defaultParallelism, "line_id")
-        records = lines.join(files, _FILE).where("line_id <> header_id")
-        return (
-            records.withColumn("fields", split_fields("content"))
-            .withColumn("fields", F.expr("CASE WHEN size(fields) <= width THEN fields END"))
-            .withColumn("line_text", F.make_valid_utf8("line_text"))
-            .drop("content", "width")
-        )
+        split = {"fields": split_fields("content"), "line_text": F.make_valid_utf8("line_text")}
+        return lines.withColumns(split).drop("content")
+
+
+def stray_files(spark: SparkSession, folder: str, feeds: Sequence[str]) -> tuple[str, ...]:
+    """The files in a folder that are named after no feed, with a warning if there are any.
+
+    Raises ``ValueError`` if a file is named after one of ``feeds`` but is in a format that can't be read.
+    """
+    root = Files(spark, folder).absolute(folder).rpartition("/")[2]
+    listed = spark.read.option("recursiveFileLookup", "true").text(folder).inputFiles()
+    paths = sorted(path for path in listed if not _OF_A_DATABASE.search(path.rpartition(f"/{root}/")[2]))
+    feed_of = {path: re.sub(_NOT_THE_FEED, "", path.rpartition("/")[2].lower()) for path in paths}
+    if unreadable := [path for path in paths if feed_of[path] in feeds and not _READABLE.search(path)]:
+        raise ValueError(f"Can't read {listing(unreadable)}. Deliver .csv files, plain or as {', '.join(_COMPRESSIONS)}.")
+    strays = tuple(path for path in paths if feed_of[path] not in FEEDS)
+    if strays:
+        warnings.warn(f"Not read, since no feed has such a name: {listing(strays)}", StrayFilesWarning, stacklevel=2)
+    return strays
+
+
+def listing(paths: Sequence[str], most: int = 10) -> str:
+    return ", ".join(paths[:most]) + f" and {len(paths) - most} more" * (len(paths) > most)
 
 
 def find_lines_table(spark: SparkSession, folder: str) -> str | None:
@@ -103,7 +153,7 @@ def find_lines_table(spark: SparkSession, folder: str) -> str | None:
 def with_file_details(text: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """The lines of the named feeds from a text source, each with its file and the split it was read in."""
     return text.select(
-        F.lower(F.regexp_extract("_metadata.file_name", "^[A-Za-z]+", 0)).alias("feed"),
+        F.regexp_replace(F.lower("_metadata.file_name"), _NOT_THE_FEED, "").alias("feed"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
@@ -124,15 +174,16 @@ def number_lines(lines: DataFrame, spark: SparkSession) -> DataFrame:
     return numbered.select(*CSV_LINES.columns)
 
 
-def _read_headers(lines: DataFrame) -> DataFrame:
-    first_line = (F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("text"))
-    first = lines.groupBy(*_FILE).agg(*first_line).withColumn("content", line_content("text"))
-    return materialize(first.select(*_FILE, "header_id", header_names("content").alias("names")))
+def _read_headers(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """Fetch the header lines by id, so that no line is ever sorted or aggregated with its text."""
+    files = parts.groupBy(*_FILE).agg(F.min("first_id").alias("line_id"), F.sum("lines").alias("lines"))
+    first = files.join(lines.drop(*_FILE), "line_id").withColumn("content", line_content("line_text"))
+    columns = F.col("line_id").alias("header_id"), header_names("content").alias("names")
+    return materialize(first.select(*_FILE, *columns, F.expr("lines - int(content <> '') AS record_count")))
 
 
-def _find_bunched_feeds(lines: DataFrame) -> frozenset[str | None]:
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    per_task = lines.groupBy("feed", F.spark_partition_id().alias("task")).count()
-    sizes = per_task.rollup("feed").agg(F.count_distinct("task").alias("tasks"), F.sum("count").alias("lines"))
+def _find_bunched_feeds(parts: DataFrame) -> frozenset[str | None]:
+    cores = parts.sparkSession.sparkContext.defaultParallelism
+    sizes = parts.rollup("feed").agg(F.approx_count_distinct("task").alias("tasks"), F.sum("lines").alias("lines"))
     bunched = sizes.where(f"2 * tasks <= {cores} AND lines > tasks * {_LINES_WORTH_SPREADING}")
     return frozenset(row.feed for row in bunched.take(len(FEEDS) + 1))

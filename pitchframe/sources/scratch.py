@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -56,15 +56,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and continue from the written table, in session ``spark`` if given.
 
     This cuts the lineage and survives the loss of executors. Later steps read only the columns they
-    need, and Spark knows the table's real size when it decides whether to broadcast it.
+    need, and Spark knows the table's real size when it decides whether to broadcast it. The columns in
+    ``partition_by`` come last, and a filter on them reads only the matching files.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

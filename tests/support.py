@@ -1,8 +1,9 @@
 """Building small tables and comparing results. All names and records in the tests are made up."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import import_module
 from pathlib import Path
 
@@ -91,6 +92,18 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+@contextmanager
+def plans_that_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds every plan which ran in it, including those of intermediate tables."""
+    history, events = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    events.waitUntilEmpty()
+    plans, earlier = [], history.executionsCount()
+    yield plans
+    events.waitUntilEmpty()
+    executions = history.executionsList()
+    plans += [executions.apply(index).physicalPlanDescription() for index in range(earlier, executions.size())]
+
+
 def run_sql(folder: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a folder."""
     with duckdb.connect() as connection:

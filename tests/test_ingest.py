@@ -1,21 +1,26 @@
 """Auditing and loading real CSV files. The corrupted lines and the passwords are made up for the tests."""
 
+import bz2
+import gzip
 import random
 from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from pitchframe import Database
 from pitchframe.plans.ingest import duckdb_sql, jobs
 from pitchframe.plans.reports import jobs as reports
 from pitchframe.schema import FEEDS, Kind
-from pitchframe.sources.delivery import Delivery
+from pitchframe.sources.delivery import Delivery, StrayFilesWarning
 from tests.support import (
     DELIVERY_JOBS,
     assert_matches_sql,
     check_jobs_against_sql,
+    plans_that_run,
     read_table,
     rows_of,
     values_of,
@@ -39,10 +44,77 @@ def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path, configu
     first, second = [f"{number},a\rb" for number in range(500)], ["header\r", "", "last"]
     deliver(tmp_path, club_1=first, notes=["not a feed"])
     (tmp_path / "club_2.CSV").write_bytes("\n".join(second).encode())
-    lines = Delivery.open(spark, str(tmp_path)).lines
+    with pytest.warns(StrayFilesWarning, match="notes.csv"):
+        lines = Delivery.open(spark, str(tmp_path)).lines
     assert sorted(rows_of(lines, "line_id", "line_text")) == list(enumerate(first + second, start=1))
 
 
+def test_compressed_files_load_like_plain_ones_and_are_spread_over_tasks(spark, tmp_path):
+    header = "club_id,club_name,country_abbr\n"
+    many = "".join(f"{number},Oak,AAA\n" for number in range(30_000))
+    (tmp_path / "club_1.csv.gz").write_bytes(gzip.compress(f"{header}{many}".encode()))
+    (tmp_path / "club_2.csv.bz2").write_bytes(bz2.compress(f"{header}0,Late,AAA\n-1,Elm,AAA\n{many}".encode()))
+    clubs = jobs.load_clubs(spark, str(tmp_path))
+    assert sorted(rows_of(clubs.groupBy("club_name").count())) == [("Elm", 1), ("Oak", 30_000)]
+    tasks = Delivery.open(spark, str(tmp_path), ["club"]).records().selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() >= min(4, spark.sparkContext.defaultParallelism // 2)
+
+
+def test_a_file_belongs_to_the_feed_of_its_whole_name(spark, tmp_path):
+    deliver(tmp_path, match_performance=["a"], Market_Value_07=["a"], match_part2=["a"], matches=["a"])
+    with pytest.warns(StrayFilesWarning, match="matches.csv"):
+        feeds = values_of(Delivery.open(spark, str(tmp_path)).headers, "feed")
+    assert sorted(feeds) == ["marketvalue", "match", "matchperformance"]
+
+
+@pytest.mark.filterwarnings("ignore::pitchframe.sources.delivery.StrayFilesWarning")
+@pytest.mark.parametrize(
+    ("name", "error"), [("club.csv.zip", ValueError), ("clubs.csv", ValueError), ("club.csv.gz", Py4JJavaError)]
+)
+def test_a_file_that_cannot_be_used_stops_the_load_before_any_table_is_replaced(spark, tmp_path, name, error):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / name).write_text("club_id,club_name,country_abbr\n1,Elm,AAA\n")
+    out_dir = write_tables(tmp_path / "out", clubs=[(0, "Oak", "AAA")])
+    for job in (jobs.load_clubs, jobs.reload_dataset):
+        with pytest.raises(error, match=name):
+            job(spark, str(tmp_path / "in"), out_dir)
+    assert Database.open(spark, out_dir).version.number == 0
+
+
+def test_feeds_loaded_one_by_one_keep_each_others_positions_and_rejects(spark, tmp_path):
+    players = ["player_id,first_name,last_name,position_id", "0,Ana,Oak,0", "1,Bo,Elm,7", "2,Cy,Fir,0", "x,Di,Yew,0"]
+    folder = deliver(tmp_path / "in", player=players, club=["club_id", "1"], position=["position_id,position_name", "0,Keeper"])
+    out_dir = str(tmp_path / "out")
+
+    def positions() -> list:
+        return values_of(Database.open(spark, out_dir)["players"].orderBy("player_id"), "position_name")
+
+    for load in (jobs.load_players, jobs.load_clubs, jobs.load_players):
+        load(spark, folder, out_dir)
+    database = Database.open(spark, out_dir)
+    assert positions() == ["Keeper", None, "Keeper"]
+    assert sorted(values_of(database["load_rejects"], "feed")) == ["club", "player"]
+
+    corrected = F.expr("if(player_id = 2, 'Sweeper', position_name)")
+    database.publish({"players": database["players"].withColumn("position_name", corrected)})
+    deliver(tmp_path / "in", position=["position_id,position_name", "0,Goalie", "7,Wing"])
+    jobs.load_table(spark, folder, "position", out_dir)
+    assert positions() == ["Goalie", "Wing", "Sweeper"]
+
+    linked = jobs.link_player_positions(spark, folder, out_dir := str(tmp_path / "other"))
+    assert values_of(linked.orderBy("player_id"), "position_name") == positions() == ["Goalie", "Wing", "Goalie"]
+
+
+@pytest.mark.parametrize("job", [jobs.audit_summary, jobs.reload_dataset])
+def test_lines_are_parsed_once_and_never_sorted_to_find_headers(spark, data_root, job):
+    with plans_that_run(spark) as plans:
+        job(spark, str(data_root / "sf0.001")).collect()
+    counting, fetching_headers, _ = (plan for plan in plans if "csv_lines.parquet" in plan)
+    assert "Sort" not in counting and "Sort" not in fetching_headers
+    splitting_headers_or_records = [plan for plan in plans if "regexp_extract_all" in plan]
+    assert len(splitting_headers_or_records) == 2
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     folder = deliver(
         tmp_path / "in",
