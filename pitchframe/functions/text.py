@@ -53,10 +53,10 @@ def declared_spelling(text: Column | str, choices: Sequence[str]) -> Column:
 def contains_sql(text: str, search: str) -> str:
     """SQL for whether the expression ``text`` contains ``search``, ignoring case and accents.
 
-    In the search, ``_`` stands for one character and ``%`` for any run of them, unless a backslash
-    comes first. Spark's LIKE refuses accent-insensitive collations, so both sides are folded.
+    In the search, ``_`` stands for one character and ``%`` for any run of them; all others, the backslash
+    too, stand for themselves. Spark's LIKE refuses accent-insensitive collations, so both sides are folded.
     """
-    pattern = rf"regexp_replace({_fold_sql(search)}, r'\\(?![%_])', r'\\\\')"
+    pattern = rf"replace({_fold_sql(search)}, '\\', '\\\\')"
     return f"{_fold_sql(text)} LIKE concat('%', {pattern}, '%')"
 
 

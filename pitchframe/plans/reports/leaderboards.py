@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pitchframe.plans.reports.league_reports import with_club_name
 from pitchframe.schema import STORED, Tables
 
+RANKING_HEATS = 256
+
 
 def league_player_counts(tables: Tables, limit: int) -> DataFrame:
     """The league seasons in which the most players have statistics.
@@ -42,13 +44,16 @@ def top_scorers_all_leagues(tables: Tables, limit: int) -> DataFrame:
     """The top scorers of every stored league season, ranked from 1.
 
     The filter on the rank lets each task keep only its own best rows per league before the shuffle, so
-    a very large league never gathers in one place. Spark does that for limits of up to 1,000.
+    a very large league never gathers in one place. Spark does that only for small limits; for larger ones
+    the players are first ranked in heats.
     """
-    most_goals = Window.partitionBy("league_id").orderBy(F.desc("goal_count"), "player_id")
+    ranking = [F.desc("goal_count"), "player_id"]
+    scorers = tables["season_performances"].join(tables["players"], "player_id")
+    if limit > int(scorers.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        heat = Window.partitionBy("league_id", F.pmod(F.hash("player_id"), F.lit(RANKING_HEATS))).orderBy(*ranking)
+        scorers = scorers.withColumn("place_in_heat", F.row_number().over(heat)).where(F.col("place_in_heat") <= limit)
     best = (
-        tables["season_performances"]
-        .join(tables["players"], "player_id")
-        .withColumn("scorer_rank", F.row_number().over(most_goals))
+        scorers.withColumn("scorer_rank", F.row_number().over(Window.partitionBy("league_id").orderBy(*ranking)))
         .where(F.col("scorer_rank") <= limit)
         .join(tables["leagues"].select("league_id"), "league_id")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.football import age_sql
 from pitchframe.functions.text import NAME_COLLATION, contains_sql
 from pitchframe.operators.joins import union_all
+from pitchframe.plans.reports.leaderboards import RANKING_HEATS
 from pitchframe.schema import STORED, USERS, Tables
 
 _LEAGUE = "league STRING, season STRING"
@@ -29,7 +30,8 @@ _LEAGUE_PLAYERS = f"""players p SEMI JOIN (
         SELECT player_id FROM season_performances JOIN leagues l USING (league_id) WHERE {_IS_LEAGUE}
     ) s ON s.player_id = p.player_id"""
 
-# For each report: its parameters and its query.
+# For each report: its parameters and its query. Scorers are ranked in heats first, so that a large league
+# never gathers in one task, and stadiums are joined in two halves, so that Spark can split a crowded one.
 REPORTS = {
     "players_in_league": (
         f"{_LEAGUE}, {_AS_OF}",
@@ -50,8 +52,12 @@ REPORTS = {
             FROM (
                 SELECT first_name, last_name, club_id, goal_count, assist_count, appearance_count,
                        row_number() OVER (ORDER BY goal_count DESC, player_id, league_id) AS place
-                FROM season_performances JOIN leagues l USING (league_id) JOIN players USING (player_id)
-                WHERE {_IS_LEAGUE}
+                FROM (
+                    SELECT *, row_number() OVER (PARTITION BY pmod(hash(player_id), {RANKING_HEATS})
+                                                 ORDER BY goal_count DESC, player_id, league_id) AS place_in_heat
+                    FROM season_performances JOIN leagues l USING (league_id) JOIN players USING (player_id)
+                    WHERE {_IS_LEAGUE}
+                ) WHERE place_in_heat <= row_limit
             ) LEFT JOIN clubs USING (club_id)
             WHERE place <= row_limit ORDER BY place""",
     ),
@@ -96,8 +102,11 @@ REPORTS = {
     "stadium_stats": (
         "search STRING",
         f"""SELECT stadium_id, stadium_name, capacity, city, country, phone_number, club_name AS home_club
-            FROM stadiums LEFT JOIN clubs USING (stadium_id)
-            WHERE {contains_sql("stadium_name", "search")}""",
+            FROM (
+                SELECT stadiums.*, club_name FROM stadiums JOIN clubs ON clubs.stadium_id = stadiums.stadium_id
+                UNION ALL
+                SELECT *, NULL FROM stadiums ANTI JOIN (SELECT DISTINCT stadium_id FROM clubs) USING (stadium_id)
+            ) WHERE {contains_sql("stadium_name", "search")}""",
     ),
 }
 

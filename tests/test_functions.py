@@ -106,8 +106,8 @@ def test_names_ignore_case_and_accents_but_not_spaces(spark):
 
 
 def test_wildcard_search(spark):
-    found = ["VEL_U", "v_lou", "l%100", "", "0\\%", "o's", "st\\a", "FØRD"]
-    missed = ["vel__u", "l\\%", "vel\\_u", ".*", "\\\\", "park\\"]
+    found = ["VEL_U", "v_lou", "l%100", "", "o's", "st\\a", "st\\_f", "t\\%park", "FØRD"]
+    missed = ["vel__u", "0\\%", "l\\%", "vel\\_u", ".*", "\\\\", "park\\"]
     matches = F.expr(contains_sql("r\"Vélöu 100% O's East\\Afford Park\"", "v"))
     assert_gives(spark, matches, dict.fromkeys(found, True) | dict.fromkeys(missed, False))
 

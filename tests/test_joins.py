@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchframe.operators.joins import first_per_key, keep_ids, look_up, look_up_grouped
+from pitchframe.plans.reports.sql_functions import call_report, register_sql_functions
 from pitchframe.sources.scratch import materialize
-from tests.support import rows_of
+from tests.support import make_tables, rows_of
 
 
 @pytest.fixture
@@ -41,3 +42,22 @@ def test_a_hot_key_is_split_when_many_ids_are_kept(skewed, capsys):
 
 def test_first_rows_are_picked_before_the_shuffle(skewed, capsys):
     assert "Partial" in executed_plan(first_per_key(skewed, ["key"], F.desc("id")), capsys)
+
+
+def test_sql_reports_split_a_crowded_stadium_and_rank_a_large_league_in_heats(spark, skewed, capsys):
+    tables = make_tables(spark, leagues=[(0, "Cup", "25/26")])
+    generated = {
+        "stadiums": ["id AS stadium_id", "'Park' AS stadium_name"],
+        "clubs": ["id AS club_id", "string(id) AS club_name", "key AS stadium_id"],
+        "players": ["id AS player_id"],
+        "season_performances": ["id AS player_id", "0L AS league_id", "int(id) AS goal_count"],
+    }
+    for name, columns in generated.items():
+        tables[name] = materialize(tables[name].unionByName(skewed.selectExpr(*columns), allowMissingColumns=True))
+    register_sql_functions(spark, tables)
+
+    assert "skew=true" in executed_plan(call_report(spark, "stadium_stats", "park"), capsys)
+    best = call_report(spark, "top_scorers", "cup", "25/26", 2_000)
+    assert rows_of(best, "goal_count") == [(goals,) for goals in range(59_999, 57_999, -1)]
+    below_the_single_task = executed_plan(best, capsys).partition("Exchange SinglePartition")[2]
+    assert "place_in_heat" in below_the_single_task.partition("<= 2000")[0].rpartition("Filter")[2]
