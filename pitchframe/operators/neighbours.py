@@ -1,11 +1,15 @@
 """Exact nearest neighbours in three dimensions, without comparing all pairs.
 
 1. Points are put in Z-order, where those close in the list are mostly close in space. The k-th nearest
-   of a point's list neighbours gives a radius that is sure to hold its true k nearest.
+   of a point's list neighbours gives a radius that is sure to hold its true k nearest. A second, shifted
+   order tightens the radii of points that the first one parts from their neighbours.
 2. Each point searches that radius in a grid whose cells are about as wide as the radius. Crowded regions
-   thus use fine grids and empty ones coarse grids, and a search meets few points anywhere.
+   thus use fine grids and empty ones coarse grids, and a search meets few points anywhere. Points are shuffled
+   only into the grids that many search; of the other grids, they enter just the cells that are visited.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,6 +21,11 @@ AXES = ("x", "y", "z")
 _Z_ORDER_BITS = 21
 _EVERYWHERE = 2.0**100
 _ROUNDING_MARGIN = 2.0**-40
+_CELL = ["width", *(f"cell_{axis}" for axis in AXES)]
+
+# A search of a little-used grid visits cells a quarter as wide, so as to touch only the rim of a crowd.
+_MOST_FINE_SEARCHES = 500
+_MOST_BROADCAST_CELLS = 500_000
 
 
 def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
@@ -46,48 +55,72 @@ def _with_radius(points: DataFrame, k: int) -> DataFrame:
     def listed_nearby(window: WindowSpec) -> dict[str, Column]:
         return {"nearby": F.collect_list(F.struct(*AXES)).over(window.rowsBetween(-reach, reach))}
 
-    listed = look_back(points.withColumn("z_order", _z_order()), [], ["z_order", "id"], listed_nearby, depth=reach)
-    kth_other = F.get(F.sort_array(F.transform("nearby", _distance_to)), k)
-    radius = F.coalesce(kth_other, F.lit(_EVERYWHERE))
+    listed = points.withColumn("radius", F.lit(_EVERYWHERE))
+    for shift in (0.0, 1 / 3):
+        listed = listed.select("id", *AXES, "radius", _z_order(shift).alias("z_order"))
+        listed = look_back(listed, [], ["z_order", "id"], listed_nearby, depth=reach, sized_by=points)
+        kth_other = F.get(F.sort_array(F.transform("nearby", _distance_to)), k)
+        listed = listed.withColumn("radius", F.least("radius", kth_other))
     margin = _ROUNDING_MARGIN * F.greatest(F.lit(1.0), "radius", *(F.abs(axis) for axis in AXES))
     return (
-        listed.select("id", *AXES, radius.alias("radius"))
+        listed.select("id", *AXES, "radius")
         .withColumn("radius", F.col("radius") + margin)
         .withColumn("width", F.pow(2, F.ceil(F.log2("radius"))))
     )
 
 
-def _within_radius(points: DataFrame) -> DataFrame:
-    """Each point with every other one inside its radius, found in at most 27 cells of its own grid."""
-    searches = points
+def _searches_and_residents(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each point in the cells that its radius reaches into, and each point in the cells where it may be found."""
+    fine = F.col("width").isin(_split_grids(points, _MOST_FINE_SEARCHES)[0])
+    searches = points.withColumn("width", F.when(fine, F.col("width") / 4).otherwise(F.col("width")))
     for axis in AXES:
         reached = f"sequence(floor(({axis} - radius) / width), floor(({axis} + radius) / width))"
         searches = searches.withColumn(f"cell_{axis}", F.explode(F.expr(reached)))
+    gaps = (f"pow(greatest(cell_{axis} * width - {axis}, {axis} - (cell_{axis} + 1) * width, 0), 2)" for axis in AXES)
+    searches = materialize(searches.where(f"sqrt({' + '.join(gaps)}) <= radius"))
+
+    def residents(widths: list[float]) -> DataFrame:
+        cells = {f"cell_{axis}": F.floor(F.col(axis) / F.col("width")) for axis in AXES}
+        placed = points.withColumn("width", F.explode(F.lit(widths).cast("array<double>"))).withColumns(cells)
+        return placed.select(*_CELL, F.struct("id", *AXES).alias("other"))
+
+    quiet, busy = _split_grids(searches, _MOST_BROADCAST_CELLS)
+    visited = F.broadcast(searches.where(F.col("width").isin(quiet)).select(*_CELL).distinct())
+    return searches, residents(busy).unionByName(residents(quiet).join(visited, _CELL, "left_semi"))
 
-    # Widths are powers of two between the margin and _EVERYWHERE, so there are few of them.
-    widths = points.agg(F.collect_set("width")).scalar()
-    cells = {f"cell_{axis}": F.floor(F.col(axis) / F.col("width")) for axis in AXES}
-    residents = points.withColumn("width", F.explode(widths)).withColumns(cells)
-    residents = residents.select("width", *cells, F.struct("id", *AXES).alias("other"))
 
+def _split_grids(rows: DataFrame, most_rows: int) -> tuple[list[float], list[float]]:
+    """The least used widths, as far as they have ``most_rows`` together, and all others.
+
+    Widths are powers of two between the rounding margin and ``_EVERYWHERE``, so there are few of them.
+    """
+    grids = sorted((count, width) for width, count in rows.groupBy("width").count().collect())
+    rare = sum(so_far <= most_rows for so_far in accumulate(count for count, _ in grids))
+    return [width for _, width in grids[:rare]], [width for _, width in grids[rare:]]
+
+
+def _within_radius(points: DataFrame) -> DataFrame:
+    """Each point with every other one inside its radius."""
+    searches, residents = _searches_and_residents(points)
     # Both sides are many times larger than their files, so neither may be taken for small.
     return (
-        searches.join(residents.hint("merge"), ["width", *cells])
+        searches.join(residents.hint("merge"), _CELL)
         .select("id", "radius", F.col("other.id").alias("neighbour_id"), _distance_to(F.col("other")).alias("distance"))
         .where("distance <= radius AND neighbour_id <> id")
     )
 
 
-def _z_order() -> Column:
-    """The unit cube that a point lies in, then the interleaved bits of its place inside that cube."""
+def _z_order(shift: float) -> Column:
+    """The unit cube that the shifted point lies in, then the interleaved bits of its place inside that cube."""
 
-    def spread_bits(axis: str) -> Column:
+    def spread_bits(place: Column) -> Column:
         # Reading binary digits as octal ones puts two zero bits between each.
-        bits = F.floor((F.col(axis) - F.floor(axis)) * (2**_Z_ORDER_BITS - 1))
+        bits = F.floor((place - F.floor(place)) * (2**_Z_ORDER_BITS - 1))
         return F.conv(F.bin(bits), 8, 10).cast("bigint")
 
-    x, y, z = map(spread_bits, AXES)
-    cube = (F.floor(axis).alias(f"cube_{axis}") for axis in AXES)
+    places = {axis: F.col(axis) + shift for axis in AXES}
+    x, y, z = map(spread_bits, places.values())
+    cube = (F.floor(place).alias(f"cube_{axis}") for axis, place in places.items())
     return F.struct(*cube, (4 * x + 2 * y + z).alias("bits"), *AXES)
 
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from pitchframe.operators import neighbours
 from pitchframe.operators.neighbours import nearest_neighbours
 from tests.support import assert_same_rows, rows_of
 
@@ -38,10 +39,26 @@ def test_awkward_points(spark):
     assert_exact(spark, awkward_points())
 
 
-def test_awkward_points_in_many_slices(spark, tiny_groups):
+def test_awkward_points_in_many_slices_and_busy_grids(spark, tiny_groups, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MOST_BROADCAST_CELLS", 3_000)
     assert_exact(spark, awkward_points(), k=8)
 
 
+def test_outliers_neither_meet_the_crowd_nor_have_it_copied_into_their_grids(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    crowd = rng.normal(0, 1, (3_000, 3))
+    knots = [rng.normal(20 * number, 4.0**-number, (6, 3)) for number in range(1, 13)]
+    points = np.vstack([[[6.0, 0, 0], [0, -7.0, 0]], crowd, *knots])
+    sides, make_sides = [], neighbours._searches_and_residents
+    monkeypatch.setattr(neighbours, "_searches_and_residents", lambda rows: sides.extend(make_sides(rows)) or sides)
+
+    assert_exact(spark, points)
+
+    searches, residents = sides
+    assert searches.select("width").distinct().count() > 12 and residents.count() < 5 * len(points)
+    assert searches.where("id < 2").join(residents, neighbours._CELL).count() < len(crowd) / 4
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_points_than_neighbours_wanted(spark, count):
     assert_exact(spark, np.random.default_rng(count).normal(0, 1, (count, 3)))
