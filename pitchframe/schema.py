@@ -338,6 +338,10 @@ def _request_fields() -> tuple[Field, ...]:
 REQUESTS = Layout(
     "admin_requests", (_id("request_id"), _text("kind", None), *_request_fields()), key=("request_id",)
 )
+FOLLOWUPS = replace(REQUESTS, name="admin_followups")
+
+INPUTS = (REQUESTS, FOLLOWUPS, CSV_LINES)
+"""Tables that lie beside a database and feed it."""
 
 
 def foreign_keys(tables: Container[str]) -> list[ForeignKey]:

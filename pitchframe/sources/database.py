@@ -19,12 +19,12 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.schema import CSV_LINES, REQUESTS, STORED
+from pitchframe.schema import INPUTS, STORED
 from pitchframe.session import map_concurrently
 from pitchframe.sources.files import Files
 from pitchframe.sources.scratch import scratch_path
 
-_DECLARED = {layout.name: layout for layout in (*STORED.values(), REQUESTS, CSV_LINES)}
+_DECLARED = {layout.name: layout for layout in (*STORED.values(), *INPUTS)}
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ class Database(Mapping[str, DataFrame]):
         target = Database.open_or_create(self.spark, folder)
         if target.version.number or target.folder == self.folder:
             return target
-        names = [name for name in self if name not in (REQUESTS.name, CSV_LINES.name)]
+        names = [name for name in self if name not in [layout.name for layout in INPUTS]]
         version = Version(
             paths={name: self.paths(name) for name in names},
             schemas={name: self.version.schemas[name] for name in names},
@@ -143,11 +143,12 @@ class Database(Mapping[str, DataFrame]):
         append: Mapping[str, DataFrame] | None = None,
         next_ids: Mapping[str, int] | None = None,
         progress: Mapping[str, int] | None = None,
+        gather: int = 1,
     ) -> "Database":
         """Replace some tables and append to others, all or nothing, and return the new version.
 
-        An append writes only the new rows. Raises ``FileExistsError`` if somebody else has published
-        since this version was opened.
+        An append writes only the new rows, in one folder with those of the ``gather`` - 1 versions before.
+        Raises ``FileExistsError`` if somebody else has published since this version was opened.
         """
         replace, append = replace or {}, append or {}
         if replace.keys() & append.keys():
@@ -155,13 +156,17 @@ class Database(Mapping[str, DataFrame]):
         for name, rows in append.items():
             if name in self and sorted(rows.dtypes) != sorted(self[name].dtypes):
                 raise ValueError(f"Can't append {rows.dtypes} to {name}, which has {self[name].dtypes}")
-        tables = {**replace, **append}
+        tables, paths, schemas = {**replace, **append}, dict(self.version.paths), dict(self.version.schemas)
+        oldest_gathered = f"data/{self.version.number + 2 - gather:09d}"
+        for name in append.keys() & paths.keys():
+            if recent := [path for path in paths[name] if path.startswith("data/") and path > oldest_gathered]:
+                earlier = self.spark.read.schema(schemas[name]).parquet(*(f"{self.folder}/{path}" for path in recent))
+                tables[name], paths[name] = earlier.unionByName(tables[name]), paths[name][: -len(recent)]
         data = f"data/{self.version.number + 1:09d}-{uuid.uuid4().hex[:12]}"
         map_concurrently(
             self.spark, lambda name: tables[name].write.parquet(f"{self.folder}/{data}/{name}"), tables
         )
 
-        paths, schemas = dict(self.version.paths), dict(self.version.schemas)
         for name, rows in tables.items():
             earlier = paths.get(name, []) if name in append else []
             paths[name] = [*earlier, f"{data}/{name}"]

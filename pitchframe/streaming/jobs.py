@@ -2,7 +2,8 @@
 
 Each reads what has arrived since its last run, at most ``files_per_batch`` files at a time, and returns
 the table. Without ``out_dir`` it is a trial run from the beginning. To keep a query running, start it
-from ``live_tables`` instead.
+from ``live_tables`` instead. A source table may grow between runs; after an update or a delete has rewritten
+it, a job fails rather than count its rows twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ def stream_league_standings(
 ) -> DataFrame:
     """Add newly arrived matches to the points totals of their leagues."""
     folder = Database.open_or_create(spark, out_dir).folder
-    matches = stream_table(spark, data_dir, MATCHES, files_per_batch)
+    matches = stream_table(spark, data_dir, MATCHES, files_per_batch, target=folder)
     live_tables.follow_standings(matches, folder).awaitTermination()
     return live_tables.STANDINGS.read(Database.open_or_create(spark, folder))
 
@@ -28,7 +29,7 @@ def stream_latest_valuations(
 ) -> DataFrame:
     """Update each player's newest value and its change from newly arrived valuations of any date."""
     folder = Database.open_or_create(spark, out_dir).folder
-    valuations = stream_table(spark, data_dir, MARKET_VALUES, files_per_batch)
+    valuations = stream_table(spark, data_dir, MARKET_VALUES, files_per_batch, target=folder)
     live_tables.follow_latest_valuations(valuations, folder).awaitTermination()
     return live_tables.LATEST_VALUATIONS.read(Database.open_or_create(spark, folder)).drop("previous_date")
 
@@ -38,7 +39,7 @@ def stream_current_clubs(
 ) -> DataFrame:
     """Update players' clubs from newly arrived transfer requests, setting invalid ones aside."""
     folder = Database.open_or_create(spark, out_dir).folder
-    requests = stream_table(spark, data_dir, REQUESTS, files_per_batch)
+    requests = stream_table(spark, data_dir, REQUESTS, files_per_batch, target=folder)
     live_tables.follow_current_clubs(requests, Database.open(spark, data_dir), folder).awaitTermination()
     return live_tables.CURRENT_CLUBS.read(Database.open_or_create(spark, folder))
 

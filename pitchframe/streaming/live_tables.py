@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchframe.functions.football import points
-from pitchframe.operators.joins import first_per_key, per_key, union_all
+from pitchframe.operators.joins import first_per_key, keep_ids, look_up, per_key, union_all
 from pitchframe.operators.ordered import with_previous
 from pitchframe.plans.analytics.competitions import league_sides
 from pitchframe.plans.changes import transfers
 from pitchframe.plans.ingest.records import REJECT_COLUMNS, typed_records
-from pitchframe.schema import FEED_OF_TABLE, MATCH_PERFORMANCES, Tables
+from pitchframe.schema import CSV_LINES, FEED_OF_TABLE, MATCH_PERFORMANCES, Tables
 from pitchframe.sources.database import Database
 from pitchframe.sources.delivery import Delivery, number_lines
 from pitchframe.sources.scratch import materialize
@@ -44,7 +44,9 @@ PERFORMANCE_FEED = FEED_OF_TABLE[MATCH_PERFORMANCES.name]
 
 VALID_REQUESTS = "valid_transfer_requests"
 INVALID_REQUESTS = "invalid_transfer_requests"
+HIGHEST_REQUEST = "highest_transfer_request"
 REJECTED_PERFORMANCES = "rejected_match_performances"
+KEPT_LINES = "kept_match_performance_lines"
 
 
 def follow_standings(matches: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -83,8 +85,8 @@ def follow_current_clubs(
 ) -> StreamingQuery:
     """Keep each player's club and number of moves from transfer requests that may be late or repeated.
 
-    A late request can turn a later one from a repeat into a move. So all valid requests are kept, and
-    the players that a batch touches are worked out again from theirs.
+    Requests that come in order are folded into the player's row. A late one can turn a later one from a
+    repeat into a move. So all valid requests are kept too, and are read only for the players who get one.
     """
 
     def handle(database: Database, batch: DataFrame) -> tuple[Tables, Tables]:
@@ -93,57 +95,91 @@ def follow_current_clubs(
         checked = materialize(transfers.checked_transfers(tables, arrived).select(*batch.columns, reason))
         valid, invalid = checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
 
-        history = valid
-        if VALID_REQUESTS in database:
-            touched = per_key(valid, ["player_id"])
-            earlier = materialize(database[VALID_REQUESTS].join(touched, "player_id", "left_semi"))
-            repeated = database[INVALID_REQUESTS].join(invalid, "request_id", "left_semi")
+        lowest = checked.agg(F.min("request_id")).first()[0]
+        highest_before = database[HIGHEST_REQUEST].first()[0] if HIGHEST_REQUEST in database else None
+        known, history = materialize(CURRENT_CLUBS.rows_for(database, valid)), valid
+        if None not in (lowest, highest_before) and lowest <= highest_before:
+            late = per_key(valid.join(known, "player_id").where("request_id <= last_request_id"), ["player_id"])
+            earlier = materialize(keep_ids(database[VALID_REQUESTS], late, "player_id"))
+            refused_before = database[INVALID_REQUESTS].where(F.col("request_id") >= lowest)
+            known = known.join(late, "player_id", "left_anti")
             valid = valid.join(earlier, "request_id", "left_anti")
-            invalid = invalid.join(repeated, "request_id", "left_anti")
+            invalid = invalid.join(refused_before, "request_id", "left_anti")
             history = valid.unionByName(earlier)
-        clubs = CURRENT_CLUBS.upsert(database, _current_clubs(history, tables["players"]))
-        return clubs, {VALID_REQUESTS: valid, INVALID_REQUESTS: invalid}
+
+        seen = union_all([checked, database.get(HIGHEST_REQUEST, checked)]).agg(F.max("request_id").alias("request_id"))
+        clubs = CURRENT_CLUBS.upsert(database, materialize(_current_clubs(history, known, tables["players"])))
+        ledgers = {VALID_REQUESTS: valid.sortWithinPartitions("player_id"), INVALID_REQUESTS: invalid}
+        return {**clubs, HIGHEST_REQUEST: seen}, ledgers
 
     moves = requests.where(F.col("kind") == transfers.KIND).select("request_id", *transfers.REQUESTED_COLUMNS)
     return start_publishing(moves, folder, CURRENT_CLUBS.name, handle, every=every)
 
 
 def follow_match_performances(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Load whole CSV files of match performances as they come, with the outcome of a batch load.
+    """Load CSV files of match performances as they come, with the outcome of a batch load.
 
-    A row remembers the line that it came from, so an earlier line that arrives late still replaces it.
+    A row remembers the line that it came from, so an earlier line that arrives late still replaces it. From
+    a table of lines, a file may come in several batches. So each file's header is kept; and as long as that
+    lacks the key columns, and thus may be no header at all, so are the file's other lines.
     """
 
     def handle(database: Database, batch: DataFrame) -> tuple[Tables, Tables]:
         # Lines of CSV files are numbered within their batch, so across batches the path decides first.
         numbered = "line_id" in batch.columns
         batch = materialize(batch, database.spark) if numbered else number_lines(batch, database.spark)
-        records = typed_records(Delivery.of_lines(batch, [PERFORMANCE_FEED]), PERFORMANCE_FEED)
+        again = _kept_lines_of_same_files(database, batch)
+        delivery = Delivery.of_lines(batch if again is None else batch.unionByName(again), [PERFORMANCE_FEED])
+        records = typed_records(delivery, PERFORMANCE_FEED)
         records = materialize(records.withColumn("file_order", F.lit("") if numbered else F.col("file_name")))
 
         valid = records.where("reason IS NULL")
         candidates = union_all([valid, LOADED_PERFORMANCES.rows_for(database, valid)])
         winners = first_per_key(candidates, LOADED_PERFORMANCES.key, "file_order", "line_id")
-        rejects = records.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
-        return LOADED_PERFORMANCES.upsert(database, winners), {REJECTED_PERFORMANCES: rejects}
+        loaded = LOADED_PERFORMANCES.upsert(database, winners)
+        by_line = {REJECTED_PERFORMANCES: records.where("reason IS NOT NULL").select(*REJECT_COLUMNS)}
+        if numbered:
+            by_line[KEPT_LINES] = _lines_to_keep(delivery)
+        if again is None:
+            return loaded, by_line
+        revised = {n: database[n].join(again, "line_id", "left_anti").unionByName(rows) for n, rows in by_line.items()}
+        return {**loaded, **revised}, {}
 
     return start_publishing(lines, folder, LOADED_PERFORMANCES.name, handle, every=every)
 
 
-def _current_clubs(requests: DataFrame, players: DataFrame) -> DataFrame:
+def _lines_to_keep(delivery: Delivery) -> DataFrame:
+    has_key = F.size(F.array_except(F.lit(list(MATCH_PERFORMANCES.key)), "names")) == 0
+    lines = delivery.lines.join(delivery.headers.withColumn("is_header", has_key), ["feed", "file_name"])
+    return lines.where("line_id = header_id OR NOT is_header").select(*CSV_LINES.columns, "is_header")
+
+
+def _kept_lines_of_same_files(database: Database, batch: DataFrame) -> DataFrame | None:
+    """Raises ``ValueError`` if lines were loaded by a header that turns out to follow a different one."""
+    if KEPT_LINES not in database:
+        return None
+    firsts = first_per_key(batch, ["file_name"], "line_id").select("file_name", F.struct("*").alias("first"))
+    kept = materialize(database[KEPT_LINES].join(firsts, "file_name"))
+    if kept.isEmpty():
+        return None
+    if misread := kept.where("is_header AND first.line_id < line_id AND first.line_text <> line_text").first():
+        raise ValueError(f"{misread.file_name} was read by the header in line {misread.line_id}, but starts earlier.")
+    return kept.select(*CSV_LINES.columns)
+
+
+def _current_clubs(requests: DataFrame, known: DataFrame, players: DataFrame) -> DataFrame:
+    """Each player's row after the requests, going on from their ``known`` row or else from their stored club."""
     moves = with_previous(requests, ["player_id"], ["request_id"], "came_from", F.col("new_club_id"))
     journeys = moves.groupBy("player_id").agg(
         F.min_by("new_club_id", "request_id").alias("first_club"),
-        F.max_by("new_club_id", "request_id").alias("last_club"),
+        F.max_by("new_club_id", "request_id").alias("club_id"),
         F.max("request_id").alias("last_request_id"),
         F.expr("count_if(new_club_id <> came_from) AS later_moves"),
     )
-    return journeys.join(players, "player_id").selectExpr(
-        "player_id",
-        "last_club AS club_id",
-        "last_request_id",
-        "later_moves + if(first_club <=> club_id, 0, 1) AS move_count",
-    )
+    journeys = look_up(journeys, ["player_id"], players, ["player_id"], stored_club="club_id")
+    journeys = look_up(journeys, ["player_id"], known, ["player_id"], known_club="club_id", known_moves="move_count")
+    move_count = "nvl(known_moves, 0) + int(NOT first_club <=> nvl(known_club, stored_club)) + later_moves"
+    return journeys.selectExpr("player_id", "club_id", "last_request_id", f"{move_count} AS move_count")
 
 
 def _newest_two(valuations: DataFrame) -> DataFrame:

@@ -1,33 +1,65 @@
 """Tables and CSV deliveries as streams of the files that arrive in them."""
 
+import json
+import re
+from os.path import commonprefix
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from pitchframe.schema import CSV_LINES, Layout
-from pitchframe.sources.delivery import TEXT_FILE_OPTIONS, find_lines_table, with_file_details
+from pitchframe.sources.database import Database
+from pitchframe.sources.delivery import TEXT_FILE_OPTIONS, find_lines_table, stray_files, with_file_details
 from pitchframe.sources.files import Files
 
 
-def stream_table(spark: SparkSession, folder: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of ``<folder>/<table>.parquet`` under the declared schema, as its files arrive."""
-    path = f"{folder}/{layout.name}.parquet"
-    if Files(spark, path).is_file(path):
-        # A file stream takes a folder or a pattern, but not the plain path of a file.
-        path = f"{folder}/{{{layout.name}.parquet}}"
-    return _reader(spark, files_per_batch).schema(layout.ddl).parquet(path)
+class TableReplacedError(RuntimeError):
+    """A stream can follow a table that grows, but this one has been rewritten."""
+
+
+def stream_table(
+    spark: SparkSession, folder: str, layout: Layout, files_per_batch: int | None = None, target: str | None = None
+) -> DataFrame:
+    """The rows of a table of the database in ``folder``, under the declared schema, as its files arrive.
+
+    The stream covers the folders that make up the table now, so it gets later inserts when it is next
+    started. Those folders are noted in ``target``, the database that it feeds. If one of them is no longer
+    part of the table at the next start, that raises ``TableReplacedError``.
+    """
+    paths = Database.open(spark, folder).paths(layout.name)
+    if target:
+        _note_sources(Files(spark, target), f"{target}/checkpoints/sources/{layout.name}", paths)
+    # A file stream takes one folder or one pattern.
+    parent = commonprefix(paths).rpartition("/")[0]
+    options = ",".join(_literally(path.removeprefix(f"{parent}/")) for path in paths)
+    return _reader(spark, files_per_batch).schema(layout.ddl).parquet(f"{_literally(parent)}/{{{options}}}")
 
 
 def stream_delivery(spark: SparkSession, folder: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of a feed as its files arrive, from CSV files or from the folder's ``csv_lines`` table.
+    """The lines of a feed as they arrive, from CSV files or from the folder's ``csv_lines`` table.
 
-    Lines from CSV files have no ``line_id`` yet. In a table, the lines of a file have to arrive together.
+    Lines from CSV files have no ``line_id`` yet.
     """
     if find_lines_table(spark, folder):
         lines = stream_table(spark, folder, CSV_LINES, files_per_batch)
         return lines.where(lines["feed"] == feed)
+    stray_files(spark, folder, [feed])
     return with_file_details(_reader(spark, files_per_batch).options(**TEXT_FILE_OPTIONS).text(folder), [feed])
 
 
+def _note_sources(files: Files, notes: str, paths: list[str]) -> None:
+    earlier = files.names(notes, "[0-9]*.json")
+    followed = json.loads(files.read_text(f"{notes}/{earlier[-1]}")) if earlier else []
+    if gone := set(followed) - set(paths):
+        raise TableReplacedError(f"{min(gone)} was replaced since this stream read it. Start anew in another folder.")
+    if followed != paths:
+        files.create_text(f"{notes}/{len(earlier):09d}.json", json.dumps(paths))
+
+
+def _literally(path: str) -> str:
+    return re.sub(r"[][{}*?,]", r"\\\g<0>", path)
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -80,12 +80,11 @@ def start_publishing(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(spark):
-            replace, append = map(dict, handle(database, batch))
-            # A table that every batch appends to is gathered into one folder now and then.
-            for name in [name for name in append if name in database]:
-                if len(database.paths(name)) >= BATCHES_PER_REWRITE:
-                    replace[name] = database[name].unionByName(append.pop(name))
-            database.publish(replace, append, progress={stream_name: batch_id})
+            # Appended rows are gathered in ever larger tiers, so each is rewritten only a few times in all.
+            tier = 1
+            while (database.version.number + 1) % (tier * BATCHES_PER_REWRITE) == 0:
+                tier *= BATCHES_PER_REWRITE
+            database.publish(*handle(database, batch), progress={stream_name: batch_id}, gather=tier)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**trigger)

@@ -2,15 +2,28 @@
 
 import random
 from collections import defaultdict
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pitchframe import Database
+from pitchframe.plans.changes import jobs as changes
+from pitchframe.plans.ingest.jobs import reload_dataset
 from pitchframe.sources.files import Files
 from pitchframe.streaming import duckdb_sql, jobs, live_tables, sinks
-from tests.support import arrow_table, assert_matches_sql, read_table, rows_of, run_sql, values_of
+from pitchframe.streaming.readers import TableReplacedError
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    numbered,
+    plans_that_run,
+    read_table,
+    rows_of,
+    run_sql,
+    values_of,
+)
 
 SOURCES = {
     "stream_league_standings": "club_matches",
@@ -85,3 +98,66 @@ def test_a_late_csv_file_with_an_earlier_name_wins(spark, tmp_path):
     assert sorted(rows_of(second, "match_id", "play_time")) == [(1, 0), (2, 20), (3, 0), (4, 0)]
     rejects = Database.open(spark, out_dir)[live_tables.REJECTED_PERFORMANCES]
     assert rows_of(rejects, "reason", "line_text") == [("bad_integer", "x,1,1")]
+
+
+def arrive(folder, table: str, rows: list) -> None:
+    parts = folder / f"{table}.parquet"
+    parts.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), parts / f"part-{len(list(parts.iterdir()))}.parquet")
+
+
+def test_streams_follow_published_inserts_and_refuse_a_rewritten_table(spark, tmp_path):
+    (tmp_path / "marketvalue.csv").write_text('player_id,market_value_date,market_value\n0,"Mar 4, 2019",2\n')
+    (tmp_path / "player.csv").write_text("player_id,first_name,last_name\n0,Ana,Oak\n")
+    header = "match_id,league_id,home_team_id,away_team_id,match_date,home_score,away_score"
+    (tmp_path / "match.csv").write_text(f"{header}\n1,0,1,2,2025-1-1,2,0\n")
+    folder, day = str(tmp_path), date(2026, 1, 1)
+
+    def live_rows() -> tuple[list, list]:
+        standings = rows_of(jobs.stream_league_standings(spark, folder, folder), "club_id", "played", "points")
+        return rows_of(jobs.stream_latest_valuations(spark, folder, folder).drop("latest_date")), sorted(standings)
+
+    reload_dataset(spark, folder, folder)
+    assert live_rows() == ([(0, 2, None, None, 1)], [(1, 1, 3), (2, 1, 0)])
+
+    valuation = {"kind": "insert_market_value", "player_id": 0, "market_value_date": day, "market_value": 5}
+    arrive(tmp_path, "admin_requests", numbered(valuation))
+    changes.insert_market_values(spark, folder, folder)
+    draw = spark.createDataFrame(arrow_table("club_matches", [(2, 0, 2, 1, day, 1, 1)]))
+    Database.open(spark, folder).publish(append={"club_matches": draw})
+    assert live_rows() == ([(0, 5, 2, 3, 2)], [(1, 2, 4), (2, 2, 1)])
+
+    database = Database.open(spark, folder)
+    database.publish({"market_values": database["market_values"].limit(1)})
+    with pytest.raises(TableReplacedError, match="market_values"):
+        jobs.stream_latest_valuations(spark, folder, folder)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_a_file_whose_lines_come_in_several_batches_loses_no_record(spark, tmp_path, order):
+    # The unreadable id is made up for the test.
+    texts = ["player_id,match_id,play_time", "1,1,10", "2,2,20", "x,3,30", "4,4,40", "2,2,50"]
+    lines = [(number, "matchperformance", "one.csv", text) for number, text in enumerate(texts)]
+    for part in order:
+        arrive(tmp_path / "in", "csv_lines", lines[2 * part : 2 * part + 2])
+        loaded = jobs.stream_load_match_performances(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(values_of(loaded, "play_time")) == [10, 20, 40]
+    rejects = Database.open(spark, str(tmp_path / "out"))[live_tables.REJECTED_PERFORMANCES]
+    assert rows_of(rejects, "line_id", "reason") == [(3, "bad_integer")]
+
+
+def test_only_a_late_transfer_request_makes_a_batch_read_the_history(spark, tmp_path):
+    arrive(tmp_path, "players", [(0, "Ana", "Oak")])
+    arrive(tmp_path, "clubs", [(1, "Alder", "AAA"), (2, "Birch", "AAA")])
+
+    def after(request_id: int, club: int) -> tuple[list, bool]:
+        move = {"kind": "record_transfer", "player_id": 0, "new_club_id": club, "transfer_date": date(2026, 1, 1)}
+        arrive(tmp_path, "admin_requests", [{"request_id": request_id, **move}])
+        with plans_that_run(spark) as plans:
+            rows = rows_of(jobs.stream_current_clubs(spark, str(tmp_path), str(tmp_path / "out")))
+        scans = [line for plan in plans for line in plan.splitlines() if line.startswith("Location")]
+        return rows, any(live_tables.VALID_REQUESTS in scan for scan in scans)
+
+    assert after(10, club=1) == ([(0, 1, 10, 1)], False)
+    assert after(30, club=1) == ([(0, 1, 30, 1)], False)
+    assert after(20, club=2) == ([(0, 1, 30, 3)], True)
