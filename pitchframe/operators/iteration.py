@@ -7,14 +7,6 @@ from pyspark.sql import DataFrame
 from pitchframe.sources.scratch import materialize
 
 
-def until_unchanged(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``step`` until it marks no row as ``changed``, continuing from a written table each time."""
-    while True:
-        state = materialize(step(state))
-        if state.where("changed").isEmpty():
-            return state.drop("changed")
-
-
 def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, write_every: int = 1) -> DataFrame:
     """Apply ``step`` a fixed number of times, continuing from a written table after every few."""
     for done in range(1, times + 1):

@@ -1,13 +1,15 @@
 """A judged batch of requests, and publishing it so that no request is ever applied twice."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.operators.joins import union_all
 from pitchframe.schema import Tables
+from pitchframe.session import map_concurrently
 from pitchframe.sources.database import Database
 
 APPLIED = ("inserted", "updated", "deleted", "recorded", "rekeyed")
@@ -59,17 +61,21 @@ class Change:
 
     ``outcomes`` has one row per request with at least ``request_id``, ``kind`` and ``status``. Tables in
     ``replace`` get new contents and those in ``append`` further rows. ``frees_ids_of`` names the tables
-    that may lose their highest id, which must still not be given out again.
+    that may lose their highest id, which must still not be given out again, nor those below ``next_ids``. A
+    table in ``only_if`` changes only if an applied request meets that condition.
     """
 
     outcomes: DataFrame
     replace: Tables = field(default_factory=dict)
     append: Tables = field(default_factory=dict)
     frees_ids_of: Sequence[str] = ()
+    next_ids: Mapping[str, int] = field(default_factory=dict)
+    only_if: Mapping[str, Column] = field(default_factory=dict)
 
     @classmethod
     def together(cls, changes: Sequence["Change"]) -> "Change":
         """Changes to different tables as one."""
+        changes = map_concurrently(changes[0].outcomes.sparkSession, Change.without_untouched_tables, changes)
         return cls(
             union_all(change.verdicts() for change in changes),
             {name: rows for change in changes for name, rows in change.replace.items()},
@@ -77,6 +83,19 @@ class Change:
             [name for change in changes for name in change.frees_ids_of],
         )
 
+    def without_untouched_tables(self) -> "Change":
+        """The same change, less the tables that would be written as they already are."""
+        names = [*self.replace, *self.append]
+        tests = [F.bool_or(was_applied() & self.only_if.get(name, True)) for name in names]
+        touched = list(compress(names, self.outcomes.agg(*tests).first())) if names else []
+        return Change(
+            self.outcomes,
+            {name: rows for name, rows in self.replace.items() if name in touched},
+            {name: rows for name, rows in self.append.items() if name in touched},
+            [name for name in self.frees_ids_of if name in touched],
+            self.next_ids,
+        )
+
     def verdicts(self) -> DataFrame:
         """The part of the outcomes that all kinds of request have in common."""
         message = F.col("message") if "message" in self.outcomes.columns else F.lit(None).cast("string")
@@ -100,12 +119,11 @@ def commit(database: Database, requests: DataFrame, change: Change) -> Database:
     """Publish the changed tables and, in the same step, the record of how each request ended.
 
     ``request_outcomes`` grows with every batch, and so does ``refused_requests``, which has each refused
-    request as JSON. ``affected_counts`` describes the latest batch. If nothing was applied, no table is
-    rewritten.
+    request as JSON. ``affected_counts`` describes the latest batch. A table that no request affects
+    isn't rewritten.
     """
+    change = change.without_untouched_tables()
     verdicts = change.verdicts()
-    if verdicts.where(was_applied()).isEmpty():
-        change = Change(change.outcomes)
     refused = (
         verdicts.where(was_refused())
         .withColumnRenamed("status", "reason")
@@ -117,8 +135,9 @@ def commit(database: Database, requests: DataFrame, change: Change) -> Database:
         F.count_if(was_applied()).alias("rows_affected"),
         F.count_if(was_refused()).alias("refused_count"),
     )
+    next_ids = {**database.version.next_ids, **database.next_ids(change.frees_ids_of)}
     return database.publish(
         replace={**change.replace, COUNTS_TABLE: counts},
         append={**change.append, OUTCOMES_TABLE: verdicts, REFUSED_TABLE: refused},
-        next_ids=database.next_ids(change.frees_ids_of),
+        next_ids=next_ids | {name: max(used, next_ids.get(name, used)) for name, used in change.next_ids.items()},
     )

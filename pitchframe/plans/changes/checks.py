@@ -2,9 +2,6 @@
 
 A batch of requests is a DataFrame with a unique ``request_id``, which gives their order, and columns of
 the table that they change.
-
-When a mixed log is replayed, rows disappear while the batch runs. A table then comes with a further
-column ``deleted_at``, the id of the request that deletes the row, and later requests don't find it.
 """
 
 from collections.abc import Sequence
@@ -15,11 +12,9 @@ from pyspark.sql import functions as F
 from pitchframe.functions.football import match_results
 from pitchframe.functions.rules import any_of, business_fault, domain_fault
 from pitchframe.functions.text import blank_to_null, comparable, comparable_key, declared_spelling
-from pitchframe.operators.joins import look_up
+from pitchframe.operators.joins import flag_found, look_up
 from pitchframe.schema import MATCHES, Field, Kind, Layout, Tables, foreign_keys
 
-NEVER = 2**63 - 1
-
 
 def apply_defaults(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add the columns that the requests omit, holding their defaults. Explicit nulls stay null."""
@@ -31,56 +26,40 @@ def checked_requests(tables: Tables, layout: Layout, requests: DataFrame, fields
     """The ``fields`` of each request as they would be stored, and what speaks against storing them.
 
     ``fault`` is the first rule that the values break. ``orphan`` says that they point at a row which
-    isn't there, and ``parent_deleted`` that it was there until an earlier request deleted it.
+    isn't there.
     """
     requests = apply_defaults(requests, fields)
     given_types = dict(requests.dtypes)
     out_of_range = any_of(
-        F.isnotnull(field.name) & _cleaned(field).isNull()
+        F.isnotnull(field.name) & cleaned(field).isNull()
         for field in fields
         if field.sql_type not in ("string", given_types[field.name])
     )
     rows = requests.select(
         "request_id",
         *({"kind"} & set(given_types)),
-        *(_cleaned(field).alias(field.name) for field in fields),
+        *(cleaned(field).alias(field.name) for field in fields),
         F.when(out_of_range, "out_of_range").alias("fault"),
     )
     if layout is MATCHES:
         rows = rows.withColumns(match_results())
 
-    orphan, parent_deleted, helpers = [], [], []
+    orphan, helpers = [], []
     for link in foreign_keys([*tables, layout.name]):
         if link.child is layout and link.field in fields:
-            parent, until = tables[link.parent.name], f"{link.field.name}_until"
+            helpers.append(f"{link.field.name}_found")
             parent_key = comparable_key(link.parent, link.parent.key)
-            rows = look_up(rows, [comparable(link.field)], parent, parent_key, **{until: present_until(parent)})
-            orphan.append(F.isnotnull(link.field.name) & ~is_present(until))
-            parent_deleted.append(F.isnotnull(until) & ~is_present(until))
-            helpers.append(until)
-    verdict = {
-        "fault": F.coalesce("fault", domain_fault(fields), business_fault(layout)),
-        "orphan": any_of(orphan),
-        "parent_deleted": any_of(parent_deleted),
-    }
-    return rows.withColumns(verdict).drop(*helpers)
-
-
-def present_until(table: DataFrame) -> Column:
-    """The last request that still finds a row of the table."""
-    return F.coalesce("deleted_at", F.lit(NEVER)) if "deleted_at" in table.columns else F.lit(NEVER)
-
-
-def is_present(until: str) -> Column:
-    """Whether a request finds the row whose ``present_until`` was looked up into column ``until``."""
-    return F.expr(f"coalesce(request_id <= {until}, false)")
+            rows = flag_found(rows, [comparable(link.field)], tables[link.parent.name], parent_key, helpers[-1])
+            orphan.append(F.isnotnull(link.field.name) & ~F.col(helpers[-1]))
+    fault = F.coalesce("fault", domain_fault(fields), business_fault(layout))
+    return rows.withColumns({"fault": fault, "orphan": any_of(orphan)}).drop(*helpers)
 
 
 def flag_stored(rows: DataFrame, tables: Tables, layout: Layout, *kept: str) -> DataFrame:
-    """Add ``stored``, whether the request finds a row with its key, and that row's ``kept`` columns."""
-    table, key = tables[layout.name], comparable_key(layout, layout.key)
-    rows = look_up(rows, key, table, key, stored=present_until(table), **{name: name for name in kept})
-    return rows.withColumn("stored", is_present("stored"))
+    """Add ``stored``, whether the table has a row with the request's key, and that row's ``kept`` columns."""
+    key = comparable_key(layout, layout.key)
+    rows = look_up(rows, key, tables[layout.name], key, stored=F.lit(True), **{name: name for name in kept})
+    return rows.withColumn("stored", F.isnotnull("stored"))
 
 
 def new_id(requests: DataFrame, first_id: int) -> Column:
@@ -92,7 +71,8 @@ def new_id(requests: DataFrame, first_id: int) -> Column:
     return F.col("request_id") - first_request + F.lit(first_id).cast("bigint")
 
 
-def _cleaned(field: Field) -> Column:
+def cleaned(field: Field) -> Column:
+    """A requested value as it would be stored."""
     if field.kind is Kind.TEXT:
         return blank_to_null(field.name)
     if field.kind is Kind.CHOICE:

@@ -3,6 +3,9 @@
 Where order matters, a recursive query takes the requests of each key strictly one by one.
 """
 
+from pitchframe.plans.quality.duckdb_sql import DUPLICATE_PLAYERS
+from pitchframe.schema import STORED
+
 _TEXT_COLUMNS = """first_name last_name place_of_birth preferred_foot position_name position_category
                    country_abbr nationality club_name league_name season_name""".split()
 _TRIMMED = ", ".join(f"nullif(trim({name}, ' '), '') AS {name}" for name in _TEXT_COLUMNS)
@@ -317,3 +320,41 @@ BACKFILL_MATCH_RESULTS = """
         SELECT *, home_result IS NULL OR away_result IS NULL AS backfilled,
                2 + coalesce(sign(home_score::BIGINT - away_score), 0) AS outcome
         FROM club_matches)"""
+
+
+def _repairs_of(table: str) -> str:
+    playable = "home_team_id IN (SELECT club_id FROM clubs) AND away_team_id IN (SELECT club_id FROM clubs)"
+    dangling = {
+        field: f"""{field.name} IS NOT NULL AND {field.name} NOT IN (
+            SELECT {STORED[field.parent].key[0]} FROM {field.parent}
+            WHERE {playable if field.parent == "club_matches" else "true"})"""
+        for field in STORED[table].fields
+        if field.parent and field.name.endswith("_id")
+    }
+    removed = " OR ".join(["false", *(test for field, test in dangling.items() if field.required)])
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, concat_ws(',', {", ".join(STORED[table].key)}) AS row_key,
+                   '{field.name}' AS column_name, {field.name} AS missing_id,
+                   if({removed}, 'removed', 'cleared') AS action
+            FROM {table} WHERE {test}"""
+        for field, test in dangling.items()
+    )
+
+
+REPAIR_FOREIGN_KEYS = " UNION ALL ".join(filter(None, map(_repairs_of, STORED)))
+
+MERGE_DUPLICATE_PLAYERS = f"""
+    WITH people AS ({DUPLICATE_PLAYERS}), history AS (
+        SELECT 'value' AS what, player_id, market_value_date::VARCHAR AS rest_of_key FROM market_values
+        UNION ALL SELECT 'transfer', player_id, transfer_id::VARCHAR FROM transfers
+        UNION ALL SELECT 'season', player_id, league_id::VARCHAR FROM season_performances
+        UNION ALL SELECT 'performance', player_id, match_id::VARCHAR FROM match_performances
+    ), fates AS (
+        SELECT player_id, if(player_id = min(player_id) OVER same_key, what, 'clash') AS fate
+        FROM history JOIN people USING (player_id) WINDOW same_key AS (PARTITION BY first_player_id, what, rest_of_key)
+    )
+    SELECT player_id, first_player_id AS kept_player_id, count(*) FILTER (fate = 'value') AS values_moved,
+           count(*) FILTER (fate = 'transfer') AS transfers_moved, count(*) FILTER (fate = 'season') AS seasons_moved,
+           count(*) FILTER (fate = 'performance') AS performances_moved,
+           count(*) FILTER (fate = 'clash') AS rows_set_aside
+    FROM people LEFT JOIN fates USING (player_id) WHERE player_id <> first_player_id GROUP BY ALL"""

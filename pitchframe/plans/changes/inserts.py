@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.text import comparable_key
 from pitchframe.operators.joins import look_up, look_up_grouped
 from pitchframe.plans.changes.change import Change, kind_of
-from pitchframe.plans.changes.checks import checked_requests, is_present, new_id, present_until
+from pitchframe.plans.changes.checks import checked_requests, new_id
 from pitchframe.schema import STORED, Layout, Tables
 from pitchframe.sources.scratch import materialize
 
@@ -53,9 +53,10 @@ def _flag_taken_keys(rows: DataFrame, stored: DataFrame, layout: Layout) -> Data
 
     key = comparable_key(layout, keys[0])
     if keys[0] == layout.key:
-        rows = materialize(look_up(rows, key, stored, key, held_until=present_until(stored)))
+        rows = look_up(rows, key, stored, key, held=F.lit(True))
     else:
-        rows = materialize(look_up_grouped(rows, stored, key, held_until=F.max(present_until(stored))))
-    valid = rows.where("fault IS NULL AND NOT orphan").where(~is_present("held_until"))
+        rows = look_up_grouped(rows, stored, key, held=F.count("*"))
+    rows = materialize(rows.withColumn("held", F.isnotnull("held")))
+    valid = rows.where("fault IS NULL AND NOT orphan AND NOT held")
     rows = look_up_grouped(rows, valid, key, first_request=F.min("request_id"))
-    return rows.withColumn("taken", is_present("held_until") | (F.col("first_request") < F.col("request_id")))
+    return rows.withColumn("taken", F.expr("held OR first_request < request_id"))

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.operators.joins import union_all
-from pitchframe.plans.changes import deletes, inserts, merges, rekeys, replay, transfers, updates
+from pitchframe.plans.changes import deletes, inserts, merges, rekeys, repairs, replay, transfers, updates
 from pitchframe.plans.changes.change import OUTCOMES_TABLE, Change, commit, kind_of, of_kind, pending_requests
-from pitchframe.schema import MATCHES, REQUESTS, STORED
+from pitchframe.schema import FOLLOWUPS, MATCHES, REQUESTS, STORED, Layout
 from pitchframe.session import map_concurrently
 from pitchframe.sources.database import Database
 from pitchframe.sources.scratch import materialize
@@ -24,12 +24,17 @@ def apply_admin_requests(
 ) -> DataFrame:
     """Replay all kinds of change in the order they were requested, and tell how each request ended.
 
-    A long log is committed in steps of about ``requests_per_step``, from the last of which a rerun goes on.
+    A new row gets the id 10^15 + its request's id, by which later requests can name it. A long log is
+    committed in steps of about ``requests_per_step``, from the last of which a rerun goes on.
     """
-    source = Database.open(spark, data_dir)
-    database = source.continued_in(out_dir)
-    log = materialize(pending_requests(database, source[REQUESTS.name], replay.KINDS).sortWithinPartitions("kind"))
-    return replay.replay_in_steps(database, log, requests_per_step)[OUTCOMES_TABLE]
+    return _replay(spark, data_dir, out_dir, [REQUESTS], requests_per_step)
+
+
+def apply_admin_followups(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_per_step: int = 100_000_000
+) -> DataFrame:
+    """Replay the log together with ``admin_followups``, whose requests build on the rows that earlier ones made."""
+    return _replay(spark, data_dir, out_dir, [REQUESTS, FOLLOWUPS], requests_per_step)
 
 
 def record_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -212,6 +217,31 @@ def rekey_clubs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
+def repair_foreign_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clear optional references that lead nowhere, and set aside the rows whose required parent is missing."""
+    database = Database.open(spark, data_dir).continued_in(out_dir)
+    repair = repairs.mend_references(database)
+    repair.publish(database)
+    return repair.report
+
+
+def merge_duplicate_players(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give each person who was entered several times one id, with all their history, and delete the other ids."""
+    database = Database.open(spark, data_dir).continued_in(out_dir)
+    repair = repairs.merge_players(database)
+    repair.publish(database)
+    return repair.report
+
+
+def _replay(
+    spark: SparkSession, data_dir: str, out_dir: str | None, logs: Sequence[Layout], requests_per_step: int
+) -> DataFrame:
+    source = Database.open(spark, data_dir)
+    database = source.continued_in(out_dir)
+    log = materialize(pending_requests(database, union_all(source[log.name] for log in logs), replay.KINDS))
+    return replay.replay_in_steps(database, log, requests_per_step)[OUTCOMES_TABLE]
+
+
 def _apply(
     spark: SparkSession,
     data_dir: str,

@@ -51,4 +51,5 @@ def rekey_rows(tables: Tables, name: str, requests: DataFrame) -> Change:
     outcomes = materialize(rows.selectExpr("request_id", kind, "status", old, new, *counts))
 
     mapping = outcomes.where("status = 'rekeyed'").selectExpr(f"{old} AS old_key", f"{new} AS new_key")
-    return Change(outcomes, replace=renumber_rows(tables, layout, mapping), frees_ids_of=[name])
+    affected = {group[0].child.name: F.col(column) > 0 for column, group in links.items()}
+    return Change(outcomes, renumber_rows(tables, layout, mapping), frees_ids_of=[name], only_if=affected)

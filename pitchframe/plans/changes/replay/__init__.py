@@ -1,15 +1,17 @@
 """Replaying a log of all kinds of request with the outcome of applying them one by one.
 
-The log is never walked through. Instead, whatever a request depends on is looked up as of its place in
-the log: whether a parent still exists, which club an id means, who holds a unique value. Those facts in
-turn follow from the outcomes of earlier requests, so the outcomes are guessed, recomputed from the guess
-and recomputed again until they stop changing.
-
-That always ends at the sequential result, because a request depends on earlier ones only: every pass
-gets right at least the first request that the guess had wrong. The number of passes follows the longest
-chain of requests that overturn one another, not the length of the log, and is typically two or three.
+The log is never walked through. Instead, each request looks up a few *facts* as of its place in the log:
+whether a row exists, which club an id means, how many rows hold a unique value or point at a parent. Those
+facts follow from the stored tables and from the outcomes of earlier requests, so the look-ups are repeated,
+for just the facts that have changed, until none does.
+
+That always ends at the sequential result, because a request depends on earlier ones only: the first
+request with a wrong answer gets the right one next. The number of passes follows the longest chain of
+requests that overturn one another, not the length of the log.
 """
 
-from pitchframe.plans.changes.replay.log import KINDS, replay, replay_in_steps
+from pitchframe.plans.changes.replay.inputs import NEW_ID_BASE
+from pitchframe.plans.changes.replay.log import replay, replay_in_steps
+from pitchframe.plans.changes.replay.rules import KINDS
 
-__all__ = ["KINDS", "replay", "replay_in_steps"]
+__all__ = ["KINDS", "NEW_ID_BASE", "replay", "replay_in_steps"]

@@ -3,22 +3,18 @@
 import random
 from datetime import date
 from decimal import Decimal
-from unittest.mock import Mock
 
 import pytest
 
 from pitchframe import Database
-from pitchframe.operators import iteration
 from pitchframe.plans.changes import jobs
-from pitchframe.plans.changes.replay import KINDS, replay
+from pitchframe.plans.changes.replay import KINDS, facts, replay
 from pitchframe.plans.changes.replay import log as replay_log
-from pitchframe.plans.changes.replay.club_ids import trace_rekeys
 from pitchframe.schema import STORED
 from tests.one_by_one import OneByOne
 from tests.support import (
     FOOTBALL_TABLES,
     assert_same_rows,
-    frame,
     numbered,
     read_table,
     rows_of,
@@ -26,31 +22,44 @@ from tests.support import (
     write_tables,
 )
 
-FIRST_ID = 10**12
+NEW = 10**15
 DAYS = [date(2026, 1, 1), date(2026, 1, 2)]
 
 
-def assert_replays_one_by_one(spark, folder, tables: dict, log: list[dict]) -> set[tuple[str, str]]:
-    database = Database.open(spark, write_tables(folder, **tables, admin_requests=log))
-    change = replay(database, database["admin_requests"], dict.fromkeys(STORED, FIRST_ID))
+@pytest.fixture
+def rows_per_pass(monkeypatch) -> list[int]:
+    """How many readers and writers each pass of a replay shuffles."""
+    sizes, answer = [], facts._new_answers
 
-    model, first_of_kind, expected = OneByOne(tables), {}, []
-    for request in sorted(log, key=lambda request: request["request_id"]):
-        request_id, kind = request["request_id"], request["kind"]
-        new_id = FIRST_ID + request_id - first_of_kind.setdefault(kind, request_id)
-        expected.append((request_id, kind, model.apply(request, new_id)))
+    def counting(timeline, sized_by):
+        sizes.append(timeline.count())
+        return answer(timeline, sized_by)
 
-    assert sorted(rows_of(change.outcomes, "request_id", "kind", "status")) == expected
-    after = change.applied_to(database)
+    monkeypatch.setattr(facts, "_new_answers", counting)
+    return sizes
+
+
+def assert_ends_as_one_by_one(outcomes, after, tables: dict, log: list[dict]) -> set[tuple[str, str]]:
+    model = OneByOne(tables)
+    in_order = sorted(log, key=lambda request: request["request_id"])
+    expected = [(r["request_id"], r["kind"], model.apply(r, NEW + r["request_id"])) for r in in_order]
+    assert sorted(rows_of(outcomes, "request_id", "kind", "status")) == expected
     for name in FOOTBALL_TABLES:
         assert_same_rows(rows_of(after[name]), model.rows(name))
     return {(kind, status) for _, kind, status in expected}
 
 
+def assert_replays_one_by_one(spark, folder, tables: dict, log: list[dict], **options) -> set[tuple[str, str]]:
+    folder = write_tables(folder, **tables, admin_requests=log)
+    outcomes = jobs.apply_admin_requests(spark, folder, folder, **options)
+    return assert_ends_as_one_by_one(outcomes, Database.open(spark, folder), tables, log)
+
+
 def crowded_world(rng: random.Random, base: int) -> tuple[dict, list[dict]]:
     """A few rows with ids from ``base``, and random requests that keep running into one another.
 
-    Id ``base + 3`` is free, and ``base + 9`` is one that stored rows point at though nothing has it.
+    Id ``base + 3`` is free, and ``base + 9`` is one that stored rows point at though nothing has it. Some
+    requests name the rows that earlier ones would make.
     """
 
     def values(*ids: int) -> dict:
@@ -79,44 +88,107 @@ def crowded_world(rng: random.Random, base: int) -> tuple[dict, list[dict]]:
 
     kinds = [*KINDS, *(kind for kind in KINDS if kind.startswith(("delete", "rekey", "record")))]
     requests = [{**values(0, 0, 1, 1, 2, 2, 3), "kind": rng.choice(kinds)} for _ in range(70)]
+    made = {}
+    for place, request in enumerate(requests):
+        request["request_id"] = 10_000 * place + base
+        for column in [column for column in request if column.endswith("_id") and rng.random() < 0.25]:
+            noun = column.removesuffix("_id").split("_")[-1].replace("team", "club")
+            request[column] = rng.choice(made.get(noun, [request[column]]))
+        if request["kind"].startswith(("insert", "record")):
+            made.setdefault(request["kind"].partition("_")[2], []).append(NEW + request["request_id"])
     for request in rng.sample(requests, 20):
-        request[rng.choice([column for column in request if column != "kind"])] = None
+        request[rng.choice([column for column in request if column not in ("kind", "request_id")])] = None
     return tables, requests
 
 
-def test_random_logs_full_of_interactions(spark, tmp_path):
-    rng = random.Random(1)
-    worlds = [crowded_world(rng, base) for base in range(0, 1500, 10)]
+def crowded_worlds(seed: int, count: int) -> tuple[dict, list[dict]]:
+    rng = random.Random(seed)
+    worlds = [crowded_world(rng, 10 * number) for number in range(count)]
     tables = {name: [row for stored, _ in worlds for row in stored[name]] for name in FOOTBALL_TABLES}
-    log = numbered(*(request for _, requests in worlds for request in requests))
+    return tables, [request for _, requests in worlds for request in requests]
 
-    seen = assert_replays_one_by_one(spark, tmp_path, tables, log)
+
+@pytest.mark.parametrize("requests_per_step", [100_000, 4_000])
+def test_random_logs_full_of_interactions(spark, tmp_path, requests_per_step):
+    seen = assert_replays_one_by_one(spark, tmp_path, *crowded_worlds(1, 150), requests_per_step=requests_per_step)
 
     for kind in ("delete_player", "delete_club", "delete_league"):
         assert {(kind, "deleted"), (kind, "blocked")} < seen
     assert {("rekey_club", "rekeyed"), ("update_match", "duplicate_key"), ("update_coach", "club_has_coach")} < seen
 
 
-def test_an_id_that_is_handed_back_and_forth_settles_quickly(spark, monkeypatch):
+@pytest.mark.parametrize("requests_per_step", [4, 2])
+def test_new_rows_can_be_named_and_a_club_adopts_dangling_rows(spark, tmp_path, requests_per_step):
+    names = {"first_name": "Ana", "last_name": "Oak"}
+    players = [{"player_id": 0, "club_id": 1, **names}, {"player_id": 1, "club_id": 9, **names}]
+    log = numbered(
+        {"kind": "insert_player", **names},
+        {"kind": "rekey_club", "club_id": 1, "new_club_id": 9},
+        {"kind": "delete_player", "player_id": NEW + 1},
+        {"kind": "rekey_club", "club_id": 9, "new_club_id": 5},
+    )
+    folder = write_tables(tmp_path, clubs=[(1, "Alder", "AAA")], players=players, admin_requests=log)
+
+    outcomes = jobs.apply_admin_requests(spark, folder, folder, requests_per_step)
+
+    database = Database.open(spark, folder)
+    assert statuses(outcomes) == ["inserted", "rekeyed", "deleted", "rekeyed"]
+    assert sorted(rows_of(database["players"], "player_id", "club_id")) == [(0, 5), (1, 5)]
+    assert database.next_id("players") == NEW + 2
+    untouched = set(FOOTBALL_TABLES) - {"players", "clubs"}
+    assert all(database.version.paths[name] == [f"{name}.parquet"] for name in untouched)
+
+
+def test_a_hot_player_in_slices_and_their_name_at_the_time_of_a_blocked_delete(spark, tmp_path, tiny_groups):
+    rng = random.Random(3)
+    tables = {
+        "clubs": [{"club_id": 1}, {"club_id": 2}],
+        "players": [{"player_id": 0, "first_name": "Ana", "last_name": "Oak"}],
+    }
+    moves = [{"kind": "record_transfer", "new_club_id": rng.randrange(4), "transfer_date": DAYS[0]} for _ in range(40)]
+    renames = [{"kind": "update_player", "first_name": name, "last_name": "Elm"} for name in ("Bo", "Cy")]
+    delete = {"kind": "delete_player"}
+    log = numbered(*moves[:20], delete, renames[0], *moves[20:], delete, renames[1], player_id=0)
+
+    assert_replays_one_by_one(spark, tmp_path, tables, log)
+
+    database = Database.open(spark, str(tmp_path))
+    messages = dict(rows_of(database["request_outcomes"].dropna(), "request_id", "message"))
+    assert "(Ana Oak)" in messages[21] and "(Bo Elm)" in messages[43]
+    assert f"0 market value(s), {database['transfers'].count()} transfer(s)" in messages[43]
+    assert database.version.paths["transfers"][0] == "transfers.parquet"
+
+
+def test_an_id_that_is_handed_back_and_forth_settles_quickly(spark, tmp_path, rows_per_pass):
     rng = random.Random(2)
     clubs = [{"club_id": club} for club in range(600)]
     pairs = [rng.choice([(0, 1_000 + club), (club, 0)]) for club in range(1, 600)]
     log = numbered(*({"club_id": old, "new_club_id": new} for old, new in pairs), kind="rekey_club")
-    writes = Mock(wraps=iteration.materialize)
-    monkeypatch.setattr(iteration, "materialize", writes)
+    assert_replays_one_by_one(spark, tmp_path, {"clubs": clubs}, log)
+    assert len(rows_per_pass) <= 5
+
 
-    trace = trace_rekeys(frame(spark, "clubs", clubs), frame(spark, "admin_requests", log))
+def test_the_passes_over_a_chain_of_reschedules_carry_only_its_links(spark, tmp_path, rows_per_pass):
+    def match(match_id: int, away: int, day: int) -> dict:
+        return {"match_id": match_id, "home_team_id": 0, "away_team_id": away, "match_date": date(2026, 1, day)}
 
-    model = OneByOne({"clubs": clubs})
-    assert statuses(trace.where("is_new")) == [model.apply(request, None) for request in log]
-    assert writes.call_count <= 5
+    chain, others = range(1, 6), range(10, 200)
+    tables = {
+        "clubs": [{"club_id": club} for club in range(200)],
+        "club_matches": [*(match(n, 1, n + 1) for n in chain), *(match(n, n, 1) for n in others)],
+    }
+    log = numbered(*(match(n, 1, n) for n in chain), *(match(n, n, 2) for n in others), kind="update_match")
+    assert assert_replays_one_by_one(spark, tmp_path, tables, log) == {("update_match", "updated")}
+    assert len(rows_per_pass) >= len(chain) and max(rows_per_pass[2:]) < rows_per_pass[0] / 50
 
 
-def test_sample_log(spark, data_root, tmp_path):
+def test_sample_log_with_its_followups(spark, data_root, tmp_path):
     source = data_root / "sf0.01"
-    log = {row["request_id"]: row for row in read_table(source, "admin_requests") if row["kind"] in KINDS}
+    requests = [*read_table(source, "admin_requests"), *read_table(source, "admin_followups")]
+    log = {row["request_id"]: row for row in requests if row["kind"] in KINDS}
     tables = {name: read_table(source, name) for name in FOOTBALL_TABLES}
-    assert_replays_one_by_one(spark, tmp_path, tables, list(log.values()))
+    outcomes = jobs.apply_admin_followups(spark, str(source), str(tmp_path))
+    assert_ends_as_one_by_one(outcomes, Database.open(spark, str(tmp_path)), tables, list(log.values()))
 
 
 def test_a_stopped_replay_goes_on_after_its_last_step(spark, tmp_path, monkeypatch):
