@@ -235,5 +235,6 @@ CHECK_COUNTRY_KEYS = f"""
         SELECT 'clubs' AS table_name, 'country_abbr' AS column_name, country_abbr AS code FROM clubs
         UNION ALL SELECT 'coaches', 'nationality', nationality FROM coaches
         UNION ALL SELECT 'players', 'country_abbr', country_abbr FROM players
-    ) codes LEFT JOIN ({_loaded_table("country")}) c ON lower(strip_accents(code)) = lower(strip_accents(c.country_abbr))
+    ) codes LEFT JOIN ({_loaded_table("country")}) c
+    ON lower(strip_accents(code)) = lower(strip_accents(c.country_abbr))
     WHERE code IS NOT NULL GROUP BY table_name, column_name, code, country_name"""

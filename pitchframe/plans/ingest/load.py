@@ -80,7 +80,7 @@ def refuse_misnamed_feeds(delivery: Delivery, feeds: Sequence[str]) -> None:
     if delivery.strays:
         absent = set(feeds) - {row.feed for row in delivery.headers.select("feed").distinct().take(len(FEEDS))}
         if absent:
-            raise ValueError(f"No file for {', '.join(sorted(absent))}, but files of no feed: {listing(delivery.strays)}")
+            raise ValueError(f"No file for {listing(sorted(absent))}, but files of no feed: {listing(delivery.strays)}")
 
 
 def publish_load(database: Database, loaded: Mapping[str, LoadedFeed], **reports: DataFrame) -> Database:
@@ -113,7 +113,8 @@ def _stored_form(tables: Tables) -> DataFrame:
 def _with_new_positions(database: Database, positions: DataFrame) -> DataFrame:
     """Spell out the delivered ``position_id`` anew, for every player whose position nobody has corrected since."""
     spelled, key = F.struct(*_POSITION), ["position_id"]
-    players = database[PLAYERS.name].join(database[DELIVERED_PLAYERS.name].select("player_id", *key), "player_id", "left")
+    delivered = database[DELIVERED_PLAYERS.name].select("player_id", *key)
+    players = database[PLAYERS.name].join(delivered, "player_id", "left")
     players = look_up(players, key, database.get(POSITIONS.name, positions.limit(0)), key, old=spelled)
     players = look_up(players, key, positions, key, new=spelled)
     as_delivered = " AND ".join(f"{name} <=> old.{name}" for name in _POSITION)

@@ -134,7 +134,7 @@ def stray_files(spark: SparkSession, folder: str, feeds: Sequence[str]) -> tuple
     paths = sorted(path for path in listed if not _OF_A_DATABASE.search(path.rpartition(f"/{root}/")[2]))
     feed_of = {path: re.sub(_NOT_THE_FEED, "", path.rpartition("/")[2].lower()) for path in paths}
     if unreadable := [path for path in paths if feed_of[path] in feeds and not _READABLE.search(path)]:
-        raise ValueError(f"Can't read {listing(unreadable)}. Deliver .csv files, plain or as {', '.join(_COMPRESSIONS)}.")
+        raise ValueError(f"Can't read {listing(unreadable)}. Deliver .csv files, plain or as {listing(_COMPRESSIONS)}.")
     strays = tuple(path for path in paths if feed_of[path] not in FEEDS)
     if strays:
         warnings.warn(f"Not read, since no feed has such a name: {listing(strays)}", StrayFilesWarning, stacklevel=2)

@@ -79,6 +79,15 @@ def test_value_forecasts_beat_the_median_and_ignore_the_future(spark, folder):
     assert [row[3] for row in again] == [row[3] for row in forecast]
 
 
+def test_value_forecasts_are_the_same_when_long_histories_are_split(spark, data_root, request):
+    def forecast() -> list[tuple]:
+        return sorted(rows_of(jobs.market_value_model(spark, str(data_root / "sf0.001"))))
+
+    unsplit = forecast()
+    request.getfixturevalue("tiny_groups")
+    assert forecast() == unsplit
+
+
 @pytest.mark.parametrize("earlier_values", [[], ["2"], ["2", "2", "2"], ["0.01", "9999999999999", "-1"]])
 def test_value_forecasts_with_little_to_learn_from(spark, earlier_values):
     earlier = [(0, NEW_YEAR - timedelta(400 * (n + 1)), Decimal(value)) for n, value in enumerate(earlier_values)]

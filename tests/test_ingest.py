@@ -83,7 +83,8 @@ def test_a_file_that_cannot_be_used_stops_the_load_before_any_table_is_replaced(
 
 def test_feeds_loaded_one_by_one_keep_each_others_positions_and_rejects(spark, tmp_path):
     players = ["player_id,first_name,last_name,position_id", "0,Ana,Oak,0", "1,Bo,Elm,7", "2,Cy,Fir,0", "x,Di,Yew,0"]
-    folder = deliver(tmp_path / "in", player=players, club=["club_id", "1"], position=["position_id,position_name", "0,Keeper"])
+    deliver(tmp_path / "in", position=["position_id,position_name", "0,Keeper"])
+    folder = deliver(tmp_path / "in", player=players, club=["club_id", "1"])
     out_dir = str(tmp_path / "out")
 
     def positions() -> list:

@@ -1,13 +1,14 @@
 """Every job whose result SQL can state gives the rows of that SQL on the sample database."""
 
 from pitchframe.session import MAX_GROUP_ROWS
-from tests.support import EXACT_JOBS, check_jobs_against_sql
+from tests.support import EXACT_JOBS, check_jobs_against_sql, plans_that_run
 
 # The jobs that work through a key's rows in order, and so split a key that is too large for one task.
 ORDERED_JOBS = [
     "check_transfer_chains",
     "league_standings",
     "list_names",
+    "market_value_series",
     "merge_season_performances",
     "player_form",
     "record_transfers",
@@ -17,13 +18,8 @@ ORDERED_JOBS = [
 
 
 def test_all_jobs(spark, data_root, subtests):
-    history = spark._jsparkSession.sharedState().statusStore()
-    earlier = history.executionsCount()
-    check_jobs_against_sql(subtests, spark, data_root / "sf0.001", EXACT_JOBS)
-
-    # Every plan that ran, including those of the intermediate tables.
-    executions = history.executionsList()
-    plans = [executions.apply(index).physicalPlanDescription() for index in range(earlier, executions.size())]
+    with plans_that_run(spark) as plans:
+        check_jobs_against_sql(subtests, spark, data_root / "sf0.001", EXACT_JOBS)
     assert len(plans) > len(EXACT_JOBS)
     for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
         assert not [plan for plan in plans if step in plan]
