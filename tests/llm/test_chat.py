@@ -32,7 +32,7 @@ def rendered_one_by_one(rows: list[tuple]) -> dict[tuple, tuple[str, list[str]]]
 
 def joined_parts(result) -> dict[tuple, tuple[str, list[str]]]:
     examples = {}
-    for conv_id, speaker, text, spans in rows_of(result.orderBy("part"), "conv_id", "perspective", "text", "loss_spans"):
+    for conv_id, speaker, _, _, text, spans in rows_of(result.orderBy("part")):
         whole, own = examples.get((conv_id, speaker), ("", []))
         examples[conv_id, speaker] = (whole + text, own + [text[span["start"] : span["end"]] for span in spans])
     return examples

@@ -43,7 +43,8 @@ def scored_one_by_one(rows: list[tuple], corpus: list[tuple] | None, order: int)
 
 def test_scores_worked_out_by_hand(spark):
     corpus = documents(spark, [(1, "a b c"), (2, "a b d"), (3, "b c")])
-    scores = dict(rows_of(score_documents(documents(spark, [(7, "A b c"), (8, "z b c a")]), corpus), "doc_id", "log_score"))
+    docs = documents(spark, [(7, "A b c"), (8, "z b c a")])
+    scores = dict(rows_of(score_documents(docs, corpus), "doc_id", "log_score"))
     assert scores[7] == pytest.approx(math.log(3 / 9 * 2 / 2 * 1 / 2))
     assert scores[8] == pytest.approx(math.log(1 / 9 * (0.4 * 4 / 9) * (0.4 * 2 / 3) * (0.4**2 * 3 / 9)))
 

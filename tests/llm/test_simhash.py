@@ -60,7 +60,8 @@ def test_crowded_buckets_are_split_until_small_without_parting_any_pair(spark):
     buckets = {value: set() for value in values}
     for bucket, node in entries:
         buckets[node + 2**63].add(bucket)
-    assert all(buckets[one] & buckets[other] for one, other in combinations(values, 2) if (one ^ other).bit_count() <= 2)
+    close = [(one, other) for one, other in combinations(values, 2) if (one ^ other).bit_count() <= 2]
+    assert close and all(buckets[one] & buckets[other] for one, other in close)
 
 
 @pytest.mark.parametrize(("radius", "max_bucket"), [(2, 16), (4, 4096)])

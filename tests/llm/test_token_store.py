@@ -19,7 +19,7 @@ def write(spark, rows, path, layout=Layout()) -> str:
     return str(path)
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize("encoding, stored_as", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
 def test_round_trip_through_ordered_indexed_files(spark, tmp_path, encoding, stored_as):
     rng = random.Random(0)
     rows = [(number, prose(rng, rng.randrange(150))) for number in rng.sample(range(-50, 950), 1_000)] + odd_documents()

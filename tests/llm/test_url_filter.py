@@ -55,9 +55,10 @@ def test_scores_are_personalised_page_rank_in_both_directions(spark):
     edges = [(rng.randrange(size), rng.choice([0, rng.randrange(size)])) for _ in range(150)]
     seeds = np.array([[rng.choice([0, 0, 0.5, 1.0]) for _ in range(2)] for _ in range(size)])
     links = [(f"h{a}", f"h{b}") for a, b in edges] + [(None, "h1"), ("h1", "")]
+    named_seeds = [(f"h{n}", *seed) for n, seed in enumerate(seeds.tolist())]
     scores = host_reputation(
         spark.createDataFrame(links, "source string, target string"),
-        spark.createDataFrame([(f"h{n}", *seed) for n, seed in enumerate(seeds.tolist())], ["host", "trust", "distrust"]),
+        spark.createDataFrame(named_seeds, ["host", "trust", "distrust"]),
         Propagation(damping=0.5, iterations=15),
     )
     found = {host: values for host, *values in rows_of(scores)}
