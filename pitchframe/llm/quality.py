@@ -2,8 +2,8 @@
 
 See Xie et al., "Data Selection for Language Models via Importance Resampling", 2023. Words and word pairs
 are hashed into buckets, and the trusted documents and the raw corpus each give a multinomial over them. A
-text's score is the mean log-likelihood ratio of its n-grams. Fitting shuffles only bucket counts, and
-scoring shuffles nothing.
+text's score is the mean log-likelihood ratio of its n-grams. Fitting sums the buckets before it shuffles
+them, and scoring shuffles nothing.
 """
 
 import math
@@ -13,15 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.llm.columns import WORD, bind, or_empty, words
+from pitchframe.operators.joins import flag_found, look_up_grouped, per_key
 from pitchframe.sources.scratch import materialize
 
-MAX_BROADCAST_IDS = 4_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 # Characters that are common in markup and spam but rare in prose.
 SYMBOL = r"[#*$%&|<>]"
 
-# Ratios are kept as whole thousandths, so a sum doesn't depend on the order of its terms.
+# Ratios and weights are whole numbers of small units, so a sum doesn't depend on the order of its terms.
 _UNITS_PER_NAT = 1000
+_FULL_WEIGHT = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -48,19 +50,21 @@ def fit_quality_model(
 ) -> QualityModel:
     """Count the n-grams of all ``docs``, and of those whose ``doc_id`` is among ``trusted_ids``.
 
+    Copies share the weight of one document, or else a good text would be rejected for being copied a lot.
     Each bucket gets ``smoothing`` further trusted n-grams and the same share of raw ones, so thin evidence
-    gives a ratio near 0. Without any trusted text all ratios are 0. Repeated rows count each time, repeated
-    trusted ids once, and a null id is never trusted. Only the ``buckets`` counts are collected.
+    gives a ratio near 0. Without any trusted text all ratios are 0. Repeated trusted ids count once, and a
+    null id is never trusted. Only the ``buckets`` counts are collected.
     """
-    ids = materialize(trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct())
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    marks = materialize(_trusted_or_copied(rows, trusted_ids))
+    marked = rows.join(F.broadcast(marks) if marks.count() <= MAX_BROADCAST_ROWS else marks, "row", "left")
     ngrams = bind(_hashes(words("text")), lambda singles: F.concat(singles, _joined(singles, 1)))
-    marked = docs.select("doc_id", "text").join(ids, "doc_id", "left").select("trusted", ngrams.alias("ngrams"))
+    marked = marked.fillna({"weight": _FULL_WEIGHT}).select("trusted", "weight", ngrams.alias("ngrams"))
     # With a plain explode Spark would compute the n-grams once more, just to skip texts that have none.
-    exploded = marked.select("trusted", F.explode_outer("ngrams").alias("ngram"))
-    counted = exploded.groupBy(F.pmod("ngram", F.lit(buckets))).agg(F.count("trusted"), F.count("*"))
-    counts = [row for row in counted.collect() if row[0] is not None]
+    exploded = marked.select("trusted", "weight", F.explode_outer("ngrams").alias("ngram"))
+    sums = (F.expr(f"sum({weight})") / _FULL_WEIGHT for weight in ("if(trusted, weight, 0)", "weight"))
+    counted = exploded.groupBy(F.pmod("ngram", F.lit(buckets))).agg(*sums)
+    counts = sorted(row for row in counted.collect() if row[0] is not None)
 
     trusted_share = sum(row[1] for row in counts) / max(sum(row[2] for row in counts), 1)
     log_ratios = [0] * buckets
@@ -87,6 +91,20 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, rules: QualityRules =
     return docs.where(_assessment(or_empty("text"), model, rules)["kept"].eqNullSafe(True))
 
 
+def _trusted_or_copied(rows: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """Whether each such ``row`` is ``trusted``, and its ``weight``.
+
+    Texts count as copies if the same run of four words has the lowest hash in both, as in most near copies.
+    """
+    fours = bind(bind(_hashes(words("text")), lambda ones: _joined(ones, 1)), lambda twos: _joined(twos, 2))
+    family = F.coalesce(F.array_min(fours), F.xxhash64("text")).alias("family")
+    rows = materialize(rows.select("doc_id", "row", family))
+    rows = look_up_grouped(rows, rows, ["family"], weight=F.ceil(_FULL_WEIGHT / F.count("*")))
+    rows = flag_found(rows, ["doc_id"], per_key(trusted_ids, ["doc_id"]), ["doc_id"], "trusted")
+    special = rows.where(F.col("trusted") | (F.col("weight") < _FULL_WEIGHT))
+    return special.groupBy("row").agg(F.max("trusted").alias("trusted"), F.min("weight").alias("weight"))
+
+
 def _assessment(text: Column, model: QualityModel, rules: QualityRules) -> Column:
     def measure(found: Column, singles: Column, pairs: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
