@@ -1,11 +1,13 @@
 """Turning texts into token ids with a ``tokenizers`` file."""
 
+import struct
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,9 +17,8 @@ from pitchframe.llm.tasks import ROW_BYTES
 
 TOKEN = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 650_000
-_MAX_REMEMBERED_WORD_BYTES = 48
-_SPACING_PROBE = " One two,  3\t's\n\nÉté\r\nΣΑΣ \v\f(東京)! ́a ".encode()
+_MAX_REMEMBERED_BYTES = 64 << 20
+_SPACING_PROBE = " One two,  3\t's\n\nÉté\r\nΣΑΣ \v\f(東京)! \u0301a "
 
 
 @dataclass(frozen=True)
@@ -34,9 +35,9 @@ class Encoder:
 
     def encode(self, texts: pa.ChunkedArray) -> list[np.ndarray]:
         """The ids of each whole text, with no special tokens added but the end id."""
-        known = _word_ids(self.definition)
-        end = np.array([self.end_id], dtype=TOKEN).tobytes()
-        return [np.frombuffer(known.of_text(text) + end, TOKEN) for text in texts.cast(pa.large_binary()).to_pylist()]
+        encoded = _tokenizer_of_this_worker(self.definition).encode(texts.combine_chunks())
+        end = struct.pack("<I", self.end_id)
+        return [np.frombuffer(ids + end, TOKEN) for ids in encoded.to_numpy(False)]
 
 
 def sized_texts(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -52,40 +53,47 @@ def sized_texts(docs: DataFrame) -> tuple[DataFrame, int]:
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     if (most_rows or 0) <= 1:
         return texts.withColumn("salt", F.lit(0)), total_bytes or 0
-    return texts.sortWithinPartitions("doc_id", "text").withColumn("salt", F.monotonically_increasing_id()), total_bytes
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    return in_order.withColumn("salt", F.monotonically_increasing_id()), total_bytes
 
 
-class _WordIds(dict):
-    """The ids of words met lately, as bytes.
+class _RememberingTokenizer:
+    """Gives the ids of texts as bytes.
 
-    A tokenizer that drops white space gives a text the ids of its words in turn, and looking those up
-    is many times faster than encoding. Any other tokenizer is given whole texts.
+    A tokenizer that drops white space gives a text the ids of its words in turn. So each distinct word is
+    encoded once, and kept in a table of bounded size. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._drops_spacing = self._word_by_word(_SPACING_PROBE) == self._at_once(_SPACING_PROBE)
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        probe = pa.array([_SPACING_PROBE])
+        self._drops_spacing = self._word_by_word(probe).equals(self._at_once(probe))
 
-    def of_text(self, text: bytes) -> bytes:
-        return self._word_by_word(text) if self._drops_spacing else self._at_once(text)
+    def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
+        return self._word_by_word(texts) if self._drops_spacing else self._at_once(texts)
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._at_once(word)
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_REMEMBERED_WORD_BYTES:
-            self[word] = ids
-        return ids
+    def _at_once(self, texts: pa.StringArray) -> pa.BinaryArray:
+        encoded = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_numpy(False))
+        return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in encoded], pa.binary())
 
-    def _word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def _word_by_word(self, texts: pa.StringArray) -> pa.BinaryArray:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids = self._of_distinct_words(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
-    def _at_once(self, text: bytes) -> bytes:
-        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype=TOKEN).tobytes()
+    def _of_distinct_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        met = self._known.filter(pc.is_in(self._known["word"], words))
+        new_words = words.filter(pc.invert(pc.is_in(words, met["word"])))
+        new = pa.table({"word": new_words, "ids": self._at_once(new_words)})
+        current = pa.concat_tables([met, new]).combine_chunks()
+        self._known = pa.concat_tables([self._known, new]) if self._known.nbytes < _MAX_REMEMBERED_BYTES else current
+        return current["ids"].take(pc.index_in(words, current["word"])).combine_chunks()
 
 
 @lru_cache(maxsize=1)
-def _word_ids(definition: str) -> _WordIds:
-    return _WordIds(definition)
+def _tokenizer_of_this_worker(definition: str) -> _RememberingTokenizer:
+    return _RememberingTokenizer(definition)
