@@ -33,15 +33,18 @@ class Rule:
 
 @dataclass(frozen=True)
 class Propagation:
-    """How far reputation spreads, and how much distrust blocks a host if it also outweighs its trust.
+    """How far reputation spreads, and how much distrust blocks a host.
 
-    Scores are in units of one seed: a blocked host that nothing links to has a distrust of 1 in a graph of
-    any size, and the only host that links to it gets ``damping``.
+    Scores are in units of one seed: a blocked host that links nowhere has a distrust of 1 in a graph of any
+    size, and the only host that links to it gets ``damping``. A host is blocked from ``block_from``, if its
+    distrust is also ``margin`` times its trust, each taken relative to all seeds of its kind. So where both
+    kinds reach everywhere, it doesn't matter of which there are more.
     """
 
     damping: float = 0.85
     iterations: int = 20
     block_from: float = 0.5
+    margin: float = 4.0
 
 
 def host_of(url: Column | str) -> Column:
@@ -82,9 +85,8 @@ def filter_urls(
     all_seeds = urls.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
     if seeds is not None:
         all_seeds = all_seeds.unionByName(seeds.select("host", "trust", "distrust"))
-    judged = urls.join(host_reputation(links, all_seeds, propagation), "host", "left").fillna(0, ["trust", "distrust"])
-    suspect = (F.col("distrust") >= propagation.block_from) & (F.col("distrust") > F.col("trust"))
-    verdict = F.coalesce("verdict", F.when(suspect, "block").otherwise("allow"))
+    judged = urls.join(_judged_hosts(links, all_seeds, propagation), "host", "left").fillna(0, ["trust", "distrust"])
+    verdict = F.coalesce("verdict", F.when(F.col("blocked"), "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
 
 
@@ -110,7 +112,20 @@ def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation
 
     scores = repeat(start, step, 0 if flows.isEmpty() else propagation.iterations, write_every=5)
     totals = [F.round(F.sum(F.when(F.col("good") == good, F.col("score")).otherwise(0.0)), 9) for good in (True, False)]
-    return materialize(scores.groupBy("host").agg(*totals).toDF("host", "trust", "distrust"))
+    return scores.groupBy("host").agg(*totals).toDF("host", "trust", "distrust")
+
+
+def _judged_hosts(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> DataFrame:
+    """The reputation of each host and whether it is ``blocked``. No link rescues one that its own seed blocks."""
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("trust", "distrust")]
+    seeds = materialize(seeds.where("host <> ''").groupBy("host").agg(*sums))
+    all_trust, all_distrust = seeds.agg(*sums).first()
+    trust, distrust = F.col("trust"), F.col("distrust")
+    own_verdicts = seeds.select("host", ((distrust >= propagation.block_from) & (distrust > trust)).alias("blocked"))
+    outweighs = distrust * all_trust >= propagation.margin * all_distrust * trust
+    blocked = F.col("blocked") | ((distrust >= propagation.block_from) & outweighs)
+    hosts = host_reputation(links, seeds, propagation).join(own_verdicts, "host", "left")
+    return materialize(hosts.withColumn("blocked", blocked))
 
 
 def _ruling(rules: Sequence[Rule]) -> Column:

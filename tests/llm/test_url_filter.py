@@ -88,6 +88,14 @@ def test_hosts_that_promote_blocked_ones_go_unless_trusted_more(spark):
     assert blocked == {"spam.biz", "farm.org", "feeder.org", "listed.org"}
 
 
+def test_hosts_that_link_evenly_stay_although_blocked_seeds_outnumber_trusted_ones(spark):
+    hosts = ["a.edu", *(f"{n}.biz" for n in range(9)), "x.org", "y.org"]
+    given = pages(spark, [(number, f"http://{host}/", linking_to(*hosts)) for number, host in enumerate(hosts)])
+    rules = [Rule("allow", "edu"), Rule("block", "biz")]
+    result = filter_urls(given, host_links(given), rules, propagation=Propagation(iterations=4))
+    assert rows_of(result.where("rule IS NULL AND distrust > 1"), "verdict") == [("allow",)] * 2
+
+
 def test_no_rows_and_no_rules(spark):
     given = pages(spark, [])
     assert filter_urls(given, host_links(given), []).isEmpty()
