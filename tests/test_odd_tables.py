@@ -49,7 +49,7 @@ def odd_folder(tmp_path_factory) -> str:
             rows = [row | {layout.generated_id: row_id} for row, row_id in zip(rows, ids)]
         tables[name] = list({tuple(map(row.get, layout.unique or layout.key)): row for row in rows[::-1]}.values())
 
-    kinds = [*KINDS * 80, *LOOKUPS * 3, *["view_player"] * 10, "unheard_of"]
+    kinds = [*list(KINDS) * 80, *LOOKUPS * 3, *["view_player"] * 10, "unheard_of"]
     ids = rng.sample(range(-5_000, 50_000), len(kinds))
     log = [random_row(rng, REQUESTS.fields) | {"request_id": n, "kind": kind} for n, kind in zip(ids, kinds)]
     return write_tables(tmp_path_factory.mktemp("odd"), **tables, admin_requests=log + rng.sample(log, 200))

@@ -61,12 +61,15 @@ def test_late_files_and_stops_change_nothing(spark, data_root, tmp_path, monkeyp
 
     create_text = Files.create_text
 
-    def stop_before_publishing(*_):
-        raise InterruptedError
-
-    def stop_after_publishing(*arguments):
-        create_text(*arguments)
-        raise InterruptedError
+    def stop_before_publishing(files, path, text):
+        if "/versions/" in path:
+            raise InterruptedError
+        create_text(files, path, text)
+
+    def stop_after_publishing(files, path, text):
+        create_text(files, path, text)
+        if "/versions/" in path:
+            raise InterruptedError
 
     for stop in (stop_before_publishing, stop_after_publishing):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
