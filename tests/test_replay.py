@@ -182,6 +182,14 @@ def test_the_passes_over_a_chain_of_reschedules_carry_only_its_links(spark, tmp_
     assert len(rows_per_pass) >= len(chain) and max(rows_per_pass[2:]) < rows_per_pass[0] / 50
 
 
+def test_countries_are_checked_where_stored_and_a_rerun_finds_nothing_to_do(spark, tmp_path):
+    log = numbered({"country_abbr": "áaa"}, {"country_abbr": "BBB"}, kind="insert_club", club_name="Alder")
+    folder = write_tables(tmp_path, countries=[("AAA", "Aland")], admin_requests=log)
+    for _ in range(2):
+        assert statuses(jobs.apply_admin_requests(spark, folder, folder)) == ["inserted", "unknown_parent"]
+    assert rows_of(Database.open(spark, folder)["clubs"], "club_id") == [(NEW + 1,)]
+
+
 def test_sample_log_with_its_followups(spark, data_root, tmp_path):
     source = data_root / "sf0.01"
     requests = [*read_table(source, "admin_requests"), *read_table(source, "admin_followups")]
