@@ -26,7 +26,7 @@ from pitchframe.llm import (
 from pitchframe.llm.recipe import read_table
 from pitchframe.llm.tasks import map_partitions
 from pitchframe.llm.tokenizing import TOKEN
-from pitchframe.sources.scratch import scratch_path
+from pitchframe.sources.scratch import materialize, scratch_path
 
 
 def backoff_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
@@ -85,7 +85,8 @@ def token_files(
     encoder = recipe.encoder(recipe.STORED_END_ID, tokenizer_file)
     token_store.write_tokens(read_table(spark, data_dir, "documents"), encoder, out_dir)
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-    return map_partitions(token_store.read_tokens(spark, out_dir), _with_checksums, schema)
+    stored = token_store.read_tokens(token_store.session_for_long_rows(spark), out_dir)
+    return materialize(map_partitions(stored, _with_checksums, schema), spark)
 
 
 def embedding_groups(spark: SparkSession, data_dir: str, min_cosine: float = 0.98) -> DataFrame:

@@ -101,6 +101,18 @@ def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> Da
     return overlapping.select("doc_id", first.alias("start"), ids.alias("ids"))
 
 
+def session_for_long_rows(spark: SparkSession, batch_rows: int = 256) -> SparkSession:
+    """A sibling session that reads Parquet and feeds Python in small batches.
+
+    Spark's usual batches of thousands of rows hold tens of megabytes when each row is a whole document.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", batch_rows)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    return session
+
+
 def _documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents")
 

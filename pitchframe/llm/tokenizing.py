@@ -36,6 +36,7 @@ class Encoder:
     def encode(self, texts: pa.ChunkedArray) -> list[np.ndarray]:
         """The ids of each whole text, with no special tokens added but the end id."""
         encoded = _tokenizer_of_this_worker(self.definition).encode(texts.combine_chunks())
+        pa.default_memory_pool().release_unused()
         end = struct.pack("<I", self.end_id)
         return [np.frombuffer(ids + end, TOKEN) for ids in encoded.to_numpy(False)]
 
