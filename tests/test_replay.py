@@ -11,6 +11,7 @@ from pitchframe.plans.changes import jobs
 from pitchframe.plans.changes.replay import KINDS, facts, replay
 from pitchframe.plans.changes.replay import log as replay_log
 from pitchframe.schema import STORED
+from pitchframe.session import map_concurrently
 from tests.one_by_one import OneByOne
 from tests.support import (
     FOOTBALL_TABLES,
@@ -108,9 +109,14 @@ def crowded_worlds(seed: int, count: int) -> tuple[dict, list[dict]]:
     return tables, [request for _, requests in worlds for request in requests]
 
 
-@pytest.mark.parametrize("requests_per_step", [100_000, 4_000])
-def test_random_logs_full_of_interactions(spark, tmp_path, requests_per_step):
-    seen = assert_replays_one_by_one(spark, tmp_path, *crowded_worlds(1, 150), requests_per_step=requests_per_step)
+def test_random_logs_full_of_interactions_in_one_step_and_in_several(spark, tmp_path):
+    tables, log = crowded_worlds(1, 150)
+
+    def check(requests_per_step: int) -> set[tuple[str, str]]:
+        folder = tmp_path / str(requests_per_step)
+        return assert_replays_one_by_one(spark, folder, tables, log, requests_per_step=requests_per_step)
+
+    seen, _ = map_concurrently(spark, check, [len(log), len(log) // 3])
 
     for kind in ("delete_player", "delete_club", "delete_league"):
         assert {(kind, "deleted"), (kind, "blocked")} < seen
