@@ -1,6 +1,12 @@
 """Small numpy building blocks for the code that runs inside tasks."""
 
+from collections.abc import Iterable
+from itertools import pairwise
+
 import numpy as np
+import zstandard
+
+_SHORTEST_COMPRESSED_RUN = 64
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -44,27 +50,34 @@ def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
     return roots
 
 
-def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-negative integers at seven bits a byte (LEB128), and the bounds of each one's bytes."""
-    sizes = np.ones(len(values), dtype=np.uint8)
-    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << shift
-    bounds = bounds_of(sizes)
-    data, places = np.empty(bounds[-1], dtype=np.uint8), bounds[:-1]
-    while len(values):
-        more = values > 127
-        data[places] = values.astype(np.uint8) | (more.view(np.uint8) << 7)
-        values, places = values[more] >> 7, places[more] + 1
-    return data, bounds
-
-
-def from_varints(data: np.ndarray) -> np.ndarray:
-    """The integers that ``to_varints`` wrote."""
-    places = np.flatnonzero(data < 128)
-    values = data[places].astype(np.int64)
-    longer = np.arange(len(values))
-    while len(longer):
-        more = data[places - 1] > 127
-        longer, places = longer[more], places[more] - 1
-        values[longer] = (values[longer] << 7) | (data[places] & 127)
-    return values
+def pack_runs(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Each stretch of non-negative integers as bytes, the first of which says how the others are laid out.
+
+    A short run is kept as it is. A long one is split into its lowest bytes, its second lowest and so on,
+    and each such plane is entropy-coded on its own.
+    """
+    values, compressor, runs = values.astype("<i8", copy=False), zstandard.ZstdCompressor(level=1), []
+    for start, end in pairwise(bounds.tolist()):
+        run = values[start:end]
+        if len(run) < _SHORTEST_COMPRESSED_RUN:
+            runs.append(b"\0" + run.tobytes())
+            continue
+        planes = run.view(np.uint8).reshape(-1, 8).T[: int(run.max()).bit_length() // 8 + 1]
+        frame = compressor.compressobj(planes.size)
+        coded = [frame.compress(plane.tobytes()) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+        runs.append(b"".join([bytes([len(planes)]), *coded, frame.flush()]))
+    return runs
+
+
+def unpack_runs(runs: Iterable[bytes]) -> np.ndarray:
+    """All integers of the runs that ``pack_runs`` made, end to end."""
+    decompressor = zstandard.ZstdDecompressor()
+
+    def interleaved(run: bytes) -> np.ndarray:
+        planes = np.frombuffer(decompressor.decompress(run[1:]), np.uint8).reshape(run[0], -1)
+        values = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+        for place, plane in enumerate(planes):
+            values[:, place] = plane
+        return values
+
+    return np.frombuffer(b"".join(interleaved(run) if run[0] else run[1:] for run in runs), "<i8")

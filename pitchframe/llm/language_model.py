@@ -26,14 +26,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.llm.arrays import bounds_of, from_varints, mix, owners_and_places, run_bounds, to_varints
+from pitchframe.llm.arrays import bounds_of, mix, owners_and_places, pack_runs, run_bounds, unpack_runs
 from pitchframe.llm.columns import readable
 from pitchframe.llm.tasks import map_each_group, map_partitions, map_text_blocks
 from pitchframe.operators.joins import union_all
 from pitchframe.sources.scratch import materialize
 
-# N-grams are matched by hash. Keys have this many bits more than it takes to number the corpus's words,
-# so an n-gram is mistaken for another less than once in a million look-ups.
+# N-grams are matched by hash. Keys have at least this many bits more than it takes to number the corpus's
+# words, up to 62, so an n-gram is mistaken for another less than once in a million look-ups.
 SPARE_KEY_BITS = 20
 
 _BLOCKS = "n_words bigint, doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, codes binary"
@@ -72,7 +72,8 @@ def score_documents(
 
     sums = blocks.agg(F.sum("n_words"), F.sum(F.when(F.col("counted"), F.col("n_words")))).first()
     all_words, corpus_words = (total or 0 for total in sums)
-    tables = _CountTables(order, all_words // shard_ngrams + 1, min(62, max(40, all_words.bit_length() + SPARE_KEY_BITS)))
+    key_bits = min(62, max(48, all_words.bit_length() + SPARE_KEY_BITS))
+    tables = _CountTables(order, all_words // shard_ngrams + 1, key_bits)
 
     ngrams = map_partitions(blocks.drop("doc_ids"), partial(_explode_ngrams, tables=tables), _NGRAM_RUNS)
     joined = map_each_group(ngrams, "shard", _join_with_count_table, _COUNT_RUNS)
@@ -97,7 +98,7 @@ class _CountTables:
         """For each length, which words of the block end an n-gram, and the keys of those n-grams."""
         vocabulary = zstandard.decompress(block["vocabulary"]).split()
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-        words = words[from_varints(np.frombuffer(block["codes"], np.uint8))]
+        words = words[unpack_runs([block["codes"]])]
         hashes = np.zeros_like(words)
         for length in range(1, self.order + 1):
             hashes = mix(np.roll(hashes, 1) + words)
@@ -123,7 +124,7 @@ def _encode_block(docs: pa.Table) -> Iterator[dict]:
         "doc_ids": [docs["doc_id"].to_pylist()],
         "lengths": [lengths],
         "vocabulary": [zstandard.compress(" ".join(words.dictionary.take(by_frequency).to_numpy(False)).encode())],
-        "codes": [to_varints(np.argsort(by_frequency)[words.indices.to_numpy()])[0].tobytes()],
+        "codes": pack_runs(np.argsort(by_frequency)[words.indices.to_numpy()], np.array([0, len(words)])),
     }
 
 
@@ -140,8 +141,8 @@ def _explode_ngrams(batches: Iterator[pa.RecordBatch], tables: _CountTables) ->
                 "shard": shards[bounds[:-1]],
                 "scored": np.full(len(bounds) - 1, block["scored"]),
                 "size": np.diff(bounds),
-                "keys": _to_runs(gaps, bounds),
-                "counts": _to_runs(counts * block["counted"], bounds),
+                "keys": pack_runs(gaps, bounds),
+                "counts": pack_runs(counts * block["counted"], bounds),
             }
 
 
@@ -149,12 +150,13 @@ def _join_with_count_table(runs: pa.Table) -> Iterator[dict]:
     """Answer each run of a shard with how often its n-grams occur in all other blocks."""
     sizes = runs["size"].to_numpy()
     bounds = bounds_of(sizes)
-    summed_gaps = bounds_of(_from_runs(runs["keys"]))
-    keys, counts = summed_gaps[1:] - np.repeat(summed_gaps[bounds[:-1]], sizes), _from_runs(runs["counts"])
+    summed_gaps = bounds_of(unpack_runs(runs["keys"].to_numpy()))
+    keys = summed_gaps[1:] - np.repeat(summed_gaps[bounds[:-1]], sizes)
+    counts = unpack_runs(runs["counts"].to_numpy())
 
     table_rows = np.unique(keys, return_inverse=True)[1]
     count_table = np.bincount(table_rows, weights=counts).astype(np.int64)
-    elsewhere = _to_runs(count_table[table_rows] - counts, bounds)
+    elsewhere = pa.array(pack_runs(count_table[table_rows] - counts, bounds))
     answers = {"block": runs["block"], "shard": runs["shard"], "counts": elsewhere}
     yield {name: column.filter(runs["scored"]) for name, column in answers.items()}
 
@@ -162,7 +164,7 @@ def _join_with_count_table(runs: pa.Table) -> Iterator[dict]:
 def _sum_per_document(rows: pa.Table, tables: _CountTables, corpus_words: int, backoff: float) -> Iterator[dict]:
     """Score a block, given its own row and then its answers in the order of its keys."""
     block = rows.slice(0, 1).to_pylist()[0]
-    answers = _from_runs(rows["counts"].slice(1))
+    answers = unpack_runs(rows["counts"].slice(1).to_numpy())
     lengths = np.array(block["lengths"])
     owners, places = owners_and_places(lengths)
 
@@ -190,13 +192,3 @@ def _sum_per_document(rows: pa.Table, tables: _CountTables, corpus_words: int, b
 def _times_seen(values: np.ndarray) -> np.ndarray:
     _, inverse, counts = np.unique(values, return_inverse=True, return_counts=True)
     return counts[inverse]
-
-
-def _to_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    data, byte_bounds = to_varints(values)
-    buffers = [None, pa.py_buffer(byte_bounds[bounds].astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _from_runs(runs: pa.ChunkedArray) -> np.ndarray:
-    return from_varints(np.frombuffer(b"".join(runs.to_numpy()), np.uint8))

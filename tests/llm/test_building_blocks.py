@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pitchframe.llm.arrays import from_varints, join_trees, to_varints
+from pitchframe.llm.arrays import bounds_of, join_trees, pack_runs, unpack_runs
 from pitchframe.llm.tasks import ROW_BYTES, map_each_group, text_blocks
 from pitchframe.llm.tokenizing import Encoder
 from tests.llm.corpus import lowest_reachable, tokenizer_file
@@ -16,11 +16,13 @@ from tests.support import rows_of
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 2**63 - 1) | st.sampled_from([0, 127, 128, 2**14 - 1, 2**14])))
-def test_varints_round_trip(values):
-    data, bounds = to_varints(np.array(values, dtype=np.int64))
-    assert from_varints(data).tolist() == values
-    assert np.diff(bounds).tolist() == [max(1, -(-value.bit_length() // 7)) for value in values]
+@given(st.lists(st.tuples(st.integers(0, 200), st.integers(0, 63)), min_size=1))
+def test_short_and_long_runs_of_any_width_round_trip(shapes):
+    rng = np.random.default_rng(0)
+    values = np.concatenate([rng.integers(2**bits, size=length) for length, bits in shapes])
+    runs = pack_runs(values, bounds_of([length for length, _ in shapes]))
+    assert [len(unpack_runs([run])) for run in runs] == [length for length, _ in shapes]
+    assert unpack_runs(runs).tolist() == values.tolist()
 
 
 @settings(deadline=None)
@@ -43,7 +45,7 @@ def test_text_blocks_keep_all_rows_in_order_and_stay_small(batch_lengths):
 def test_groups_stay_whole_across_batches(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     rows = spark.range(400).select(F.floor(F.sqrt("id")).alias("key"))
-    sizes = map_each_group(rows, "key", lambda group: [{"key": group["key"][:1], "n": [len(group)]}], "key long, n long")
+    sizes = map_each_group(rows, "key", lambda one: [{"key": one["key"][:1], "n": [len(one)]}], "key long, n long")
     assert sorted(rows_of(sizes)) == [(key, 2 * key + 1) for key in range(20)]
 
 
