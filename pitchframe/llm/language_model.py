@@ -32,9 +32,10 @@ from pitchframe.llm.tasks import map_each_group, map_partitions, map_text_blocks
 from pitchframe.operators.joins import union_all
 from pitchframe.sources.scratch import materialize
 
-# N-grams are matched by hash. Keys have at least this many bits more than it takes to number the corpus's
-# words, up to 62, so an n-gram is mistaken for another less than once in a million look-ups.
+# N-grams are matched by hash. Keys have this many bits more than it takes to number the corpus's words, so
+# up to trillions of words an n-gram is mistaken for another less than once in a million look-ups.
 SPARE_KEY_BITS = 20
+MIN_KEY_BITS, MAX_KEY_BITS = 48, 62
 
 _BLOCKS = "n_words bigint, doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, codes binary"
 _NGRAM_RUNS = "block bigint, shard bigint, scored boolean, size bigint, keys binary, counts binary"
@@ -72,7 +73,7 @@ def score_documents(
 
     sums = blocks.agg(F.sum("n_words"), F.sum(F.when(F.col("counted"), F.col("n_words")))).first()
     all_words, corpus_words = (total or 0 for total in sums)
-    key_bits = min(62, max(48, all_words.bit_length() + SPARE_KEY_BITS))
+    key_bits = min(MAX_KEY_BITS, max(MIN_KEY_BITS, all_words.bit_length() + SPARE_KEY_BITS))
     tables = _CountTables(order, all_words // shard_ngrams + 1, key_bits)
 
     ngrams = map_partitions(blocks.drop("doc_ids"), partial(_explode_ngrams, tables=tables), _NGRAM_RUNS)
@@ -180,10 +181,13 @@ def _sum_per_document(rows: pa.Table, tables: _CountTables, corpus_words: int, b
             unseen = np.bincount(owners[counts == 0], minlength=len(lengths))
             scores = np.log((counts + 1) / (corpus_words - lengths * block["counted"] + 1)[owners])
         else:
+            # No n-gram is more frequent than its parts, which also contains the harm of a mistaken key.
+            contexts = np.roll(shorter_counts, 1)
+            counts = np.minimum(counts, np.minimum(contexts, shorter_counts))
             seen = np.flatnonzero(counts)
             scores[ends_one] += math.log(backoff)
-            scores[seen] = np.log(counts[seen] / context_counts[seen - 1])
-        context_counts = counts
+            scores[seen] = np.log(counts[seen] / contexts[seen])
+        shorter_counts = counts
 
     totals = np.bincount(owners, weights=scores, minlength=len(lengths))
     yield {"doc_id": block["doc_ids"], "n_words": lengths, "n_unseen": unseen, "log_score": totals}

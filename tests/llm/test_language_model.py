@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from pitchframe.llm import duckdb_sql, jobs
+from pitchframe.llm import duckdb_sql, jobs, language_model
 from pitchframe.llm.language_model import score_documents
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -66,6 +66,13 @@ def test_scoring_by_another_corpus(spark):
         assert_same_rows(rows_of(result), scored_one_by_one(odd_documents(), known, 3))
 
 
+def test_mistaken_keys_never_give_an_impossible_score(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_KEY_BITS", 12)
+    rng = random.Random(0)
+    scores = score_documents(documents(spark, [(number, prose(rng, 50)) for number in range(100)]))
+    assert all(-math.inf < log_score < 0 for (log_score,) in rows_of(scores, "log_score"))
+
+
 def test_no_rows_and_no_words(spark):
     assert score_documents(documents(spark, [])).isEmpty()
     assert rows_of(score_documents(documents(spark, [(1, None)]))) == [(1, 0, 0, 0.0, None)]
