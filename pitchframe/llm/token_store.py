@@ -23,7 +23,7 @@ from pitchframe.operators.ordered import with_running_totals
 
 _DOCUMENTS = "doc_id bigint, shard int, start_in_shard bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, shard_start bigint, shard_end bigint"
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 12 << 20
 
 
 @dataclass(frozen=True)
