@@ -50,11 +50,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of near duplicates, with all its columns: one with the lowest id, null last."""
     grouped = _grouped(docs, shingle_words, radius, max_bucket)
-    keepers = first_per_key(grouped, ["component"], F.asc_nulls_last("doc_id"), "row_hash").select("doc_id", "row_hash")
-    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), F.struct("*").alias("row"))
-    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "row_hash").alias("key")
-    once = first_per_key(rows.select(key, "row"), ["key"], F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
-    return once.join(keepers.select(key), "key", "left_semi").select("row.*")
+    # Keys that are never null let the join use the shuffle that picks one of each repeated row.
+    key, plain_id = ["id", "row_hash"], F.zeroifnull(F.col("doc_id").cast("bigint")).alias("id")
+    keepers = first_per_key(grouped, ["component"], F.asc_nulls_last("doc_id"), "row_hash").select(plain_id, "row_hash")
+    rows = docs.select(plain_id, F.xxhash64("doc_id", "text").alias("row_hash"), F.struct("*").alias("row"))
+    once = first_per_key(rows, key, F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
+    return once.join(keepers, key, "left_semi").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
