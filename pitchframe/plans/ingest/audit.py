@@ -2,17 +2,18 @@
 
 The audit tells the sender what is wrong with the files as they are, so it repairs nothing: fields stay
 untrimmed text, choices must be spelled exactly and keys compare as written. Broken records are left out.
+All checks share one pass over the records, which passes on only their keys and their failing fields.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from operator import attrgetter
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions import parsing
-from pitchframe.functions.csv import field_texts
-from pitchframe.operators.joins import look_up_grouped, per_key, union_all
-from pitchframe.plans.ingest.cells import cells, declared, index_in_header
-from pitchframe.schema import Kind, Layout
-from pitchframe.session import map_concurrently, run_concurrently
+from pitchframe.operators.joins import per_key, union_all
+from pitchframe.plans.ingest.cells import CellSource, cells, column_cells, declared, key_cell
+from pitchframe.schema import Kind
 from pitchframe.sources.delivery import Delivery
 from pitchframe.sources.scratch import materialize
 
@@ -20,6 +21,8 @@ SAMPLES = 5
 LONG_TEXT_SAMPLES = 3
 
 _ISSUE = ["feed", "check_name", "column_name"]
+_KEY_CHECKS = {"primary_key": attrgetter("key"), "unique_key": attrgetter("unique")}
+_BROKEN = "broken"
 
 
 def bad_values(delivery: Delivery) -> DataFrame:
@@ -27,31 +30,22 @@ def bad_values(delivery: Delivery) -> DataFrame:
 
     For a choice, each of the first distinct wrong values is shown once.
     """
-    failures = materialize(_failing_cells(delivery))
-    is_choice = F.col("check_name") == "enum"
-    first_uses = failures.where(is_choice).groupBy(*_ISSUE, "bad_value").agg(F.min("line_id").alias("line_id"))
-    totals = failures.groupBy(*_ISSUE).agg(F.count("*").alias("bad_count"))
-    return (
-        _first_few(union_all([failures.where(~is_choice), first_uses]))
-        .join(totals, _ISSUE)
-        .select("feed", "column_name", "check_name", "line_id", "bad_value", "bad_count")
-    )
+    samples = _samples(_offences(delivery, column_cells(delivery, trim=False)))
+    return samples.select("feed", "column_name", "check_name", "line_id", "bad_value", "bad_count")
 
 
 def duplicate_keys(delivery: Delivery) -> DataFrame:
     """Every record that shares a primary or unique key with another of its feed, nulls being equal."""
-    keys = materialize(_key_values(delivery))
-    return keys.join(_repeated(keys), [*_ISSUE, "key"]).select(
-        "feed", "check_name", "line_id", "first_line_id", "group_size"
-    )
+    keys = cells(delivery, *_key_cells(delivery)).where("delivered")
+    keys, key = materialize(keys.select("feed", "kind", "value", "line_id")), ["feed", "kind", "value"]
+    groups = per_key(keys, key, first_line_id=F.min("line_id"), group_size=F.count("*"))
+    repeated = keys.join(groups.where("group_size > 1"), key)
+    return repeated.selectExpr("feed", "kind AS check_name", "line_id", "first_line_id", "group_size")
 
 
 def issues(delivery: Delivery) -> DataFrame:
     """One row per failed check, with ``bad_count`` and ``samples`` of the first lines and values."""
-    samples = F.sort_array(F.collect_list(F.struct("line_id", "bad_value"))).alias("samples")
-    checks = (bad_values, _repeated_key_samples)
-    sampled = union_all(map_concurrently(delivery.spark, lambda check: check(delivery), checks))
-    return union_all([_header_issues(delivery), sampled.groupBy(*_ISSUE, "bad_count").agg(samples)])
+    return _issues(delivery, _all_offences(delivery))
 
 
 def audit(delivery: Delivery) -> tuple[DataFrame, DataFrame]:
@@ -59,22 +53,17 @@ def audit(delivery: Delivery) -> tuple[DataFrame, DataFrame]:
 
     A feed is MISSING FILE, or READ ERROR if a record is broken, or FAIL if it has an issue, or else PASS.
     """
-    found, counts = run_concurrently(
-        delivery.spark, lambda: materialize(issues(delivery)), lambda: materialize(_sizes(delivery))
-    )
-    return _verdicts(look_up_grouped(counts, found, ["feed"], issue_count=F.count("*"))), found
-
-
-def _sizes(delivery: Delivery) -> DataFrame:
+    offences = _all_offences(delivery)
+    found = materialize(_issues(delivery, offences))
     facts = union_all(
         [
             delivery.feed_names(),
-            delivery.headers.selectExpr("feed", "'file' AS fact"),
-            delivery.records().selectExpr("feed", "if(fields IS NULL, 'broken', 'record') AS fact"),
+            delivery.headers.selectExpr("feed", "1 AS file_count", "record_count"),
+            offences.where(F.col("check_name") == _BROKEN).selectExpr("feed", "records AS broken_count"),
+            found.selectExpr("feed", "1 AS issue_count"),
         ]
     )
-    counts = (F.expr(f"count_if(fact = '{fact}') AS {fact}_count") for fact in ("file", "broken", "record"))
-    return facts.groupBy("feed").agg(*counts)
+    return _verdicts(facts.groupBy("feed").agg(*(F.sum(name).alias(name) for name in facts.columns[1:]))), found
 
 
 def _verdicts(counts: DataFrame) -> DataFrame:
@@ -122,8 +111,33 @@ def _header_issues(delivery: Delivery) -> DataFrame:
     )
 
 
-def _failing_cells(delivery: Delivery) -> DataFrame:
-    """One row per record and declared column of its file whose value fails a check."""
+def _issues(delivery: Delivery, offences: DataFrame) -> DataFrame:
+    samples = F.sort_array(F.collect_list(F.struct("line_id", "bad_value"))).alias("samples")
+    return union_all([_header_issues(delivery), _samples(offences).groupBy(*_ISSUE, "bad_count").agg(samples)])
+
+
+def _key_cells(delivery: Delivery) -> list[CellSource]:
+    return [key_cell(delivery, check, key_of) for check, key_of in _KEY_CHECKS.items()]
+
+
+def _all_offences(delivery: Delivery) -> DataFrame:
+    return _offences(delivery, column_cells(delivery, trim=False), *_key_cells(delivery))
+
+
+def _offences(delivery: Delivery, *sources: CellSource) -> DataFrame:
+    """Each offence with its ``bad_value``, first ``line_id`` and number of ``records``.
+
+    A wrong choice or a repeated key is one offence however often it occurs, as are a feed's broken records.
+    """
+    check = F.col("check_name")
+    own_line = F.when(~check.isin("enum", _BROKEN, *_KEY_CHECKS), F.col("line_id")).alias("own_line")
+    grouped = _suspects(cells(delivery, *sources)).groupBy(*_ISSUE, "bad_value", own_line)
+    counted = grouped.agg(F.min("line_id").alias("line_id"), F.count("*").alias("records"))
+    return materialize(counted.where(~check.isin(*_KEY_CHECKS) | (F.col("records") > 1)).drop("own_line"))
+
+
+def _suspects(all_cells: DataFrame) -> DataFrame:
+    """The delivered fields that fail a check, all keys, and the broken records."""
     checks = {
         "int": ([Kind.INTEGER], parsing.is_whole_number("trimmed")),
         "decimal": ([Kind.DECIMAL], parsing.is_number("trimmed")),
@@ -132,48 +146,20 @@ def _failing_cells(delivery: Delivery) -> DataFrame:
         "enum": ([Kind.CHOICE], F.expr("array_contains(choices, value)")),
         "max_length": ([Kind.TEXT], F.expr("length(value) <= max_length")),
     }
-    check_name, passes = F.when(F.isnull("value"), "not_null"), F.when(F.isnull("value"), ~F.col("required"))
+    broken, is_key, missing = F.isnull("name"), F.col("kind").isin(*_KEY_CHECKS), F.isnull("value")
+    check_name = F.when(broken, _BROKEN).when(is_key, F.col("kind")).when(missing, "not_null")
+    passes = F.when(broken | is_key, False).when(~F.col("delivered"), True).when(missing, ~F.col("required"))
     for name, (kinds, test) in checks.items():
         applies = F.col("kind").isin([kind.value for kind in kinds])
         check_name, passes = check_name.when(applies, name), passes.when(applies, test)
-    failing = cells(delivery, trim=False).where("delivered").withColumn("trimmed", F.trim("value")).where(~passes)
-    return failing.select("feed", check_name, "name", "line_id", "value").toDF(*_ISSUE, "line_id", "bad_value")
-
-
-def _key_values(delivery: Delivery) -> DataFrame:
-    """One row per record and key whose columns its file has. ``key`` is the JSON list of its texts."""
-
-    def keys_of(layout: Layout) -> list[dict]:
-        keys = {"primary_key": layout.key, "unique_key": layout.unique}
-        return [{"check_name": check, "columns": key} for check, key in keys.items() if key]
-
-    def located(key: Column) -> Column:
-        return F.struct(
-            key["check_name"].alias("check_name"),
-            F.array_join(key["columns"], ",").alias("column_name"),
-            F.transform(key["columns"], index_in_header).alias("indexes"),
-        )
-
-    keys = declared(delivery, "struct<check_name: string, columns: array<string>>", keys_of)
-    present = F.filter(F.transform(keys, located), lambda key: F.array_min(key["indexes"]) >= 0)
-    return (
-        delivery.records(keys=present)
-        .selectExpr("feed", "line_id", "fields", "inline(if(fields IS NULL, NULL, keys))")
-        .select(*_ISSUE, "line_id", F.to_json(field_texts("fields", "indexes")).alias("key"))
-    )
-
-
-def _repeated(keys: DataFrame) -> DataFrame:
-    groups = per_key(keys, [*_ISSUE, "key"], first_line_id=F.min("line_id"), group_size=F.count("*"))
-    return groups.where("group_size > 1")
+    suspects = all_cells.withColumn("trimmed", F.trim("value")).where(~passes)
+    return suspects.select("feed", check_name, "name", "line_id", "value").toDF(*_ISSUE, "line_id", "bad_value")
 
 
-def _repeated_key_samples(delivery: Delivery) -> DataFrame:
-    """The first repeated values of each key, with the number of all records that repeat one."""
-    repeated = materialize(_repeated(_key_values(delivery)))
-    totals = repeated.groupBy(*_ISSUE).agg(F.sum("group_size").alias("bad_count"))
-    examples = repeated.selectExpr(*_ISSUE, "first_line_id AS line_id", "key AS bad_value")
-    return _first_few(examples).join(totals, _ISSUE)
+def _samples(offences: DataFrame) -> DataFrame:
+    """The first offences of each issue, with the number of all its records as ``bad_count``."""
+    offences = offences.where(F.col("check_name") != _BROKEN)
+    return _first_few(offences).join(offences.groupBy(*_ISSUE).agg(F.sum("records").alias("bad_count")), _ISSUE)
 
 
 def _first_few(failures: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""A delivery as one row per field, so that a single scan can check feeds with different layouts."""
+"""A delivery as one row per field or key, so that a single scan can check feeds with different layouts."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,28 +15,52 @@ _RULE = """struct<place: int, name: string, kind: string, sql_type: string, requ
                   max_length: int, choices: array<string>>"""
 
 
-def cells(delivery: Delivery, trim: bool) -> DataFrame:
-    """One row per record and declared column, and one without a ``place`` for each broken record.
+@dataclass(frozen=True)
+class CellSource:
+    """Gives each record an array of ``entries``, with the help of columns computed once ``from_header``."""
 
-    A row has the column's ``place`` in its layout, its declaration, whether the file's header has it
-    (``delivered``) and the ``value``, in which null words are null.
+    from_header: Mapping[str, Column]
+    entries: Column
+
+
+def cells(delivery: Delivery, *sources: CellSource) -> DataFrame:
+    """One row per record and entry of the sources, and one without a ``name`` for each broken record.
+
+    A row has its declaration, whether the file's header has it (``delivered``) and the ``value``, in which
+    null words are null.
     """
-    rules = declared(delivery, _RULE, lambda layout: [vars(f) | {"place": n} for n, f in enumerate(layout.fields)])
-    records = delivery.records(indexes=F.transform(rules, lambda rule: index_in_header(rule["name"])))
-    entries = F.arrays_zip(
-        rules.alias("rule"), F.col("indexes").alias("index"), field_texts("fields", "indexes", trim).alias("value")
-    )
+    records = delivery.records(**{name: column for source in sources for name, column in source.from_header.items()})
+    entries = F.concat(*(source.entries for source in sources))
     line = ("line_id", "feed", "file_name", "line_text")
     exploded = records.select(*line, F.inline_outer(F.when(F.isnotnull("fields"), entries)))
     return exploded.selectExpr(*line, "rule.*", "index >= 0 AS delivered", "value")
 
 
-def declared(delivery: Delivery, item_type: str, describe: Callable[[Layout], list]) -> Column:
+def column_cells(delivery: Delivery, trim: bool) -> CellSource:
+    """A cell for each declared column, with its ``place`` in the layout."""
+    rules = declared(delivery, _RULE, lambda layout: [vars(f) | {"place": n} for n, f in enumerate(layout.fields)])
+    indexes = F.transform(rules, lambda rule: _index_in_header(rule["name"]))
+    return CellSource({"indexes": indexes}, _entries(rules, F.col("indexes"), field_texts("fields", "indexes", trim)))
+
+
+def key_cell(delivery: Delivery, kind: str, key_of: Callable[[Layout], Sequence[str]]) -> CellSource:
+    """A cell of this ``kind`` with the JSON list of a key's texts, where a file has all the key's columns."""
+    rules = declared(delivery, _RULE, lambda layout: [{"name": ",".join(key_of(layout)), "kind": kind}])
+    indexes = F.transform(declared(delivery, "string", key_of), _index_in_header)
+    entries = _entries(rules, F.array(F.array_min(kind)), F.array(F.to_json(field_texts("fields", kind))))
+    return CellSource({kind: indexes}, F.when(F.array_min(kind) >= 0, entries).otherwise(F.array()))
+
+
+def declared(delivery: Delivery, item_type: str, describe: Callable[[Layout], Sequence]) -> Column:
     """The list that ``describe`` gives for the layout of the row's feed, from a constant of the plan."""
     by_feed = json.dumps({feed: describe(FEEDS[feed]) for feed in delivery.feeds})
     return F.from_json(F.lit(by_feed), f"map<string, array<{item_type}>>")[F.col("feed")]
 
 
-def index_in_header(name: Column) -> Column:
+def _entries(rules: Column, indexes: Column, values: Column) -> Column:
+    return F.arrays_zip(rules.alias("rule"), indexes.alias("index"), values.alias("value"))
+
+
+def _index_in_header(name: Column) -> Column:
     """Where a file has a column, counted from 0; -1 if it lacks it."""
     return F.array_position("names", name).cast("int") - 1

@@ -26,7 +26,7 @@ def reload_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     load.refuse_misnamed_feeds(delivery, delivery.feeds)
     loaded = load.load_feeds(delivery)
     database = Database.open_or_create(spark, out_dir)
-    written = load.publish_load(database, loaded, load_orphans=load.count_orphans(loaded))
+    written = load.publish_load(database, loaded, load_orphans=load.count_orphans)
     return load.account_for_records(delivery, written)
 
 
@@ -119,7 +119,8 @@ def load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def load_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per foreign key, the rows that a load of the delivery would leave without a parent."""
-    return load.count_orphans(load.load_feeds(Delivery.open(spark, data_dir)))
+    loaded = load.load_feeds(Delivery.open(spark, data_dir))
+    return load.count_orphans({FEEDS[feed].name: result.rows for feed, result in loaded.items()})
 
 
 def csv_scan_raw(spark: SparkSession, data_dir: str, feed: str = "stadium") -> DataFrame:
@@ -129,14 +130,14 @@ def csv_scan_raw(spark: SparkSession, data_dir: str, feed: str = "stadium") -> D
 
 def audit_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each feed a verdict. Writes ``audit_summary`` and the ``audit_issues`` behind it."""
-    verdicts, issues = audit.audit(Delivery.open(spark, data_dir).parsed())
+    verdicts, issues = audit.audit(Delivery.open(spark, data_dir))
     reports = {"audit_summary": verdicts, "audit_issues": issues}
     return Database.open_or_create(spark, out_dir).publish(reports)["audit_summary"]
 
 
 def audit_issues(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the failures of every check. The written ``audit_issues`` also has samples of each."""
-    issues = audit.issues(Delivery.open(spark, data_dir).parsed())
+    issues = audit.issues(Delivery.open(spark, data_dir))
     written = Database.open_or_create(spark, out_dir).publish({"audit_issues": issues})
     return written["audit_issues"].drop("samples")
 

@@ -6,7 +6,7 @@ each other, and feeds arrive in any order. Orphans are counted afterwards.
 """
 
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from pitchframe.functions.football import match_results
 from pitchframe.functions.rules import business_fault
 from pitchframe.functions.text import comparable_key
 from pitchframe.operators.first_come import skipped_rows
-from pitchframe.operators.joins import constant_rows, look_up, union_all
+from pitchframe.operators.joins import constant_rows, flag_found, look_up, union_all
 from pitchframe.plans.ingest.records import REJECT_COLUMNS, typed_records
 from pitchframe.plans.quality.integrity import key_usage
 from pitchframe.schema import (
@@ -44,10 +44,11 @@ _POSITION = ("position_name", "position_category")
 
 @dataclass(frozen=True)
 class LoadedFeed:
-    """The ``rows`` that a feed gives, and the other records ``set_aside`` with their reasons."""
+    """The ``rows`` that a feed gives, all its ``records`` with any reason to reject them, and the lines ``skipped``."""
 
     rows: DataFrame
-    set_aside: DataFrame
+    records: DataFrame
+    skipped: DataFrame
 
 
 def load_feed(delivery: Delivery, feed: str) -> LoadedFeed:
@@ -61,16 +62,21 @@ def load_feed(delivery: Delivery, feed: str) -> LoadedFeed:
     valid = records.where("reason IS NULL")
     keys = [comparable_key(layout, key) for key in (layout.key, layout.unique, layout.exclusive) if key]
     skipped = skipped_rows(valid, "line_id", keys)
-    duplicates = valid.join(skipped, "line_id", "left_semi").withColumn("reason", F.lit(SKIPPED))
-    return LoadedFeed(
-        rows=valid.join(skipped, "line_id", "left_anti").select(*STORED.get(layout.name, layout).columns),
-        set_aside=union_all([records.where("reason IS NOT NULL"), duplicates]).select(*REJECT_COLUMNS),
-    )
+    rows = valid.join(skipped, "line_id", "left_anti").select(*STORED.get(layout.name, layout).columns)
+    return LoadedFeed(rows, records.select(*REJECT_COLUMNS), skipped)
+
+
+def set_aside(*feeds: LoadedFeed) -> DataFrame:
+    """The rejected and skipped records of a delivery's feeds. No two share a line id, so one join serves all."""
+    records, skipped = union_all(feed.records for feed in feeds), union_all(feed.skipped for feed in feeds)
+    marked = flag_found(records, ["line_id"], skipped, ["line_id"], "skipped")
+    reason = F.when(F.col("skipped"), SKIPPED).otherwise(F.col("reason"))
+    return marked.withColumn("reason", reason).where("reason IS NOT NULL").select(*REJECT_COLUMNS)
 
 
 def load_feeds(delivery: Delivery) -> dict[str, LoadedFeed]:
     """Load all feeds of the delivery side by side."""
-    delivery = delivery.parsed(by_feed=True) if len(delivery.feeds) > _FEEDS_READ_DIRECTLY else delivery
+    delivery = delivery.parsed_by_feed() if len(delivery.feeds) > _FEEDS_READ_DIRECTLY else delivery
     loaded = map_concurrently(delivery.spark, lambda feed: load_feed(delivery, feed), delivery.feeds)
     return dict(zip(delivery.feeds, loaded))
 
@@ -83,8 +89,10 @@ def refuse_misnamed_feeds(delivery: Delivery, feeds: Sequence[str]) -> None:
             raise ValueError(f"No file for {listing(sorted(absent))}, but files of no feed: {listing(delivery.strays)}")
 
 
-def publish_load(database: Database, loaded: Mapping[str, LoadedFeed], **reports: DataFrame) -> Database:
-    """Replace the loaded feeds' tables and their part of ``load_rejects`` in one step, along with any reports.
+def publish_load(
+    database: Database, loaded: Mapping[str, LoadedFeed], **reports: Callable[[Tables], DataFrame]
+) -> Database:
+    """Replace the loaded feeds' tables and their part of ``load_rejects`` in one step, along with reports on them.
 
     Each file is sorted by key, so that a lookup by id can skip most of it.
     """
@@ -93,10 +101,10 @@ def publish_load(database: Database, loaded: Mapping[str, LoadedFeed], **reports
         tables[PLAYERS.name] = _stored_form(ChainMap(tables, database))
     elif POSITIONS.name in tables and DELIVERED_PLAYERS.name in database:
         tables[PLAYERS.name] = _with_new_positions(database, tables[POSITIONS.name])
-    rejects = [result.set_aside for result in loaded.values()]
+    rejects = [set_aside(*loaded.values())]
     if REJECTS_TABLE in database:
         rejects.append(database[REJECTS_TABLE].where(~F.col("feed").isin(*loaded)))
-    return database.publish(replace={**tables, REJECTS_TABLE: union_all(rejects), **reports})
+    return database.publish(replace={**tables, REJECTS_TABLE: union_all(rejects)}, derive=reports)
 
 
 def _stored_form(tables: Tables) -> DataFrame:
@@ -145,15 +153,15 @@ def account_for_records(delivery: Delivery, written: Tables) -> DataFrame:
     return fates.groupBy("feed").agg(F.expr("nvl(sum(record_count), 0) AS record_count"), *counts).orderBy("feed")
 
 
-def count_orphans(loaded: Mapping[str, LoadedFeed]) -> DataFrame:
-    """For each foreign key between loaded feeds: how many rows use it, and how many find no parent."""
-    tables = {feed: result.rows for feed, result in loaded.items()}
-    layouts = {feed: replace(FEEDS[feed], name=feed) for feed in loaded}
+def count_orphans(loaded: Tables) -> DataFrame:
+    """For each foreign key between the tables of the feeds: how many rows use it, and how many find no parent."""
+    tables = {feed: loaded[layout.name] for feed, layout in FEEDS.items() if layout.name in loaded}
+    layouts = {feed: replace(FEEDS[feed], name=feed) for feed in tables}
     links = [
         ForeignKey(child, field, layouts[FEED_OF_TABLE[field.parent]])
         for child in layouts.values()
         for field in child.fields
-        if FEED_OF_TABLE.get(field.parent) in loaded
+        if FEED_OF_TABLE.get(field.parent) in tables
     ]
     usages = [
         key_usage(tables, [link for link in links if link.field.kind is kind]).drop("value")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.csv import field_texts
 from pitchframe.functions.parsing import to_declared_type
 from pitchframe.operators.joins import first_per_key
-from pitchframe.plans.ingest.cells import cells
+from pitchframe.plans.ingest.cells import cells, column_cells
 from pitchframe.schema import FEEDS, Field, Kind, Layout
 from pitchframe.sources.delivery import Delivery
 
@@ -75,7 +75,8 @@ def untypable_records(delivery: Delivery) -> DataFrame:
         if kind not in (Kind.TEXT, Kind.CHOICE):
             unfit = F.when(to_declared_type("value", field).isNull(), _UNFIT_REASONS[kind])
             reason = reason.when(F.expr(f"kind = '{kind}' AND sql_type = '{sql_type}'"), unfit)
-    faults = cells(delivery, trim=True).withColumn("reason", reason).where("reason IS NOT NULL")
+    judged = cells(delivery, column_cells(delivery, trim=True)).withColumn("reason", reason)
+    faults = judged.where("reason IS NOT NULL")
     return first_per_key(faults.withColumnRenamed("name", "column_name"), ["line_id"], "place").select(*REJECT_COLUMNS)
 
 

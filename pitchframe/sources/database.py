@@ -13,7 +13,7 @@ early leaves only unlisted files behind. There is one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,10 +144,12 @@ class Database(Mapping[str, DataFrame]):
         next_ids: Mapping[str, int] | None = None,
         progress: Mapping[str, int] | None = None,
         gather: int = 1,
+        derive: Mapping[str, Callable[["Database"], DataFrame]] | None = None,
     ) -> "Database":
         """Replace some tables and append to others, all or nothing, and return the new version.
 
         An append writes only the new rows, in one folder with those of the ``gather`` - 1 versions before.
+        The tables in ``derive`` are computed from the others once those are written, and appear with them.
         Raises ``FileExistsError`` if somebody else has published since this version was opened.
         """
         replace, append = replace or {}, append or {}
@@ -163,15 +165,18 @@ class Database(Mapping[str, DataFrame]):
                 earlier = self.spark.read.schema(schemas[name]).parquet(*(f"{self.folder}/{path}" for path in recent))
                 tables[name], paths[name] = earlier.unionByName(tables[name]), paths[name][: -len(recent)]
         data = f"data/{self.version.number + 1:09d}-{uuid.uuid4().hex[:12]}"
-        map_concurrently(
-            self.spark, lambda name: tables[name].write.parquet(f"{self.folder}/{data}/{name}"), tables
-        )
 
-        for name, rows in tables.items():
-            earlier = paths.get(name, []) if name in append else []
-            paths[name] = [*earlier, f"{data}/{name}"]
-            if not earlier:
-                schemas[name] = ", ".join(f"{column} {sql_type}" for column, sql_type in rows.dtypes)
+        def write(batch: Mapping[str, DataFrame]) -> None:
+            map_concurrently(self.spark, lambda name: batch[name].write.parquet(f"{self.folder}/{data}/{name}"), batch)
+            for name, rows in batch.items():
+                earlier = paths.get(name, []) if name in append else []
+                paths[name] = [*earlier, f"{data}/{name}"]
+                if not earlier:
+                    schemas[name] = ", ".join(f"{column} {sql_type}" for column, sql_type in rows.dtypes)
+
+        write(tables)
+        written = Database(self.spark, self.folder, Version(paths=paths, schemas=schemas))
+        write({name: compute(written) for name, compute in (derive or {}).items()})
         version = Version(
             self.version.number + 1,
             paths,

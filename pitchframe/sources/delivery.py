@@ -91,9 +91,9 @@ class Delivery:
         is_feed = F.col("feed") == feed
         return replace(self, feeds=(feed,), lines=self.lines.where(is_feed), headers=self.headers.where(is_feed))
 
-    def parsed(self, by_feed: bool = False) -> "Delivery":
-        """The same delivery with its lines split into fields once, for several passes over all or ``by_feed``."""
-        return replace(self, lines=materialize(self._split_lines(), partition_by=["feed"] if by_feed else []))
+    def parsed_by_feed(self) -> "Delivery":
+        """The same delivery with its lines split into fields once, and stored so that a feed reads only its own."""
+        return replace(self, lines=materialize(self._split_lines(), partition_by=["feed"]))
 
     def with_columns(self, names: Sequence[str]) -> "Delivery":
         """Read every file as if its header had these names. A field under an undeclared name is dropped."""
