@@ -14,6 +14,8 @@ from pitchframe.operators.iteration import repeat
 from pitchframe.operators.joins import look_up, look_up_grouped, union_all, without
 from pitchframe.sources.scratch import materialize
 
+_STEPS_BY_ID = 2
+
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each ``node``, given directed edges of ``source``, ``target`` and ``weight``.
@@ -52,7 +54,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Every step merges each node into the one of itself and its neighbours that has the lowest hash. That
     shrinks any graph by a constant factor on average, so even a long chain takes few steps (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    Brand and Todor, "In-database connected component analysis", 2020). The first steps go by the ids
+    themselves instead, which settles a star around its lowest node at once, where a hash only halves it.
     """
     merges = []
     for step in count():
@@ -60,9 +63,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = materialize(ends.where("source <> target").distinct())
         if edges.isEmpty():
             break
-        leader = f"if(xxhash64({step}, source) < xxhash64({step}, target), source, target)"
+        rank = ("{}" if step < _STEPS_BY_ID else f"xxhash64({step}, {{}})").format
+        leader = f"if({rank('source')} < {rank('target')}, source, target)"
         offers = edges.selectExpr("explode(array(source, target)) AS node", f"{leader} AS leader")
-        leaders = offers.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({step}, leader)) AS component"))
+        leaders = offers.groupBy("node").agg(F.expr(f"min_by(leader, {rank('leader')}) AS component"))
         merges.append(materialize(leaders))
         edges = _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
 

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from pitchframe.operators.graph import connected_components, page_rank
-from tests.support import rows_of
+from tests.support import plans_that_run, rows_of
 
 
 def graph(spark, nodes, edges):
@@ -25,6 +25,14 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     assert sorted(groups.values(), key=min) == [set(star), {500}, {501}, set(chain)]
 
 
+def test_stars_around_their_lowest_nodes_take_one_step(spark):
+    nodes, edges = graph(spark, range(600), [(node, node % 3, 1) for node in range(600)])
+    with plans_that_run(spark) as plans:
+        labels = dict(rows_of(connected_components(nodes, edges)))
+    assert labels == {node: node % 3 for node in range(600)}
+    assert len([plan for plan in plans if "min_by" in plan]) == 1
+
+
 def test_page_rank_with_weights_and_a_dead_end(spark):
     edges = [(0, 1, 3), (0, 2, 1), (1, 0, 1)]
     scores = [0.25] * 4
