@@ -11,8 +11,9 @@ from pitchframe.sources.scratch import materialize
 def with_components(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` a label of its ``component``, and as ``component_id`` the lowest ``first_id`` in it.
 
-    ``links`` join a ``source`` and a ``target`` node. The result is a written table, so a join with the
-    members of the classes can be split where one class is very large.
+    ``links`` join a ``source`` and a ``target`` node, and take the fewest steps as stars around their lowest
+    nodes. The result is a written table, so a join with the members of the classes can be split where one class
+    is very large.
     """
     labelled = materialize(classes.join(connected_components(classes.select("node"), links), "node"))
     return materialize(look_up_grouped(labelled, labelled, ["component"], component_id=F.min("first_id")))

@@ -2,15 +2,17 @@
 
 See Liu et al., "An Investigation of Practical Approximate Nearest Neighbor Algorithms", 2004. Exact copies
 are merged first. Each tree halves the vectors of a label again and again by random hyperplanes, and a
-vector close to a plane goes to both sides. The pairs within a leaf are verified by their exact cosine.
-A leaf that stays large, as a mass of near copies does, is compared in tiles of bounded size. Tasks pass on
-counts and a spanning forest, never the pairs themselves.
+vector close to a plane goes to both sides. Within a leaf, vectors are compared by 16-byte sketches. Only the
+clusters that this leaves are fetched in full, once however many trees found them, and verified by their exact
+cosines. A leaf that stays large, as a mass of near copies does, is verified in tiles of bounded size. Tasks pass
+on counts and a spanning forest, never the pairs themselves.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import accumulate, pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -19,12 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.llm.arrays import join_trees, mix
+from pitchframe.llm.arrays import join_trees, mix, run_bounds
 from pitchframe.llm.components import with_components
-from pitchframe.llm.tasks import map_each_group, map_partitions
+from pitchframe.llm.tasks import map_each_group, map_groups, map_partitions
 from pitchframe.operators.joins import look_up_grouped, union_all
 from pitchframe.sources.scratch import materialize
 
+# A sketch says on which side of so many random planes a vector lies (Charikar, "Similarity Estimation Techniques
+# from Rounding Algorithms", 2002), and hides a link at the threshold with at most this probability.
+SKETCH_BITS = 128
+SKETCH_MISS_RATE = 1e-7
+
 _DIRECTIONS = 4096
 _VECTORS_AT_ONCE = 512
 
@@ -71,9 +78,11 @@ def find_similar_vectors(vectors: DataFrame, min_cosine: float, forest: Forest =
     classes = classes.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()))
 
-    tiles = _tiles(classes, _leaves(classes, min_cosine, forest), forest.max_leaf)
+    candidates = _candidates(classes, _leaves(classes, min_cosine, forest), min_cosine, forest)
+    tiles = _tiles(classes, candidates, forest.max_leaf)
     compare = partial(_compare_tile, min_cosine=min_cosine)
-    found = materialize(map_each_group(tiles, "tile", compare, "node bigint, partners bigint, root bigint"))
+    schema = "node bigint, partners bigint, root bigint"
+    found = materialize(map_each_group(tiles, "tile", compare, schema, order=["node"]))
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     counted = classes.join(partners, "node", "left")
@@ -84,6 +93,13 @@ def find_similar_vectors(vectors: DataFrame, min_cosine: float, forest: Forest =
     return result.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
+def sketch_radius(min_cosine: float) -> int:
+    """In how many bits the sketches of two linked vectors may differ. Each does with a chance of angle / pi."""
+    apart, counts = math.acos(min_cosine) / math.pi, range(SKETCH_BITS + 1)
+    chances = (math.comb(SKETCH_BITS, bits) * apart**bits * (1 - apart) ** (SKETCH_BITS - bits) for bits in counts)
+    return next(bits for bits, covered in enumerate(accumulate(chances)) if covered >= 1 - SKETCH_MISS_RATE)
+
+
 def _leaves(classes: DataFrame, min_cosine: float, forest: Forest) -> DataFrame:
     """Every leaf ``cell`` that a ``node`` shares with others, and its ``size``.
 
@@ -135,20 +151,53 @@ def _descend(batches: Iterator[pa.RecordBatch], margin: float, seed: int) -> Ite
             walks, cells, depths = walks[~there], cells[~there], depths[~there]
 
 
-def _tiles(classes: DataFrame, leaves: DataFrame, max_leaf: int) -> DataFrame:
-    """Each vector in the tiles of its leaves. A leaf is cut into blocks, and a tile is a pair of those."""
-    own_leaves = leaves.groupBy("node").agg(F.collect_list(F.struct("cell", "size")).alias("leaves"))
-    rows = classes.select("node", "copies", "embedding").join(own_leaves, "node").select("*", F.inline("leaves"))
+def _candidates(classes: DataFrame, leaves: DataFrame, min_cosine: float, forest: Forest) -> DataFrame:
+    """The cells worth verifying: each cluster of close sketches within a leaf, and the large leaves whole."""
+    sketch = partial(_sketch, seed=forest.seed)
+    sketches = map_partitions(classes.select("node", "embedding"), sketch, "node bigint, high bigint, low bigint")
+    is_small = F.col("size") <= forest.max_leaf
+    sketched = leaves.where(is_small).drop("size").join(sketches, "node")
+    cluster = partial(_cluster_sketches, radius=sketch_radius(min_cosine))
+    clusters = map_groups(sketched, "cell", cluster, "node bigint, cell bigint, size bigint")
+    return clusters.unionByName(leaves.where(~is_small))
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[dict]:
+    for batch in _batches_of_one_length(batches):
+        vectors = _unit_vectors(batch["embedding"])
+        sides = vectors @ _directions(vectors.shape[1], seed)[:SKETCH_BITS].T >= 0
+        high, low = np.packbits(sides, axis=1).view(np.int64).T
+        yield {"node": batch["node"], "high": high, "low": low}
+
+
+def _cluster_sketches(leaves: pa.Table, radius: int) -> Iterator[dict]:
+    """The members of each cluster of two or more. Its ``cell`` is a hash of them, and so the same in every tree."""
+    nodes, high, low = (leaves[name].to_numpy().view(np.uint64) for name in ("node", "high", "low"))
+    roots = np.arange(len(nodes))
+    for start, end in pairwise(run_bounds(leaves["cell"].to_numpy())):
+        differing = sum(np.bitwise_count(half[start:end, None] ^ half[start:end]) for half in (high, low))
+        roots[start:end] = start + join_trees(np.arange(end - start), *np.nonzero(differing <= radius))
+    cells = np.zeros_like(nodes)
+    np.add.at(cells, roots, mix(~nodes))
+    sizes = np.bincount(roots)[roots]
+    shared = sizes > 1
+    yield {"node": nodes[shared].view(np.int64), "cell": cells[roots[shared]].view(np.int64), "size": sizes[shared]}
+
+
+def _tiles(classes: DataFrame, candidates: DataFrame, max_leaf: int) -> DataFrame:
+    """Each vector in the tiles of its different cells. A cell is cut into blocks, and a tile is a pair of those."""
+    own_cells = candidates.groupBy("node").agg(F.collect_set(F.struct("cell", "size")).alias("cells"))
+    rows = classes.select("node", "copies", "embedding").join(own_cells, "node").select("*", F.inline("cells"))
     blocks = F.ceil(F.col("size") / max_leaf)
-    earlier = F.filter("leaves.cell", lambda cell: cell < F.col("cell"))
-    rows = rows.withColumns({"earlier_leaves": earlier, "block": F.pmod(F.xxhash64("node"), blocks)})
+    earlier = F.filter("cells.cell", lambda cell: cell < F.col("cell"))
+    rows = rows.withColumns({"earlier_cells": earlier, "block": F.pmod(F.xxhash64("node"), blocks)})
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     tile = F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other"))
-    return rows.select(tile.alias("tile"), "block", "other", "node", "copies", "embedding", "earlier_leaves")
+    return rows.select(tile.alias("tile"), "block", "other", "node", "copies", "embedding", "earlier_cells")
 
 
 def _compare_tile(tile: pa.Table, min_cosine: float) -> Iterator[dict]:
-    """Each vector's number of partners here and the root of its tree. A pair counts only in its first leaf."""
+    """Each vector's number of partners here and the root of its tree. A pair counts only in its first cell."""
     vectors = _unit_vectors(tile["embedding"])
     linked = (vectors @ vectors.T >= min_cosine) & (tile["other"].to_numpy()[:, None] == tile["block"].to_numpy())
     linked = np.triu(linked, 1)
@@ -156,7 +205,7 @@ def _compare_tile(tile: pa.Table, min_cosine: float) -> Iterator[dict]:
     if not len(involved):
         return
     tile = tile.take(involved)
-    linked = linked[np.ix_(involved, involved)] & ~_share_a_value(tile["earlier_leaves"].combine_chunks())
+    linked = linked[np.ix_(involved, involved)] & ~_share_a_value(tile["earlier_cells"].combine_chunks())
 
     partners = (linked | linked.T) @ tile["copies"].to_numpy()
     nodes = tile["node"].to_numpy()

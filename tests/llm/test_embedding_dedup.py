@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 
 from pitchframe.llm import embedding_dedup, jobs
-from pitchframe.llm.embedding_dedup import Forest, find_similar_vectors
+from pitchframe.llm.embedding_dedup import SKETCH_BITS, Forest, find_similar_vectors, sketch_radius
 from tests.llm.corpus import lowest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, read_table, rows_of, values_of
 
@@ -58,6 +58,29 @@ def test_a_mass_of_near_copies_is_counted_once_per_pair_in_bounded_tiles(spark,
     assert max(Counter(values_of(tiles[0], "tile")).values()) <= 3 * 50
 
 
+def test_only_vectors_with_a_near_copy_are_fetched_in_full_and_only_once(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    matrix = rng.standard_normal((1_000, 64))
+    matrix = [*matrix.tolist(), *(at_cosine(rng, vector, 0.995) for vector in matrix[:100])]
+    rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(matrix)]
+    tiles, make_tiles = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: tiles.append(make_tiles(*given)) or tiles[0])
+
+    result = find_similar_vectors(vectors(spark, rows), 0.98, Forest(max_leaf=200))
+
+    assert_same_rows(rows_of(result), compared_with_all(rows, 0.98))
+    assert tiles[0].count() == 200
+
+
+def test_sketches_of_vectors_at_the_threshold_lie_within_the_radius():
+    rng = np.random.default_rng(3)
+    matrix, planes = rng.standard_normal((5_000, 16)), rng.standard_normal((16, SKETCH_BITS))
+    for cosine in (0.5, 0.98):
+        twins = np.array([at_cosine(rng, vector, cosine) for vector in matrix])
+        assert ((matrix @ planes >= 0) != (twins @ planes >= 0)).sum(axis=1).max() <= sketch_radius(cosine)
+    assert sketch_radius(1.0) == 0 and sketch_radius(0.98) < SKETCH_BITS / 4 and sketch_radius(-1.0) == SKETCH_BITS
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(100 + 2 * n + twin, vector, 1) for n, vector in enumerate(unusable) for twin in (0, 1)]
