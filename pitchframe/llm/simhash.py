@@ -146,7 +146,8 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, max_bucket: int)
 
     # So few bits remain in a bucket of 2 ** radius fingerprints that it can't be split any further.
     buckets = _bounded_buckets(classes.select("node"), radius, max(max_bucket, 2**radius))
-    links = map_groups(buckets, "bucket", partial(_spanning_links, radius=radius), "source bigint, target bigint")
+    link = partial(_spanning_links, radius=radius)
+    links = map_groups(buckets, "bucket", link, "source bigint, target bigint", order=["node"])
     return rows.join(with_components(classes, links), F.col("fingerprint") == F.col("node"))
 
 
