@@ -41,11 +41,13 @@ def map_partitions(
     return rows.mapInArrow(run, schema)
 
 
-def map_text_blocks(rows: DataFrame, function: TableFunction, schema: str, block_bytes: int) -> DataFrame:
-    """Call ``function`` on blocks of rows that hold about ``block_bytes`` of ``text``."""
+def map_text_blocks(
+    rows: DataFrame, function: TableFunction, schema: str, block_bytes: int, column: str = "text"
+) -> DataFrame:
+    """Call ``function`` on blocks of rows that hold about ``block_bytes`` in ``column``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, Any]]:
-        for block in text_blocks(batches, block_bytes):
+        for block in text_blocks(batches, block_bytes, column):
             yield from function(block)
 
     return map_partitions(rows, run, schema)
@@ -79,12 +81,12 @@ def map_each_group(
     return map_groups(rows, key, run, schema, order)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
-    """The rows in order, in tables that exceed ``block_bytes`` of ``text`` by less than one row."""
+def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int, column: str = "text") -> Iterator[pa.Table]:
+    """The rows in order, in tables that exceed ``block_bytes`` in ``column`` by less than one row."""
     rest = []
     for batch in batches:
         table = pa.Table.from_batches([*rest, batch])
-        bounds = cut_by_weight(pc.binary_length(table["text"]).to_numpy() + ROW_BYTES, block_bytes)
+        bounds = cut_by_weight(pc.binary_length(table[column]).to_numpy() + ROW_BYTES, block_bytes)
         blocks = [table.slice(start, end - start) for start, end in zip(bounds, bounds[1:])]
         rest = blocks.pop().to_batches() if blocks else []
         yield from blocks
