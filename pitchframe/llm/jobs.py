@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.llm import (
+    alignment,
     chat,
+    compression,
     embedding_dedup,
     language_model,
     packing,
+    periodic_runs,
     quality,
     recipe,
     simhash,
+    token_links,
     token_store,
     toxicity,
     url_filter,
@@ -94,6 +98,35 @@ def embedding_groups(spark: SparkSession, data_dir: str, min_cosine: float = 0.9
     return embedding_dedup.find_similar_vectors(read_table(spark, data_dir, "embeddings"), min_cosine)
 
 
+def token_alignment(
+    spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Align two tokenizers on every document, and tell how usual its links are in the whole corpus.
+
+    With ``out_dir``, the aligned ``stretches`` and the ``link_counts`` of all id pairs are kept there.
+    """
+    docs = read_table(token_store.session_for_long_rows(spark), data_dir, "documents")
+    stretches = alignment.align_documents(docs, recipe.tokenizer_pair(a_file, b_file))
+    counts = token_links.count_links(stretches)
+    if out_dir:
+        stretches.write.parquet(f"{out_dir}/stretches")
+        counts.write.parquet(f"{out_dir}/link_counts")
+    return materialize(token_links.summarise_texts(stretches, counts), spark)
+
+
+def repeated_runs(spark: SparkSession, data_dir: str, min_length: int = 6, min_repeats: int = 4) -> DataFrame:
+    """List the stretches in which a document repeats itself, and give its text with each of them said once."""
+    return periodic_runs.find_runs(read_table(spark, data_dir, "documents"), min_length, min_repeats)
+
+
+def compression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by whether good or bad text helps more to compress it. A fifth of the labels is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = compression.score_quality(docs, recipe.quality_classifier(docs, read_table(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= recipe.MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", recipe.is_held_out().alias("held_out"), "score", predicted, *scores.columns[2:])
+
+
 def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         ids, bounds = batch["ids"].values.to_numpy().astype(TOKEN), batch["ids"].offsets.to_pylist()

@@ -5,9 +5,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe.llm.compression import Classifier, train_classifier
 from pitchframe.llm.mixing import cyclic_weights, plan_mix
 from pitchframe.llm.packing import pack_documents
 from pitchframe.llm.quality import QualityModel, fit_quality_model
+from pitchframe.llm.tokenizer_pair import TokenizerPair
 from pitchframe.llm.tokenizing import Encoder
 from pitchframe.llm.toxic_cues import mark_toxic_words
 from pitchframe.llm.toxicity import Tagger, train_tagger
@@ -24,6 +26,9 @@ TOKENIZER_NAME = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 PACKED_END_ID = 1
 STORED_END_ID = 2
+ALIGNED_TOKENIZER_NAMES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
+MIN_QUALITY_SCORE = 0.3
 
 URL_RULES = (
     Rule("allow", "com"),
@@ -43,13 +48,19 @@ def encoder(end_id: int, tokenizer_file: str | None = None) -> Encoder:
     return Encoder.from_file(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME), end_id)
 
 
+def tokenizer_pair(a_file: str | None = None, b_file: str | None = None) -> TokenizerPair:
+    """The given tokenizers, or the usual two from the folder that ``TOKENIZER_DIR`` names."""
+    given = zip((a_file, b_file), ALIGNED_TOKENIZER_NAMES)
+    return TokenizerPair.from_files(*(file or os.path.join(os.environ["TOKENIZER_DIR"], name) for file, name in given))
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Compares all documents with those whose ``quality`` label is 1."""
     return fit_quality_model(docs, labels.where(F.col("quality") == 1))
 
 
 def is_held_out() -> Column:
-    """Marks the fifth of all ``doc_id`` whose toxicity labels are kept for evaluation."""
+    """Marks the fifth of all ``doc_id`` whose labels are kept for evaluation."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
@@ -58,6 +69,11 @@ def toxicity_tagger(docs: DataFrame, labels: DataFrame) -> Tagger:
     return train_tagger(mark_toxic_words(docs, labels.where(~is_held_out())))
 
 
+def quality_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """Learns from the ``quality`` labels that aren't held out."""
+    return train_classifier(docs, labels.where(~is_held_out()))
+
+
 def mix_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX_SHARE, MAX_COPIES, seed)
 
