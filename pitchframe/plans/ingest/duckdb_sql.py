@@ -17,25 +17,30 @@ _DECLARED_KEYS = ",\n".join(
     if key
 )
 
-# ``cells`` has one row per unbroken record and declared column: ``raw`` as delivered, ``text`` trimmed.
-_CELLS = rf"""
-    WITH RECURSIVE declared (
-        feed, place, column_name, kind, sql_type, required, max_length, choices, zero_default, parent_feed
-    ) AS (VALUES {_DECLARED_COLUMNS}
-    ), declared_keys (feed, check_name, key_columns) AS (VALUES {_DECLARED_KEYS}
-    ), lines AS (
+
+def _lines_and_headers(chosen: str) -> str:
+    return rf"""lines AS (
         SELECT *, regexp_replace(line_text, '\r$', '') AS content,
                line_id = min(line_id) OVER (PARTITION BY feed, file_name) AS is_header,
                CASE WHEN regexp_full_match(content || ',', '(("([^"]|"")*"|[^",]*),)+') THEN [
                    if(part LIKE '"%', replace(part[2:-3], '""', '"'), part[:-2])
                    FOR part IN regexp_extract_all(content || ',', '("([^"]|"")*"|[^",]*),')
                ] END AS fields
-        FROM csv_lines WHERE feed IN {_FEED_NAMES}
+        FROM csv_lines WHERE {chosen}
     ), headers AS (
         SELECT feed, file_name,
                if(content = '' OR fields IS NULL, [], [lower(trim(f, ' ')) FOR f IN fields]) AS names
         FROM lines WHERE is_header
-    ), records AS (
+    )"""
+
+
+# ``cells`` has one row per unbroken record and declared column: ``raw`` as delivered, ``text`` trimmed.
+_CELLS = rf"""
+    WITH RECURSIVE declared (
+        feed, place, column_name, kind, sql_type, required, max_length, choices, zero_default, parent_feed
+    ) AS (VALUES {_DECLARED_COLUMNS}
+    ), declared_keys (feed, check_name, key_columns) AS (VALUES {_DECLARED_KEYS}
+    ), {_lines_and_headers(f"feed IN {_FEED_NAMES}")}, records AS (
         SELECT *, fields IS NULL OR len(fields) > len(names) AS broken
         FROM lines JOIN headers USING (feed, file_name) WHERE NOT is_header AND content <> ''
     ), cells AS (
@@ -238,3 +243,20 @@ CHECK_COUNTRY_KEYS = f"""
     ) codes LEFT JOIN ({_loaded_table("country")}) c
     ON lower(strip_accents(code)) = lower(strip_accents(c.country_abbr))
     WHERE code IS NOT NULL GROUP BY table_name, column_name, code, country_name"""
+
+IDENTIFY_CSV_FILES = f"""
+    WITH {_lines_and_headers("true")}, layouts (layout, declared) AS (
+        VALUES {", ".join(f"('{feed}', {layout.columns})" for feed, layout in FEEDS.items())}
+    ), fits AS (
+        SELECT feed, file_name, layout,
+               len([name FOR name IN declared IF name IN names]) / len(list_distinct(names || declared)) AS fit
+        FROM headers, layouts
+    )
+    SELECT feed, file_name, own_fit, if(other_fit > 0, best, NULL) AS other_feed, other_fit,
+           CASE WHEN own_fit IS NULL THEN 'stray' WHEN other_fit > own_fit THEN 'misnamed'
+                WHEN own_fit = 0 THEN 'unrecognized' ELSE 'ok' END AS status
+    FROM (
+        SELECT feed, file_name, max(fit) FILTER (layout = feed) AS own_fit,
+               max(fit) FILTER (layout <> feed) AS other_fit,
+               first(layout ORDER BY fit DESC, layout) FILTER (layout <> feed) AS best
+        FROM fits GROUP BY feed, file_name)"""

@@ -4,26 +4,31 @@ That is a folder of CSV files, or one that holds their lines as the table ``csv_
 published to the database in ``out_dir``; without one the job is a trial run in a temporary database.
 """
 
+import warnings
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitchframe.plans.ingest import audit, load, records
+from pitchframe.plans.ingest import audit, identify, load, records
 from pitchframe.plans.quality.integrity import country_codes
 from pitchframe.schema import COUNTRIES, DELIVERED_PLAYERS, FEEDS, POSITIONS
-from pitchframe.session import map_concurrently
+from pitchframe.session import map_concurrently, run_concurrently
 from pitchframe.sources.database import Database
-from pitchframe.sources.delivery import Delivery
+from pitchframe.sources.delivery import Delivery, file_headers
 
 
 def reload_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace all tables from a delivery in one step, and say what became of each feed's records.
 
     Also writes ``load_rejects`` and ``load_orphans``. A feed that wasn't delivered gives an empty table,
-    unless the folder also holds files of no feed: then nothing is loaded.
+    unless the folder also holds files of no feed: then nothing is loaded. Nor is anything if a file's header
+    fits another feed better than its own.
     """
     delivery = Delivery.open(spark, data_dir)
     load.refuse_misnamed_feeds(delivery, delivery.feeds)
+    identify.refuse_misnamed_files(delivery.headers, delivery.feeds)
     loaded = load.load_feeds(delivery)
     database = Database.open_or_create(spark, out_dir)
     written = load.publish_load(database, loaded, load_orphans=load.count_orphans)
@@ -103,12 +108,24 @@ def link_player_positions(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def check_country_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Look up every country code of the stored clubs, coaches and players, after adding any delivered countries."""
+    """Look up every country code of the stored clubs, coaches and players, after adding any delivered countries.
+
+    If countries are neither stored nor delivered, every code dangles and no table is added.
+    """
     database = Database.open(spark, data_dir).continued_in(out_dir)
-    delivery = Delivery.open(spark, data_dir, ["country"])
-    if COUNTRIES.name not in database or not delivery.headers.isEmpty():
+    delivery = _open_some_feeds(spark, data_dir, ["country"])
+    if "country" in delivery.line_counts:
         database = load.publish_load(database, load.load_feeds(delivery))
-    return country_codes(database)
+    if COUNTRIES.name in database:
+        return country_codes(database)
+    load.refuse_misnamed_feeds(delivery, ["country"])
+    warnings.warn(f"No countries are stored or delivered in {data_dir}", stacklevel=2)
+    return country_codes({**database, COUNTRIES.name: load.load_feed(delivery, "country").rows})
+
+
+def identify_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how well each file's header fits the feed that it is named after, and which other feed fits best."""
+    return identify.identify_files(file_headers(spark, data_dir))
 
 
 def load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -155,9 +172,18 @@ def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_into(
     database: Database, data_dir: str, feed: str, columns: str | None = None, if_delivered: Sequence[str] = ()
 ) -> Database:
-    delivery = Delivery.open(database.spark, data_dir, [feed, *if_delivered])
+    delivery = _open_some_feeds(database.spark, data_dir, [feed, *if_delivered], by_position=[feed] if columns else [])
     load.refuse_misnamed_feeds(delivery, [feed])
-    sources = {extra: delivery for extra in if_delivered if not delivery.of_feed(extra).headers.isEmpty()}
+    sources = {extra: delivery for extra in if_delivered if extra in delivery.line_counts}
     sources[feed] = delivery.with_columns(columns.split(",")) if columns else delivery
     loaded = map_concurrently(database.spark, lambda name: load.load_feed(sources[name], name), sources)
     return load.publish_load(database, dict(zip(sources, loaded)))
+
+
+def _open_some_feeds(
+    spark: SparkSession, data_dir: str, feeds: Sequence[str], by_position: Sequence[str] = ()
+) -> Delivery:
+    """Open some feeds while checking all headers, since a file of theirs may go by the name of any other."""
+    headers = file_headers(spark, data_dir).where(~F.col("feed").isin(*by_position))
+    check = partial(identify.refuse_misnamed_files, headers, feeds)
+    return run_concurrently(spark, partial(Delivery.open, spark, data_dir, feeds), check)[0]

@@ -83,10 +83,8 @@ def load_feeds(delivery: Delivery) -> dict[str, LoadedFeed]:
 
 def refuse_misnamed_feeds(delivery: Delivery, feeds: Sequence[str]) -> None:
     """Raise ``ValueError`` rather than empty the table of a feed whose file may just have the wrong name."""
-    if delivery.strays:
-        absent = set(feeds) - {row.feed for row in delivery.headers.select("feed").distinct().take(len(FEEDS))}
-        if absent:
-            raise ValueError(f"No file for {listing(sorted(absent))}, but files of no feed: {listing(delivery.strays)}")
+    if delivery.strays and (absent := set(feeds) - set(delivery.line_counts)):
+        raise ValueError(f"No file for {listing(sorted(absent))}, but files of no feed: {listing(delivery.strays)}")
 
 
 def publish_load(

@@ -8,7 +8,7 @@ compression is unpacked by one task, and its lines are spread out afterwards.
 
 import re
 import warnings
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions.csv import header_names, line_content, split_fields
-from pitchframe.operators.joins import constant_rows
+from pitchframe.operators.joins import constant_rows, first_per_key
 from pitchframe.operators.ordered import with_running_totals
 from pitchframe.schema import CSV_LINES, FEEDS
 from pitchframe.session import run_concurrently
@@ -32,8 +32,9 @@ TEXT_FILE_OPTIONS = {
 
 _READABLE = re.compile(rf"\.(?i:csv)(\.({'|'.join(_COMPRESSIONS)}))?$")
 _OF_A_DATABASE = re.compile(r"\.parquet$|(^|/)(versions|checkpoints)/")
-# What is left of a file name without these, in lower case, is its feed.
-_NOT_THE_FEED = r"([_-]part|[^a-z_-]).*|[_-]"
+# A file name in lower case is its feed, but for separators, a part number and extensions. Paths encode a space.
+_SEPARATOR = r"(%20|[ ._+(-])"
+_NOT_THE_FEED = rf"(\.csv\b|{_SEPARATOR}part(?![a-z])|[0-9]).*|\.[^.]*$|{_SEPARATOR}"
 
 _FILE = ["feed", "file_name"]
 _LINES_WORTH_SPREADING = 20_000
@@ -47,22 +48,23 @@ class StrayFilesWarning(UserWarning):
 class Delivery:
     """The lines of some feeds, and one row per file with its ``header_id``, ``names`` and ``record_count``.
 
-    The ``bunched`` feeds have many lines in few tasks; null stands for all feeds together. ``strays`` are
-    the files in the folder that belong to no feed.
+    The ``bunched`` feeds have many lines in few tasks; there and in ``line_counts``, null stands for all feeds
+    together. ``strays`` are the files in the folder that belong to no feed.
     """
 
     feeds: tuple[str, ...]
     lines: DataFrame
     headers: DataFrame
     bunched: frozenset[str | None]
+    line_counts: Mapping[str | None, int]
     strays: tuple[str, ...] = ()
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, feeds: Sequence[str] = tuple(FEEDS)) -> "Delivery":
         """Read the CSV files in a folder, or its ``csv_lines`` table if it has one.
 
-        A file is named after its feed, in any case, with any ``_`` or ``-`` and an optional part number:
-        ``marketvalue.csv`` and ``Market_Value_0007.csv.gz`` both hold valuations. Files count as delivered in
+        A file is named after its feed, in any case, with any separators and an optional part number:
+        ``marketvalue.csv`` and ``Market Value_0007.csv.gz`` both hold valuations. Files count as delivered in
         the order of their paths. See ``stray_files`` for all others.
         """
         if lines_table := find_lines_table(spark, folder):
@@ -80,8 +82,9 @@ class Delivery:
         parts = lines.groupBy(*_FILE, F.spark_partition_id().alias("task"))
         filled = F.count_if(~F.col("line_text").isin("", "\r"))
         parts = materialize(parts.agg(F.min("line_id").alias("first_id"), filled.alias("lines")))
-        steps = (partial(_read_headers, lines, parts), partial(_find_bunched_feeds, parts))
-        return cls(tuple(feeds), lines, *run_concurrently(lines.sparkSession, *steps))
+        steps = (partial(_read_headers, lines, parts), partial(_measure_feeds, parts))
+        headers, sizes = run_concurrently(lines.sparkSession, *steps)
+        return cls(tuple(feeds), lines, headers, *sizes)
 
     @property
     def spark(self) -> SparkSession:
@@ -124,6 +127,20 @@ class Delivery:
         return lines.withColumns(split).drop("content")
 
 
+def file_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``feed``, ``file_name`` and header ``names`` of every file that has a line, whatever it is named after.
+
+    Of a CSV file only the first split is read.
+    """
+    if lines_table := find_lines_table(spark, folder):
+        lines = spark.read.schema(CSV_LINES.ddl).parquet(lines_table)
+        first = lines.join(lines.groupBy(*_FILE).agg(F.min("line_id").alias("line_id")), "line_id", "left_semi")
+    else:
+        starts = with_file_details(spark.read.options(**TEXT_FILE_OPTIONS).text(folder)).where("split_start = 0")
+        first = first_per_key(starts.withColumn("read_order", F.monotonically_increasing_id()), _FILE, "read_order")
+    return first.withColumn("content", line_content("line_text")).select(*_FILE, header_names("content").alias("names"))
+
+
 def stray_files(spark: SparkSession, folder: str, feeds: Sequence[str]) -> tuple[str, ...]:
     """The files in a folder that are named after no feed, with a warning if there are any.
 
@@ -150,14 +167,15 @@ def find_lines_table(spark: SparkSession, folder: str) -> str | None:
     return path if Files(spark, folder).exists(path) else None
 
 
-def with_file_details(text: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    """The lines of the named feeds from a text source, each with its file and the split it was read in."""
-    return text.select(
+def with_file_details(text: DataFrame, feeds: Sequence[str] | None = None) -> DataFrame:
+    """The lines of a text source, or those of some ``feeds``, each with its file and the split it was read in."""
+    lines = text.select(
         F.regexp_replace(F.lower("_metadata.file_name"), _NOT_THE_FEED, "").alias("feed"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
-    ).where(F.col("feed").isin(*feeds))
+    )
+    return lines if feeds is None else lines.where(F.col("feed").isin(*feeds))
 
 
 def number_lines(lines: DataFrame, spark: SparkSession) -> DataFrame:
@@ -182,8 +200,9 @@ def _read_headers(lines: DataFrame, parts: DataFrame) -> DataFrame:
     return materialize(first.select(*_FILE, *columns, F.expr("lines - int(content <> '') AS record_count")))
 
 
-def _find_bunched_feeds(parts: DataFrame) -> frozenset[str | None]:
+def _measure_feeds(parts: DataFrame) -> tuple[frozenset[str | None], dict[str | None, int]]:
+    """The bunched feeds, and the lines of each delivered one."""
     cores = parts.sparkSession.sparkContext.defaultParallelism
-    sizes = parts.rollup("feed").agg(F.approx_count_distinct("task").alias("tasks"), F.sum("lines").alias("lines"))
-    bunched = sizes.where(f"2 * tasks <= {cores} AND lines > tasks * {_LINES_WORTH_SPREADING}")
-    return frozenset(row.feed for row in bunched.take(len(FEEDS) + 1))
+    sizes = parts.rollup("feed").agg(F.approx_count_distinct("task"), F.sum("lines")).take(len(FEEDS) + 1)
+    bunched = (feed for feed, tasks, lines in sizes if 2 * tasks <= cores and lines > tasks * _LINES_WORTH_SPREADING)
+    return frozenset(bunched), {feed: lines for feed, _, lines in sizes}
