@@ -61,8 +61,9 @@ class Change:
 
     ``outcomes`` has one row per request with at least ``request_id``, ``kind`` and ``status``. Tables in
     ``replace`` get new contents and those in ``append`` further rows. ``frees_ids_of`` names the tables
-    that may lose their highest id, which must still not be given out again, nor those below ``next_ids``. A
-    table in ``only_if`` changes only if an applied request meets that condition.
+    that may lose their highest id, which must still not be given out again, nor those below ``next_ids``. The
+    range that is reserved for replays has to cover ``reserves_ids``. A table in ``only_if`` changes only if an
+    applied request meets that condition.
     """
 
     outcomes: DataFrame
@@ -70,6 +71,7 @@ class Change:
     append: Tables = field(default_factory=dict)
     frees_ids_of: Sequence[str] = ()
     next_ids: Mapping[str, int] = field(default_factory=dict)
+    reserves_ids: Sequence[int] = ()
     only_if: Mapping[str, Column] = field(default_factory=dict)
 
     @classmethod
@@ -94,6 +96,7 @@ class Change:
             {name: rows for name, rows in self.append.items() if name in touched},
             [name for name in self.frees_ids_of if name in touched],
             self.next_ids,
+            self.reserves_ids,
         )
 
     def verdicts(self) -> DataFrame:
@@ -136,8 +139,12 @@ def commit(database: Database, requests: DataFrame, change: Change) -> Database:
         F.count_if(was_refused()).alias("refused_count"),
     )
     next_ids = {**database.version.next_ids, **database.next_ids(change.frees_ids_of)}
+    reserved = database.version.reserved_ids
+    if change.reserves_ids:
+        reserved = reserved.covering(min(change.reserves_ids), max(change.reserves_ids))
     return database.publish(
         replace={**change.replace, COUNTS_TABLE: counts},
         append={**change.append, OUTCOMES_TABLE: verdicts, REFUSED_TABLE: refused},
         next_ids=next_ids | {name: max(used, next_ids.get(name, used)) for name, used in change.next_ids.items()},
+        reserved_ids=reserved,
     )

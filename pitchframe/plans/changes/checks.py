@@ -62,15 +62,6 @@ def flag_stored(rows: DataFrame, tables: Tables, layout: Layout, *kept: str) ->
     return rows.withColumn("stored", F.isnotnull("stored"))
 
 
-def new_id(requests: DataFrame, first_id: int) -> Column:
-    """An id for each request's new row, from ``first_id`` up.
-
-    Ids follow the request ids, gaps included, so they need no sort and a retry gives the same ones.
-    """
-    first_request = requests.agg(F.min("request_id")).scalar()
-    return F.col("request_id") - first_request + F.lit(first_id).cast("bigint")
-
-
 def cleaned(field: Field) -> Column:
     """A requested value as it would be stored."""
     if field.kind is Kind.TEXT:

@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.text import comparable_key
+from pitchframe.ids import REPLAY_IDS, IdRange, batch_id
 from pitchframe.operators.joins import look_up, look_up_grouped
 from pitchframe.plans.changes.change import Change, kind_of
-from pitchframe.plans.changes.checks import checked_requests, new_id
+from pitchframe.plans.changes.checks import checked_requests
 from pitchframe.schema import STORED, Layout, Tables
 from pitchframe.sources.scratch import materialize
 
 
-def insert_rows(tables: Tables, name: str, requests: DataFrame, first_id: int | None = None) -> Change:
+def insert_rows(
+    tables: Tables, name: str, requests: DataFrame, first_id: int | None = None, reserved: IdRange = REPLAY_IDS
+) -> Change:
     """Append the requested rows that pass all rules. A refused request blocks no later one.
 
-    ``first_id`` is the lowest free id, for a table that generates them. The outcomes show each request's
-    cleaned values and, if it was inserted, its new id.
+    ``first_id`` is the lowest free id, for a table that generates them; ``reserved`` ones aren't given out. The
+    outcomes show each request's cleaned values and, if it was inserted, its new id.
     """
     layout = STORED[name]
     if layout.generated_id and first_id is None:
@@ -33,7 +36,7 @@ def insert_rows(tables: Tables, name: str, requests: DataFrame, first_id: int |
     rows = rows.withColumns({"kind": F.lit(kind_of("insert", name)), "status": status})
     inserted = F.col("status") == "inserted"
     if layout.generated_id:
-        rows = rows.withColumn(layout.generated_id, F.when(inserted, new_id(requests, first_id)))
+        rows = rows.withColumn(layout.generated_id, F.when(inserted, batch_id(requests, first_id, reserved)))
     outcomes = materialize(rows.select("request_id", "kind", "status", *layout.columns))
     return Change(outcomes, append={name: outcomes.where(inserted).select(*layout.columns)})
 

@@ -41,7 +41,8 @@ def record_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Log each requested move from the player's club at that moment, and move the player."""
 
     def judge(database: Database, requests: DataFrame) -> Change:
-        return transfers.record_transfers(database, requests, database.next_id("transfers"))
+        first_id = database.next_id("transfers")
+        return transfers.record_transfers(database, requests, first_id, database.version.reserved_ids)
 
     _, outcomes = _apply(spark, data_dir, out_dir, [transfers.KIND], judge)
     return outcomes.select(
@@ -265,7 +266,7 @@ def _insert(
 
     def judge(database: Database, requests: DataFrame) -> Change:
         first_id = database.next_id(name) if layout.generated_id else None
-        return inserts.insert_rows(database, name, requests.drop(*ignored), first_id)
+        return inserts.insert_rows(database, name, requests.drop(*ignored), first_id, database.version.reserved_ids)
 
     _, outcomes = _apply(spark, data_dir, out_dir, [kind_of("insert", name)], judge)
     if layout.generated_id:

@@ -88,3 +88,20 @@ RECONCILE_SEASON_TOTALS = """
                coalesce(sum(play_time), 0)::BIGINT AS match_minutes
         FROM match_performances JOIN club_matches USING (match_id) WHERE league_id IS NOT NULL GROUP BY ALL
     ) LEFT JOIN season_performances s USING (player_id, league_id)"""
+
+_RESERVED = "BETWEEN 500000000000000 AND 4999999999999999"
+ID_RANGES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) FILTER ({key} {_RESERVED}) AS replay_rows,
+               count(*) - replay_rows AS other_rows, max({key}) AS highest_id,
+               if(highest_id + 1 {_RESERVED}, 5000000000000000, coalesce(highest_id + 1, 1)) AS next_batch_id
+        FROM {table}"""
+    for table, key in {
+        "leagues": "league_id",
+        "stadiums": "stadium_id",
+        "clubs": "club_id",
+        "coaches": "coach_id",
+        "players": "player_id",
+        "club_matches": "match_id",
+        "transfers": "transfer_id",
+    }.items()
+)

@@ -11,6 +11,11 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.row_counts(Database.open(spark, data_dir))
 
 
+def id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many ids of each table lie in the range of replays, and which id a batch insert gives next."""
+    return integrity.id_ranges(Database.open(spark, data_dir))
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that rows point at but that aren't stored."""
     return integrity.missing_parents(Database.open(spark, data_dir))

@@ -19,6 +19,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe.ids import REPLAY_IDS, IdRange
 from pitchframe.schema import INPUTS, STORED
 from pitchframe.session import map_concurrently
 from pitchframe.sources.files import Files
@@ -31,8 +32,8 @@ _DECLARED = {layout.name: layout for layout in (*STORED.values(), *INPUTS)}
 class Version:
     """The content of a version file. Paths inside the database's own folder are relative to it.
 
-    ``next_ids`` remembers ids that are used up though no row holds them any more. ``progress`` is how
-    far a stream has come, saved in the same step as its tables.
+    ``next_ids`` remembers ids that are used up though no row holds them any more, and ``reserved_ids`` those
+    that only a replay may give out. ``progress`` is how far a stream has come, saved in the same step as its tables.
     """
 
     number: int = 0
@@ -40,6 +41,12 @@ class Version:
     schemas: dict[str, str] = field(default_factory=dict)
     next_ids: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    reserved_ids: IdRange = REPLAY_IDS
+
+    @classmethod
+    def from_json(cls, text: str) -> "Version":
+        saved = json.loads(text)
+        return cls(**saved | {"reserved_ids": IdRange(*saved.get("reserved_ids", REPLAY_IDS))})
 
 
 class Database(Mapping[str, DataFrame]):
@@ -71,7 +78,7 @@ class Database(Mapping[str, DataFrame]):
         published = files.names(f"{folder}/versions", "[0-9]*.json")
         version = Version()
         if published:
-            version = Version(**json.loads(files.read_text(f"{folder}/versions/{published[-1]}")))
+            version = Version.from_json(files.read_text(f"{folder}/versions/{published[-1]}"))
         for file_name in files.names(folder, f"{{{','.join(_DECLARED)}}}.parquet"):
             name = file_name.removesuffix(".parquet")
             version.paths.setdefault(name, [file_name])
@@ -91,6 +98,7 @@ class Database(Mapping[str, DataFrame]):
             paths={name: self.paths(name) for name in names},
             schemas={name: self.version.schemas[name] for name in names},
             next_ids=self.version.next_ids,
+            reserved_ids=self.version.reserved_ids,
         )
         return Database(self.spark, target.folder, version)
 
@@ -145,6 +153,7 @@ class Database(Mapping[str, DataFrame]):
         progress: Mapping[str, int] | None = None,
         gather: int = 1,
         derive: Mapping[str, Callable[["Database"], DataFrame]] | None = None,
+        reserved_ids: IdRange | None = None,
     ) -> "Database":
         """Replace some tables and append to others, all or nothing, and return the new version.
 
@@ -183,6 +192,7 @@ class Database(Mapping[str, DataFrame]):
             schemas,
             {**self.version.next_ids, **(next_ids or {})},
             {**self.version.progress, **(progress or {})},
+            reserved_ids or self.version.reserved_ids,
         )
         Files(self.spark, self.folder).create_text(
             f"{self.folder}/versions/{version.number:09d}.json", json.dumps(asdict(version), indent=1)
