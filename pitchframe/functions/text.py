@@ -13,7 +13,7 @@ from pitchframe.schema import Field, Kind, Layout
 NAME_COLLATION = "UNICODE_CI_AI"
 
 # Code points of the Latin, Greek and Cyrillic blocks, where the letters with built-in accents are.
-_ACCENTED_BLOCKS = (range(0x00C0, 0x0530), range(0x1E00, 0x2000))
+ACCENTED_BLOCKS = (range(0x00C0, 0x0530), range(0x1E00, 0x2000))
 
 
 def by_base_letters(text: Column | str) -> Column:
@@ -70,7 +70,7 @@ def _fold_sql(text: str) -> str:
 def _base_letters() -> dict[str, str]:
     """Lower-case letters and their base letters, by Unicode decomposition or else by Unicode name."""
     letters = {}
-    for letter in (chr(point) for block in _ACCENTED_BLOCKS for point in block):
+    for letter in (chr(point) for block in ACCENTED_BLOCKS for point in block):
         base = unicodedata.normalize("NFD", letter)[0]
         if struck := re.fullmatch(r"LATIN SMALL LETTER (\w) WITH STROKE", unicodedata.name(base, "")):
             base = struck[1]

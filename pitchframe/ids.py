@@ -26,6 +26,9 @@ class IdRange(NamedTuple):
         stop = self.stop if highest < self.stop else min(highest + NEW_ID_BASE, _HIGHEST_ID)
         return IdRange(min(self.start, lowest), stop)
 
+    def joined_with(self, other: "IdRange") -> "IdRange":
+        return IdRange(min(self.start, other.start), max(self.stop, other.stop))
+
     def first_outside(self, lowest: int) -> int:
         return self.stop if self.start <= lowest < self.stop else lowest
 

@@ -7,8 +7,9 @@ from itertools import compress
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.operators.edits import apply_edit
 from pitchframe.operators.joins import union_all
-from pitchframe.schema import Tables
+from pitchframe.schema import STORED, Tables
 from pitchframe.session import map_concurrently
 from pitchframe.sources.database import Database
 
@@ -60,14 +61,14 @@ class Change:
     """What a batch of requests does. Nothing is stored until it is committed.
 
     ``outcomes`` has one row per request with at least ``request_id``, ``kind`` and ``status``. Tables in
-    ``replace`` get new contents and those in ``append`` further rows. ``frees_ids_of`` names the tables
+    ``edit`` change by signed rows and those in ``append`` gain rows. ``frees_ids_of`` names the tables
     that may lose their highest id, which must still not be given out again, nor those below ``next_ids``. The
     range that is reserved for replays has to cover ``reserves_ids``. A table in ``only_if`` changes only if an
     applied request meets that condition.
     """
 
     outcomes: DataFrame
-    replace: Tables = field(default_factory=dict)
+    edit: Tables = field(default_factory=dict)
     append: Tables = field(default_factory=dict)
     frees_ids_of: Sequence[str] = ()
     next_ids: Mapping[str, int] = field(default_factory=dict)
@@ -80,19 +81,19 @@ class Change:
         changes = map_concurrently(changes[0].outcomes.sparkSession, Change.without_untouched_tables, changes)
         return cls(
             union_all(change.verdicts() for change in changes),
-            {name: rows for change in changes for name, rows in change.replace.items()},
+            {name: rows for change in changes for name, rows in change.edit.items()},
             {name: rows for change in changes for name, rows in change.append.items()},
             [name for change in changes for name in change.frees_ids_of],
         )
 
     def without_untouched_tables(self) -> "Change":
         """The same change, less the tables that would be written as they already are."""
-        names = [*self.replace, *self.append]
+        names = [*self.edit, *self.append]
         tests = [F.bool_or(was_applied() & self.only_if.get(name, True)) for name in names]
         touched = list(compress(names, self.outcomes.agg(*tests).first())) if names else []
         return Change(
             self.outcomes,
-            {name: rows for name, rows in self.replace.items() if name in touched},
+            {name: rows for name, rows in self.edit.items() if name in touched},
             {name: rows for name, rows in self.append.items() if name in touched},
             [name for name in self.frees_ids_of if name in touched],
             self.next_ids,
@@ -107,7 +108,8 @@ class Change:
     def applied_to(self, tables: Tables) -> dict[str, DataFrame]:
         """The tables after the change, as plans."""
         extended = {name: tables[name].unionByName(rows) for name, rows in self.append.items()}
-        return {**tables, **self.replace, **extended}
+        edited = {name: apply_edit(tables[name], STORED[name], rows) for name, rows in self.edit.items()}
+        return {**tables, **edited, **extended}
 
 
 def pending_requests(database: Database, requests: DataFrame, kinds: Iterable[str]) -> DataFrame:
@@ -123,7 +125,7 @@ def commit(database: Database, requests: DataFrame, change: Change) -> Database:
 
     ``request_outcomes`` grows with every batch, and so does ``refused_requests``, which has each refused
     request as JSON. ``affected_counts`` describes the latest batch. A table that no request affects
-    isn't rewritten.
+    isn't rewritten, and of an arranged table only the buckets that one does.
     """
     change = change.without_untouched_tables()
     verdicts = change.verdicts()
@@ -143,8 +145,9 @@ def commit(database: Database, requests: DataFrame, change: Change) -> Database:
     if change.reserves_ids:
         reserved = reserved.covering(min(change.reserves_ids), max(change.reserves_ids))
     return database.publish(
-        replace={**change.replace, COUNTS_TABLE: counts},
+        replace={COUNTS_TABLE: counts},
         append={**change.append, OUTCOMES_TABLE: verdicts, REFUSED_TABLE: refused},
+        edit=change.edit,
         next_ids=next_ids | {name: max(used, next_ids.get(name, used)) for name, used in change.next_ids.items()},
         reserved_ids=reserved,
     )

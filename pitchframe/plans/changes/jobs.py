@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe.operators.edits import edit_of, tracked
 from pitchframe.operators.joins import union_all
 from pitchframe.plans.changes import deletes, inserts, merges, rekeys, repairs, replay, transfers, updates
 from pitchframe.plans.changes.change import OUTCOMES_TABLE, Change, commit, kind_of, of_kind, pending_requests
@@ -56,10 +57,10 @@ def backfill_match_results(spark: SparkSession, data_dir: str, out_dir: str | No
     On a day without missing results nothing is written.
     """
     database = Database.open(spark, data_dir).continued_in(out_dir)
-    matches = updates.backfill_match_results(database[MATCHES.name])
+    matches = updates.backfill_match_results(tracked(database[MATCHES.name], MATCHES))
     if not database.version.number or not matches.where("backfilled").isEmpty():
-        database.publish({MATCHES.name: matches.drop("backfilled")})
-    return matches
+        database.publish(edit={MATCHES.name: edit_of(matches.where("backfilled"), MATCHES)})
+    return matches.drop("old_row")
 
 
 def insert_players(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.rules import any_of
-from pitchframe.operators.joins import flag_found, look_up_grouped, union_all, without
+from pitchframe.operators import edits
+from pitchframe.operators.joins import flag_found, look_up_grouped, union_all
 from pitchframe.plans.quality.consistency import duplicate_players
 from pitchframe.plans.quality.integrity import missing_parents
 from pitchframe.schema import PLAYERS, STORED, Kind, Layout, Tables, foreign_keys
@@ -27,24 +28,25 @@ _MOVED_COUNTS = {
 
 @dataclass(frozen=True)
 class Repair:
-    """A ``report`` of what is mended, the ``tables`` that change, and the rows that are ``set_aside``."""
+    """A ``report`` of what is mended, the ``edit`` of each table that changes, and the rows that are ``set_aside``."""
 
     report: DataFrame
-    tables: Tables
+    edit: Tables
     set_aside: list[DataFrame]
 
     def publish(self, database: Database) -> Database:
         """Change all tables in one step. Removed rows are kept whole, as JSON, in ``rows_set_aside``."""
-        if not self.tables and database.version.number:
+        if not self.edit and database.version.number:
             return database
-        return database.publish(self.tables, {SET_ASIDE_TABLE: union_all(self.set_aside)} if self.set_aside else {})
+        kept = {SET_ASIDE_TABLE: union_all(self.set_aside)} if self.set_aside else {}
+        return database.publish(append=kept, edit=self.edit)
 
 
 def mend_references(tables: Tables) -> Repair:
     """Remove the rows whose required parent is missing or removed, and clear all other dangling ids.
 
     The missing ids are found first, with the rows summed per id. Only tables that hold one are then joined
-    with those few ids and rewritten.
+    with those few ids and edited.
     """
     missing = materialize(missing_parents(tables))
     columns_with_gaps = {tuple(row) for row in missing.select("table_name", "column_name").distinct().collect()}
@@ -68,10 +70,10 @@ def mend_references(tables: Tables) -> Repair:
         dangles = {field: F.col(f"{field.name}_dangles") for field in lost_ids}
         goes = any_of(flag for field, flag in dangles.items() if field.required)
         cleared = {field.name: F.when(~flag, F.col(field.name)) for field, flag in dangles.items()}
-        mended[name] = rows.where(~goes).withColumns(cleared).select(*layout.columns)
 
         faults = F.array_compact(F.array(*(F.when(flag, _fault(field.name)) for field, flag in dangles.items())))
         damaged = materialize(rows.where(any_of(dangles.values())).withColumns({"faults": faults, "goes": goes}))
+        mended[name] = edits.edit_of(edits.tracked(damaged, layout).withColumns(cleared), layout, F.col("goes"))
         identity = F.lit(name).alias("table_name"), F.concat_ws(",", *layout.key).alias("row_key")
         action = F.expr("if(goes, 'removed', 'cleared') AS action")
         reports.append(damaged.select(*identity, F.inline("faults"), action))
@@ -107,12 +109,12 @@ def merge_players(tables: Tables) -> Repair:
     if doubles.isEmpty():
         return Repair(report, {}, [])
 
-    merged = {name: without(tables[name], ["player_id"], doubles, ["player_id"]) for name in (PLAYERS.name, *histories)}
     deleted = tables[PLAYERS.name].join(doubles, "player_id")
+    merged = {PLAYERS.name: edits.removed(deleted, PLAYERS)}
     set_aside = [_set_aside(PLAYERS, deleted, F.format_string("merged into player %d", "kept_player_id"))]
     for name, rows in histories.items():
         moved = rows.where("stays").withColumn("player_id", F.col("kept_player_id"))
-        merged[name] = merged[name].unionByName(moved.select(*STORED[name].columns))
+        merged[name] = edits.removed(rows, STORED[name]).union(edits.added(moved, STORED[name]))
         reason = F.format_string("same key as a row of player %d", "lowest_owner")
         set_aside.append(_set_aside(STORED[name], rows.where("NOT stays"), reason))
     return Repair(report, merged, set_aside)

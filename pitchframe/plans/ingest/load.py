@@ -30,7 +30,8 @@ from pitchframe.schema import (
     ForeignKey,
     Tables,
 )
-from pitchframe.session import map_concurrently
+from pitchframe.session import bucket_rows, map_concurrently
+from pitchframe.sources.arrangement import Arrangement, plan_arrangements
 from pitchframe.sources.database import Database
 from pitchframe.sources.delivery import Delivery, listing
 from pitchframe.sources.scratch import materialize
@@ -49,6 +50,7 @@ class LoadedFeed:
     rows: DataFrame
     records: DataFrame
     skipped: DataFrame
+    line_count: int
 
 
 def load_feed(delivery: Delivery, feed: str) -> LoadedFeed:
@@ -63,7 +65,7 @@ def load_feed(delivery: Delivery, feed: str) -> LoadedFeed:
     keys = [comparable_key(layout, key) for key in (layout.key, layout.unique, layout.exclusive) if key]
     skipped = skipped_rows(valid, "line_id", keys)
     rows = valid.join(skipped, "line_id", "left_anti").select(*STORED.get(layout.name, layout).columns)
-    return LoadedFeed(rows, records.select(*REJECT_COLUMNS), skipped)
+    return LoadedFeed(rows, records.select(*REJECT_COLUMNS), skipped, delivery.line_counts.get(feed, 0))
 
 
 def set_aside(*feeds: LoadedFeed) -> DataFrame:
@@ -92,7 +94,8 @@ def publish_load(
 ) -> Database:
     """Replace the loaded feeds' tables and their part of ``load_rejects`` in one step, along with reports on them.
 
-    Each file is sorted by key, so that a lookup by id can skip most of it.
+    Each file is sorted by key, so that a lookup by id can skip most of it. A table that is larger than a bucket,
+    or was arranged before, is arranged for its new size.
     """
     tables = {FEEDS[feed].name: loaded[feed].rows.sortWithinPartitions(*FEEDS[feed].key) for feed in loaded}
     if DELIVERED_PLAYERS.name in tables:
@@ -102,7 +105,15 @@ def publish_load(
     rejects = [set_aside(*loaded.values())]
     if REJECTS_TABLE in database:
         rejects.append(database[REJECTS_TABLE].where(~F.col("feed").isin(*loaded)))
-    return database.publish(replace={**tables, REJECTS_TABLE: union_all(rejects)}, derive=reports)
+    tables[REJECTS_TABLE] = union_all(rejects)
+    return database.publish(tables, derive=reports, arrange=_arrangements(database, loaded))
+
+
+def _arrangements(database: Database, loaded: Mapping[str, LoadedFeed]) -> dict[str, Arrangement]:
+    limit = bucket_rows(database.spark)
+    sizes = {n: loaded[FEED_OF_TABLE[n]].line_count for n in STORED if STORED[n].lookups and FEED_OF_TABLE[n] in loaded}
+    large = {name: rows for name, rows in sizes.items() if rows > limit or name in database.version.arrangements}
+    return plan_arrangements(large, limit)
 
 
 def _stored_form(tables: Tables) -> DataFrame:

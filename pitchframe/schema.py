@@ -55,6 +55,9 @@ class Layout:
 
     ``key`` is the primary key and ``unique`` a second key. ``exclusive`` is a business rule that
     works like a key: no two rows may share a non-null value in these columns.
+
+    Rows are looked up by the ids in ``lookups``, the first of which is also the one to join on, and by the
+    name that the columns in ``names`` make up.
     """
 
     name: str
@@ -62,6 +65,8 @@ class Layout:
     key: tuple[str, ...]
     unique: tuple[str, ...] = ()
     exclusive: tuple[str, ...] = ()
+    lookups: tuple[str, ...] = ()
+    names: tuple[str, ...] = ()
 
     def __getitem__(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]
@@ -156,6 +161,8 @@ LEAGUES = Layout(
     ),
     key=("league_id",),
     unique=("league_name", "season_name"),
+    lookups=("league_id",),
+    names=("league_name", "season_name"),
 )
 STADIUMS = Layout(
     "stadiums",
@@ -170,6 +177,7 @@ STADIUMS = Layout(
         _text("phone_number", 25),
     ),
     key=("stadium_id",),
+    lookups=("stadium_id",),
 )
 CLUBS = Layout(
     "clubs",
@@ -182,6 +190,7 @@ CLUBS = Layout(
         _id("coach_id", parent="coaches"),
     ),
     key=("club_id",),
+    lookups=("club_id",),
 )
 COACHES = Layout(
     "coaches",
@@ -195,6 +204,8 @@ COACHES = Layout(
     ),
     key=("coach_id",),
     exclusive=("club_id",),
+    lookups=("coach_id",),
+    names=("last_name", "first_name"),
 )
 
 
@@ -214,6 +225,8 @@ def _player_layout(name: str, *position: Field) -> Layout:
             _id("club_id", parent="clubs"),
         ),
         key=("player_id",),
+        lookups=("player_id",),
+        names=("last_name", "first_name"),
     )
 
 
@@ -229,6 +242,7 @@ MARKET_VALUES = Layout(
         _decimal("market_value", 15, required=True),
     ),
     key=("player_id", "market_value_date"),
+    lookups=("player_id",),
 )
 MATCHES = Layout(
     "club_matches",
@@ -245,6 +259,7 @@ MATCHES = Layout(
     ),
     key=("match_id",),
     unique=("home_team_id", "away_team_id", "match_date"),
+    lookups=("match_id", "league_id"),
 )
 TRANSFERS = Layout(
     "transfers",
@@ -257,6 +272,7 @@ TRANSFERS = Layout(
         _decimal("transfer_fee", 15),
     ),
     key=("transfer_id",),
+    lookups=("player_id", "transfer_id"),
 )
 SEASON_PERFORMANCES = Layout(
     "season_performances",
@@ -269,6 +285,7 @@ SEASON_PERFORMANCES = Layout(
         _int("play_time", default=0),
     ),
     key=("player_id", "league_id"),
+    lookups=("player_id", "league_id"),
 )
 MATCH_PERFORMANCES = Layout(
     "match_performances",
@@ -279,6 +296,7 @@ MATCH_PERFORMANCES = Layout(
         _decimal("performance_rating", 4),
     ),
     key=("match_id", "player_id"),
+    lookups=("player_id", "match_id"),
 )
 
 STORED = {

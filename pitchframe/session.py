@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 
 MAX_GROUP_ROWS = "spark.pitchframe.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+BUCKET_ROWS = "spark.pitchframe.bucketRows"
+DEFAULT_BUCKET_ROWS = 8_000_000
 MAX_CONCURRENT_JOBS = 16
 
 RECOMMENDED_SETTINGS = {
@@ -20,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join a table on its two-column key where it lies, although it is bucketed by one of them.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -41,6 +45,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def bucket_rows(spark: SparkSession) -> int:
+    """About how many rows of a stored table one changed row may cause to be rewritten."""
+    return int(spark.conf.get(BUCKET_ROWS, str(DEFAULT_BUCKET_ROWS)))
+
+
 def map_concurrently(
     spark: SparkSession, submit: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -5,6 +5,7 @@ They write new tables beside them and then, in one step, a small file that says
 lies::
 
     data/<write>/<table>/part-*.parquet
+    data/<write>/<large table>/bucket=7/part-*.parquet
     versions/000000001.json
 
 Readers follow the highest version, so they see all of a change or none of it, and a run that stops
@@ -13,18 +14,26 @@ early leaves only unlisted files behind. There is one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe.functions.name_keys import NAME_KEY
 from pitchframe.ids import REPLAY_IDS, IdRange
-from pitchframe.schema import INPUTS, STORED
-from pitchframe.session import map_concurrently
+from pitchframe.operators.edits import SIGN, apply_edit
+from pitchframe.schema import INPUTS, STORED, Tables
+from pitchframe.session import bucket_rows, map_concurrently, run_concurrently
+from pitchframe.sources.arrangement import Arrangement, plan_arrangements
 from pitchframe.sources.files import Files
 from pitchframe.sources.scratch import scratch_path
 
+VERSION_FILES = "[0-9]*.json"
+
 _DECLARED = {layout.name: layout for layout in (*STORED.values(), *INPUTS)}
 
 
@@ -34,6 +43,7 @@ class Version:
 
     ``next_ids`` remembers ids that are used up though no row holds them any more, and ``reserved_ids`` those
     that only a replay may give out. ``progress`` is how far a stream has come, saved in the same step as its tables.
+    ``edits`` has the path of the signed rows by which this very version changed a table.
     """
 
     number: int = 0
@@ -42,11 +52,14 @@ class Version:
     next_ids: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
     reserved_ids: IdRange = REPLAY_IDS
+    arrangements: dict[str, Arrangement] = field(default_factory=dict)
+    edits: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> "Version":
-        saved = json.loads(text)
-        return cls(**saved | {"reserved_ids": IdRange(*saved.get("reserved_ids", REPLAY_IDS))})
+        saved = vars(cls()) | json.loads(text)
+        arrangements = {name: Arrangement(*values) for name, values in saved["arrangements"].items()}
+        return cls(**saved | {"reserved_ids": IdRange(*saved["reserved_ids"]), "arrangements": arrangements})
 
 
 class Database(Mapping[str, DataFrame]):
@@ -59,26 +72,25 @@ class Database(Mapping[str, DataFrame]):
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "Database":
-        """The latest version in ``folder``, which has to hold at least one table."""
-        database = cls.open_or_create(spark, folder)
+    def open(cls, spark: SparkSession, folder: str, number: int | None = None) -> "Database":
+        """The latest version in ``folder``, or that of this ``number``. It has to hold at least one table."""
+        database = cls.open_or_create(spark, folder, number)
         if not database:
             raise FileNotFoundError(f"No finished tables in {folder}")
         return database
 
     @classmethod
-    def open_or_create(cls, spark: SparkSession, folder: str | None = None) -> "Database":
-        """The latest version in ``folder``, or an empty database there.
+    def open_or_create(cls, spark: SparkSession, folder: str | None = None, number: int | None = None) -> "Database":
+        """Like ``open``, but the database may be empty. Version 0 is the tables that were put there as files.
 
         Without a folder the database is a temporary one that lasts as long as the application.
         """
         folder = folder or scratch_path(spark, "database")
         files = Files(spark, folder)
         folder = files.absolute(folder)
-        published = files.names(f"{folder}/versions", "[0-9]*.json")
-        version = Version()
-        if published:
-            version = Version.from_json(files.read_text(f"{folder}/versions/{published[-1]}"))
+        if number is None:
+            number = int(max(files.names(f"{folder}/versions", VERSION_FILES), default="0").removesuffix(".json"))
+        version = Version.from_json(files.read_text(_version_file(folder, number))) if number else Version()
         for file_name in files.names(folder, f"{{{','.join(_DECLARED)}}}.parquet"):
             name = file_name.removesuffix(".parquet")
             version.paths.setdefault(name, [file_name])
@@ -99,15 +111,12 @@ class Database(Mapping[str, DataFrame]):
             schemas={name: self.version.schemas[name] for name in names},
             next_ids=self.version.next_ids,
             reserved_ids=self.version.reserved_ids,
+            arrangements=self.version.arrangements,
         )
         return Database(self.spark, target.folder, version)
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table's files are listed once, so all steps of a job see the same ones."""
-        if name not in self._opened:
-            paths = self.paths(name)
-            self._opened.setdefault(name, self.spark.read.schema(self.version.schemas[name]).parquet(*paths))
-        return self._opened[name]
+        return self.as_stored(name).drop(NAME_KEY) if name in self.version.arrangements else self.as_stored(name)
 
     def __contains__(self, name: object) -> bool:
         return name in self.version.paths
@@ -118,21 +127,45 @@ class Database(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.version.paths)
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with any name key. Its files are listed once, so all steps of a job see the same ones."""
+        if name not in self._opened:
+            paths, arrangement = self.paths(name), self.version.arrangements.get(name)
+            rows = arrangement.read(self.spark, STORED[name], paths) if arrangement else self.rows_in(name, paths)
+            self._opened.setdefault(name, rows)
+        return self._opened[name]
+
     def paths(self, name: str) -> list[str]:
         """The Parquet files and folders that make up a table."""
         if name not in self:
             raise KeyError(f"No table {name} in {self.folder}")
-        return [path if ":" in path else f"{self.folder}/{path}" for path in self.version.paths[name]]
+        return list(map(self.absolute, self.version.paths[name]))
+
+    def absolute(self, path: str) -> str:
+        return path if ":" in path else f"{self.folder}/{path}"
+
+    def rows_in(self, name: str, paths: Iterable[str]) -> DataFrame:
+        """The rows in some of a table's paths."""
+        schema = self.version.schemas.get(name) or _DECLARED[name].ddl
+        return self.spark.read.schema(schema).parquet(*map(self.absolute, paths))
+
+    def latest_edit(self, name: str) -> DataFrame:
+        """The signed rows by which this version changed a table that is among its ``edits``."""
+        reader = self.spark.read.schema(f"{STORED[name].ddl}, {SIGN} int")
+        return reader.parquet(self.absolute(self.version.edits[name]))
 
     def unused_folders(self) -> list[str]:
-        """The table folders under ``data`` that this version doesn't read: older or unfinished ones.
+        """The table and bucket folders under ``data`` that this version doesn't read: older or unfinished ones.
 
-        Nothing removes them by itself, because readers of older versions may still be at work.
+        Nothing removes them by itself, because streams and readers of older versions may still need them.
         """
         files = Files(self.spark, self.folder)
         used = {path for name in self for path in self.paths(name)}
+        partly_used = {path.rpartition("/")[0] for name in self.version.arrangements for path in self.paths(name)}
         writes = (f"{self.folder}/data/{write}" for write in files.names(f"{self.folder}/data"))
-        return sorted({f"{write}/{table}" for write in writes for table in files.names(write)} - used)
+        tables = {f"{write}/{table}" for write in writes for table in files.names(write)}
+        buckets = {f"{table}/{bucket}" for table in tables & partly_used for bucket in files.names(table, "*=*")}
+        return sorted((tables | buckets) - used - partly_used)
 
     def next_id(self, name: str) -> int:
         """The lowest id above all that the table has ever held; 1 if it never held a row."""
@@ -147,54 +180,107 @@ class Database(Mapping[str, DataFrame]):
 
     def publish(
         self,
-        replace: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
+        replace: Tables | None = None,
+        append: Tables | None = None,
+        edit: Tables | None = None,
+        *,
+        derive: Mapping[str, Callable[["Database"], DataFrame]] | None = None,
+        arrange: Mapping[str, Arrangement] | None = None,
         next_ids: Mapping[str, int] | None = None,
+        reserved_ids: IdRange | None = None,
         progress: Mapping[str, int] | None = None,
         gather: int = 1,
-        derive: Mapping[str, Callable[["Database"], DataFrame]] | None = None,
-        reserved_ids: IdRange | None = None,
     ) -> "Database":
-        """Replace some tables and append to others, all or nothing, and return the new version.
+        """Replace some tables, append to some and edit others, all or nothing, and return the new version.
 
-        An append writes only the new rows, in one folder with those of the ``gather`` - 1 versions before.
-        The tables in ``derive`` are computed from the others once those are written, and appear with them.
-        Raises ``FileExistsError`` if somebody else has published since this version was opened.
+        An append writes only the new rows, in one folder with those of the ``gather`` - 1 versions before. An edit,
+        which is signed rows, rewrites only the buckets that it touches. The tables in ``derive`` are computed from
+        the others once those are written, and appear with them.
+
+        Replaced tables take on the arrangements in ``arrange``, and an edit arranges a table that has outgrown one
+        bucket. All later writes keep to that. Raises ``FileExistsError`` if somebody else has published since this
+        version was opened.
         """
-        replace, append = replace or {}, append or {}
-        if replace.keys() & append.keys():
-            raise ValueError(f"Both replaced and appended to: {sorted(replace.keys() & append.keys())}")
+        replace, append, edit, arrange = replace or {}, append or {}, edit or {}, arrange or {}
+        if twice := [name for name, count in Counter([*replace, *append, *edit]).items() if count > 1]:
+            raise ValueError(f"Changed in two ways at once: {twice}")
+        if not_replaced := arrange.keys() - replace.keys():
+            raise ValueError(f"Only a table that is replaced can be arranged: {sorted(not_replaced)}")
         for name, rows in append.items():
             if name in self and sorted(rows.dtypes) != sorted(self[name].dtypes):
                 raise ValueError(f"Can't append {rows.dtypes} to {name}, which has {self[name].dtypes}")
-        tables, paths, schemas = {**replace, **append}, dict(self.version.paths), dict(self.version.schemas)
-        oldest_gathered = f"data/{self.version.number + 2 - gather:09d}"
-        for name in append.keys() & paths.keys():
-            if recent := [path for path in paths[name] if path.startswith("data/") and path > oldest_gathered]:
-                earlier = self.spark.read.schema(schemas[name]).parquet(*(f"{self.folder}/{path}" for path in recent))
-                tables[name], paths[name] = earlier.unionByName(tables[name]), paths[name][: -len(recent)]
-        data = f"data/{self.version.number + 1:09d}-{uuid.uuid4().hex[:12]}"
-
-        def write(batch: Mapping[str, DataFrame]) -> None:
-            map_concurrently(self.spark, lambda name: batch[name].write.parquet(f"{self.folder}/{data}/{name}"), batch)
-            for name, rows in batch.items():
-                earlier = paths.get(name, []) if name in append else []
-                paths[name] = [*earlier, f"{data}/{name}"]
-                if not earlier:
-                    schemas[name] = ", ".join(f"{column} {sql_type}" for column, sql_type in rows.dtypes)
-
-        write(tables)
-        written = Database(self.spark, self.folder, Version(paths=paths, schemas=schemas))
-        write({name: compute(written) for name, compute in (derive or {}).items()})
-        version = Version(
-            self.version.number + 1,
-            paths,
-            schemas,
-            {**self.version.next_ids, **(next_ids or {})},
-            {**self.version.progress, **(progress or {})},
-            reserved_ids or self.version.reserved_ids,
-        )
+
+        own = {"number": self.version.number + 1, "reserved_ids": reserved_ids or self.version.reserved_ids}
+        version = Version(**deepcopy(vars(self.version)) | own | {"edits": {}})
+        version.arrangements.update(arrange)
+        version.next_ids.update(next_ids or {})
+        version.progress.update(progress or {})
+        draft = _Draft(Database(self.spark, self.folder, version))
+        steps = ((draft.replace, replace), (partial(draft.append, gather=gather), append), (draft.edit, edit))
+        run_concurrently(self.spark, *(partial(step, *table) for step, tables in steps for table in tables.items()))
+        for name, compute in (derive or {}).items():
+            draft.replace(name, compute(draft.database))
         Files(self.spark, self.folder).create_text(
-            f"{self.folder}/versions/{version.number:09d}.json", json.dumps(asdict(version), indent=1)
+            _version_file(self.folder, version.number), json.dumps(asdict(version), indent=1)
         )
         return Database(self.spark, self.folder, version)
+
+
+def is_bucketed_by(tables: Tables, name: str, column: str) -> bool:
+    """Whether a table can be grouped and joined by this column where it lies."""
+    return isinstance(tables, Database) and name in tables.version.arrangements and STORED[name].lookups[0] == column
+
+
+class _Draft:
+    """Writes the tables of a version that isn't published yet, and notes in that version where they lie."""
+
+    def __init__(self, database: Database):
+        self.database = database
+        self._version = database.version
+        self._files = Files(database.spark, database.folder)
+        self._data = f"data/{self._version.number:09d}-{uuid.uuid4().hex[:12]}"
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        self._write(name, rows, instead_of=self._paths(name))
+
+    def append(self, name: str, rows: DataFrame, gather: int) -> None:
+        oldest_gathered = f"data/{self._version.number + 1 - gather:09d}"
+        recent = [path for path in self._paths(name) if path.startswith("data/") and path > oldest_gathered]
+        self._write(name, self.database.rows_in(name, recent).unionByName(rows) if recent else rows, instead_of=recent)
+
+    def edit(self, name: str, signed: DataFrame) -> None:
+        self._version.edits[name] = f"{self._data}/{name}-edit"
+        signed.write.parquet(self.database.absolute(self._version.edits[name]))
+        layout, signed, touched = STORED[name], self.database.latest_edit(name), self._paths(name)
+        if arrangement := self._version.arrangements.get(name):
+            touched = arrangement.folders_of(signed, layout, touched)
+        elif layout.lookups:
+            self._arrange_if_large(name)
+        self._write(name, apply_edit(self.database.rows_in(name, touched), layout, signed), instead_of=touched)
+
+    def _arrange_if_large(self, name: str) -> None:
+        """A table with fewer bytes than a bucket has rows isn't worth counting."""
+        limit, paths = bucket_rows(self.database.spark), list(map(self.database.absolute, self._paths(name)))
+        if sum(Files(self.database.spark, path).size(path) for path in paths) > limit:
+            if (rows := self.database.rows_in(name, paths).count()) > limit:
+                self._version.arrangements.update(plan_arrangements({name: rows}, limit))
+
+    def _write(self, name: str, rows: DataFrame, instead_of: Iterable[str]) -> None:
+        path, superseded = f"{self._data}/{name}", set(instead_of)
+        if arrangement := self._version.arrangements.get(name):
+            arrangement.write(rows, STORED[name], self.database.absolute(path))
+            written = [f"{path}/{bucket}" for bucket in self._files.names(self.database.absolute(path), "*=*")]
+        else:
+            rows.write.parquet(self.database.absolute(path))
+            written = [path]
+        kept = [earlier for earlier in self._paths(name) if earlier not in superseded]
+        self._version.paths[name] = kept + written
+        if not kept:
+            self._version.schemas[name] = ", ".join(f"{column} {sql_type}" for column, sql_type in rows.dtypes)
+
+    def _paths(self, name: str) -> list[str]:
+        return self._version.paths.get(name, [])
+
+
+def _version_file(folder: str, number: int) -> str:
+    return f"{folder}/versions/{number:09d}.json"

@@ -4,9 +4,13 @@ They go through the session's Hadoop configuration, so a path means the same her
 ``spark.read``: a local folder, HDFS or an object store.
 """
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from os.path import commonprefix
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +32,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._fs.getFileStatus(self._path(path)).isFile()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The sorted names in a folder that match a glob pattern; none if the folder is absent."""
         found = self._fs.globStatus(self._path(folder, pattern)) or []
@@ -75,3 +83,21 @@ class Files:
         folder = self._path(parent, f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(folder)
         return folder
+
+
+def share_a_file_system(paths: Sequence[str]) -> bool:
+    return len({urlsplit(path)[:2] for path in paths}) == 1
+
+
+def glob_of(paths: Sequence[str]) -> str:
+    """A pattern for just these paths of one file system, for readers that take only one path."""
+    root, names = commonprefix(paths).rpartition("/")[0], defaultdict(list)
+    for path in paths:
+        parent, slash, name = _literally(path.removeprefix(f"{root}/")).rpartition("/")
+        names[parent + slash].append(name)
+    options = (f"{parent}{{{','.join(siblings)}}}" for parent, siblings in names.items())
+    return f"{_literally(root)}/{{{','.join(options)}}}"
+
+
+def _literally(path: str) -> str:
+    return re.sub(r"[][{}*?,]", r"\\\g<0>", path)

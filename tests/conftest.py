@@ -6,14 +6,18 @@ import pytest
 from pitchframe import build_session
 from pitchframe.session import MAX_GROUP_ROWS
 
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs gain nothing from the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Thousands of tiny jobs gain nothing from the optimising compiler, or from large pages of memory.
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.retainedExecutions": "10000",

@@ -5,7 +5,9 @@ from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -104,6 +106,37 @@ def plans_that_run(spark: SparkSession) -> Iterator[list[str]]:
     plans += [executions.apply(index).physicalPlanDescription() for index in range(earlier, executions.size())]
 
 
+class Scan(NamedTuple):
+    """A Parquet scan that has run: its description, the rows it read, and the operators above it in turn."""
+
+    description: str
+    rows: int
+    consumers: list[str]
+
+
+@contextmanager
+def scans_that_run(spark: SparkSession) -> Iterator[list[Scan]]:
+    """A list that, after the block, holds every Parquet scan which ran in it."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    with plans_that_run(spark) as plans:
+        scans = []
+        yield scans
+    for execution in as_list(history.executionsList().takeRight(len(plans))):
+        graph, values = history.planGraph(execution.executionId()), history.executionMetrics(execution.executionId())
+        values = {pair._1(): pair._2() for pair in as_list(values.toSeq())}
+        nodes = {node.id(): node for node in as_list(graph.allNodes())}
+        consumer_of = {edge.fromId(): edge.toId() for edge in as_list(graph.edges())}
+        for number, node in nodes.items():
+            if node.name().startswith("Scan parquet"):
+                metrics = {metric.name(): metric.accumulatorId() for metric in as_list(node.metrics())}
+                consumers = []
+                while (number := consumer_of.get(number)) is not None:
+                    consumers.append(nodes[number].name())
+                rows = int(values.get(metrics["number of output rows"], "0").replace(",", ""))
+                scans.append(Scan(node.desc(), rows, consumers))
+
+
 def run_sql(folder: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a folder."""
     with duckdb.connect() as connection:
@@ -121,8 +154,8 @@ def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str) -> None:
 
 def sql_of(name: str) -> str | None:
     """The SQL that states a job's result, if there is any."""
-    package = JOBS[name].__module__.rpartition(".")[0]
-    return getattr(import_module(f"{package}.duckdb_sql"), name.upper(), None)
+    module = f"{JOBS[name].__module__.rpartition('.')[0]}.duckdb_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
 EXACT_JOBS = [name for name in JOBS if sql_of(name)]

@@ -77,7 +77,7 @@ def test_a_club_that_a_coach_leaves_stays_theirs_for_the_batch(tables, requests)
     moves = [(0, 1), (1, 0), (1, 1), (1, 2), (7, 3), (0, None)]
     change = update_rows(tables, "coaches", requests(*({"coach_id": c, "club_id": to} for c, to in moves), **NAME))
     assert statuses(change.outcomes) == ["updated", *["club_has_coach"] * 2, "updated", "not_found", "updated"]
-    assert sorted(rows_of(change.replace["coaches"], "coach_id", "club_id", "nationality")) == [
+    assert sorted(rows_of(change.applied_to(tables)["coaches"], "coach_id", "club_id", "nationality")) == [
         (0, None, None),
         (1, 2, None),
     ]
@@ -96,7 +96,7 @@ def test_a_merge_follows_request_order(tables, requests):
         *("duplicate_key", "deleted", "not_found", "negative_goal_count"),
         *("inserted", "duplicate_key", "updated"),
     ]
-    assert min(rows_of(change.replace["season_performances"])) == (0, 0, None, 6, None, None)
+    assert min(rows_of(change.applied_to(tables)["season_performances"])) == (0, 0, None, 6, None, None)
 
 
 def test_transfers_start_where_the_last_recorded_one_ended(tables, requests):
@@ -116,7 +116,7 @@ def test_transfers_start_where_the_last_recorded_one_ended(tables, requests):
         *("missing_value", "recorded", "unknown_parent"),
     ]
     assert sorted(rows_of(change.append["transfers"], "old_club_id", "new_club_id")) == [(0, 1), (1, 3)]
-    assert sorted(rows_of(change.replace["players"], "player_id", "club_id")) == [(0, 3), (1, 2), (2, 99)]
+    assert sorted(rows_of(change.applied_to(tables)["players"], "player_id", "club_id")) == [(0, 3), (1, 2), (2, 99)]
 
 
 def test_deleting_a_league_cascades_and_clears(tables, requests):
@@ -125,9 +125,9 @@ def test_deleting_a_league_cascades_and_clears(tables, requests):
     assert values_of(change.outcomes.where("status = 'blocked'"), "message") == [
         "Still needed by 1 row(s) of club_matches."
     ]
-    assert set(change.replace) == {"leagues", "clubs", "season_performances"}
-    assert values_of(change.replace["season_performances"], "league_id") == [0, 0]
-    assert values_of(change.replace["clubs"].orderBy("club_id"), "league_id") == [None, 0, None, None]
+    assert set(change.edit) == {"leagues", "clubs", "season_performances"}
+    assert values_of(change.applied_to(tables)["season_performances"], "league_id") == [0, 0]
+    assert values_of(change.applied_to(tables)["clubs"].orderBy("club_id"), "league_id") == [None, 0, None, None]
 
 
 def test_deleting_a_club_clears_it_everywhere(tables, requests):
@@ -141,18 +141,18 @@ def test_deleting_a_club_clears_it_everywhere(tables, requests):
 def test_deleting_countries_ignores_case(with_countries, requests):
     change = delete_rows(with_countries, "countries", requests({"country_abbr": "aaa"}, {"country_abbr": "Bbb"}))
     assert statuses(change.outcomes) == ["blocked", "deleted"]
-    assert values_of(change.replace["coaches"], "nationality") == [None, None]
+    assert values_of(change.applied_to(with_countries)["coaches"], "nationality") == [None, None]
 
 
 def test_a_new_club_id_reaches_every_table(tables, requests):
     pairs = [(0, 10), (1, 10), (1, 11), (2, 0), (10, 12), (2, 13)]
     change = rekey_rows(tables, "clubs", requests(*({"club_id": old, "new_club_id": new} for old, new in pairs)))
     assert statuses(change.outcomes) == ["rekeyed", "conflict", "conflict", "duplicate_key", "not_found", "rekeyed"]
-    assert sorted(values_of(change.replace["clubs"], "club_id")) == [1, 3, 10, 13]
-    assert sorted(values_of(change.replace["players"], "club_id")) == [10, 13, 99]
-    assert sorted(values_of(change.replace["coaches"], "club_id")) == [10, 13]
-    assert rows_of(change.replace["club_matches"], "home_team_id", "away_team_id") == [(10, 1)]
-    assert rows_of(change.replace["transfers"], "old_club_id", "new_club_id") == [(13, 10)]
+    assert sorted(values_of(change.applied_to(tables)["clubs"], "club_id")) == [1, 3, 10, 13]
+    assert sorted(values_of(change.applied_to(tables)["players"], "club_id")) == [10, 13, 99]
+    assert sorted(values_of(change.applied_to(tables)["coaches"], "club_id")) == [10, 13]
+    assert rows_of(change.applied_to(tables)["club_matches"], "home_team_id", "away_team_id") == [(10, 1)]
+    assert rows_of(change.applied_to(tables)["transfers"], "old_club_id", "new_club_id") == [(13, 10)]
 
 
 def test_a_country_code_can_change_too(spark, with_countries):
@@ -160,7 +160,7 @@ def test_a_country_code_can_change_too(spark, with_countries):
     batch = spark.createDataFrame(rows, "request_id long, country_abbr string, new_country_abbr string")
     change = rekey_rows(with_countries, "countries", batch)
     assert statuses(change.outcomes) == ["too_long", "duplicate_key", "rekeyed"]
-    assert values_of(change.replace["clubs"], "country_abbr") == ["CCC"] * 4
+    assert values_of(change.applied_to(with_countries)["clubs"], "country_abbr") == ["CCC"] * 4
 
 
 def test_no_transfer_is_recorded_twice_however_often_the_job_runs(spark, tmp_path, monkeypatch):
