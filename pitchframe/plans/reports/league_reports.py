@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.football import age
-from pitchframe.functions.text import by_base_letters, is_named
+from pitchframe.functions.text import by_base_letters
 from pitchframe.operators.joins import keep_ids, look_up
+from pitchframe.plans.reports.names import named
 from pitchframe.schema import Tables
 
 
@@ -82,7 +83,7 @@ def match_results(tables: Tables, league_name: str, season_name: str) -> DataFra
 
 
 def _rows_of(tables: Tables, table: str, league_name: str, season_name: str) -> DataFrame:
-    leagues = tables["leagues"].where(is_named(league_name=league_name, season_name=season_name))
+    leagues = named(tables, "leagues", league_name=league_name, season_name=season_name)
     return keep_ids(tables[table], leagues, "league_id")
 
 

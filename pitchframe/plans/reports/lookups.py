@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.football import age
 from pitchframe.functions.rules import any_of
 from pitchframe.functions.text import by_base_letters
-from pitchframe.operators.joins import flag_found, keep_ids, per_key, union_all
+from pitchframe.operators.joins import flag_found, id_filter, keep_ids, per_key, union_all
 from pitchframe.operators.ordered import with_running_totals
 from pitchframe.schema import PLAYERS, STORED, Tables
 
@@ -34,7 +34,8 @@ def read_players(tables: Tables, player_id: int | None = None, as_of: date | Non
 def select_rows(rows: DataFrame, lookups: DataFrame, ids: Sequence[str]) -> DataFrame:
     """The rows that agree with at least one lookup in every id that it gives, each row once.
 
-    A null id sets no condition, so a lookup without any id selects all rows.
+    A null id sets no condition, so a lookup without any id selects all rows. A few lookups also become
+    a filter in the scan.
     """
     lookups = lookups.select(*ids, F.concat_ws(",", *(F.when(F.isnotnull(i), i) for i in ids)).alias("given"))
     shapes = sorted(lookups.agg(F.collect_set("given")).first()[0])
@@ -43,12 +44,15 @@ def select_rows(rows: DataFrame, lookups: DataFrame, ids: Sequence[str]) -> Data
     if len(ids) == 1:
         return keep_ids(rows, lookups, ids[0])
 
-    flagged, flags = rows, []
+    flagged, flags, filters = rows, [], []
     for shape in shapes:
         given, flag = shape.split(","), f"_selected_{len(flags)}"
         wanted = per_key(lookups.where(F.col("given") == shape), given)
         flagged = flag_found(flagged, given, wanted, given, flag)
         flags.append(F.col(flag))
+        filters.append(id_filter(wanted, given[0]))
+    if all(condition is not None for condition in filters):
+        flagged = flagged.where(any_of(filters))
     return flagged.where(any_of(flags)).select(*rows.columns)
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.football import age
-from pitchframe.functions.text import blank_to_null, by_base_letters, contains_sql, is_named
+from pitchframe.functions.text import blank_to_null, by_base_letters, contains_sql
 from pitchframe.operators.joins import id_filter, per_key, union_all
 from pitchframe.plans.reports.league_reports import with_club_name
+from pitchframe.plans.reports.names import named
 from pitchframe.schema import Tables
 from pitchframe.sources.scratch import materialize
 
@@ -28,7 +29,7 @@ NO_TRANSFERS_NOTE = "Player found but has no transfer data."
 
 def player_bio(tables: Tables, first_name: str, last_name: str) -> DataFrame:
     """Birth, height and preferred foot of every player of that name."""
-    players = tables["players"].where(is_named(first_name=first_name, last_name=last_name))
+    players = named(tables, "players", first_name=first_name, last_name=last_name)
     return players.select("player_id", *NAME, *BIOGRAPHY)
 
 
@@ -65,7 +66,7 @@ def player_transfers_or_bio(tables: Tables, names: DataFrame) -> DataFrame:
 
 def coach_stats(tables: Tables, first_name: str, last_name: str, as_of: date | None = None) -> DataFrame:
     """A coach's profile with age and, if they have one, their club."""
-    coaches = tables["coaches"].where(is_named(first_name=first_name, last_name=last_name))
+    coaches = named(tables, "coaches", first_name=first_name, last_name=last_name)
     return with_club_name(coaches, tables, name="current_club").select(
         "coach_id", *NAME, "dob", age("dob", as_of).alias("age"), "nationality", "current_club"
     )

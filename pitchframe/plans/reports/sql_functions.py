@@ -4,7 +4,8 @@
     spark.sql("SELECT * FROM top_scorers(:league, '25/26', 10)", {"league": "King's Cup"})
 
 Spark expands the functions into the calling query and optimises the whole. A plain ``SELECT`` keeps
-a report's order; a query that joins or groups it needs its own ``ORDER BY``.
+a report's order; a query that joins or groups it needs its own ``ORDER BY``. A report first finds the ids
+that bear the name, and these reach the scans of the large tables at run time.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,28 +14,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions.football import age_sql
+from pitchframe.functions.name_keys import NAME_KEY, may_be_named_sql
 from pitchframe.functions.text import NAME_COLLATION, contains_sql
 from pitchframe.operators.joins import union_all
 from pitchframe.plans.reports.leaderboards import RANKING_HEATS
+from pitchframe.plans.reports.names import with_any_name_key
 from pitchframe.schema import STORED, USERS, Tables
 
 _LEAGUE = "league STRING, season STRING"
 _PERSON = "given_name STRING, family_name STRING"
 _AS_OF = "as_of DATE DEFAULT current_date()"
 
-_IS_LEAGUE = f"""l.league_name COLLATE {NAME_COLLATION} = league
-             AND l.season_name COLLATE {NAME_COLLATION} = season"""
-_IS_PERSON = f"""p.first_name COLLATE {NAME_COLLATION} = given_name
-             AND p.last_name COLLATE {NAME_COLLATION} = family_name"""
-_LEAGUE_PLAYERS = f"""players p SEMI JOIN (
-        SELECT player_id FROM season_performances JOIN leagues l USING (league_id) WHERE {_IS_LEAGUE}
-    ) s ON s.player_id = p.player_id"""
+# For each table of names: the parameters that hold the parts of a name, in the order of the layout's ``names``.
+_ASKED = {"leagues": ("league", "season"), **dict.fromkeys(("players", "coaches"), ("family_name", "given_name"))}
+_NAMESAKES_BY_ID = 3
 
-# For each report: its parameters and its query. Scorers are ranked in heats first, so that a large league
-# never gathers in one task, and stadiums are joined in two halves, so that Spark can split a crowded one.
+
+def _of_the_named(table: str, key: str, one_by_one: int = 0) -> str:
+    """The rows of a table that can belong to the ``named`` ones: the lowest ids one by one, and a range for the rest.
+
+    Spark runs a scalar subquery first and hands its value to the Parquet scan. It would merge subqueries of the
+    same shape into one, whose fields it doesn't hand on, so each has a limit of its own.
+    """
+
+    def highest(among: str) -> str:
+        return f"(SELECT nvl(max({key}), 0) FROM {among})"
+
+    *ids, lowest = (highest(f"(SELECT {key} FROM named ORDER BY {key} LIMIT {n + 1})") for n in range(one_by_one + 1))
+    tests = [*(f"{key} = {one}" for one in ids), f"{key} >= {lowest} AND {key} <= {highest('named')}"]
+    return f"(SELECT * FROM {table} WHERE {' OR '.join(tests)}) JOIN named USING ({key})"
+
+
+_LEAGUE_SEASON = _of_the_named("season_performances", "league_id")
+_LEAGUE_PLAYERS = f"players p SEMI JOIN (SELECT player_id FROM {_LEAGUE_SEASON}) s ON s.player_id = p.player_id"
+
+# For each report: its parameters, the table whose ``named`` rows it is about, and its query. Scorers are ranked in
+# heats first, so that a large league never gathers in one task, and stadiums are joined in two halves, so that Spark
+# can split a crowded one.
 REPORTS = {
     "players_in_league": (
         f"{_LEAGUE}, {_AS_OF}",
+        "leagues",
         f"""SELECT player_id, first_name, last_name, age_in_years(dob, as_of) AS age,
                    position_name, position_category, preferred_foot, club_name
             FROM {_LEAGUE_PLAYERS} LEFT JOIN clubs c ON c.club_id = p.club_id
@@ -42,12 +62,14 @@ REPORTS = {
     ),
     "teams_in_league": (
         _LEAGUE,
+        "leagues",
         f"""SELECT club_id, club_name, country_abbr
             FROM clubs SEMI JOIN (SELECT DISTINCT club_id FROM {_LEAGUE_PLAYERS}) USING (club_id)
             ORDER BY club_name COLLATE {NAME_COLLATION}, club_id""",
     ),
     "top_scorers": (
         f"{_LEAGUE}, row_limit INT",
+        "leagues",
         f"""SELECT first_name, last_name, club_name, goal_count, assist_count, appearance_count
             FROM (
                 SELECT first_name, last_name, club_id, goal_count, assist_count, appearance_count,
@@ -55,52 +77,56 @@ REPORTS = {
                 FROM (
                     SELECT *, row_number() OVER (PARTITION BY pmod(hash(player_id), {RANKING_HEATS})
                                                  ORDER BY goal_count DESC, player_id, league_id) AS place_in_heat
-                    FROM season_performances JOIN leagues l USING (league_id) JOIN players USING (player_id)
-                    WHERE {_IS_LEAGUE}
+                    FROM {_LEAGUE_SEASON} JOIN players USING (player_id)
                 ) WHERE place_in_heat <= row_limit
             ) LEFT JOIN clubs USING (club_id)
             WHERE place <= row_limit ORDER BY place""",
     ),
     "match_results": (
         _LEAGUE,
+        "leagues",
         f"""SELECT match_id, match_date, home.club_name AS home_team, home_score,
                    away.club_name AS away_team, away_score, home_result, away_result
-            FROM club_matches JOIN leagues l USING (league_id)
+            FROM {_of_the_named("club_matches", "league_id")}
             JOIN clubs home ON home.club_id = home_team_id
             JOIN clubs away ON away.club_id = away_team_id
-            WHERE {_IS_LEAGUE} ORDER BY match_date, match_id""",
+            ORDER BY match_date, match_id""",
     ),
     "player_stats": (
         _PERSON,
+        "players",
         f"""SELECT first_name, last_name, league_name, season_name,
                    appearance_count, goal_count, assist_count, play_time
-            FROM players p JOIN season_performances USING (player_id) JOIN leagues USING (league_id)
-            WHERE {_IS_PERSON} ORDER BY season_name DESC, player_id, league_id""",
+            FROM {_of_the_named("season_performances", "player_id", _NAMESAKES_BY_ID)} JOIN leagues USING (league_id)
+            ORDER BY season_name DESC, player_id, league_id""",
     ),
     "player_market_value": (
         _PERSON,
+        "players",
         f"""SELECT first_name, last_name, market_value_date, market_value
-            FROM players p JOIN market_values USING (player_id)
-            WHERE {_IS_PERSON} ORDER BY market_value_date DESC, player_id""",
+            FROM {_of_the_named("market_values", "player_id", _NAMESAKES_BY_ID)}
+            ORDER BY market_value_date DESC, player_id""",
     ),
     "player_transfers": (
         _PERSON,
+        "players",
         f"""SELECT first_name, last_name, seller.club_name AS from_club, buyer.club_name AS to_club,
                    transfer_date, transfer_fee
-            FROM players p JOIN transfers USING (player_id)
+            FROM {_of_the_named("transfers", "player_id", _NAMESAKES_BY_ID)}
             JOIN clubs buyer ON buyer.club_id = new_club_id
             LEFT JOIN clubs seller ON seller.club_id = old_club_id
-            WHERE {_IS_PERSON} ORDER BY transfer_date DESC, transfer_id""",
+            ORDER BY transfer_date DESC, transfer_id""",
     ),
     "coach_stats": (
         f"{_PERSON}, {_AS_OF}",
-        f"""SELECT p.coach_id, first_name, last_name, dob, age_in_years(dob, as_of) AS age,
-                   nationality, club_name AS current_club
-            FROM coaches p LEFT JOIN clubs USING (club_id)
-            WHERE {_IS_PERSON}""",
+        "coaches",
+        """SELECT named.coach_id, first_name, last_name, dob, age_in_years(dob, as_of) AS age,
+                  nationality, club_name AS current_club
+           FROM named LEFT JOIN clubs USING (club_id)""",
     ),
     "stadium_stats": (
         "search STRING",
+        None,
         f"""SELECT stadium_id, stadium_name, capacity, city, country, phone_number, club_name AS home_club
             FROM (
                 SELECT stadiums.*, club_name FROM stadiums JOIN clubs ON clubs.stadium_id = stadiums.stadium_id
@@ -118,8 +144,9 @@ def register_sql_functions(spark: SparkSession, tables: Tables) -> None:
             tables[name].createOrReplaceTempView(name)
     define = "CREATE OR REPLACE TEMPORARY FUNCTION"
     spark.sql(f"{define} age_in_years(born DATE, {_AS_OF}) RETURNS INT RETURN {age_sql('born', 'as_of')}")
-    for name, (parameters, query) in REPORTS.items():
-        spark.sql(f"{define} {name}({parameters}) RETURNS TABLE RETURN {query}")
+    openings = {None: "", **{table: f"WITH named AS ({_named_rows(tables, table)})" for table in _ASKED}}
+    for name, (parameters, subject, query) in REPORTS.items():
+        spark.sql(f"{define} {name}({parameters}) RETURNS TABLE RETURN {openings[subject]} {query}")
 
 
 def call_report(spark: SparkSession, name: str, *arguments: object) -> DataFrame:
@@ -138,3 +165,13 @@ def report_sizes(spark: SparkSession, calls: Mapping[str, Sequence[object]]) ->
         )
         for name, arguments in calls.items()
     )
+
+
+def _named_rows(tables: Tables, table: str) -> str:
+    """A query for the rows that bear the name in a report's parameters, over a view with any stored name key."""
+    rows, layout = with_any_name_key(tables, table), STORED[table]
+    rows.createOrReplaceTempView(f"{table}_by_name")
+    tests = [f"{column} COLLATE {NAME_COLLATION} = {asked}" for column, asked in zip(layout.names, _ASKED[table])]
+    if NAME_KEY in rows.columns:
+        tests.append(may_be_named_sql(_ASKED[table]))
+    return f"SELECT {', '.join(layout.columns)} FROM {table}_by_name WHERE {' AND '.join(tests)}"
