@@ -19,6 +19,7 @@ from pitchframe.plans.changes import jobs as changes
 from pitchframe.plans.ingest import jobs as ingest
 from pitchframe.plans.quality import jobs as quality
 from pitchframe.plans.reports import jobs as reports
+from pitchframe.plans.storage import jobs as storage
 from pitchframe.session import build_session
 from pitchframe.streaming import jobs as streaming
 
@@ -37,7 +38,7 @@ def jobs_of(*modules: ModuleType) -> Jobs:
     }
 
 
-JOBS = jobs_of(ingest, reports, changes, quality, analytics, backup, streaming)
+JOBS = jobs_of(ingest, reports, changes, quality, analytics, storage, backup, streaming)
 
 
 def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:

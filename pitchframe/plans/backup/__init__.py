@@ -1 +1 @@
-"""Snapshots of the whole database, and copies of tables in a relational database."""
+"""Snapshots of the whole database, exports of its changes, and copies of tables in a relational database."""
