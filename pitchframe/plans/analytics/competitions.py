@@ -17,9 +17,10 @@ from pitchframe.sources.scratch import materialize
 SKETCH_BITS = 14
 
 
-def league_sides(matches: DataFrame) -> DataFrame:
-    """One row per club and played league match. Works on a stream too."""
-    return matches.where(was_played() & F.isnotnull("league_id")).select("league_id", "match_date", match_sides())
+def league_sides(matches: DataFrame, *kept: str) -> DataFrame:
+    """One row per club and played league match, with any ``kept`` columns of the match."""
+    played = matches.where(was_played() & F.isnotnull("league_id"))
+    return played.select("league_id", "match_date", *kept, match_sides())
 
 
 def league_standings(tables: Tables) -> DataFrame:

@@ -1,6 +1,7 @@
 """What each live table holds once its stream has caught up, in DuckDB SQL."""
 
 from pitchframe.plans.analytics.duckdb_sql import LEAGUE_SIDES
+from pitchframe.plans.changes.duckdb_sql import UPDATE_MATCHES
 from pitchframe.plans.ingest.duckdb_sql import LOAD_MATCH_PERFORMANCES
 
 STREAM_LEAGUE_STANDINGS = f"""
@@ -9,6 +10,11 @@ STREAM_LEAGUE_STANDINGS = f"""
            sum(scored - conceded)::BIGINT AS goal_difference, max(match_date) AS last_match_date
     FROM {LEAGUE_SIDES} GROUP BY ALL"""
 
+STREAM_MATCH_CORRECTIONS = f"""
+    WITH corrected AS (
+        FROM ({UPDATE_MATCHES}) ANTI JOIN (FROM admin_requests WHERE kind = 'delete_match') USING (match_id)
+    ) FROM (WITH club_matches AS (FROM corrected) {STREAM_LEAGUE_STANDINGS})"""
+
 STREAM_LATEST_VALUATIONS = """
     SELECT player_id, max(market_value_date) AS latest_date,
            list(market_value ORDER BY market_value_date DESC)[1] AS latest_value,

@@ -2,28 +2,51 @@
 
 Each reads what has arrived since its last run, at most ``files_per_batch`` files at a time, and returns
 the table. Without ``out_dir`` it is a trial run from the beginning. To keep a query running, start it
-from ``live_tables`` instead. A source table may grow between runs; after an update or a delete has rewritten
-it, a job fails rather than count its rows twice.
+from ``live_tables`` instead. The standings follow every change to the matches. The other sources may
+grow between runs; after an update or a delete has rewritten one, its job fails rather than count rows twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchframe.plans.changes.jobs import delete_matches, update_matches
 from pitchframe.schema import MARKET_VALUES, MATCH_PERFORMANCES, MATCHES, REQUESTS
 from pitchframe.sources.database import Database
 from pitchframe.streaming import live_tables
-from pitchframe.streaming.readers import stream_delivery, stream_table
+from pitchframe.streaming.readers import ChangeStream, stream_delivery, stream_table
 
 
 def stream_league_standings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Add newly arrived matches to the points totals of their leagues."""
+    """Bring the points totals of all leagues up to date with new, corrected and deleted matches."""
     folder = Database.open_or_create(spark, out_dir).folder
-    matches = stream_table(spark, data_dir, MATCHES, files_per_batch, target=folder)
+    matches = ChangeStream.open(spark, data_dir, MATCHES, folder, files_per_batch)
     live_tables.follow_standings(matches, folder).awaitTermination()
     return live_tables.STANDINGS.read(Database.open_or_create(spark, folder))
 
 
+def stream_match_corrections(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Apply the requested match updates and then the deletes, while one running stream keeps the standings right.
+
+    The changed matches are published in ``out_dir``, and the standings in its subfolder ``live``.
+    """
+    database = Database.open(spark, data_dir).continued_in(out_dir)
+    if not database.version.number:
+        database = database.publish()
+    live = f"{database.folder}/live"
+    matches = ChangeStream.open(spark, database.folder, MATCHES, live, files_per_batch)
+    query = live_tables.follow_standings(matches, live, every="200 milliseconds")
+    try:
+        update_matches(spark, data_dir, database.folder)
+        delete_matches(spark, data_dir, database.folder)
+        live_tables.catch_up(query)
+    finally:
+        query.stop()
+    return live_tables.STANDINGS.read(Database.open_or_create(spark, live))
+
+
 def stream_latest_valuations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

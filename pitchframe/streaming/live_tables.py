@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchframe.functions.football import points
+from pitchframe.functions.rules import any_of
+from pitchframe.operators.edits import SIGN
 from pitchframe.operators.joins import first_per_key, keep_ids, look_up, per_key, union_all
 from pitchframe.operators.ordered import with_previous
 from pitchframe.plans.analytics.competitions import league_sides
@@ -18,6 +20,7 @@ from pitchframe.schema import CSV_LINES, FEED_OF_TABLE, MATCH_PERFORMANCES, Tabl
 from pitchframe.sources.database import Database
 from pitchframe.sources.delivery import Delivery, number_lines
 from pitchframe.sources.scratch import materialize
+from pitchframe.streaming.readers import ChangeStream
 from pitchframe.streaming.sinks import UpsertTable, start_publishing
 
 STANDINGS = UpsertTable(
@@ -25,6 +28,7 @@ STANDINGS = UpsertTable(
     ("league_id", "club_id"),
     "league_id bigint, club_id bigint, played bigint, points bigint, goal_difference bigint,"
     " last_match_date date",
+    present="played > 0",
 )
 LATEST_VALUATIONS = UpsertTable(
     "latest_valuations",
@@ -42,6 +46,7 @@ LOADED_PERFORMANCES = UpsertTable(
 )
 PERFORMANCE_FEED = FEED_OF_TABLE[MATCH_PERFORMANCES.name]
 
+STANDING_DAYS = "standing_days"
 VALID_REQUESTS = "valid_transfer_requests"
 INVALID_REQUESTS = "invalid_transfer_requests"
 HIGHEST_REQUEST = "highest_transfer_request"
@@ -49,20 +54,30 @@ REJECTED_PERFORMANCES = "rejected_match_performances"
 KEPT_LINES = "kept_match_performance_lines"
 
 
-def follow_standings(matches: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep each club's points in each league. Spark holds the sums and emits those that change."""
-    totals = league_sides(matches).groupBy(*STANDINGS.key)
-    totals = totals.agg(
-        F.count("*").alias("played"),
-        F.sum(points()).alias("points"),
-        F.expr("sum(scored - conceded) AS goal_difference"),
-        F.max("match_date").alias("last_match_date"),
-    )
+def follow_standings(matches: ChangeStream, folder: str, every: str | None = None) -> StreamingQuery:
+    """Keep each club's points in each league while matches are added, corrected and deleted.
 
-    def handle(database: Database, changed: DataFrame) -> tuple[Tables, Tables]:
-        return STANDINGS.upsert(database, materialize(changed, database.spark)), {}
+    A withdrawn match counts negatively, so sums alone would do for all but the last match date, which may move back.
+    For that the sums are kept per day, and a batch adds up the days of just the clubs that it concerns.
+    """
+    key, amounts = list(STANDINGS.key), ("played", "points", "goal_difference")
+    sums = [F.sum(name).alias(name) for name in amounts]
 
-    return start_publishing(totals, folder, STANDINGS.name, handle, "update", every)
+    def handle(database: Database, batch: DataFrame) -> tuple[Tables, Tables]:
+        counted = (F.col(SIGN) * amount for amount in (1, points(), F.expr("scored - conceded")))
+        sides = league_sides(matches.signed_rows(batch), SIGN).withColumns(dict(zip(amounts, counted)))
+        days = sides.groupBy(*key, "match_date").agg(*sums).where(any_of(F.col(name) != 0 for name in amounts))
+        history = days = materialize(days, database.spark)
+        if days.isEmpty():
+            return {}, {}
+        if STANDING_DAYS in database:
+            earlier = keep_ids(database[STANDING_DAYS], days.select("league_id").distinct(), "league_id")
+            history = days.unionByName(earlier.join(per_key(days, key), key, "left_semi"))
+        last_day = F.expr("max(if(played > 0, match_date, NULL)) AS last_match_date")
+        totals = history.groupBy(*key, "match_date").agg(*sums).groupBy(*key).agg(last_day, *sums)
+        return STANDINGS.upsert(database, materialize(totals)), {STANDING_DAYS: days.sortWithinPartitions(*key)}
+
+    return start_publishing(matches.events, folder, STANDING_DAYS, handle, every)
 
 
 def follow_latest_valuations(valuations: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -148,6 +163,13 @@ def follow_match_performances(lines: DataFrame, folder: str, every: str | None =
     return start_publishing(lines, folder, LOADED_PERFORMANCES.name, handle, every=every)
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has dealt with every file that is there now."""
+    # The first wait may be ended by a look for files that began before the last one arrived.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def _lines_to_keep(delivery: Delivery) -> DataFrame:
     has_key = F.size(F.array_except(F.lit(list(MATCH_PERFORMANCES.key)), "names")) == 0
     lines = delivery.lines.join(delivery.headers.withColumn("is_header", has_key), ["feed", "file_name"])

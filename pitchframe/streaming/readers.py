@@ -1,16 +1,20 @@
 """Tables and CSV deliveries as streams of the files that arrive in them."""
 
 import json
-import re
-from os.path import commonprefix
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from pitchframe.operators.edits import added, removed
+from pitchframe.operators.joins import union_all
 from pitchframe.schema import CSV_LINES, Layout
-from pitchframe.sources.database import Database
+from pitchframe.sources.database import VERSION_FILES, Database
 from pitchframe.sources.delivery import TEXT_FILE_OPTIONS, find_lines_table, stray_files, with_file_details
-from pitchframe.sources.files import Files
+from pitchframe.sources.files import Files, glob_of
+
+VERSIONS_PER_BATCH = 64
 
 
 class TableReplacedError(RuntimeError):
@@ -29,10 +33,61 @@ def stream_table(
     paths = Database.open(spark, folder).paths(layout.name)
     if target:
         _note_sources(Files(spark, target), f"{target}/checkpoints/sources/{layout.name}", paths)
-    # A file stream takes one folder or one pattern.
-    parent = commonprefix(paths).rpartition("/")[0]
-    options = ",".join(_literally(path.removeprefix(f"{parent}/")) for path in paths)
-    return _reader(spark, files_per_batch).schema(layout.ddl).parquet(f"{_literally(parent)}/{{{options}}}")
+    return _reader(spark, files_per_batch).schema(layout.ddl).parquet(glob_of(paths))
+
+
+@dataclass(frozen=True)
+class ChangeStream:
+    """A table and all its later changes, whichever job makes them, as batches of signed rows.
+
+    The ``events`` are two streams of files: the rows of the table as it was in version ``since``, and the number of
+    each version that is published after that. A version file appears only once its change is complete, so the work
+    of a stopped job is never seen.
+    """
+
+    events: DataFrame
+    folder: str
+    layout: Layout
+    since: int
+    first_paths: list[str]
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, folder: str, layout: Layout, target: str, files_per_batch: int | None = None
+    ) -> "ChangeStream":
+        """Follow a table of the database in ``folder``. The start is noted in ``target``, the database it feeds."""
+        database, files = Database.open(spark, folder), Files(spark, target)
+        note = f"{target}/checkpoints/sources/{layout.name}.json"
+        if not files.exists(note):
+            files.create_text(note, json.dumps([database.folder, database.version.number, database.paths(layout.name)]))
+        folder, since, paths = json.loads(files.read_text(note))
+        if folder != database.folder:
+            raise TableReplacedError(f"{target} follows {folder}, not {database.folder}. Start anew in another folder.")
+
+        rows = _reader(spark, files_per_batch).schema(layout.ddl).parquet(glob_of(paths))
+        versions = _reader(spark, min(files_per_batch or VERSIONS_PER_BATCH, VERSIONS_PER_BATCH))
+        versions = versions.text(f"{glob_of([f'{folder}/versions'])}/{VERSION_FILES}", wholetext=True)
+        numbers = versions.selectExpr("bigint(get_json_object(value, '$.number')) AS version")
+        return cls(union_all([added(rows, layout), numbers.where(f"version > {since}")]), folder, layout, since, paths)
+
+    def signed_rows(self, batch: DataFrame) -> DataFrame:
+        """The rows that a batch of events adds to the table and withdraws from it."""
+        numbers = [row.version for row in batch.select("version").dropna().take(VERSIONS_PER_BATCH)]
+        edits = (edit for number in numbers for edit in self._edits(batch.sparkSession, number))
+        return union_all([batch.where("version IS NULL").drop("version"), *edits])
+
+    def _edits(self, spark: SparkSession, number: int) -> Iterator[DataFrame]:
+        """A version has either recorded its edit of the table, or added and dropped whole folders, or neither."""
+        name, database = self.layout.name, Database.open(spark, self.folder, number)
+        if name in database.version.edits:
+            yield database.latest_edit(name)
+            return
+        is_first = number == self.since + 1
+        before = set(self.first_paths if is_first else Database.open(spark, self.folder, number - 1).paths(name))
+        after = set(database.paths(name))
+        for sign, paths in ((removed, before - after), (added, after - before)):
+            if paths:
+                yield sign(database.rows_in(name, sorted(paths)), self.layout)
 
 
 def stream_delivery(spark: SparkSession, folder: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
@@ -56,10 +111,6 @@ def _note_sources(files: Files, notes: str, paths: list[str]) -> None:
         files.create_text(f"{notes}/{len(earlier):09d}.json", json.dumps(paths))
 
 
-def _literally(path: str) -> str:
-    return re.sub(r"[][{}*?,]", r"\\\g<0>", path)
-
-
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -24,19 +24,21 @@ class UpsertTable:
     """A table with one row per key, of which each batch replaces a few.
 
     Rewriting it for every batch would cost as much for one row as for all. So changed rows gather in a
-    second table, ``<name>_recent``, which overrides the first and is folded into it now and then.
+    second table, ``<name>_recent``, which overrides the first and is folded into it now and then. A row that
+    fails the condition ``present`` removes its key.
     """
 
     name: str
     key: tuple[str, ...]
     ddl: str
+    present: str = "true"
 
     def read(self, database: Database) -> DataFrame:
         """The current rows."""
         if self.name not in database:
             nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(self.ddl))
             return database.spark.range(0).select(*nulls)
-        return self._overridden(database[self.name], database[self._recent])
+        return self._overridden(database[self.name], database[self._recent]).where(self.present)
 
     def rows_for(self, database: Database, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys."""
@@ -46,7 +48,7 @@ class UpsertTable:
         """The tables to replace so that ``rows`` take the place of those with their keys."""
         if self.name in database and database.version.number % BATCHES_PER_REWRITE:
             return {self._recent: self._overridden(database[self._recent], rows)}
-        everything = self._overridden(self.read(database), rows)
+        everything = self._overridden(self.read(database), rows).where(self.present)
         return {self.name: everything, self._recent: everything.limit(0)}
 
     @property
@@ -58,14 +60,9 @@ class UpsertTable:
 
 
 def start_publishing(
-    stream: DataFrame,
-    folder: str,
-    stream_name: str,
-    handle: BatchHandler,
-    output_mode: str = "append",
-    every: str | None = None,
+    stream: DataFrame, folder: str, stream_name: str, handle: BatchHandler, every: str | None = None
 ) -> StreamingQuery:
-    """Publish one version of the database in ``folder`` per batch.
+    """Publish one version of the database in ``folder`` per batch that changes a table.
 
     The batch id is saved in the same step as the tables, so a batch that Spark delivers again after a
     stop is passed over. The query looks for input ``every`` so often, for example ``"1 minute"``; without
@@ -76,16 +73,15 @@ def start_publishing(
     def publish(batch: DataFrame, batch_id: int) -> None:
         database = Database.open_or_create(spark, folder)
         if batch_id <= database.version.progress.get(stream_name, -1):
-            # A stateful query saves its state only if the batch is read.
-            batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(spark):
             # Appended rows are gathered in ever larger tiers, so each is rewritten only a few times in all.
             tier = 1
             while (database.version.number + 1) % (tier * BATCHES_PER_REWRITE) == 0:
                 tier *= BATCHES_PER_REWRITE
-            database.publish(*handle(database, batch), progress={stream_name: batch_id}, gather=tier)
+            if any(tables := handle(database, batch)):
+                database.publish(*tables, progress={stream_name: batch_id}, gather=tier)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
     return writer.start(checkpointLocation=f"{folder}/checkpoints/{stream_name}")
