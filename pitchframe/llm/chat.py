@@ -10,22 +10,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.llm.columns import bind, or_empty
+from pitchframe.operators.joins import look_up_grouped
 from pitchframe.operators.ordered import with_running_totals
 from pitchframe.sources.scratch import materialize
 
-# What a turn counts besides its text and speaker, so that a part holds a bounded number of turns.
-TURN_CHARS = 512
+_EXAMPLE = ["conv_id", "perspective"]
+_COLUMNS = [*_EXAMPLE, "part", "n_turns", "text", "loss_spans", "n_parts", "offset"]
 
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The text around each turn; ChatML by default. ``%s`` in ``user`` stands for the speaker's name."""
+    """The text around each turn; ChatML by default. ``%s`` in ``user`` stands for the speaker's name.
+
+    Only the template may use its ``markers``. In a text or name they get a backslash after their first character.
+    """
 
     system: str = "<|im_start|>system\n"
     assistant: str = "<|im_start|>assistant\n"
     user: str = "<|im_start|>user name=%s\n"
     end: str = "<|im_end|>"
     separator: str = "\n"
+    markers: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
+
+    def escaped(self, text: Column) -> Column:
+        for marker in self.markers:
+            text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]}\\{marker[1:]}"))
+        return text
 
 
 def rotate_perspectives(
@@ -37,44 +47,28 @@ def rotate_perspectives(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` (the speaker) and ``text`` from every perspective.
 
-    Returns ``conv_id``, ``perspective``, ``part``, ``n_turns``, the rendered ``text`` and ``loss_spans``: for
-    each of the participant's own turns, the ``start`` and ``end`` of its words and end marker, in code
-    points from 0. A dialogue of more than about ``part_chars`` is cut between turns into parts that join up
-    in order of ``part``, so that no task gathers a huge one. All others are the single part 0.
+    Returns ``conv_id``, ``perspective``, ``n_turns``, the rendered ``text`` and ``loss_spans``: for each of the
+    participant's own turns, the ``start`` and ``end`` of its words and end marker, in code points from 0.
+
+    An example is one row unless it renders to more than about ``part_chars``. Then no task gathers it: its text
+    lies in ``n_parts`` rows, numbered by ``part``, each of which starts at code point ``offset`` of the whole.
+    ``whole_examples`` puts these together.
 
     ``system_role`` is no participant, and a dialogue with only such turns gives no example. A null role is
     ``unknown_role``, a null text is empty, and rows with a null ``conv_id`` form one dialogue. Turns go by
     number with null first, then by role and text; repeated rows count once. White space in names becomes
-    ``_``, and texts are left as they are. Other columns are ignored, and no rows give no rows.
+    ``_``, and texts are left as they are but for markers. Other columns are ignored, and no rows give no rows.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(unknown_role))
     turns = turns.select("conv_id", "turn", role.alias("role"), or_empty("text").alias("text"))
-    parts = _parts_with_speakers(turns, part_chars).where(F.col("perspective") != system_role)
-
-    def segment(turn: Column) -> Column:
-        own = turn["role"] == F.col("perspective")
-        named = F.format_string(template.user, F.regexp_replace(turn["role"], r"\s", "_"))
-        header = F.when(turn["role"] == system_role, template.system).when(own, template.assistant).otherwise(named)
-        body = F.concat(turn["text"], F.lit(template.end))
-        return F.struct(header.alias("header"), body.alias("body"), own.alias("own"))
-
-    def example(segments: Column) -> Column:
-        texts = F.transform(segments, lambda one: F.concat(one["header"], one["body"], F.lit(template.separator)))
-        spans = _loss_spans(segments, len(template.separator))
-        return F.struct(F.concat_ws("", texts).alias("text"), spans.alias("loss_spans"))
-
-    rendered = F.inline(F.array(bind(F.transform("turns", segment), example)))
-    return parts.select("conv_id", "perspective", "part", F.size("turns").alias("n_turns"), rendered)
-
-
-def _parts_with_speakers(turns: DataFrame, part_chars: int) -> DataFrame:
-    """The ordered ``turns`` of each part, once for every speaker of its dialogue as ``perspective``."""
-    size = F.length("text").cast("bigint") + F.length("role") + TURN_CHARS
+    size = F.length("text").cast("bigint") + F.length("role") + len(template.user + template.end + template.separator)
     in_order = F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")
 
     def whole(rows: DataFrame) -> DataFrame:
-        dialogues = rows.groupBy("conv_id").agg(in_order).withColumn("part", F.lit(0).cast("bigint"))
-        return dialogues.withColumn("perspective", F.explode(F.array_distinct("turns.role")))
+        speakers = F.explode(F.array_distinct("turns.role"))
+        dialogues = rows.groupBy("conv_id").agg(in_order).withColumn("perspective", speakers)
+        placed = dialogues.selectExpr("*", "0L AS part", "1L AS n_parts", "0L AS offset")
+        return _rendered(placed, template, system_role).select(*_COLUMNS)
 
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(size).alias("size"))
     long_ids = materialize(sizes.where(F.col("size") > part_chars).select("long_id"))
@@ -86,17 +80,61 @@ def _parts_with_speakers(turns: DataFrame, part_chars: int) -> DataFrame:
     placed = with_running_totals(long_turns, ["conv_id"], ["turn", "role", "text"], chars_so_far=size)
     parts = placed.groupBy("conv_id", F.floor((F.col("chars_so_far") - size) / part_chars).alias("part")).agg(in_order)
     speakers = materialize(long_turns.selectExpr("conv_id AS long_id", "role AS perspective").distinct())
-    cut = parts.join(speakers, is_long).drop("long_id")
-    return whole(turns.join(long_ids, is_long, "left_anti")).unionByName(cut)
+    cut = materialize(_rendered(parts.join(speakers, is_long), template, system_role))
+    return whole(turns.join(long_ids, is_long, "left_anti")).union(_numbered(cut).select(*_COLUMNS))
+
+
+def whole_examples(parts: DataFrame) -> DataFrame:
+    """One row per dialogue and perspective, with spans counted in its whole text. Each has to fit in one task."""
+
+    def shifted(span: Column) -> Column:
+        return F.struct(*((span[side] + F.col("offset")).alias(side) for side in ("start", "end")))
+
+    one = F.struct("part", "text", F.transform("loss_spans", shifted).alias("spans"))
+    examples = parts.groupBy(*_EXAMPLE).agg(F.sum("n_turns"), F.sort_array(F.collect_list(one)))
+    joined = F.concat_ws("", "parts.text").alias("text"), F.flatten("parts.spans").alias("loss_spans")
+    return examples.toDF(*_EXAMPLE, "n_turns", "parts").select(*_EXAMPLE, "n_turns", *joined)
+
+
+def _rendered(parts: DataFrame, template: ChatTemplate, system_role: str) -> DataFrame:
+    """Replace the ordered ``turns`` by their number, text and loss spans from the row's ``perspective``."""
+
+    def segment(turn: Column) -> Column:
+        own = turn["role"] == F.col("perspective")
+        named = F.format_string(template.user, template.escaped(F.regexp_replace(turn["role"], r"\s", "_")))
+        header = F.when(turn["role"] == system_role, template.system).when(own, template.assistant).otherwise(named)
+        text = F.concat(header, template.escaped(turn["text"]), F.lit(template.end + template.separator))
+        return F.struct(text.alias("text"), own.alias("own"))
+
+    def span(one: Column, stop: Column) -> Column:
+        start, end = stop - F.length(one["text"]) + len(template.assistant), stop - len(template.separator)
+        return F.when(one["own"], F.struct(start.alias("start"), end.alias("end")))
+
+    def example(segments: Column) -> Column:
+        stops = _running_sums(F.transform(segments, lambda one: F.length(one["text"])), F.size(segments))
+        spans = F.array_compact(F.zip_with(segments, stops, span))
+        return F.struct(F.concat_ws("", segments["text"]).alias("text"), spans.alias("loss_spans"))
+
+    rendered = F.inline(F.array(bind(F.transform("turns", segment), example)))
+    parts = parts.where(F.col("perspective") != system_role)
+    return parts.select("*", F.size("turns").alias("n_turns"), rendered).drop("turns")
+
+
+def _running_sums(numbers: Column, count: Column) -> Column:
+    """Each pass doubles how far back the sums reach, so that many turns don't take quadratic time."""
+
+    def doubled(sums: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(sums, lambda own, place: own + F.zeroifnull(F.get(sums, place - reach)))
 
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(count))), numbers.cast("array<int>"), doubled)
 
-def _loss_spans(segments: Column, separator_chars: int) -> Column:
-    def advance(so_far: Column, segment: Column) -> Column:
-        start = so_far["chars"] + F.length(segment["header"])
-        end = start + F.length(segment["body"])
-        with_span = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(segment["own"], with_span).otherwise(so_far["spans"])
-        return F.struct((end + separator_chars).alias("chars"), spans.alias("spans"))
 
-    nothing = F.struct(F.lit(0), F.array()).cast("struct<chars: int, spans: array<struct<start: int, end: int>>>")
-    return F.aggregate(segments, nothing, advance)["spans"]
+def _numbered(parts: DataFrame) -> DataFrame:
+    """Number the parts of each example without gaps, and add ``n_parts`` and ``offset``."""
+    parts = parts.withColumn("example", F.struct(*_EXAMPLE))
+    sizes = materialize(parts.select("example", "part", F.length("text").alias("chars")))
+    counted = look_up_grouped(sizes, sizes, ["example"], n_parts=F.count("*"))
+    places = with_running_totals(counted, ["example"], ["part"], sizes, number=F.lit(1), stop=F.col("chars"))
+    placed = parts.join(materialize(places), ["example", "part"])
+    return placed.withColumns({"part": F.expr("number - 1"), "offset": F.expr("stop - chars")})
