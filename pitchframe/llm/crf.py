@@ -4,6 +4,7 @@ See Lafferty, McCallum and Pereira, "Conditional Random Fields", 2001. ``feature
 numbers per template and one column per token, and ``first`` marks the tokens that begin a sequence.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,11 +32,43 @@ class ChainModel:
         both = forward * backward
         return both[1] / both.sum(axis=0)
 
+    def evidence(self, features: np.ndarray) -> np.ndarray:
+        """What each token's own features say for tag 1."""
+        return sum(self.weights[template] for template in features)
+
+    def marginals_in_chunks(self, chunks: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """The exact marginals of one sequence, from the ``evidence`` of its consecutive non-empty chunks.
+
+        Only one chunk is worked on at a time. All that it needs of the others is one message from either side.
+        """
+
+        def potentials(evidence: np.ndarray, entering: np.ndarray) -> np.ndarray:
+            steps = self._steps(evidence, np.zeros(len(evidence), dtype=bool))
+            steps[:, :, 0] *= entering[:, None]
+            return steps
+
+        entering, leaving, marginals = [np.array([1.0, 0.0])], np.ones(2), []
+        for evidence in chunks[:-1]:
+            entering.append(_messages(potentials(evidence, entering[-1]))[:, -1].copy())
+        for evidence, message in reversed(list(zip(chunks, entering))):
+            steps = potentials(evidence, np.ones(2))
+            steps[:, :, -1] *= leaving
+            first_step = steps[:, :, 0].copy()
+            steps[:, :, 0] *= message[:, None]
+            forward, backward = _forward_backward(steps)
+            marginals.append(forward[1] * backward[1] / (forward * backward).sum(axis=0))
+            leaving = (first_step * backward[:, 0]).sum(axis=1)
+            leaving /= leaving.sum()
+        return marginals[::-1]
+
     def _potentials(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return self._steps(self.evidence(features), first)
+
+    def _steps(self, evidence: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Entry ``[i, j, t]`` weighs tag ``j`` at token ``t`` after tag ``i``."""
         steps = _bounded_exp(self.transitions)[:, :, None]
         potentials = np.where(first, steps[:1], steps)
-        potentials[:, 1] *= _bounded_exp(sum(self.weights[template] for template in features))
+        potentials[:, 1] *= _bounded_exp(evidence)
         return potentials
 
 

@@ -29,14 +29,11 @@ MIN_VOTE_SHARE = 0.02
 _BLOCK_BYTES = 1 << 20
 
 
-def mark_toxic_words(
-    docs: DataFrame, labels: DataFrame, max_per_class: int = 20_000, max_cues: int = 200_000
-) -> DataFrame:
+def mark_toxic_words(docs: DataFrame, labels: DataFrame, max_per_class: int = 20_000) -> DataFrame:
     """The ``text`` and ``toxic`` flag of labelled documents, with ``spans`` around the cues of the toxic ones.
 
-    Of the toxic and of the clean ``doc_id``, the ``max_per_class`` with the lowest hash are used, and of the
-    candidate cues the ``max_cues`` strongest. Null labels and ids are skipped, and equal texts count once. A
-    document with conflicting labels is toxic.
+    Of the toxic and of the clean ``doc_id``, the ``max_per_class`` with the lowest hash are used, with all their
+    cues. Null labels and ids are skipped, and equal texts count once. A document with conflicting labels is toxic.
     """
     classes = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     classes = classes.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -46,7 +43,7 @@ def mark_toxic_words(
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = materialize(sample.groupBy(readable("text").alias("text")).agg(F.max("toxic").alias("toxic")))
 
-    candidates = _candidates(sample).orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow().sort_by("cue")
+    candidates = _candidates(sample).toArrow().sort_by("cue")
     vote = partial(_vote, cues=candidates["cue"].to_numpy(), evidence=candidates["evidence"].to_numpy())
     votes = map_text_blocks(sample.where("toxic"), vote, "cue bigint, share double", _BLOCK_BYTES)
     elected = votes.groupBy("cue").agg(F.avg("share").alias("share")).where(F.col("share") >= MIN_VOTE_SHARE)

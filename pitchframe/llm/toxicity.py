@@ -19,13 +19,14 @@ from pitchframe.llm.columns import readable
 from pitchframe.llm.crf import ChainModel, fit_chain
 from pitchframe.llm.optimise import fit_logistic, logistic
 from pitchframe.llm.tasks import map_partitions, map_text_blocks, ship_package, text_blocks
-from pitchframe.llm.word_features import SPANS, Words
+from pitchframe.llm.word_features import SPANS, Words, between_words
 from pitchframe.sources.scratch import materialize
 
 FEATURE_BITS = 22
 THRESHOLD = 0.5
 
 _BLOCK_BYTES = 1 << 19
+_ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _WINDOW_REACH = 4
 _ITERATIONS = 60
 _MIN_MISTAKE = 0.05
@@ -75,8 +76,8 @@ def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     The score rises with the expected number of different toxic words and with their density. Spans are the
     runs of words whose marginal reaches ``THRESHOLD``, from ``start`` up to ``end`` in code points. A null text,
-    or one without words, gets the lowest score. Repeated rows and null ids each get their row, other columns
-    are ignored, and no rows give no rows.
+    or one without words, gets the lowest score. A long text is tagged in chunks, with the same result. Repeated
+    rows and null ids each get their row, other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", _tagged(docs, tagger).alias("tagged")).select("doc_id", "tagged.*")
 
@@ -93,26 +94,69 @@ def _tagged(docs: DataFrame, tagger: Tagger) -> Column:
     @F.arrow_udf(f"struct<score: double, spans: {SPANS}>")
     def tag(texts: pa.Array) -> pa.Array:
         blocks = text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES)
-        return pa.concat_arrays([_tag_block(Words(block["text"]), shared.value) for block in blocks])
+        return pa.concat_arrays([tagged for block in blocks for tagged in _tag_block(block["text"], shared.value)])
 
     return tag(readable("text"))
 
 
-def _tag_block(words: Words, tagger: Tagger) -> pa.StructArray:
+def _tag_block(texts: pa.ChunkedArray, tagger: Tagger) -> Iterator[pa.StructArray]:
+    """Only the last text of a block can be longer than a block."""
+    is_long = pc.binary_length(texts[-1]).as_py() > _BLOCK_BYTES
+    if len(texts) > is_long:
+        yield _tag_together(Words(texts[: len(texts) - is_long]), tagger)
+    if is_long:
+        yield _tag_in_chunks(texts[-1].as_py(), tagger, _BLOCK_BYTES)
+
+
+def _tag_together(words: Words, tagger: Tagger) -> pa.StructArray:
     marginals = tagger.chain.marginals(_features(words), words.first)
-    scores = logistic((_summarise(words, marginals) * tagger.calibration).sum(axis=1))
-    return pa.StructArray.from_arrays([scores, words.to_spans(marginals >= THRESHOLD)], ["score", "spans"])
+    return _results(_summarise(words, marginals), words.to_spans(marginals >= THRESHOLD), tagger)
+
+
+def _tag_in_chunks(text: str, tagger: Tagger, chunk_chars: int) -> pa.StructArray:
+    """Tag one text while keeping no more than its evidence and marginals for all words at once."""
+
+    def words_of(chunk: slice) -> Words:
+        return Words(pa.array([text[chunk]]))
+
+    hashed = ((chunk, words_of(chunk).hashes()) for chunk in between_words(text, chunk_chars))
+    ends = [(None, 0, 0), *((chunk, own[0], own[-1]) for chunk, own in hashed if len(own)), (None, 0, 0)]
+    chunks = [(chunk, before, after) for (*_, before), (chunk, *_), (_, after, _) in zip(ends, ends[1:], ends[2:])]
+    evidence = [tagger.chain.evidence(_features(words_of(chunk), *around)) for chunk, *around in chunks]
+
+    spans, suspects, suspicions, is_open = [], [np.zeros(0, np.uint64)], [np.zeros(0)], False
+    for (chunk, *_), marginals in zip(chunks, tagger.chain.marginals_in_chunks(evidence)):
+        words, tags, is_suspect = words_of(chunk), marginals >= THRESHOLD, marginals > _MIN_SUSPICION
+        found = [{side: chunk.start + at for side, at in span.items()} for span in words.to_spans(tags)[0].as_py()]
+        if is_open and tags[0]:
+            found[0]["start"] = spans.pop()["start"]
+        spans += found
+        suspects.append(words.hashes()[is_suspect])
+        suspicions.append(marginals[is_suspect])
+        is_open = tags[-1]
+    suspects, word_counts = np.concatenate(suspects), np.array([sum(map(len, evidence))])
+    summary = _summarise_suspects(np.zeros(len(suspects), np.int64), suspects, np.concatenate(suspicions), word_counts)
+    return _results(summary, pa.array([spans], _ARROW_SPANS), tagger)
+
+
+def _results(summaries: np.ndarray, spans: pa.ListArray, tagger: Tagger) -> pa.StructArray:
+    scores = logistic((summaries * tagger.calibration).sum(axis=1))
+    return pa.StructArray.from_arrays([scores, spans], ["score", "spans"])
 
 
 def _summarise(words: Words, marginals: np.ndarray) -> np.ndarray:
+    suspects, word_counts = marginals > _MIN_SUSPICION, np.bincount(words.owners, minlength=words.text_count)
+    return _summarise_suspects(words.owners[suspects], words.hashes()[suspects], marginals[suspects], word_counts)
+
+
+def _summarise_suspects(
+    owners: np.ndarray, hashes: np.ndarray, marginals: np.ndarray, word_counts: np.ndarray
+) -> np.ndarray:
     """For each text: 1, and in logarithms its expected different toxic words in all and per hundred words."""
-    suspects = np.flatnonzero(marginals > _MIN_SUSPICION)
-    owners = words.owners[suspects]
-    pairs = words.hashes()[suspects].view(np.int64) ^ owners
-    _, word_numbers, repeats = np.unique(pairs, return_inverse=True, return_counts=True)
-    expected = np.bincount(owners, marginals[suspects] / repeats[word_numbers], words.text_count)
-    per_hundred = 100 * expected / (np.bincount(words.owners, minlength=words.text_count) + 1)
-    return np.column_stack([np.ones(words.text_count), np.log1p(expected), np.log1p(per_hundred)])
+    _, word_numbers, repeats = np.unique(hashes.view(np.int64) ^ owners, return_inverse=True, return_counts=True)
+    expected = np.bincount(owners, marginals / repeats[word_numbers], len(word_counts))
+    per_hundred = 100 * expected / (word_counts + 1)
+    return np.column_stack([np.ones(len(word_counts)), np.log1p(expected), np.log1p(per_hundred)])
 
 
 def _calibrate(marked: DataFrame, chain: ChainModel, max_documents: int) -> np.ndarray:
@@ -127,11 +171,11 @@ def _calibrate(marked: DataFrame, chain: ChainModel, max_documents: int) -> np.n
     return fit_logistic(np.array(sample["summary"].to_pylist()), sample["toxic"].to_numpy(), _CALIBRATION_PENALTY)
 
 
-def _features(words: Words) -> np.ndarray:
-    """Each word, its neighbours within the text, its beginnings and its ending."""
+def _features(words: Words, word_before: int = 0, word_after: int = 0) -> np.ndarray:
+    """Each word, its neighbours, its beginnings and its ending. A chunk of a text is given the words around it."""
     own = words.hashes()
-    before = np.where(words.first, 0, np.roll(own, 1))
-    after = np.where(np.roll(words.first, -1), 0, np.roll(own, -1))
+    before = np.where(words.first, np.uint64(word_before), np.roll(own, 1))
+    after = np.where(np.roll(words.first, -1), np.uint64(word_after), np.roll(own, -1))
     parts = [*(words.prefix_hashes(length) for length in (3, 4, 5, 6)), words.suffix_hashes(4)]
     return (np.stack([own, mix(before + 1), mix(after + 2), *parts]) >> (64 - FEATURE_BITS)).view(np.int64)
 

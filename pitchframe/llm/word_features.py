@@ -2,6 +2,7 @@
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -75,6 +76,15 @@ class Words:
         return mix(at_block_end * np.uint64(pow(_BASE, -len(self._powers), 2**64)) + np.uint64(kind))
 
 
+def between_words(text: str, chunk_chars: int) -> Iterator[slice]:
+    """The whole text in chunks of about this many code points, none of which ends inside a word."""
+    start, letters = 0, _letter_table()
+    while start < len(text):
+        stop = next((at for at in range(start + chunk_chars, len(text)) if not letters[ord(text[at])]), len(text))
+        yield slice(start, stop)
+        start = stop
+
+
 @cache
 def _letter_table() -> np.ndarray:
     """For each code point its lower case if it belongs in a word, and otherwise 0."""

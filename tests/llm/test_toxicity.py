@@ -1,18 +1,20 @@
 """The insults here are nonsense words, made up for the tests."""
 
 import itertools
+import math
 import random
+import tracemalloc
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from pitchframe.llm import jobs, recipe
+from pitchframe.llm import jobs, recipe, toxicity
 from pitchframe.llm.crf import ChainModel, fit_chain
 from pitchframe.llm.toxic_cues import mark_toxic_words
-from pitchframe.llm.toxicity import drop_toxic, score_toxicity, train_tagger
+from pitchframe.llm.toxicity import Tagger, drop_toxic, score_toxicity, train_tagger
 from pitchframe.llm.word_features import SPANS, Words
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import read_table, rows_of, values_of
@@ -114,6 +116,43 @@ def test_odd_rows_are_clean_and_insults_at_the_very_end_are_found(spark, tagger)
     assert kept.columns == docs.columns and kept.count() == len(odd_documents())
 
 
+@pytest.fixture(scope="module")
+def wavering_tagger() -> Tagger:
+    """Random weights, under which every word's tag depends on its neighbours'."""
+    weights = np.random.default_rng(4).normal(0, 0.5, 1 << toxicity.FEATURE_BITS).astype(np.float32)
+    return Tagger(ChainModel(weights, np.array([[1.0, -1.5], [-0.5, 0.8]])), np.array([-4.0, 0.5, 0.4]))
+
+
+def test_the_score_follows_from_the_marginals_of_different_words(wavering_tagger):
+    text = prose(random.Random(5), 300)
+    words, suspicions = Words(pa.array([text])), defaultdict(list)
+    for word, marginal in zip(text.split(), wavering_tagger.chain.marginals(toxicity._features(words), words.first)):
+        if marginal > 0.05:
+            suspicions[word].append(marginal)
+    expected = sum(map(np.mean, suspicions.values()))
+    odds = -4 + 0.5 * math.log(1 + expected) + 0.4 * math.log(1 + 100 * expected / 301)
+    assert toxicity._tag_together(words, wavering_tagger)[0].as_py()["score"] == pytest.approx(1 / (1 + np.exp(-odds)))
+
+
+@pytest.mark.parametrize("chunk_chars", [1, 23, 400])
+def test_tagging_in_chunks_equals_tagging_at_once(wavering_tagger, chunk_chars):
+    rng = random.Random(6)
+    for text in (f"🙂 {prose(rng, 200)}{' .' * 300}{'x' * 500} {prose(rng, 100)}", "...", "one"):
+        whole = toxicity._tag_together(Words(pa.array([text])), wavering_tagger)
+        chunked = toxicity._tag_in_chunks(text, wavering_tagger, chunk_chars)
+        assert chunked.field("spans") == whole.field("spans")
+        assert chunked[0].as_py()["score"] == pytest.approx(whole[0].as_py()["score"], rel=1e-12)
+
+
+def test_a_huge_text_takes_a_small_multiple_of_its_size(tagger):
+    texts = pa.chunked_array([[f"{prose(random.Random(7), 100_000)} " * 40 + " ".join(INSULTS)]])
+    tracemalloc.start()
+    [tagged] = toxicity._tag_block(texts, tagger)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tagged[0].as_py()["spans"] and peak < 5 * texts.nbytes
+
+
 def test_held_out_labels_and_partitions_do_not_change_the_tagger(spark, labelled_rows, tagger):
     flipped = [(n, int((n % 6 == 0) != (zlib.crc32(str(n).encode()) % 5 == 0))) for n, _ in labelled_rows]
     docs = documents(spark, labelled_rows + odd_documents()).repartition(3)
