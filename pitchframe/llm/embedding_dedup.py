@@ -1,18 +1,15 @@
 """Near-duplicate vectors by a forest of random-projection trees with spill.
 
-See Liu et al., "An Investigation of Practical Approximate Nearest Neighbor Algorithms", 2004. Exact copies
-are merged first. Each tree halves the vectors of a label again and again by random hyperplanes, and a
-vector close to a plane goes to both sides. Within a leaf, vectors are compared by 16-byte sketches. Only the
-clusters that this leaves are fetched in full, once however many trees found them, and verified by their exact
-cosines. A leaf that stays large, as a mass of near copies does, is verified in tiles of bounded size. Tasks pass
-on counts and a spanning forest, never the pairs themselves.
+Exact copies are merged first, and the rest is put in the leaves of ``spill_trees``. Within a leaf, vectors are
+compared by short sketches. Only the clusters that this leaves are fetched in full, once however many trees found
+them, and verified by their exact cosines. A leaf that stays large, as a mass of near copies does, is verified in
+tiles of bounded size. Tasks pass on counts and a spanning forest, never the pairs themselves.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache, partial
-from itertools import accumulate, pairwise
+from functools import partial
+from itertools import pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -23,38 +20,16 @@ from pyspark.sql import functions as F
 
 from pitchframe.llm.arrays import join_trees, mix, run_bounds
 from pitchframe.llm.components import with_components
+from pitchframe.llm.spill_trees import Forest, batches_of_one_length, directions, leaves_of, link_distance, unit_vectors
 from pitchframe.llm.tasks import map_each_group, map_groups, map_partitions
-from pitchframe.operators.joins import look_up_grouped, union_all
 from pitchframe.sources.scratch import materialize
 
-# A sketch says on which side of so many random planes a vector lies (Charikar, "Similarity Estimation Techniques
-# from Rounding Algorithms", 2002), and hides a link at the threshold with at most this probability.
-SKETCH_BITS = 128
-SKETCH_MISS_RATE = 1e-7
+# A sketch is a vector's height along so many random directions, in one byte each. That keeps distances wherever the
+# vectors lie, and hides a link at the threshold with at most this probability.
+SKETCH_BYTES = 32
+SKETCH_MISS_RATE = 1e-6
 
-_DIRECTIONS = 4096
-_VECTORS_AT_ONCE = 512
-
-
-@dataclass(frozen=True)
-class Forest:
-    """The shape of the index. ``spill`` is the overlap on each side of a plane, as a share of the link distance.
-
-    The planes don't depend on the data, so a pair's chance of sharing a leaf follows from its cosine and the
-    depth alone. No tree grows so deep that this chance falls below ``min_recall`` at the threshold.
-    """
-
-    trees: int = 8
-    max_leaf: int = 512
-    spill: float = 0.25
-    min_recall: float = 0.99
-    seed: int = 0
-
-    def max_depth(self, min_cosine: float) -> int:
-        gap, normal = 2 * self.spill, NormalDist()
-        parted = normal.pdf(0) * _distance(min_cosine) * 2 * (normal.pdf(gap) - gap * normal.cdf(-gap))
-        needed_per_tree = 1 - (1 - self.min_recall) ** (1 / self.trees)
-        return min(64, int(math.log(needed_per_tree) / math.log1p(-max(parted, 1e-9))))
+_STEPS_PER_UNIT = 40
 
 
 def find_similar_vectors(vectors: DataFrame, min_cosine: float, forest: Forest = Forest()) -> DataFrame:
@@ -78,7 +53,7 @@ def find_similar_vectors(vectors: DataFrame, min_cosine: float, forest: Forest =
     classes = classes.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()))
 
-    candidates = _candidates(classes, _leaves(classes, min_cosine, forest), min_cosine, forest)
+    candidates = _candidates(classes, leaves_of(classes, min_cosine, forest), min_cosine, forest)
     tiles = _tiles(classes, candidates, forest.max_leaf)
     compare = partial(_compare_tile, min_cosine=min_cosine)
     schema = "node bigint, partners bigint, root bigint"
@@ -93,68 +68,25 @@ def find_similar_vectors(vectors: DataFrame, min_cosine: float, forest: Forest =
     return result.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def sketch_radius(min_cosine: float) -> int:
-    """In how many bits the sketches of two linked vectors may differ. Each does with a chance of angle / pi."""
-    apart, counts = math.acos(min_cosine) / math.pi, range(SKETCH_BITS + 1)
-    chances = (math.comb(SKETCH_BITS, bits) * apart**bits * (1 - apart) ** (SKETCH_BITS - bits) for bits in counts)
-    return next(bits for bits, covered in enumerate(accumulate(chances)) if covered >= 1 - SKETCH_MISS_RATE)
+def sketches_of(vectors: np.ndarray, seed: int) -> np.ndarray:
+    heights = vectors @ directions(vectors.shape[1], seed)[-SKETCH_BYTES:].T
+    return np.rint(_STEPS_PER_UNIT * heights).clip(-127, 127).astype(np.int8)
 
 
-def _leaves(classes: DataFrame, min_cosine: float, forest: Forest) -> DataFrame:
-    """Every leaf ``cell`` that a ``node`` shares with others, and its ``size``.
+def sketch_radius(min_cosine: float) -> float:
+    """How far apart the sketches of two linked vectors may be, allowing for rounding.
 
-    Each pass measures the cells and takes the large ones as many levels down as should suffice. A cell that
-    still holds most of its ancestor is too dense for planes to part, and stays a leaf.
+    The squared distance has a chi-squared distribution, whose quantile is taken after Wilson and Hilferty.
     """
-    max_depth = forest.max_depth(min_cosine)
-    roots = [F.xxhash64(F.lit(forest.seed), F.lit(tree), "label", F.size("embedding")) for tree in range(forest.trees)]
-    members = classes.select("node", F.explode(F.array(*roots)).alias("cell"))
-    members = members.withColumns({"depth": F.lit(0), "ancestor_size": F.lit(2**62)})
-
-    size, depth = F.col("size"), F.col("depth")
-    splits = (size > forest.max_leaf) & (depth < max_depth) & (2 * size <= F.col("ancestor_size"))
-    goal = F.least(depth + F.ceil(F.log2(size / forest.max_leaf)) + 1, F.lit(max_depth)).alias("goal")
-    descend = partial(_descend, margin=forest.spill * _distance(min_cosine), seed=forest.seed)
-
-    leaves = []
-    while True:
-        members = materialize(look_up_grouped(members, members, ["cell"], size=F.count("*")))
-        leaves.append(members.where(~splits & (size > 1)).select("node", "cell", "size"))
-        if members.where(splits).isEmpty():
-            return union_all(leaves)
-        walks = F.collect_list(F.struct("cell", "depth", goal, "size")).alias("walks")
-        walkers = members.where(splits).groupBy("node").agg(walks).join(classes.select("node", "embedding"), "node")
-        schema = "node bigint, cell bigint, depth bigint, ancestor_size bigint"
-        members = materialize(map_partitions(walkers, descend, schema))
-
-
-def _descend(batches: Iterator[pa.RecordBatch], margin: float, seed: int) -> Iterator[dict]:
-    """Take each vector from its cells down to their goal depth. A cell's id picks its plane."""
-    for batch in _batches_of_one_length(batches):
-        vectors, nodes = _unit_vectors(batch["embedding"]), batch["node"].to_numpy()
-        directions = _directions(vectors.shape[1], seed)
-        owners = pc.list_parent_indices(batch["walks"]).to_numpy()
-        cells, depths, goals, sizes = (field.to_numpy() for field in pc.list_flatten(batch["walks"]).flatten())
-        walks, cells = np.arange(len(cells)), cells.view(np.uint64)
-        while len(walks):
-            heights = np.einsum("ij,ij->i", vectors[owners[walks]], directions[cells % _DIRECTIONS])
-            parents, sides = np.nonzero(np.stack([heights < margin, heights >= -margin], axis=1))
-            walks, depths = walks[parents], depths[parents] + 1
-            cells = mix(mix(cells[parents]) + sides.astype(np.uint64))
-            there = depths == goals[walks]
-            yield {
-                "node": nodes[owners[walks[there]]],
-                "cell": cells[there].view(np.int64),
-                "depth": depths[there],
-                "ancestor_size": sizes[walks[there]],
-            }
-            walks, cells, depths = walks[~there], cells[~there], depths[~there]
+    spread = math.sqrt(2 / (9 * SKETCH_BYTES))
+    quantile = SKETCH_BYTES * (1 - spread**2 - spread * NormalDist().inv_cdf(SKETCH_MISS_RATE)) ** 3
+    return math.sqrt(quantile * ((_STEPS_PER_UNIT * link_distance(min_cosine)) ** 2 + 1))
 
 
 def _candidates(classes: DataFrame, leaves: DataFrame, min_cosine: float, forest: Forest) -> DataFrame:
     """The cells worth verifying: each cluster of close sketches within a leaf, and the large leaves whole."""
     sketch = partial(_sketch, seed=forest.seed)
-    sketches = map_partitions(classes.select("node", "embedding"), sketch, "node bigint, high bigint, low bigint")
+    sketches = map_partitions(classes.select("node", "embedding"), sketch, "node bigint, sketch binary")
     is_small = F.col("size") <= forest.max_leaf
     sketched = leaves.where(is_small).drop("size").join(sketches, "node")
     cluster = partial(_cluster_sketches, radius=sketch_radius(min_cosine))
@@ -163,20 +95,19 @@ def _candidates(classes: DataFrame, leaves: DataFrame, min_cosine: float, forest
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[dict]:
-    for batch in _batches_of_one_length(batches):
-        vectors = _unit_vectors(batch["embedding"])
-        sides = vectors @ _directions(vectors.shape[1], seed)[:SKETCH_BITS].T >= 0
-        high, low = np.packbits(sides, axis=1).view(np.int64).T
-        yield {"node": batch["node"], "high": high, "low": low}
+    for batch in batches_of_one_length(batches):
+        yield {"node": batch["node"], "sketch": list(map(bytes, sketches_of(unit_vectors(batch["embedding"]), seed)))}
 
 
-def _cluster_sketches(leaves: pa.Table, radius: int) -> Iterator[dict]:
+def _cluster_sketches(leaves: pa.Table, radius: float) -> Iterator[dict]:
     """The members of each cluster of two or more. Its ``cell`` is a hash of them, and so the same in every tree."""
-    nodes, high, low = (leaves[name].to_numpy().view(np.uint64) for name in ("node", "high", "low"))
-    roots = np.arange(len(nodes))
+    nodes, roots = leaves["node"].to_numpy().view(np.uint64), np.arange(len(leaves))
+    sketches = np.frombuffer(b"".join(leaves["sketch"].to_numpy()), np.int8).reshape(-1, SKETCH_BYTES)
     for start, end in pairwise(run_bounds(leaves["cell"].to_numpy())):
-        differing = sum(np.bitwise_count(half[start:end, None] ^ half[start:end]) for half in (high, low))
-        roots[start:end] = start + join_trees(np.arange(end - start), *np.nonzero(differing <= radius))
+        leaf = sketches[start:end].astype(np.float32)
+        products = leaf @ leaf.T
+        is_close = products.diagonal()[:, None] + products.diagonal() - 2 * products <= radius**2
+        roots[start:end] = start + join_trees(np.arange(end - start), *np.nonzero(is_close))
     cells = np.zeros_like(nodes)
     np.add.at(cells, roots, mix(~nodes))
     sizes = np.bincount(roots)[roots]
@@ -198,7 +129,7 @@ def _tiles(classes: DataFrame, candidates: DataFrame, max_leaf: int) -> DataFram
 
 def _compare_tile(tile: pa.Table, min_cosine: float) -> Iterator[dict]:
     """Each vector's number of partners here and the root of its tree. A pair counts only in its first cell."""
-    vectors = _unit_vectors(tile["embedding"])
+    vectors = unit_vectors(tile["embedding"])
     linked = (vectors @ vectors.T >= min_cosine) & (tile["other"].to_numpy()[:, None] == tile["block"].to_numpy())
     linked = np.triu(linked, 1)
     involved = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
@@ -218,28 +149,3 @@ def _share_a_value(lists: pa.ListArray) -> np.ndarray:
     holds = np.zeros((len(lists), len(values)), dtype=np.float32)
     holds[pc.list_parent_indices(lists).to_numpy(), columns] = 1
     return holds @ holds.T > 0
-
-
-def _batches_of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lengths = pc.list_value_length(batch["embedding"]).to_numpy()
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            for start in range(0, len(rows), _VECTORS_AT_ONCE):
-                yield batch.take(rows[start : start + _VECTORS_AT_ONCE])
-
-
-def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    vectors = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    # Scaling by a power of two is exact, and keeps the squares of extreme values in range.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-@lru_cache(maxsize=2)
-def _directions(dimensions: int, seed: int) -> np.ndarray:
-    return np.random.default_rng([seed, dimensions]).standard_normal((_DIRECTIONS, dimensions))
-
-
-def _distance(cosine: float) -> float:
-    return math.sqrt(2 - 2 * cosine)

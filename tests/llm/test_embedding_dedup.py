@@ -3,9 +3,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from pitchframe.llm import embedding_dedup, jobs
-from pitchframe.llm.embedding_dedup import SKETCH_BITS, Forest, find_similar_vectors, sketch_radius
+from pitchframe.llm.embedding_dedup import find_similar_vectors, sketch_radius, sketches_of
+from pitchframe.llm.spill_trees import Forest, best_split
 from tests.llm.corpus import lowest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, read_table, rows_of, values_of
 
@@ -32,6 +34,12 @@ def at_cosine(rng: np.random.Generator, vector: np.ndarray, cosine: float) -> li
     return (cosine * unit + math.sqrt(1 - cosine**2) * across / np.linalg.norm(across)).tolist()
 
 
+def cone(rng: np.random.Generator, count: int, cosine: float, dimensions: int = 128) -> np.ndarray:
+    """Unit vectors of which any two have about this cosine."""
+    matrix = math.sqrt(cosine) + math.sqrt(1 - cosine) * rng.standard_normal((count, dimensions))
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     rng, rows = np.random.default_rng(0), []
     for pair, vector in enumerate(rng.standard_normal((1_200, 48))):
@@ -72,13 +80,32 @@ def test_only_vectors_with_a_near_copy_are_fetched_in_full_and_only_once(spark,
     assert tiles[0].count() == 200
 
 
+@pytest.mark.parametrize(("count", "cosine", "most_copies"), [(5_000, 0.8, 1), (20_000, 0.8, 1), (5_000, 0.93, 40)])
+def test_vectors_that_share_a_direction_are_parted(spark, monkeypatch, record_property, count, cosine, most_copies):
+    rng = np.random.default_rng(count)
+    matrix = cone(rng, count, cosine)
+    matrix = [*matrix, *(at_cosine(rng, vector, 0.980001) for vector in matrix[:400])]
+    tiles, make_tiles = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: tiles.append(make_tiles(*given)) or tiles[0])
+
+    result = find_similar_vectors(vectors(spark, [(n, vector, 1) for n, vector in enumerate(matrix)]), 0.98)
+
+    recall, sizes = sum(values_of(result, "n_links")) / 800, np.array([*Counter(values_of(tiles[0], "tile")).values()])
+    copies, share_of_pairs = sizes.sum() / len(matrix), (sizes**2).sum() / len(matrix) ** 2
+    record_property("figures", (recall, copies, share_of_pairs))
+    assert 0.98 <= recall <= 1 and copies < most_copies and (cosine > 0.8 or share_of_pairs < 0.01)
+
+
 def test_sketches_of_vectors_at_the_threshold_lie_within_the_radius():
     rng = np.random.default_rng(3)
-    matrix, planes = rng.standard_normal((5_000, 16)), rng.standard_normal((16, SKETCH_BITS))
-    for cosine in (0.5, 0.98):
-        twins = np.array([at_cosine(rng, vector, cosine) for vector in matrix])
-        assert ((matrix @ planes >= 0) != (twins @ planes >= 0)).sum(axis=1).max() <= sketch_radius(cosine)
-    assert sketch_radius(1.0) == 0 and sketch_radius(0.98) < SKETCH_BITS / 4 and sketch_radius(-1.0) == SKETCH_BITS
+    matrix = cone(rng, 5_000, 0)
+
+    def distances(others: np.ndarray) -> np.ndarray:
+        return np.linalg.norm(sketches_of(matrix, seed=0).astype(int) - sketches_of(others, seed=0), axis=1)
+
+    for cosine in (0.5, 0.98, 0.99999, 1.0):
+        assert distances(np.array([at_cosine(rng, one, cosine) for one in matrix])).max() <= sketch_radius(cosine)
+    assert distances(matrix[::-1]).min() > sketch_radius(0.98)
 
 
 def test_odd_vectors(spark):
@@ -93,9 +120,14 @@ def test_odd_vectors(spark):
     assert_same_rows(rows_of(find_similar_vectors(vectors(spark, rows), 0.98, Forest(max_leaf=2))), expected)
 
 
-def test_trees_stay_shallower_for_looser_thresholds_and_spill_lets_them_grow():
-    assert 0 < Forest().max_depth(0.5) < Forest().max_depth(0.98) < Forest().max_depth(1.0)
-    assert Forest(spill=0).max_depth(0.98) < 20 < Forest().max_depth(0.98)
+def test_deep_or_narrow_cells_get_more_overlap_and_near_copies_stay_whole():
+    def planned(cosine: float, size: int):
+        return best_split(cone(np.random.default_rng(4), 64, cosine), size, Forest().risk, 0.98, Forest())
+
+    wide, deep, narrow = planned(0, 10**5), planned(0, 10**12), planned(0.9, 10**5)
+    assert wide.margin < min(deep.margin, narrow.margin) and wide.levels < deep.levels
+    assert max(wide.risk, deep.risk, narrow.risk) <= Forest().risk and deep.blocks**4 < 10**12
+    assert np.linalg.norm(narrow.centre) > 0.9 and planned(0.99, 10**5) is None
 
 
 def test_no_rows(spark):
