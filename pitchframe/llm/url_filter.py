@@ -18,6 +18,7 @@ from pitchframe.operators.iteration import repeat
 from pitchframe.operators.joins import look_up_grouped
 from pitchframe.sources.scratch import materialize
 
+_STEPS_PER_TEST = 5
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -39,13 +40,19 @@ class Propagation:
     size, and the only host that links to it gets ``damping``. A host is blocked from ``block_from``, if its
     distrust is also ``margin`` times its trust, each taken relative to all seeds of its kind. So where both
     kinds reach everywhere, it doesn't matter of which there are more.
+
+    Reputation spreads until, of either kind, less than the share ``tolerance`` can still be missing.
     """
 
     damping: float = 0.85
-    iterations: int = 20
+    tolerance: float = 1e-3
     block_from: float = 0.5
     margin: float = 4.0
 
+    def __post_init__(self):
+        if not 0 <= self.damping < 1 or self.tolerance <= 0:
+            raise ValueError("Reputation settles only with a damping below 1 and a tolerance above 0.")
+
 
 def host_of(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; else empty."""
@@ -73,7 +80,8 @@ def filter_urls(
     and block. Long lists of hosts belong in ``seeds`` (``host``, ``trust``, ``distrust``), which add to that.
 
     A null URL, or one without ``://``, has an empty host and ``path``, takes no part in the graph and is
-    allowed. Repeated rows and null ids each get their row, other columns are ignored, and no rows give none.
+    allowed. A URL of any length is matched whole. Repeated rows and null ids each get their row, other columns
+    are ignored, and no rows give none.
     """
     path = F.regexp_extract(or_empty("url"), _HOST_AND_PATH, 2)
     urls = pages.select("page_id", host_of("url").alias("host"), path.alias("path"))
@@ -110,7 +118,17 @@ def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation
         received = sent.unionByName(start).groupBy(F.struct("host", "good").alias("key"))
         return received.agg(F.sum("score").alias("score")).select("key.*", "score")
 
-    scores = repeat(start, step, 0 if flows.isEmpty() else propagation.iterations, write_every=5)
+    def masses(scores: DataFrame) -> dict[bool, float]:
+        return dict(scores.groupBy("good").sum("score").take(2))
+
+    # Scores only grow, and in each series of steps by at most this share of what they did in the last.
+    fading = propagation.damping**_STEPS_PER_TEST
+    scores, reached, is_settled = start, masses(start), flows.isEmpty()
+    while not is_settled:
+        scores = repeat(scores, step, _STEPS_PER_TEST, write_every=_STEPS_PER_TEST)
+        before, reached = reached, masses(scores)
+        missing = ((1 - before[kind] / mass) * fading / (1 - fading) for kind, mass in reached.items())
+        is_settled = all(share <= propagation.tolerance for share in missing)
     totals = [F.round(F.sum(F.when(F.col("good") == good, F.col("score")).otherwise(0.0)), 9) for good in (True, False)]
     return scores.groupBy("host").agg(*totals).toDF("host", "trust", "distrust")
 

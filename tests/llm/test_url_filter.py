@@ -59,7 +59,7 @@ def test_scores_are_personalised_page_rank_in_both_directions(spark):
     scores = host_reputation(
         spark.createDataFrame(links, "source string, target string"),
         spark.createDataFrame(named_seeds, ["host", "trust", "distrust"]),
-        Propagation(damping=0.5, iterations=15),
+        Propagation(damping=0.5, tolerance=1e-5),
     )
     found = {host: values for host, *values in rows_of(scores)}
     adjacent = np.array([[(a, b) in edges and a != b for b in range(size)] for a in range(size)], dtype=float)
@@ -83,7 +83,7 @@ def test_hosts_that_promote_blocked_ones_go_unless_trusted_more(spark):
     given = pages(spark, [(number, f"http://{host}/", html) for number, (host, html) in enumerate(sites.items())])
     listed = spark.createDataFrame([("listed.org", 0.0, 0.9)], ["host", "trust", "distrust"])
     rules = [Rule("allow", "edu"), Rule("allow", "biz"), Rule("block", "biz")]
-    result = filter_urls(given, host_links(given), rules, listed, Propagation(iterations=4))
+    result = filter_urls(given, host_links(given), rules, listed)
     blocked = {host for host, verdict in rows_of(result, "host", "verdict") if verdict == "block"}
     assert blocked == {"spam.biz", "farm.org", "feeder.org", "listed.org"}
 
@@ -92,7 +92,7 @@ def test_hosts_that_link_evenly_stay_although_blocked_seeds_outnumber_trusted_on
     hosts = ["a.edu", *(f"{n}.biz" for n in range(9)), "x.org", "y.org"]
     given = pages(spark, [(number, f"http://{host}/", linking_to(*hosts)) for number, host in enumerate(hosts)])
     rules = [Rule("allow", "edu"), Rule("block", "biz")]
-    result = filter_urls(given, host_links(given), rules, propagation=Propagation(iterations=4))
+    result = filter_urls(given, host_links(given), rules, propagation=Propagation(tolerance=0.5))
     assert rows_of(result.where("rule IS NULL AND distrust > 1"), "verdict") == [("allow",)] * 2
 
 
