@@ -1,5 +1,6 @@
 """Turning texts into token ids with a ``tokenizers`` file."""
 
+import json
 import struct
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,6 +19,10 @@ from pitchframe.llm.tasks import ROW_BYTES
 TOKEN = np.dtype("<u4")
 
 _MAX_REMEMBERED_BYTES = 64 << 20
+# Steps of a tokenizer that treat a word the same whatever follows the white space around it.
+_WORDWISE_STEPS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents", "BertNormalizer", "BertPreTokenizer"}
+_WORDWISE_STEPS |= {"Whitespace", "WhitespaceSplit", "Punctuation", "Digits", "ByteLevel"}
+_WORDWISE_PATTERNS = {r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 _SPACING_PROBE = " One two,  3\t's\n\nÉté\r\nΣΑΣ \v\f(東京)! \u0301a "
 
 
@@ -71,7 +76,7 @@ class _RememberingTokenizer:
         self._tokenizer.no_padding()
         self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
         probe = pa.array([_SPACING_PROBE])
-        self._drops_spacing = self._word_by_word(probe).equals(self._at_once(probe))
+        self._drops_spacing = _is_wordwise(definition) and self._word_by_word(probe).equals(self._at_once(probe))
 
     def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
         return self._word_by_word(texts) if self._drops_spacing else self._at_once(texts)
@@ -95,6 +100,19 @@ class _RememberingTokenizer:
         return current["ids"].take(pc.index_in(words, current["word"])).combine_chunks()
 
 
+def _is_wordwise(definition: str) -> bool:
+    """Whether no step and no added token of a tokenizer can match across white space."""
+
+    def stays_within_words(step: dict) -> bool:
+        if step["type"] == "Sequence":
+            return all(map(stays_within_words, step.get("normalizers") or step.get("pretokenizers") or []))
+        return step["type"] in _WORDWISE_STEPS or step.get("pattern", {}).get("Regex") in _WORDWISE_PATTERNS
+
+    parts = json.loads(definition)
+    single_words = all(token["content"].split() == [token["content"]] for token in parts["added_tokens"])
+    return single_words and all(map(stays_within_words, filter(None, [parts["normalizer"], parts["pre_tokenizer"]])))
+
+
 @lru_cache(maxsize=1)
 def _tokenizer_of_this_worker(definition: str) -> _RememberingTokenizer:
     return _RememberingTokenizer(definition)

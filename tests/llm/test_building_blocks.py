@@ -6,11 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from pitchframe.llm.arrays import bounds_of, join_trees, pack_runs, unpack_runs
 from pitchframe.llm.tasks import ROW_BYTES, map_each_group, text_blocks
-from pitchframe.llm.tokenizing import Encoder
+from pitchframe.llm.tokenizing import Encoder, _is_wordwise
 from tests.llm.corpus import lowest_reachable, tokenizer_file
 from tests.support import rows_of
 
@@ -61,3 +61,13 @@ def test_encoding_equals_that_of_the_whole_text(name):
         assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7]
 
     check()
+
+
+def test_a_tokenizer_that_can_match_across_words_is_given_whole_texts():
+    plain, with_phrase, with_rewrite = (Tokenizer.from_file(tokenizer_file()) for _ in range(3))
+    with_phrase.add_tokens(["new york"])
+    with_rewrite.normalizer = normalizers.Sequence([plain.normalizer, normalizers.Replace("new york", "nyc")])
+    assert _is_wordwise(plain.to_str())
+    for tokenizer in (with_phrase, with_rewrite):
+        (ids,) = Encoder(tokenizer.to_str(), 7).encode(pa.chunked_array([["in new york"]]))
+        assert ids.tolist() == [*tokenizer.encode("in new york", add_special_tokens=False).ids, 7]
