@@ -45,8 +45,9 @@ def plan_mix(
     holds much more than ``fan_in`` documents of a source at once, and a seed always gives the same plan.
 
     Null is a source and an id like any other. Rows that share id and source are one document, with their
-    sizes added. Documents without words and sources without a positive weight get no copies. Other columns
-    are ignored, and no rows give an empty plan.
+    sizes added. Documents without words and sources without a positive weight get no copies. A long text is
+    taken whole or not at all, and documents of equal size are paired in order of id. Other columns are ignored, and
+    no rows give an empty plan.
     """
     if fan_in < 2:
         raise ValueError("A reduction tree needs a fan-in of at least 2.")
