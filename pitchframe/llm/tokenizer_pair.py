@@ -162,7 +162,7 @@ def _piece_spellings(model: SentencePieceProcessor) -> pa.BinaryArray:
 def _ends_of_white_space() -> np.ndarray:
     """For any two bytes, whether they may be the end of something that either tokenizer takes for a space."""
     table = np.zeros((256, 256), dtype=bool)
-    for character in (*filter(str.isspace, map(chr, range(0x3001))), "᠎", PIECE_SPACE):
+    for character in (*filter(str.isspace, map(chr, range(0x3001))), "\u180e", PIECE_SPACE):
         *earlier, last = character.encode()
         table[earlier[-1] if earlier else slice(None), last] = True
     return table
