@@ -113,7 +113,8 @@ def check_country_keys(spark: SparkSession, data_dir: str, out_dir: str | None =
     If countries are neither stored nor delivered, every code dangles and no table is added.
     """
     database = Database.open(spark, data_dir).continued_in(out_dir)
-    delivery = _open_some_feeds(spark, data_dir, ["country"])
+    _check_all_headers(spark, data_dir, ["country"])
+    delivery = Delivery.open(spark, data_dir, ["country"])
     if "country" in delivery.line_counts:
         database = load.publish_load(database, load.load_feeds(delivery))
     if COUNTRIES.name in database:
@@ -172,18 +173,20 @@ def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_into(
     database: Database, data_dir: str, feed: str, columns: str | None = None, if_delivered: Sequence[str] = ()
 ) -> Database:
-    delivery = _open_some_feeds(database.spark, data_dir, [feed, *if_delivered], by_position=[feed] if columns else [])
-    load.refuse_misnamed_feeds(delivery, [feed])
-    sources = {extra: delivery for extra in if_delivered if extra in delivery.line_counts}
-    sources[feed] = delivery.with_columns(columns.split(",")) if columns else delivery
-    loaded = map_concurrently(database.spark, lambda name: load.load_feed(sources[name], name), sources)
-    return load.publish_load(database, dict(zip(sources, loaded)))
-
-
-def _open_some_feeds(
-    spark: SparkSession, data_dir: str, feeds: Sequence[str], by_position: Sequence[str] = ()
-) -> Delivery:
-    """Open some feeds while checking all headers, since a file of theirs may go by the name of any other."""
-    headers = file_headers(spark, data_dir).where(~F.col("feed").isin(*by_position))
-    check = partial(identify.refuse_misnamed_files, headers, feeds)
-    return run_concurrently(spark, partial(Delivery.open, spark, data_dir, feeds), check)[0]
+    spark, feeds = database.spark, [feed, *if_delivered]
+
+    def read_feeds() -> dict[str, load.LoadedFeed]:
+        delivery = Delivery.open(spark, data_dir, feeds)
+        load.refuse_misnamed_feeds(delivery, [feed])
+        sources = {extra: delivery for extra in if_delivered if extra in delivery.line_counts}
+        sources[feed] = delivery.with_columns(columns.split(",")) if columns else delivery
+        return dict(zip(sources, map_concurrently(spark, lambda name: load.load_feed(sources[name], name), sources)))
+
+    check = partial(_check_all_headers, spark, data_dir, feeds, by_position=[feed] if columns else [])
+    _, loaded = run_concurrently(spark, check, read_feeds)
+    return load.publish_load(database, loaded)
+
+
+def _check_all_headers(spark: SparkSession, folder: str, feeds: Sequence[str], by_position: Sequence[str] = ()) -> None:
+    """A file of these feeds may go by the name of any other, so a load of some feeds checks the files of all."""
+    identify.refuse_misnamed_files(file_headers(spark, folder).where(~F.col("feed").isin(*by_position)), feeds)

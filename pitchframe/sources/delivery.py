@@ -130,15 +130,18 @@ class Delivery:
 def file_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The ``feed``, ``file_name`` and header ``names`` of every file that has a line, whatever it is named after.
 
-    Of a CSV file only the first split is read.
+    Of a CSV file only the first split is read. The result is a written table, or else Spark would move a filter on the
+    names down to all lines.
     """
     if lines_table := find_lines_table(spark, folder):
         lines = spark.read.schema(CSV_LINES.ddl).parquet(lines_table)
-        first = lines.join(lines.groupBy(*_FILE).agg(F.min("line_id").alias("line_id")), "line_id", "left_semi")
+        first_ids = materialize(lines.groupBy(*_FILE).agg(F.min("line_id").alias("line_id")))
+        first = lines.join(first_ids, "line_id", "left_semi")
     else:
         starts = with_file_details(spark.read.options(**TEXT_FILE_OPTIONS).text(folder)).where("split_start = 0")
         first = first_per_key(starts.withColumn("read_order", F.monotonically_increasing_id()), _FILE, "read_order")
-    return first.withColumn("content", line_content("line_text")).select(*_FILE, header_names("content").alias("names"))
+    first = first.withColumn("content", line_content("line_text"))
+    return materialize(first.select(*_FILE, header_names("content").alias("names")))
 
 
 def stray_files(spark: SparkSession, folder: str, feeds: Sequence[str]) -> tuple[str, ...]:
