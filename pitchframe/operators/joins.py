@@ -89,9 +89,11 @@ def id_filter(selected: DataFrame, id_column: str) -> Column | None:
     nor reads its other row groups.
     """
     ids = selected.select(id_column).dropna().take(MAX_PUSHED_IDS + 1)
-    if len(ids) > MAX_PUSHED_IDS:
-        return None
-    return F.expr(f"{id_column} IN ({', '.join(f'{row[0]:d}' for row in ids)})") if ids else F.lit(False)
+    return is_among(id_column, [row[0] for row in ids]) if len(ids) <= MAX_PUSHED_IDS else None
+
+
+def is_among(id_column: str, ids: Sequence[int]) -> Column:
+    return F.expr(f"{id_column} IN ({', '.join(f'{one:d}' for one in ids)})") if ids else F.lit(False)
 
 
 def keep_ids(rows: DataFrame, selected: DataFrame, id_column: str) -> DataFrame:

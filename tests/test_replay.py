@@ -1,6 +1,7 @@
 """The replay of a mixed log must end exactly as applying its requests one by one does."""
 
 import random
+from contextlib import ExitStack
 from datetime import date
 from decimal import Decimal
 
@@ -19,6 +20,7 @@ from tests.support import (
     numbered,
     read_table,
     rows_of,
+    scans_that_run,
     statuses,
     write_tables,
 )
@@ -174,20 +176,43 @@ def test_an_id_that_is_handed_back_and_forth_settles_quickly(spark, tmp_path, ro
     assert len(rows_per_pass) <= 5
 
 
-def test_the_passes_over_a_chain_of_reschedules_carry_only_its_links(spark, tmp_path, rows_per_pass):
+def reschedules(chain: range, others: range) -> tuple[dict, list[dict]]:
+    """Each match of the chain moves to the day that the one before has just left. The others are independent."""
+
     def match(match_id: int, away: int, day: int) -> dict:
         return {"match_id": match_id, "home_team_id": 0, "away_team_id": away, "match_date": date(2026, 1, day)}
 
-    chain, others = range(1, 6), range(10, 200)
     tables = {
-        "clubs": [{"club_id": club} for club in range(200)],
+        "clubs": [{"club_id": club} for club in range(others.stop)],
         "club_matches": [*(match(n, 1, n + 1) for n in chain), *(match(n, n, 1) for n in others)],
     }
     log = numbered(*(match(n, 1, n) for n in chain), *(match(n, n, 2) for n in others), kind="update_match")
+    return tables, log
+
+
+def test_the_passes_over_a_chain_of_reschedules_carry_only_its_links(spark, tmp_path, rows_per_pass):
+    tables, log = reschedules(chain := range(1, 6), others=range(10, 200))
     assert assert_replays_one_by_one(spark, tmp_path, tables, log) == {("update_match", "updated")}
     assert len(rows_per_pass) >= len(chain) and max(rows_per_pass[2:]) < rows_per_pass[0] / 50
 
 
+def test_the_late_passes_over_a_long_chain_read_little_of_a_large_log(spark, tmp_path, monkeypatch, configure):
+    configure("parquet.block.row.count.limit", 100)
+    monkeypatch.setattr(facts, "NARROW_PASSES_BEFORE_SORTING", 2)
+    tables, log = reschedules(range(1, 9), others=range(10, 10_000))
+    passes, measuring, answer = [], ExitStack(), facts._new_answers
+
+    def measure_until_the_next_pass(*given):
+        measuring.close()
+        passes.append(measuring.enter_context(scans_that_run(spark)))
+        return answer(*given)
+
+    monkeypatch.setattr(facts, "_new_answers", measure_until_the_next_pass)
+    assert assert_replays_one_by_one(spark, tmp_path, tables, log) == {("update_match", "updated")}
+    rows_read = [sum(scan.rows for scan in scans) for scans in passes[:-1]]
+    assert len(rows_read) >= 7 and rows_read[1] > len(log) and 0 < max(rows_read[3:]) < len(log) / 10
+
+
 def test_countries_are_checked_where_stored_and_a_rerun_finds_nothing_to_do(spark, tmp_path):
     log = numbered({"country_abbr": "áaa"}, {"country_abbr": "BBB"}, kind="insert_club", club_name="Alder")
     folder = write_tables(tmp_path, countries=[("AAA", "Aland")], admin_requests=log)
