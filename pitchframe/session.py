@@ -24,6 +24,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join a table on its two-column key where it lies, although it is bucketed by one of them.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Every sort, aggregate and broadcast starts by clearing a page of memory, by default up to 64 MB for a few rows.
+    "spark.buffer.pageSize": "2m",
+    # With one class loader for all sessions, generated code is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
