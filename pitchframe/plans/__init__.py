@@ -1,6 +1,6 @@
 """The football work, as DataFrame plans.
 
-Each package has the same three parts: modules of functions from tables to DataFrames, ``jobs`` with
+A package has up to three parts: modules of functions from tables to DataFrames, ``jobs`` with
 the entry points that run them on a folder, and ``duckdb_sql`` with the same results stated in plain
 SQL, which the tests compare the jobs with.
 """
