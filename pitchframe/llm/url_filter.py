@@ -5,17 +5,19 @@ and distrust flows from blocked hosts back to those that link to them (Krishnan
 with Anti-Trust Rank", 2006). Both are personalised PageRank, computed side by side in one table.
 """
 
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.llm.columns import or_empty
-from pitchframe.operators.iteration import repeat
-from pitchframe.operators.joins import look_up_grouped
+from pitchframe.operators.joins import look_up_grouped, union_all
 from pitchframe.sources.scratch import materialize
 
 _STEPS_PER_TEST = 5
@@ -118,21 +120,38 @@ def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation
         received = sent.unionByName(start).groupBy(F.struct("host", "good").alias("key"))
         return received.agg(F.sum("score").alias("score")).select("key.*", "score")
 
-    def masses(scores: DataFrame) -> dict[bool, float]:
-        return dict(scores.groupBy("good").sum("score").take(2))
-
-    # Scores only grow, and in each series of steps by at most this share of what they did in the last.
-    fading = propagation.damping**_STEPS_PER_TEST
-    scores, reached, is_settled = start, masses(start), flows.isEmpty()
-    while not is_settled:
-        scores = repeat(scores, step, _STEPS_PER_TEST, write_every=_STEPS_PER_TEST)
-        before, reached = reached, masses(scores)
-        missing = ((1 - before[kind] / mass) * fading / (1 - fading) for kind, mass in reached.items())
-        is_settled = all(share <= propagation.tolerance for share in missing)
+    scores = start if flows.isEmpty() else _settled(start, step, propagation)
     totals = [F.round(F.sum(F.when(F.col("good") == good, F.col("score")).otherwise(0.0)), 9) for good in (True, False)]
     return scores.groupBy("host").agg(*totals).toDF("host", "trust", "distrust")
 
 
+def _settled(scores: DataFrame, step: Callable[[DataFrame], DataFrame], propagation: Propagation) -> DataFrame:
+    """Repeat series of steps until what the last one moved proves the scores to be within the tolerance.
+
+    What is still missing soon shrinks by a steady ratio, so after every second series the scores leap ahead by the
+    sum of that geometric series (Kamvar et al., "Extrapolation Methods for Accelerating PageRank Computations",
+    2003). Once a leap has done harm, as in a graph of short cycles, only plain steps follow.
+    """
+    fading, earlier, may_leap = propagation.damping**_STEPS_PER_TEST, {}, True
+    for series in count(1):
+        after = reduce(lambda state, _: step(state), range(_STEPS_PER_TEST), scores)
+        both = union_all([after, scores.withColumnRenamed("score", "before")]).groupBy("host", "good")
+        moves = materialize(both.agg(F.sum("score").alias("score"), F.expr("sum(nvl(score, -before)) AS gain")))
+        sums = moves.groupBy("good").agg(F.sum(F.abs("gain")), F.sum("score")).take(2)
+        scores, moved = moves.drop("gain"), {good: distance for good, distance, _ in sums}
+        unsettled = [good for good, far, mass in sums if far * fading / (1 - fading) > propagation.tolerance * mass]
+        if not unsettled:
+            return scores
+        if series % 2:
+            may_leap &= all(moved[good] <= fading * earlier.get(good, math.inf) for good in unsettled)
+        elif may_leap:
+            ratios = {good: min(moved[good] / earlier[good], fading) for good in unsettled}
+            ahead = F.coalesce(*(F.when(F.col("good") == good, r / (1 - r)) for good, r in ratios.items()), F.lit(0))
+            leapt = F.greatest(F.col("score") + ahead * F.col("gain"), F.lit(0))
+            scores = moves.select("host", "good", leapt.alias("score"))
+        earlier = moved
+
+
 def _judged_hosts(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> DataFrame:
     """The reputation of each host and whether it is ``blocked``. No link rescues one that its own seed blocks."""
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("trust", "distrust")]

@@ -69,6 +69,13 @@ def test_scores_are_personalised_page_rank_in_both_directions(spark):
         assert [found.get(f"h{n}", (0, 0))[side] for n in range(size)] == pytest.approx(exact, abs=1e-3)
 
 
+def test_two_hosts_that_only_link_to_each_other_settle_too(spark):
+    links = spark.createDataFrame([("a", "b"), ("b", "a")], ["source", "target"])
+    seeds = spark.createDataFrame([("a", 1.0, 0.0)], ["host", "trust", "distrust"])
+    trust = dict(rows_of(host_reputation(links, seeds), "host", "trust"))
+    assert trust == pytest.approx({"a": 1 / (1 - 0.85**2), "b": 0.85 / (1 - 0.85**2)}, rel=2e-3)
+
+
 def test_hosts_that_promote_blocked_ones_go_unless_trusted_more(spark):
     sites = {
         "good.edu": linking_to("vouched.org"),
