@@ -33,7 +33,7 @@ def stream_table(
     paths = Database.open(spark, folder).paths(layout.name)
     if target:
         _note_sources(Files(spark, target), f"{target}/checkpoints/sources/{layout.name}", paths)
-    return _reader(spark, files_per_batch).schema(layout.ddl).parquet(glob_of(paths))
+    return _rows_as_they_arrive(spark, folder, layout, paths, files_per_batch)
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ class ChangeStream:
         if folder != database.folder:
             raise TableReplacedError(f"{target} follows {folder}, not {database.folder}. Start anew in another folder.")
 
-        rows = _reader(spark, files_per_batch).schema(layout.ddl).parquet(glob_of(paths))
+        rows = _rows_as_they_arrive(spark, folder, layout, paths, files_per_batch)
         versions = _reader(spark, min(files_per_batch or VERSIONS_PER_BATCH, VERSIONS_PER_BATCH))
         versions = versions.text(f"{glob_of([f'{folder}/versions'])}/{VERSION_FILES}", wholetext=True)
         numbers = versions.selectExpr("bigint(get_json_object(value, '$.number')) AS version")
@@ -111,6 +111,13 @@ def _note_sources(files: Files, notes: str, paths: list[str]) -> None:
         files.create_text(f"{notes}/{len(earlier):09d}.json", json.dumps(paths))
 
 
+def _rows_as_they_arrive(
+    spark: SparkSession, folder: str, layout: Layout, paths: list[str], files_per_batch: int | None
+) -> DataFrame:
+    """An arranged table without rows has no path, and so gets a pattern that matches nothing."""
+    return _reader(spark, files_per_batch).schema(layout.ddl).parquet(glob_of(paths or [f"{folder}/data/none"]))
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -98,3 +98,14 @@ def test_a_running_stream_follows_inserts_and_a_replaced_table(spark, tmp_path):
         assert points_after(replace=draw, arrange={"club_matches": Arrangement(2, 64)}) == {1: 1, 3: 1}
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("stored", [0, 3])
+def test_a_stream_can_start_on_an_arranged_table_even_an_empty_one(spark, tmp_path, stored):
+    matches = [(number, 0, 1, 2, jan(number), 1, 0) for number in range(1, 5)]
+    first, later = ({MATCHES.name: frame(spark, MATCHES.name, part)} for part in (matches[:stored], matches[stored:]))
+    database = Database.open_or_create(spark, str(tmp_path)).publish(first, arrange={"club_matches": Arrangement(2, 9)})
+    jobs.stream_league_standings(spark, str(tmp_path), str(tmp_path / "live"))
+    database.publish(append=later)
+    standings = jobs.stream_league_standings(spark, str(tmp_path), str(tmp_path / "live"))
+    assert table_of(standings) == {1: (4, 12, 4, jan(4)), 2: (4, 0, -4, jan(4))}
