@@ -8,14 +8,12 @@ See Brants et al., "Large Language Models in Machine Translation", 2007. The pla
 4. Each block backs off over the joined counts and sums the scores per document.
 
 A frequent n-gram thus travels once per block, however often it occurs. The number of shards grows with the
-corpus, so no task holds more than a bounded part of a table, and nothing is pruned. The n-grams between
-one block and one shard share a row, as a *run* of delta-coded keys, which takes about a fifth of the
-shuffle space of a row each.
+corpus, so no task holds more than a bounded part of a table, and nothing is pruned. ``count_tables`` keeps the
+shuffle between blocks and shards in proportion to the corpus.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -26,8 +24,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.llm.arrays import bounds_of, mix, owners_and_places, pack_runs, run_bounds, unpack_runs
+from pitchframe.llm.arrays import mix, owners_and_places, pack_runs, unpack_runs
 from pitchframe.llm.columns import readable
+from pitchframe.llm.count_tables import RUNS, CountTables, count_elsewhere
 from pitchframe.llm.tasks import map_each_group, map_partitions, map_text_blocks
 from pitchframe.operators.joins import union_all
 from pitchframe.sources.scratch import materialize
@@ -37,9 +36,10 @@ from pitchframe.sources.scratch import materialize
 SPARE_KEY_BITS = 20
 MIN_KEY_BITS, MAX_KEY_BITS = 48, 62
 
+SHARD_NGRAMS = 2_000_000
+MAX_FAN_OUT = 4_096
+
 _BLOCKS = "n_words bigint, doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, codes binary"
-_NGRAM_RUNS = "block bigint, shard bigint, scored boolean, size bigint, keys binary, counts binary"
-_COUNT_RUNS = "block bigint, shard bigint, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, n_unseen bigint, log_score double"
 
 
@@ -49,7 +49,8 @@ def score_documents(
     order: int = 3,
     backoff: float = 0.4,
     block_bytes: int = 8 << 20,
-    shard_ngrams: int = 2_000_000,
+    shard_ngrams: int = SHARD_NGRAMS,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Score the whole ``text`` of every ``doc_id`` by the n-gram counts of ``corpus``.
 
@@ -62,8 +63,8 @@ def score_documents(
     ``perplexity``. A null or empty text has a score of 0 and a null perplexity. Repeated rows and null ids
     each get their row, and count for one another. Other columns are ignored, and no rows give no rows.
 
-    Runs get shorter as the shards multiply, so raise ``block_bytes`` and ``shard_ngrams`` for a large corpus
-    as far as memory allows. A task needs some 25 bytes per byte of a block, or 80 per n-gram of a shard.
+    A task needs some 25 bytes per byte of a block, or 80 per n-gram of a shard. A table of more than
+    ``max_fan_out`` shards is reached through relays, which changes no score.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
@@ -74,39 +75,16 @@ def score_documents(
     sums = blocks.agg(F.sum("n_words"), F.sum(F.when(F.col("counted"), F.col("n_words")))).first()
     all_words, corpus_words = (total or 0 for total in sums)
     key_bits = min(MAX_KEY_BITS, max(MIN_KEY_BITS, all_words.bit_length() + SPARE_KEY_BITS))
-    tables = _CountTables(order, all_words // shard_ngrams + 1, key_bits)
+    tables = CountTables.plan(all_words // shard_ngrams + 1, max_fan_out, key_bits)
 
-    ngrams = map_partitions(blocks.drop("doc_ids"), partial(_explode_ngrams, tables=tables), _NGRAM_RUNS)
-    joined = map_each_group(ngrams, "shard", _join_with_count_table, _COUNT_RUNS)
+    ngrams = map_partitions(blocks.drop("doc_ids"), partial(_explode_ngrams, order=order, tables=tables), RUNS)
+    joined = count_elsewhere(ngrams, tables).withColumnRenamed("sender", "block")
     answered = union_all([blocks.where("scored"), joined])
-    sum_up = partial(_sum_per_document, tables=tables, corpus_words=corpus_words, backoff=backoff)
-    scores = map_each_group(answered, "block", sum_up, _SCORES, order=[F.asc_nulls_first("shard")])
+    sum_up = partial(_sum_per_document, order=order, key_bits=key_bits, corpus_words=corpus_words, backoff=backoff)
+    scores = map_each_group(answered, "block", sum_up, _SCORES, order=[F.asc_nulls_first("receiver")])
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
-@dataclass(frozen=True)
-class _CountTables:
-    """How the count tables are keyed and partitioned: one per length up to ``order``, of ``shards`` each."""
-
-    order: int
-    shards: int
-    key_bits: int
-
-    def shard_of(self, length: int, keys: np.ndarray) -> np.ndarray:
-        return (length - 1) * self.shards + keys // (2**self.key_bits // self.shards + 1)
-
-    def ngrams(self, block: dict, places: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length, which words of the block end an n-gram, and the keys of those n-grams."""
-        vocabulary = zstandard.decompress(block["vocabulary"]).split()
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-        words = words[unpack_runs([block["codes"]])]
-        hashes = np.zeros_like(words)
-        for length in range(1, self.order + 1):
-            hashes = mix(np.roll(hashes, 1) + words)
-            ends_one = places >= length - 1
-            yield length, ends_one, (hashes[ends_one] >> (64 - self.key_bits)).view(np.int64)
-
-
 def _blocks(docs: DataFrame, block_bytes: int, scored: bool, counted: bool) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     blocks = map_text_blocks(texts, _encode_block, _BLOCKS, block_bytes)
@@ -129,47 +107,34 @@ def _encode_block(docs: pa.Table) -> Iterator[dict]:
     }
 
 
-def _explode_ngrams(batches: Iterator[pa.RecordBatch], tables: _CountTables) -> Iterator[dict]:
+def _ngrams(block: dict, places: np.ndarray, order: int, key_bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, which words of the block end an n-gram, and the keys of those n-grams."""
+    vocabulary = zstandard.decompress(block["vocabulary"]).split()
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
+    words = words[unpack_runs([block["codes"]])]
+    hashes = np.zeros_like(words)
+    for length in range(1, order + 1):
+        hashes = mix(np.roll(hashes, 1) + words)
+        ends_one = places >= length - 1
+        yield length, ends_one, (hashes[ends_one] >> (64 - key_bits)).view(np.int64)
+
+
+def _explode_ngrams(batches: Iterator[pa.RecordBatch], order: int, tables: CountTables) -> Iterator[dict]:
     for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-        for length, _, keys in tables.ngrams(block, owners_and_places(np.array(block["lengths"]))[1]):
+        places = owners_and_places(np.array(block["lengths"]))[1]
+        for length, _, keys in _ngrams(block, places, order, tables.key_bits):
             keys, counts = np.unique(keys, return_counts=True)
-            shards = tables.shard_of(length, keys)
-            bounds = run_bounds(shards)
-            gaps = np.diff(keys, prepend=0)
-            gaps[bounds[:-1]] = keys[bounds[:-1]]
-            yield {
-                "block": np.full(len(bounds) - 1, block["block"]),
-                "shard": shards[bounds[:-1]],
-                "scored": np.full(len(bounds) - 1, block["scored"]),
-                "size": np.diff(bounds),
-                "keys": pack_runs(gaps, bounds),
-                "counts": pack_runs(counts * block["counted"], bounds),
-            }
-
-
-def _join_with_count_table(runs: pa.Table) -> Iterator[dict]:
-    """Answer each run of a shard with how often its n-grams occur in all other blocks."""
-    sizes = runs["size"].to_numpy()
-    bounds = bounds_of(sizes)
-    summed_gaps = bounds_of(unpack_runs(runs["keys"].to_numpy()))
-    keys = summed_gaps[1:] - np.repeat(summed_gaps[bounds[:-1]], sizes)
-    counts = unpack_runs(runs["counts"].to_numpy())
-
-    table_rows = np.unique(keys, return_inverse=True)[1]
-    count_table = np.bincount(table_rows, weights=counts).astype(np.int64)
-    elsewhere = pa.array(pack_runs(count_table[table_rows] - counts, bounds))
-    answers = {"block": runs["block"], "shard": runs["shard"], "counts": elsewhere}
-    yield {name: column.filter(runs["scored"]) for name, column in answers.items()}
-
-
-def _sum_per_document(rows: pa.Table, tables: _CountTables, corpus_words: int, backoff: float) -> Iterator[dict]:
+            yield tables.runs(block["block"], length, keys, counts * block["counted"], block["scored"])
+
+
+def _sum_per_document(rows: pa.Table, order: int, key_bits: int, corpus_words: int, backoff: float) -> Iterator[dict]:
     """Score a block, given its own row and then its answers in the order of its keys."""
     block = rows.slice(0, 1).to_pylist()[0]
     answers = unpack_runs(rows["counts"].slice(1).to_numpy())
     lengths = np.array(block["lengths"])
     owners, places = owners_and_places(lengths)
 
-    for length, ends_one, keys in tables.ngrams(block, places):
+    for length, ends_one, keys in _ngrams(block, places, order, key_bits):
         _, ngrams, in_block = np.unique(keys, return_inverse=True, return_counts=True)
         elsewhere, answers = answers[: len(in_block)], answers[len(in_block) :]
         counts = np.zeros(len(places), dtype=np.int64)

@@ -66,6 +66,18 @@ def test_scoring_by_another_corpus(spark):
         assert_same_rows(rows_of(result), scored_one_by_one(odd_documents(), known, 3))
 
 
+@pytest.mark.parametrize("max_fan_out", [3, 5])
+def test_relays_give_the_plain_scores(spark, max_fan_out):
+    rng = random.Random(max_fan_out)
+    rows = [(number, prose(rng, rng.randrange(60))) for number in range(300)] + odd_documents()
+    rows += [(1_000 + number, "the same words over and over") for number in range(150)]
+    twentieth = sum(len((row[1] or "").split()) for row in rows) // 20
+    sizes = {"block_bytes": 3_000, "shard_ngrams": twentieth, "max_fan_out": max_fan_out}
+    assert_same_rows(rows_of(score_documents(documents(spark, rows), **sizes)), scored_one_by_one(rows, None, 3))
+    by_corpus = score_documents(documents(spark, rows[:2]), documents(spark, rows), **sizes)
+    assert_same_rows(rows_of(by_corpus), scored_one_by_one(rows[:2], rows, 3))
+
+
 def test_mistaken_keys_never_give_an_impossible_score(spark, monkeypatch):
     monkeypatch.setattr(language_model, "MAX_KEY_BITS", 12)
     rng = random.Random(0)
