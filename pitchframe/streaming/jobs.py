@@ -2,8 +2,8 @@
 
 Each reads what has arrived since its last run, at most ``files_per_batch`` files at a time, and returns
 the table. Without ``out_dir`` it is a trial run from the beginning. To keep a query running, start it
-from ``live_tables`` instead. The standings follow every change to the matches. The other sources may
-grow between runs; after an update or a delete has rewritten one, its job fails rather than count rows twice.
+from ``live_tables`` instead. The standings and the latest valuations follow every change to their tables. The request
+log and a delivery may only grow; after one has been rewritten, its job fails rather than count rows twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +50,11 @@ def stream_match_corrections(
 def stream_latest_valuations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Update each player's newest value and its change from newly arrived valuations of any date."""
+    """Update each player's newest value and its change from new, reassigned and deleted valuations of any date."""
     folder = Database.open_or_create(spark, out_dir).folder
-    valuations = stream_table(spark, data_dir, MARKET_VALUES, files_per_batch, target=folder)
+    valuations = ChangeStream.open(spark, data_dir, MARKET_VALUES, folder, files_per_batch)
     live_tables.follow_latest_valuations(valuations, folder).awaitTermination()
-    return live_tables.LATEST_VALUATIONS.read(Database.open_or_create(spark, folder)).drop("previous_date")
+    return live_tables.latest_valuations(Database.open_or_create(spark, folder))
 
 
 def stream_current_clubs(

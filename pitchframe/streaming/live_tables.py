@@ -16,7 +16,7 @@ from pitchframe.operators.ordered import with_previous
 from pitchframe.plans.analytics.competitions import league_sides
 from pitchframe.plans.changes import transfers
 from pitchframe.plans.ingest.records import REJECT_COLUMNS, typed_records
-from pitchframe.schema import CSV_LINES, FEED_OF_TABLE, MATCH_PERFORMANCES, Tables
+from pitchframe.schema import CSV_LINES, FEED_OF_TABLE, MARKET_VALUES, MATCH_PERFORMANCES, Tables
 from pitchframe.sources.database import Database
 from pitchframe.sources.delivery import Delivery, number_lines
 from pitchframe.sources.scratch import materialize
@@ -34,7 +34,8 @@ LATEST_VALUATIONS = UpsertTable(
     "latest_valuations",
     ("player_id",),
     "player_id bigint, latest_date date, latest_value decimal(15,2), previous_value decimal(15,2),"
-    " value_change decimal(16,2), valuation_count bigint, previous_date date",
+    " value_change decimal(16,2), valuation_count bigint, previous_date date, withdrawn_early boolean",
+    present="valuation_count > 0 OR withdrawn_early",
 )
 CURRENT_CLUBS = UpsertTable(
     "current_clubs", ("player_id",), "player_id bigint, club_id bigint, last_request_id bigint, move_count bigint"
@@ -47,6 +48,7 @@ LOADED_PERFORMANCES = UpsertTable(
 PERFORMANCE_FEED = FEED_OF_TABLE[MATCH_PERFORMANCES.name]
 
 STANDING_DAYS = "standing_days"
+SIGNED_VALUATIONS = "signed_valuations"
 VALID_REQUESTS = "valid_transfer_requests"
 INVALID_REQUESTS = "invalid_transfer_requests"
 HIGHEST_REQUEST = "highest_transfer_request"
@@ -80,19 +82,36 @@ def follow_standings(matches: ChangeStream, folder: str, every: str | None = Non
     return start_publishing(matches.events, folder, STANDING_DAYS, handle, every)
 
 
-def follow_latest_valuations(valuations: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep each player's two newest valuations and their count, which is all that a new one is merged with."""
+def follow_latest_valuations(valuations: ChangeStream, folder: str, every: str | None = None) -> StreamingQuery:
+    """Keep each player's two newest valuations and their count while valuations are added, moved and deleted.
+
+    A new valuation is merged with just the player's row. A withdrawn one may uncover any older one. So all signed
+    rows are kept too, and are read only for the players who lose a valuation, or lost one that is yet to arrive.
+    """
 
     def handle(database: Database, batch: DataFrame) -> tuple[Tables, Tables]:
-        arrived = materialize(_newest_two(batch.withColumn("valuation_count", F.lit(1))), database.spark)
-        if LATEST_VALUATIONS.name in database:
-            summaries = union_all([arrived, LATEST_VALUATIONS.rows_for(database, arrived)])
-            unpacked = """stack(2, latest_date, latest_value, valuation_count, previous_date, previous_value, 0L)
-                          AS (market_value_date, market_value, valuation_count)"""
-            arrived = materialize(_newest_two(summaries.selectExpr("player_id", unpacked)))
-        return LATEST_VALUATIONS.upsert(database, arrived), {}
+        signed = materialize(_net_valuations(valuations.signed_rows(batch)), database.spark)
+        if signed.isEmpty():
+            return {}, {}
+        known = materialize(LATEST_VALUATIONS.rows_for(database, signed))
+        losing = union_all([signed.where(F.col(SIGN) < 0), known.where("withdrawn_early")]).select("player_id")
+        unpacked = """stack(2, latest_date, latest_value, valuation_count, previous_date, previous_value, 0L)
+                      AS (market_value_date, market_value, valuation_count)"""
+        summaries = _newest_two(union_all([_standing_valuations(signed), known.selectExpr("player_id", unpacked)]))
+        summaries = summaries.withColumn("withdrawn_early", F.lit(False))
+        if not losing.isEmpty():
+            losing = materialize(losing.distinct())
+            history = signed.unionByName(database.get(SIGNED_VALUATIONS, signed.limit(0)))
+            summaries = summaries.join(losing, "player_id", "left_anti").unionByName(_recounted(losing, history))
+        ledger = {SIGNED_VALUATIONS: signed.sortWithinPartitions("player_id")}
+        return LATEST_VALUATIONS.upsert(database, materialize(summaries)), ledger
 
-    return start_publishing(valuations, folder, LATEST_VALUATIONS.name, handle, every=every)
+    return start_publishing(valuations.events, folder, LATEST_VALUATIONS.name, handle, every)
+
+
+def latest_valuations(database: Database) -> DataFrame:
+    """The live rows of all players who have a valuation."""
+    return LATEST_VALUATIONS.read(database).where("valuation_count > 0").drop("previous_date", "withdrawn_early")
 
 
 def follow_current_clubs(
@@ -204,6 +223,23 @@ def _current_clubs(requests: DataFrame, known: DataFrame, players: DataFrame) ->
     return journeys.selectExpr("player_id", "club_id", "last_request_id", f"{move_count} AS move_count")
 
 
+def _net_valuations(signed: DataFrame) -> DataFrame:
+    return signed.groupBy(*MARKET_VALUES.columns).agg(F.sum(SIGN).cast("int").alias(SIGN)).where(F.col(SIGN) != 0)
+
+
+def _standing_valuations(net: DataFrame) -> DataFrame:
+    """Each valuation as often as it was added and not withdrawn."""
+    return net.select(*MARKET_VALUES.columns, F.explode(F.array_repeat(F.lit(1), F.col(SIGN))).alias("valuation_count"))
+
+
+def _recounted(players: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of some players from all their signed valuations, also where none is left."""
+    net = _net_valuations(keep_ids(history, players, "player_id"))
+    early = net.groupBy("player_id").agg((F.min(SIGN) < 0).alias("withdrawn_early"))
+    rows = players.join(_newest_two(_standing_valuations(net)), "player_id", "left").join(early, "player_id", "left")
+    return rows.fillna({"valuation_count": 0, "withdrawn_early": False})
+
+
 def _newest_two(valuations: DataFrame) -> DataFrame:
     """A task passes on only its own two newest valuations of a player, and their count."""
     newest_first = Window.partitionBy("player_id").orderBy(F.desc("market_value_date"))

@@ -23,6 +23,7 @@ from tests.support import (
     rows_of,
     run_sql,
     values_of,
+    write_tables,
 )
 
 SOURCES = {
@@ -109,7 +110,7 @@ def arrive(folder, table: str, rows: list) -> None:
     pq.write_table(arrow_table(table, rows), parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
-def test_streams_follow_published_inserts_and_refuse_a_rewritten_table(spark, tmp_path):
+def test_streams_follow_published_inserts_and_a_rewritten_table(spark, tmp_path):
     (tmp_path / "marketvalue.csv").write_text('player_id,market_value_date,market_value\n0,"Mar 4, 2019",2\n')
     (tmp_path / "player.csv").write_text("player_id,first_name,last_name\n0,Ana,Oak\n")
     header = "match_id,league_id,home_team_id,away_team_id,match_date,home_score,away_score"
@@ -131,9 +132,17 @@ def test_streams_follow_published_inserts_and_refuse_a_rewritten_table(spark, tm
     assert live_rows() == ([(0, 5, 2, 3, 2)], [(1, 2, 4), (2, 2, 1)])
 
     database = Database.open(spark, folder)
-    database.publish({"market_values": database["market_values"].limit(1)})
-    with pytest.raises(TableReplacedError, match="market_values"):
-        jobs.stream_latest_valuations(spark, folder, folder)
+    database.publish({"market_values": database["market_values"].where("market_value = 2")})
+    assert live_rows() == ([(0, 2, None, None, 1)], [(1, 2, 4), (2, 2, 1)])
+
+
+def test_a_rewritten_request_log_is_refused(spark, tmp_path):
+    folder, live = write_tables(tmp_path / "in"), str(tmp_path / "live")
+    jobs.stream_current_clubs(spark, folder, live)
+    database = Database.open(spark, folder)
+    database.publish({"admin_requests": database["admin_requests"]})
+    with pytest.raises(TableReplacedError, match="admin_requests"):
+        jobs.stream_current_clubs(spark, folder, live)
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
