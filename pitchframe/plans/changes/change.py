@@ -140,7 +140,8 @@ def commit(database: Database, requests: DataFrame, change: Change) -> Database:
         F.count_if(was_applied()).alias("rows_affected"),
         F.count_if(was_refused()).alias("refused_count"),
     )
-    next_ids = {**database.version.next_ids, **database.next_ids(change.frees_ids_of)}
+    extended = [name for name in change.append if name in database.version.arrangements]
+    next_ids = {**database.version.next_ids, **database.next_ids([*change.frees_ids_of, *extended])}
     reserved = database.version.reserved_ids
     if change.reserves_ids:
         reserved = reserved.covering(min(change.reserves_ids), max(change.reserves_ids))

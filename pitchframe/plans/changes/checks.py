@@ -13,6 +13,7 @@ from pitchframe.functions.football import match_results
 from pitchframe.functions.rules import any_of, business_fault, domain_fault
 from pitchframe.functions.text import blank_to_null, comparable, comparable_key, declared_spelling
 from pitchframe.operators.joins import flag_found, look_up
+from pitchframe.plans.changes.narrowing import part_with_ids
 from pitchframe.schema import MATCHES, Field, Kind, Layout, Tables, foreign_keys
 
 
@@ -49,16 +50,17 @@ def checked_requests(tables: Tables, layout: Layout, requests: DataFrame, fields
         if link.child is layout and link.field in fields:
             helpers.append(f"{link.field.name}_found")
             parent_key = comparable_key(link.parent, link.parent.key)
-            rows = flag_found(rows, [comparable(link.field)], tables[link.parent.name], parent_key, helpers[-1])
+            parents = part_with_ids(tables, link.parent.name, link.parent.key[0], requests, link.field.name)
+            rows = flag_found(rows, [comparable(link.field)], parents, parent_key, helpers[-1])
             orphan.append(F.isnotnull(link.field.name) & ~F.col(helpers[-1]))
     fault = F.coalesce("fault", domain_fault(fields), business_fault(layout))
     return rows.withColumns({"fault": fault, "orphan": any_of(orphan)}).drop(*helpers)
 
 
-def flag_stored(rows: DataFrame, tables: Tables, layout: Layout, *kept: str) -> DataFrame:
+def flag_stored(rows: DataFrame, table: DataFrame, layout: Layout, *kept: str) -> DataFrame:
     """Add ``stored``, whether the table has a row with the request's key, and that row's ``kept`` columns."""
     key = comparable_key(layout, layout.key)
-    rows = look_up(rows, key, tables[layout.name], key, stored=F.lit(True), **{name: name for name in kept})
+    rows = look_up(rows, key, table, key, stored=F.lit(True), **{name: name for name in kept})
     return rows.withColumn("stored", F.isnotnull("stored"))
 
 

@@ -8,6 +8,7 @@ from pitchframe.ids import REPLAY_IDS, IdRange, batch_id
 from pitchframe.operators.joins import look_up, look_up_grouped
 from pitchframe.plans.changes.change import Change, kind_of
 from pitchframe.plans.changes.checks import checked_requests
+from pitchframe.plans.changes.narrowing import part_with_keys
 from pitchframe.schema import STORED, Layout, Tables
 from pitchframe.sources.scratch import materialize
 
@@ -24,7 +25,8 @@ def insert_rows(
     if layout.generated_id and first_id is None:
         raise ValueError(f"Inserting into {name} needs first_id")
     fields = [field for field in layout.fields if field.name != layout.generated_id]
-    rows = _flag_taken_keys(checked_requests(tables, layout, requests, fields), tables[name], layout)
+    stored = tables[name] if layout.generated_id else part_with_keys(tables, layout, requests)
+    rows = _flag_taken_keys(checked_requests(tables, layout, requests, fields), stored, layout)
 
     status = F.coalesce(
         "fault",

@@ -168,10 +168,14 @@ class Database(Mapping[str, DataFrame]):
         return sorted((tables | buckets) - used - partly_used)
 
     def next_id(self, name: str) -> int:
-        """The lowest id above all that the table has ever held; 1 if it never held a row."""
-        highest = self[name].agg(F.max(STORED[name].generated_id)).first()[0]
-        after_stored = 1 if highest is None else highest + 1
-        return max(after_stored, self.version.next_ids.get(name, after_stored))
+        """The lowest id above all that the table has ever held; 1 if it never held a row.
+
+        Once a version has recorded one, only the row groups that have passed it are read.
+        """
+        ids, recorded = F.col(STORED[name].generated_id), self.version.next_ids.get(name)
+        rows = self[name] if recorded is None else self[name].where(ids >= recorded)
+        highest = rows.agg(F.max(ids)).first()[0]
+        return self.version.next_ids.get(name, 1) if highest is None else highest + 1
 
     def next_ids(self, names: Iterable[str]) -> dict[str, int]:
         """The ``next_id`` of each of the named tables that generates ids."""
