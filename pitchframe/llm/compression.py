@@ -5,6 +5,8 @@ the start of a frame, so a text is compressed in short segments, all of which co
 on a bounded sample and has a fixed size. Scoring then runs over every text where it lies, without a shuffle.
 """
 
+import json
+from base64 import b64decode, b64encode
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -63,6 +65,21 @@ class Classifier:
     def scores(self, sizes: np.ndarray) -> np.ndarray:
         return logistic((_evidence(sizes, self.usual_ratio) * self.calibration).sum(axis=1))
 
+    def to_json(self) -> str:
+        """All that it takes to give the same scores in a later run, without the labels."""
+        dictionaries = {side: b64encode(content).decode() for side, content in vars(self.dictionaries).items()}
+        fitted = {"usual_ratio": self.usual_ratio, "calibration": self.calibration.tolist()}
+        return json.dumps({"compressor": _compressor_settings(), **fitted, "dictionaries": dictionaries}, indent=1)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Classifier":
+        """Raises ``ValueError`` if the classifier was calibrated on the sizes of another compressor."""
+        saved = json.loads(text)
+        if saved["compressor"] != _compressor_settings():
+            raise ValueError(f"Calibrated with {saved['compressor']}, not {_compressor_settings()}. Fit it anew.")
+        dictionaries = Dictionaries(**{side: b64decode(content) for side, content in saved["dictionaries"].items()})
+        return cls(dictionaries, saved["usual_ratio"], np.array(saved["calibration"]))
+
 
 def train_classifier(
     docs: DataFrame,
@@ -115,6 +132,10 @@ def _byte_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), or_empty("text").cast("binary").alias("text"))
 
 
+def _compressor_settings() -> dict:
+    return {"zstandard": list(zstandard.ZSTD_VERSION), "level": LEVEL, "segment_bytes": SEGMENT_BYTES}
+
+
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     return zstandard.ZstdCompressor(LEVEL, known, write_content_size=False, write_dict_id=False)

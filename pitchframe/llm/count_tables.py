@@ -17,9 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pitchframe.llm.arrays import bounds_of, mix, pack_runs, run_bounds, unpack_runs
-from pitchframe.llm.tasks import map_each_group
+from pitchframe.llm.tasks import map_each_group, map_partitions
 
 RUNS = "sender bigint, receiver bigint, scored boolean, size bigint, keys binary, counts binary"
+KEPT_RUN_NGRAMS = 1 << 14
+
+_KEPT = "length bigint, size bigint, occurrences bigint, keys binary, counts binary"
 _ANSWERS = "sender bigint, receiver bigint, counts binary"
 
 
@@ -51,14 +54,12 @@ class CountTables:
         shards = (length - 1) * self.shards + keys // (2**self.key_bits // self.shards + 1)
         receivers = shards // span * span + lane % span
         bounds = run_bounds(receivers)
-        gaps = np.diff(keys, prepend=0)
-        gaps[bounds[:-1]] = keys[bounds[:-1]]
         return {
             "sender": np.full(len(bounds) - 1, sender),
             "receiver": receivers[bounds[:-1]],
             "scored": np.full(len(bounds) - 1, scored),
             "size": np.diff(bounds),
-            "keys": pack_runs(gaps, bounds),
+            "keys": _pack_keys(keys, bounds),
             "counts": pack_runs(counts, bounds),
         }
 
@@ -74,6 +75,24 @@ def count_elsewhere(runs: DataFrame, tables: CountTables, hop: int = 0) -> DataF
     return relays.cogroup(answers.groupBy("sender")).applyInArrow(_pass_back, _ANSWERS)
 
 
+def sum_tables(runs: DataFrame, tables: CountTables) -> DataFrame:
+    """The whole count tables, in runs of a bounded ``size`` that no longer depend on the number of shards."""
+    for hop in range(1, len(tables.spans)):
+        runs = map_each_group(runs, "receiver", partial(_pass_on, tables=tables, hop=hop), RUNS)
+    return map_each_group(runs, "receiver", partial(_keep, tables=tables), _KEPT)
+
+
+def send_again(kept: DataFrame, kept_bits: int, tables: CountTables) -> DataFrame:
+    """A result of ``sum_tables`` as runs that count but aren't answered. Its keys are shortened to fit."""
+
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for run in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+            keys = np.cumsum(unpack_runs([run["keys"]])) >> (kept_bits - tables.key_bits)
+            yield tables.runs(int(keys[0]), run["length"], keys, unpack_runs([run["counts"]]), scored=False)
+
+    return map_partitions(kept.select("length", "keys", "counts"), address, RUNS)
+
+
 class _Sums:
     """The count table of just the runs that one receiver got."""
 
@@ -92,6 +111,24 @@ class _Sums:
         return {name: column.filter(self._runs["scored"]) for name, column in answers.items()}
 
 
+def _pack_keys(keys: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    gaps = np.diff(keys, prepend=0)
+    gaps[bounds[:-1]] = keys[bounds[:-1]]
+    return pack_runs(gaps, bounds)
+
+
+def _keep(runs: pa.Table, tables: CountTables) -> Iterator[dict]:
+    sums = _Sums(runs)
+    bounds = np.append(np.arange(0, len(sums.keys), KEPT_RUN_NGRAMS), len(sums.keys))
+    yield {
+        "length": np.full(len(bounds) - 1, runs["receiver"][0].as_py() // tables.shards + 1),
+        "size": np.diff(bounds),
+        "occurrences": np.add.reduceat(sums.counts, bounds[:-1]),
+        "keys": _pack_keys(sums.keys, bounds),
+        "counts": pack_runs(sums.counts, bounds),
+    }
+
+
 def _pass_on(runs: pa.Table, tables: CountTables, hop: int) -> Iterator[dict]:
     relay, sums = runs["receiver"][0].as_py(), _Sums(runs)
     yield tables.runs(relay, relay // tables.shards + 1, sums.keys, sums.counts, runs["scored"].to_numpy().any(), hop)

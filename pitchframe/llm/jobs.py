@@ -30,12 +30,22 @@ from pitchframe.llm import (
 from pitchframe.llm.recipe import read_table
 from pitchframe.llm.tasks import map_partitions
 from pitchframe.llm.tokenizing import TOKEN
+from pitchframe.sources.files import Files
 from pitchframe.sources.scratch import materialize, scratch_path
 
 
-def backoff_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
-    """Score every document by stupid backoff over the n-gram counts of all the others."""
-    return language_model.score_documents(read_table(spark, data_dir, "documents"), order=order)
+def backoff_scores(spark: SparkSession, data_dir: str, order: int = 3, counts_dir: str | None = None) -> DataFrame:
+    """Score every document by stupid backoff over the n-gram counts of all the others.
+
+    With ``counts_dir``, where a result of ``ngram_counts`` was saved, those counts are used instead.
+    """
+    counts = spark.read.parquet(counts_dir) if counts_dir else None
+    return language_model.score_documents(read_table(spark, data_dir, "documents"), order=order, counts=counts)
+
+
+def ngram_counts(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
+    """Count the n-grams of all documents, so that other corpora can be scored without reading these again."""
+    return language_model.count_ngrams(read_table(spark, data_dir, "documents"), order)
 
 
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -119,10 +129,25 @@ def repeated_runs(spark: SparkSession, data_dir: str, min_length: int = 6, min_r
     return periodic_runs.find_runs(read_table(spark, data_dir, "documents"), min_length, min_repeats)
 
 
-def compression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document by whether good or bad text helps more to compress it. A fifth of the labels is held out."""
+def texts_without_runs(spark: SparkSession, data_dir: str, min_length: int = 6, min_repeats: int = 4) -> DataFrame:
+    """Give every document's text with each repeated stretch said once, and its lines and paragraphs intact."""
+    found = periodic_runs.find_runs(read_table(spark, data_dir, "documents"), min_length, min_repeats, keep_layout=True)
+    return found.selectExpr("doc_id", "collapsed AS text", "size(runs) AS n_runs")
+
+
+def compression_scores(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Score every document by whether good or bad text helps more to compress it. A fifth of the labels is held out.
+
+    The first run with a ``model_file`` saves its classifier there. Later ones read it, and need no labels.
+    """
     docs = read_table(spark, data_dir, "documents")
-    scores = compression.score_quality(docs, recipe.quality_classifier(docs, read_table(spark, data_dir, "labels")))
+    if model_file and Files(spark, model_file).exists(model_file):
+        classifier = compression.Classifier.from_json(Files(spark, model_file).read_text(model_file))
+    else:
+        classifier = recipe.quality_classifier(docs, read_table(spark, data_dir, "labels"))
+        if model_file:
+            Files(spark, model_file).create_text(model_file, classifier.to_json())
+    scores = compression.score_quality(docs, classifier)
     predicted = (F.col("score") >= recipe.MIN_QUALITY_SCORE).cast("int").alias("predicted")
     return scores.select("doc_id", recipe.is_held_out().alias("held_out"), "score", predicted, *scores.columns[2:])
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.llm.arrays import mix, owners_and_places, pack_runs, unpack_runs
 from pitchframe.llm.columns import readable
-from pitchframe.llm.count_tables import RUNS, CountTables, count_elsewhere
+from pitchframe.llm.count_tables import RUNS, CountTables, count_elsewhere, send_again, sum_tables
 from pitchframe.llm.tasks import map_each_group, map_partitions, map_text_blocks
 from pitchframe.operators.joins import union_all
 from pitchframe.sources.scratch import materialize
@@ -36,6 +36,7 @@ from pitchframe.sources.scratch import materialize
 SPARE_KEY_BITS = 20
 MIN_KEY_BITS, MAX_KEY_BITS = 48, 62
 
+BLOCK_BYTES = 8 << 20
 SHARD_NGRAMS = 2_000_000
 MAX_FAN_OUT = 4_096
 
@@ -48,13 +49,14 @@ def score_documents(
     corpus: DataFrame | None = None,
     order: int = 3,
     backoff: float = 0.4,
-    block_bytes: int = 8 << 20,
+    block_bytes: int = BLOCK_BYTES,
     shard_ngrams: int = SHARD_NGRAMS,
     max_fan_out: int = MAX_FAN_OUT,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Score the whole ``text`` of every ``doc_id`` by the n-gram counts of ``corpus``.
+    """Score the whole ``text`` of every ``doc_id`` by the n-grams of ``corpus``, kept ``counts``, or both.
 
-    Without a corpus each row is scored by all other rows, since a text would find all its n-grams in
+    Without either, each row is scored by all other rows, since a text would find all its n-grams in
     itself. Words are lower-cased and end at ASCII white space. A word scores the count of the longest seen
     n-gram that ends with it over the count of that n-gram's context, times ``backoff`` for each longer one
     that the document has room for. A single word scores (count + 1) / (all words + 1).
@@ -68,16 +70,19 @@ def score_documents(
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
-    sides = [(docs, True, True)] if corpus is None else [(docs, True, False), (corpus, False, True)]
-    blocks = union_all(_blocks(rows, block_bytes, scored, counted) for rows, scored, counted in sides)
+    kept_words = 0 if counts is None else _words_counted(counts, order)
+    sides = [(docs, True, corpus is None and counts is None), (corpus, False, True)]
+    blocks = union_all(_blocks(rows, block_bytes, *roles) for rows, *roles in sides if rows is not None)
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
     sums = blocks.agg(F.sum("n_words"), F.sum(F.when(F.col("counted"), F.col("n_words")))).first()
-    all_words, corpus_words = (total or 0 for total in sums)
+    all_words, corpus_words = ((total or 0) + kept_words for total in sums)
     key_bits = min(MAX_KEY_BITS, max(MIN_KEY_BITS, all_words.bit_length() + SPARE_KEY_BITS))
     tables = CountTables.plan(all_words // shard_ngrams + 1, max_fan_out, key_bits)
 
     ngrams = map_partitions(blocks.drop("doc_ids"), partial(_explode_ngrams, order=order, tables=tables), RUNS)
+    if counts is not None:
+        ngrams = ngrams.union(send_again(counts.where(F.col("length") <= order), MAX_KEY_BITS, tables))
     joined = count_elsewhere(ngrams, tables).withColumnRenamed("sender", "block")
     answered = union_all([blocks.where("scored"), joined])
     sum_up = partial(_sum_per_document, order=order, key_bits=key_bits, corpus_words=corpus_words, backoff=backoff)
@@ -85,6 +90,36 @@ def score_documents(
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
+def count_ngrams(
+    corpus: DataFrame,
+    order: int = 3,
+    block_bytes: int = BLOCK_BYTES,
+    shard_ngrams: int = SHARD_NGRAMS,
+    max_fan_out: int = MAX_FAN_OUT,
+) -> DataFrame:
+    """The count tables of every whole ``text``, to be written once and given to ``score_documents`` as ``counts``.
+
+    A row holds ``size`` distinct n-grams of one ``length`` with their ``occurrences`` in all. The union of several
+    results counts like one corpus, so a growing corpus needs only its new documents counted. Null and empty texts
+    add nothing, repeated rows count each time, other columns are ignored, and no words give no rows.
+    """
+    if order < 1:
+        raise ValueError("The order must be at least 1.")
+    blocks = _blocks(corpus, block_bytes, scored=False, counted=True).drop("doc_ids")
+    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    tables = CountTables.plan(words // shard_ngrams + 1, max_fan_out, MAX_KEY_BITS)
+    ngrams = map_partitions(blocks, partial(_explode_ngrams, order=order, tables=tables), RUNS)
+    return sum_tables(ngrams, tables).withColumn("max_length", F.lit(order))
+
+
+def _words_counted(counts: DataFrame, order: int) -> int:
+    words, max_length = counts.selectExpr("sum(if(length = 1, occurrences, 0))", "min(max_length)").first()
+    if words and max_length < order:
+        raise ValueError(f"Counts of up to {max_length} words can't give scores of order {order}.")
+    return words or 0
+
+
 def _blocks(docs: DataFrame, block_bytes: int, scored: bool, counted: bool) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     blocks = map_text_blocks(texts, _encode_block, _BLOCKS, block_bytes)

@@ -32,18 +32,20 @@ RUN_FIELDS = ("start", "length", "period")
 
 _RUNS = f"array<struct<{', '.join(f'{name}: bigint' for name in RUN_FIELDS)}>>"
 _BLOCK_BYTES = 1 << 19
+_WHITE_SPACE = list(b" \t\n\v\f\r")
 
 ClassLists = dict[int, array]
 """The positions of an interval in ascending order, by the word to their left."""
 
 
-def find_runs(docs: DataFrame, min_length: int = 6, min_repeats: int = 4) -> DataFrame:
+def find_runs(docs: DataFrame, min_length: int = 6, min_repeats: int = 4, keep_layout: bool = False) -> DataFrame:
     """For every row its ``doc_id``, ``n_words``, the ``runs`` of its whole ``text`` and the ``collapsed`` text.
 
     Words end at ASCII white space and are numbered from 0. A run has a ``start``, a ``length`` and a smallest
     ``period``; it is at least ``min_length`` words and ``min_repeats`` periods long, and no neighbouring word
     continues it. Runs may overlap or nest, and are listed by start and then period. The collapsed text joins by
-    one space the words that lie in no run beyond its first period.
+    one space the words that lie in no run beyond its first period. With ``keep_layout`` it is instead the text as
+    it was, less the other words and the white space before each of those.
 
     A null or blank text has no runs and collapses to the empty text. A text of any length is searched whole,
     with about 120 bytes of memory a word. Repeated rows and null ids each get their row, other columns are
@@ -52,7 +54,8 @@ def find_runs(docs: DataFrame, min_length: int = 6, min_repeats: int = 4) -> Dat
     if min_repeats < 2:
         raise ValueError("A run needs at least two periods.")
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
-    search = partial(_search_block, min_length=max(min_length, min_repeats), min_repeats=min_repeats)
+    min_length = max(min_length, min_repeats)
+    search = partial(_search_block, min_length=min_length, min_repeats=min_repeats, keep_layout=keep_layout)
     schema = f"doc_id bigint, n_words bigint, runs {_RUNS}, collapsed string"
     return map_text_blocks(texts, search, schema, _BLOCK_BYTES)
 
@@ -152,7 +155,7 @@ class _IntervalTree:
         return nearest
 
 
-def _search_block(docs: pa.Table, min_length: int, min_repeats: int) -> Iterator[dict]:
+def _search_block(docs: pa.Table, min_length: int, min_repeats: int, keep_layout: bool = False) -> Iterator[dict]:
     pieces = pc.ascii_split_whitespace(docs["text"].combine_chunks())
     is_word = pc.not_equal(pieces.flatten(), "")
     words = pieces.flatten().filter(is_word)
@@ -168,11 +171,25 @@ def _search_block(docs: pa.Table, min_length: int, min_repeats: int) -> Iterator
     owners = np.searchsorted(origins, starts, side="right") - 1
     opened, closed = (np.bincount(starts - owners + ahead, minlength=len(words) + 1) for ahead in (periods, lengths))
     kept = np.cumsum(opened - closed)[:-1] == 0
-    kept_words = pa.ListArray.from_arrays(bounds_of(kept)[bounds_of(counts)].astype(np.int32), words.filter(kept))
+    if keep_layout:
+        collapsed = list(map(_cut_words, docs["text"].to_pylist(), np.split(kept, bounds_of(counts)[1:-1])))
+    else:
+        kept_words = pa.ListArray.from_arrays(bounds_of(kept)[bounds_of(counts)].astype(np.int32), words.filter(kept))
+        collapsed = pc.binary_join(kept_words, " ")
     runs = pa.StructArray.from_arrays([starts - origins[owners], lengths, periods], RUN_FIELDS)
     yield {
         "doc_id": docs["doc_id"],
         "n_words": counts,
         "runs": pa.ListArray.from_arrays(np.searchsorted(starts, origins).astype(np.int32), runs),
-        "collapsed": pc.binary_join(kept_words, " "),
+        "collapsed": collapsed,
     }
+
+
+def _cut_words(text: str, kept: np.ndarray) -> str:
+    if kept.all():
+        return text
+    content = np.frombuffer(text.encode(), np.uint8)
+    in_word = np.append(~np.isin(content, _WHITE_SPACE), False)
+    word_ends = np.flatnonzero(in_word[:-1] & ~in_word[1:]) + 1
+    stays = np.repeat(np.append(kept, True), np.diff(word_ends, prepend=0, append=len(content)))
+    return content[stays].tobytes().decode()

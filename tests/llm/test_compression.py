@@ -10,7 +10,7 @@ import pytest
 import zstandard
 
 from pitchframe.llm import jobs, recipe
-from pitchframe.llm.compression import LEVEL, SEGMENT_BYTES, score_quality, segments, train_classifier
+from pitchframe.llm.compression import LEVEL, SEGMENT_BYTES, Classifier, score_quality, segments, train_classifier
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import assert_same_rows, read_table, rows_of, values_of
 
@@ -102,3 +102,17 @@ def test_held_out_accuracy_and_calibration(spark, data_root):
     counts = Counter((good, predicted) for good, _, predicted in tested)
     assert counts[1, 1] > 99 * counts[1, 0] and counts[0, 0] > 9 * counts[0, 1], counts
     assert np.mean([(good - score) ** 2 for good, score, _ in tested]) < 0.015
+
+
+def test_a_saved_classifier_gives_the_same_scores_without_labels(spark, data_root, tmp_path):
+    model_file = str(tmp_path / "classifier.json")
+    fitted = jobs.compression_scores(spark, str(data_root / "sf0.01"), model_file)
+    (tmp_path / "documents.parquet").symlink_to(data_root / "sf0.01" / "documents.parquet")
+    assert sorted(rows_of(jobs.compression_scores(spark, str(tmp_path), model_file))) == sorted(rows_of(fitted))
+
+
+def test_a_classifier_of_another_compressor_is_refused(classifier, monkeypatch):
+    saved = classifier.to_json()
+    monkeypatch.setattr(zstandard, "ZSTD_VERSION", (0, 0, 1))
+    with pytest.raises(ValueError, match="Fit it anew"):
+        Classifier.from_json(saved)

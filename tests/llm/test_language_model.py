@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from pitchframe.llm import duckdb_sql, jobs, language_model
-from pitchframe.llm.language_model import score_documents
+from pitchframe.llm.count_tables import KEPT_RUN_NGRAMS
+from pitchframe.llm.language_model import count_ngrams, score_documents
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
@@ -93,3 +94,31 @@ def test_no_rows_and_no_words(spark):
 def test_job_matches_its_sql(spark, data_root):
     folder = data_root / "sf0.001"
     assert_matches_sql(jobs.backoff_scores(spark, str(folder)), folder, duckdb_sql.BACKOFF_SCORES)
+
+
+def test_kept_counts_of_parts_of_a_corpus_score_like_the_whole_of_it(spark, tmp_path):
+    rng, small = random.Random(9), {"block_bytes": 3_000, "shard_ngrams": 1_000, "max_fan_out": 3}
+    corpus = [(number, prose(rng, rng.randrange(60))) for number in range(180)] + [(None, None), (1, "")]
+    rows = [(number, prose(rng, rng.randrange(40))) for number in range(30)] + corpus[-9:]
+    count_ngrams(documents(spark, corpus[:140]), order=3, **small).write.parquet(str(tmp_path), mode="append")
+    count_ngrams(documents(spark, corpus[160:]), order=4).write.parquet(str(tmp_path), mode="append")
+    counts, rest = spark.read.parquet(str(tmp_path)), documents(spark, corpus[140:160])
+
+    result = score_documents(documents(spark, rows), rest, counts=counts, **small)
+
+    assert_same_rows(rows_of(result), scored_one_by_one(rows, corpus, 3))
+    with pytest.raises(ValueError, match="order 4"):
+        score_documents(documents(spark, rows), order=4, counts=counts)
+
+
+def test_kept_counts_hold_each_ngram_once_in_rows_of_bounded_size(spark):
+    words = 2 * KEPT_RUN_NGRAMS + 1
+    corpus = documents(spark, [(1, " ".join(map(str, range(words))))] * 3)
+    full = (KEPT_RUN_NGRAMS, 3 * KEPT_RUN_NGRAMS)
+    expected = [(1, *full), (1, *full), (1, 1, 3), (2, *full), (2, *full)]
+    assert_same_rows(rows_of(count_ngrams(corpus, order=2), "length", "size", "occurrences"), expected)
+
+
+def test_the_counts_of_no_words_leave_every_word_unseen(spark):
+    rows, counts = [(1, "a b a"), (2, None)], count_ngrams(documents(spark, [(1, " ")]))
+    assert_same_rows(rows_of(score_documents(documents(spark, rows), counts=counts)), scored_one_by_one(rows, [], 3))

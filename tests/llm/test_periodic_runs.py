@@ -120,3 +120,24 @@ def test_job_searches_the_sample_without_a_shuffle(spark, data_root, capsys):
     assert_same_rows(rows_of(result), [(row["doc_id"], *trying_every_period(row["text"])) for row in docs])
     result.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_the_layout_around_a_run_can_be_kept(spark):
+    cases = {
+        "  Title\n\n" + "hä " * 6 + "hä\n\n\tNext one \n": "  Title\n\nhä\n\n\tNext one \n",
+        "a b\r\n" * 5 + "End": "a b\r\nEnd",
+        "x\v" * 9: "x\v",
+        " no  run\nhere ": " no  run\nhere ",
+        " \n": " \n",
+        None: "",
+    }
+    found = find_runs(documents(spark, list(enumerate(cases))), keep_layout=True)
+    assert sorted(rows_of(found, "doc_id", "collapsed")) == list(enumerate(cases.values()))
+
+
+def test_texts_without_runs_have_the_words_of_the_collapsed_texts(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    cleaned = rows_of(jobs.texts_without_runs(spark, folder))
+    words = [(doc_id, b" ".join(text.encode().split()).decode()) for doc_id, text, _ in cleaned]
+    assert sorted(words) == sorted(rows_of(jobs.repeated_runs(spark, folder), "doc_id", "collapsed"))
+    assert any(n_runs for *_, n_runs in cleaned)
