@@ -43,7 +43,8 @@ class Version:
 
     ``next_ids`` remembers ids that are used up though no row holds them any more, and ``reserved_ids`` those
     that only a replay may give out. ``progress`` is how far a stream has come, saved in the same step as its tables.
-    ``edits`` has the path of the signed rows by which this very version changed a table.
+    ``edits`` has the path of the signed rows by which this very version changed a table, and ``rewritten`` the earlier
+    paths of each table that it has only laid out anew.
     """
 
     number: int = 0
@@ -54,6 +55,7 @@ class Version:
     reserved_ids: IdRange = REPLAY_IDS
     arrangements: dict[str, Arrangement] = field(default_factory=dict)
     edits: dict[str, str] = field(default_factory=dict)
+    rewritten: dict[str, list[str]] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> "Version":
@@ -190,6 +192,7 @@ class Database(Mapping[str, DataFrame]):
         *,
         derive: Mapping[str, Callable[["Database"], DataFrame]] | None = None,
         arrange: Mapping[str, Arrangement] | None = None,
+        same_rows: Iterable[str] = (),
         next_ids: Mapping[str, int] | None = None,
         reserved_ids: IdRange | None = None,
         progress: Mapping[str, int] | None = None,
@@ -202,8 +205,9 @@ class Database(Mapping[str, DataFrame]):
         the others once those are written, and appear with them.
 
         Replaced tables take on the arrangements in ``arrange``, and an edit arranges a table that has outgrown one
-        bucket. All later writes keep to that. Raises ``FileExistsError`` if somebody else has published since this
-        version was opened.
+        bucket. All later writes keep to that. Streams pass over the replaced tables that are said to hold the
+        ``same_rows`` as before. Raises ``FileExistsError`` if somebody else has published since this version was
+        opened.
         """
         replace, append, edit, arrange = replace or {}, append or {}, edit or {}, arrange or {}
         if twice := [name for name, count in Counter([*replace, *append, *edit]).items() if count > 1]:
@@ -215,7 +219,8 @@ class Database(Mapping[str, DataFrame]):
                 raise ValueError(f"Can't append {rows.dtypes} to {name}, which has {self[name].dtypes}")
 
         own = {"number": self.version.number + 1, "reserved_ids": reserved_ids or self.version.reserved_ids}
-        version = Version(**deepcopy(vars(self.version)) | own | {"edits": {}})
+        own |= {"edits": {}, "rewritten": {name: self.version.paths[name] for name in same_rows}}
+        version = Version(**deepcopy(vars(self.version)) | own)
         version.arrangements.update(arrange)
         version.next_ids.update(next_ids or {})
         version.progress.update(progress or {})

@@ -84,6 +84,9 @@ class ChangeStream:
             return
         is_first = number == self.since + 1
         before = set(self.first_paths if is_first else Database.open(spark, self.folder, number - 1).paths(name))
+        rewritten = database.version.rewritten.get(name)
+        if rewritten and before == set(map(database.absolute, rewritten)):
+            return
         after = set(database.paths(name))
         for sign, paths in ((removed, before - after), (added, after - before)):
             if paths:

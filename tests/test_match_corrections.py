@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from pitchframe import Database
 from pitchframe.plans.changes import jobs as changes
+from pitchframe.plans.storage.organize import organize
 from pitchframe.schema import MATCHES
 from pitchframe.sources.arrangement import Arrangement
 from pitchframe.sources.files import Files
@@ -69,6 +70,20 @@ def test_a_correction_reads_only_its_own_rows_and_survives_stops(spark, tmp_path
     assert 0 < sum(scan.rows for scan in scans if "/club_matches" in scan.description) <= 2
 
 
+def test_organising_the_table_causes_no_recount(spark, tmp_path, configure):
+    matches = [(number, 0, 1, 2, jan(number), 1, 0) for number in range(1, 11)]
+    first, later = ({MATCHES.name: frame(spark, MATCHES.name, part)} for part in (matches[:9], matches[9:]))
+    folder, live = str(tmp_path), str(tmp_path / "live")
+    database = Database.open_or_create(spark, folder).publish(first)
+    jobs.stream_league_standings(spark, folder, live)
+    organize(database, bucket_rows=100).publish(append=later)
+    configure("spark.sql.maxMetadataStringLength", 1_000)
+    with scans_that_run(spark) as scans:
+        standings = jobs.stream_league_standings(spark, folder, live)
+    assert table_of(standings) == {1: (10, 30, 10, jan(10)), 2: (10, 0, -10, jan(10))}
+    assert sum(scan.rows for scan in scans if "/club_matches" in scan.description) == 1
+
+
 def test_a_withdrawal_may_arrive_before_the_match_it_withdraws(spark, tmp_path):
     for match in [(1, 0, 1, 2, jan(1), 1, 0), (2, 0, 1, 2, jan(2), 0, 0), (3, 0, 1, 3, jan(3), 5, 0)]:
         arrive(tmp_path, "club_matches", [match])
