@@ -137,6 +137,31 @@ def scans_that_run(spark: SparkSession) -> Iterator[list[Scan]]:
                 scans.append(Scan(node.desc(), rows, consumers))
 
 
+class Shuffle(NamedTuple):
+    """A shuffle that has run: its description, and the rows that it moved."""
+
+    description: str
+    rows: int
+
+
+@contextmanager
+def shuffles_that_run(spark: SparkSession) -> Iterator[list[Shuffle]]:
+    """A list that, after the block, holds every shuffle which ran in it."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    with plans_that_run(spark) as plans:
+        shuffles = []
+        yield shuffles
+    for execution in as_list(history.executionsList().takeRight(len(plans))):
+        graph, values = history.planGraph(execution.executionId()), history.executionMetrics(execution.executionId())
+        values = dict(pair.partition(" -> ")[::2] for pair in values.mkString("\t").split("\t"))
+        for node in as_list(graph.allNodes()):
+            if node.name() == "Exchange":
+                written = next(one for one in as_list(node.metrics()) if one.name() == "shuffle records written")
+                rows = int(values.get(str(written.accumulatorId()), "0").replace(",", ""))
+                shuffles.append(Shuffle(node.desc(), rows))
+
+
 def run_sql(folder: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a folder."""
     with duckdb.connect() as connection:

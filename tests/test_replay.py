@@ -21,6 +21,7 @@ from tests.support import (
     read_table,
     rows_of,
     scans_that_run,
+    shuffles_that_run,
     statuses,
     write_tables,
 )
@@ -213,6 +214,22 @@ def test_the_late_passes_over_a_long_chain_read_little_of_a_large_log(spark, tmp
     assert len(rows_read) >= 7 and rows_read[1] > len(log) and 0 < max(rows_read[3:]) < len(log) / 10
 
 
+def test_late_passes_shuffle_little_of_a_log_too_large_to_broadcast(spark, tmp_path, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables, log = reschedules(range(1, 5), others=range(10, 3_000))
+    passes, measuring, answer = [], ExitStack(), facts._new_answers
+
+    def measure_until_the_next_pass(*given):
+        measuring.close()
+        passes.append(measuring.enter_context(shuffles_that_run(spark)))
+        return answer(*given)
+
+    monkeypatch.setattr(facts, "_new_answers", measure_until_the_next_pass)
+    assert assert_replays_one_by_one(spark, tmp_path, tables, log) == {("update_match", "updated")}
+    moved = [sum(shuffle.rows for shuffle in shuffles) for shuffles in passes[:-1]]
+    assert moved[0] > len(log) and 0 < max(moved[2:]) < len(log) / 10
+
+
 def test_countries_are_checked_where_stored_and_a_rerun_finds_nothing_to_do(spark, tmp_path):
     log = numbered({"country_abbr": "áaa"}, {"country_abbr": "BBB"}, kind="insert_club", club_name="Alder")
     folder = write_tables(tmp_path, countries=[("AAA", "Aland")], admin_requests=log)
