@@ -4,13 +4,19 @@ Facts are counted by id before names are joined on, which keeps namesakes apart
 row per id from each task. Ties go to the lower id, and ids without any rows don't appear.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchframe.operators.joins import is_among
+from pitchframe.operators.ordered import crowded_ids
 from pitchframe.plans.reports.league_reports import with_club_name
 from pitchframe.schema import STORED, Tables
+from pitchframe.session import max_group_rows
 
 RANKING_HEATS = 256
+GROUPS_PER_TASK = 5
 
 
 def league_player_counts(tables: Tables, limit: int) -> DataFrame:
@@ -43,20 +49,28 @@ def players_by_transfer_count(tables: Tables, limit: int) -> DataFrame:
 def top_scorers_all_leagues(tables: Tables, limit: int) -> DataFrame:
     """The top scorers of every stored league season, ranked from 1.
 
-    The filter on the rank lets each task keep only its own best rows per league before the shuffle, so
-    a very large league never gathers in one place. Spark does that only for small limits; for larger ones
-    the players are first ranked in heats.
+    The number of tasks follows the number of rows, so what each has to sort doesn't grow with the tables. The
+    players of a very large league are first ranked in heats, so that it never gathers in one place.
     """
-    ranking = [F.desc("goal_count"), "player_id"]
-    scorers = tables["season_performances"].join(tables["players"], "player_id")
-    if limit > int(scorers.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        heat = Window.partitionBy("league_id", F.pmod(F.hash("player_id"), F.lit(RANKING_HEATS))).orderBy(*ranking)
-        scorers = scorers.withColumn("place_in_heat", F.row_number().over(heat)).where(F.col("place_in_heat") <= limit)
-    best = (
-        scorers.withColumn("scorer_rank", F.row_number().over(Window.partitionBy("league_id").orderBy(*ranking)))
-        .where(F.col("scorer_rank") <= limit)
-        .join(tables["leagues"].select("league_id"), "league_id")
-    )
+    seasons = tables["season_performances"]
+    spark = seasons.sparkSession
+    group_rows = max_group_rows(spark)
+    tasks = math.ceil(max(seasons.count(), tables["players"].count()) / (GROUPS_PER_TASK * group_rows))
+
+    def spread(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *key) if tasks > 1 else rows
+
+    def best_of(rows: DataFrame, *group: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("goal_count"), "player_id"))
+        return spread(rows, *group).withColumn("scorer_rank", rank).where(F.col("scorer_rank") <= limit)
+
+    scorers = spread(seasons, "player_id").join(spread(tables["players"], "player_id"), "player_id")
+    if tasks > 1 and (crowded := crowded_ids(seasons, "league_id", group_rows)):
+        in_heats = is_among("league_id", crowded)
+        heat = F.pmod(F.xxhash64("player_id"), F.lit(max(tasks, RANKING_HEATS)))
+        winners = best_of(scorers.where(in_heats).withColumn("heat", heat), "league_id", "heat")
+        scorers = scorers.where(~in_heats).union(winners.select(*scorers.columns))
+    best = best_of(scorers, "league_id").join(tables["leagues"].select("league_id"), "league_id")
     return with_club_name(best, tables).select(
         "league_id",
         "scorer_rank",
